@@ -13,8 +13,10 @@ from opsflow.plans.claims.warehouse import (
     STAGED_VIEW,
     ClaimsWarehouse,
     CleanClaimsTable,
+    QualityError,
     daily_totals,
 )
+from opsflow.sources.jdbc import read_claims_of_day
 from opsflow.sources.scratch import materialize, output_folder
 from opsflow.sources.tables import read_table, replace_table
 
@@ -41,16 +43,27 @@ def _quarterly_table(claims: DataFrame, output_dir: str | None) -> DataFrame:
 
 
 def claims_daily_etl(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, day: date = LAST_FULL_DAY
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    day: date = LAST_FULL_DAY,
+    jdbc_url: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Run the nightly job: extract and load a day, rebuild the models, check and publish them.
 
-    A new warehouse first takes in everything before ``day``. Returns one row per check.
+    A new warehouse first takes in everything before ``day``. With ``jdbc_url`` the day itself comes
+    from the application's database. Returns one row per check; if ``strict``, a failure raises.
     """
     source = _raw(spark, data_dir)
     warehouse = ClaimsWarehouse(spark, output_folder(spark, output_dir))
     warehouse.load_history(source, before=day)
-    return warehouse.run_day(source, day)
+    if jdbc_url:
+        source = read_claims_of_day(spark, jdbc_url, day)
+    checks = warehouse.run_day(source, day)
+    if strict and (status := warehouse.status(day)) != "published":
+        raise QualityError(status)
+    return checks
 
 
 def claims_extract_backfill(

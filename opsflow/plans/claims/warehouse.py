@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from opsflow.functions.times import instant, utc_date, within
 from opsflow.plans.claims import models, quality
+from opsflow.session import overridden
 from opsflow.sources import files, schemas
 from opsflow.sources.commits import AppendTable, CommitLog, KeyedTable
 from opsflow.sources.scratch import materialize, materialized
@@ -28,6 +29,10 @@ STAGED_VIEW = "staged_claims"
 logger = logging.getLogger(__name__)
 
 
+class QualityError(RuntimeError):
+    """The models failed their checks and were not published."""
+
+
 class ClaimsWarehouse:
     """The steps of the nightly claims job. Each is safe to repeat after a stop."""
 
@@ -51,7 +56,9 @@ class ClaimsWarehouse:
             of_day = claims.where(within("created_at", day, day + timedelta(days=1)))
             dated = of_day.withColumn("date", utc_date("created_at"))
         writer = dated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self._extracts, partitionBy="date")
+        # Small days cost by the file, not by the byte, so merging their tasks would only slow this.
+        with overridden(self.spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+            writer.parquet(self._extracts, partitionBy="date")
 
     def extracted_days(self) -> set[date]:
         """The days that have a staged extract."""

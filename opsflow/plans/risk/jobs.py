@@ -4,7 +4,7 @@ import json
 from datetime import date
 from uuid import uuid4
 
-from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +32,7 @@ def claim_rejection_model(
 
     path = f"{root}/rejection_models/{uuid4().hex}"
     rejection.train(described.where(~held_out)).save(path)
-    model = LogisticRegressionModel.load(path)
+    model = PipelineModel.load(path)
     scored = materialize(rejection.score(model, described.where(held_out)))
     record = {"model": path, "scored_from": str(score_from), **rejection.quality(scored)}
     files.write_text(spark, f"{root}/rejection_model.json", json.dumps(record, indent=2))

@@ -4,12 +4,10 @@ All features are categories. Claims are counted per combination of them before t
 optimiser iterates over a few thousand weighted rows however many claims there are.
 """
 
-from math import sqrt
-
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,15 +16,12 @@ from opsflow.plans.triage.context import with_policy
 from opsflow.plans.triage.rules import cover_faults
 from opsflow.sources.scratch import materialized
 
-FEATURES = (
-    "no_policy",
-    "not_covered",
-    "over_limit",
-    "outside_cover",
-    "service",
-    "plan_type",
-    "amount_band",
-)
+FLAGS = ("no_policy", "not_covered", "over_limit", "outside_cover")
+CATEGORIES = ("service", "plan_type", "amount_band")
+FEATURES = (*FLAGS, *CATEGORIES)
+
+# Coefficients are drawn towards zero with a fixed force, which more claims can outweigh.
+_SHRINKAGE = 4.0
 
 
 def describe_claims(claims: DataFrame, policies: DataFrame) -> DataFrame:
@@ -43,37 +38,39 @@ def describe_claims(claims: DataFrame, policies: DataFrame) -> DataFrame:
     return described.select("claim_id", "claim_date", "was_rejected", *FEATURES)
 
 
-def _vectorized(described: DataFrame) -> DataFrame:
-    """Hashing needs no vocabulary, so a service first seen after training is simply neutral."""
-    hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=1 << 12)
-    return hasher.transform(described)
-
-
 def _verdict_counts(described: DataFrame, *by: str) -> DataFrame:
     judged = described.where(F.col("was_rejected").isNotNull())
     label = F.col("was_rejected").cast("double").alias("label")
     return judged.groupBy(*by, label).agg(F.count("*").cast("double").alias("weight"))
 
 
-def train(described: DataFrame) -> LogisticRegressionModel:
-    """Fit a sparse logistic regression to the claims that have a verdict."""
+def train(described: DataFrame) -> PipelineModel:
+    """Fit a logistic regression to the claims that have a verdict."""
     # Half a featureless claim of each verdict keeps the fit defined when one verdict is missing.
     prior = described.sparkSession.range(0, 2, numPartitions=1).select(
         F.col("id").cast("double").alias("label"), F.lit(0.5).alias("weight")
     )
-    with materialized(_verdict_counts(described, *FEATURES).unionByName(prior, True)) as counts:
+    examples = _verdict_counts(described, *FEATURES).unionByName(prior, allowMissingColumns=True)
+    with materialized(examples.fillna(False, list(FLAGS))) as counts:
         claims = counts.agg(F.sum("weight")).first()[0]
-        # A penalty a few times the sampling noise zeroes the features that carry nothing else.
-        learner = LogisticRegression(
-            weightCol="weight", elasticNetParam=1.0, regParam=1 / sqrt(claims), tol=1e-4
-        )
-        return learner.fit(_vectorized(counts))
-
-
-def score(model: LogisticRegressionModel, described: DataFrame) -> DataFrame:
+        stages = [
+            # Hashing needs no vocabulary, so a service first seen after training is no obstacle.
+            FeatureHasher(inputCols=list(CATEGORIES), outputCol="categories", numFeatures=256),
+            VectorAssembler(inputCols=[*FLAGS, "categories"], outputCol="features"),
+            GeneralizedLinearRegression(
+                family="binomial",
+                weightCol="weight",
+                predictionCol="reject_probability",
+                regParam=_SHRINKAGE / claims,
+                tol=1e-3,
+            ),
+        ]
+        return Pipeline(stages=stages).fit(counts)
+
+
+def score(model: PipelineModel, described: DataFrame) -> DataFrame:
     """Add ``reject_probability``."""
-    probability = vector_to_array(F.col("probability"))[1].alias("reject_probability")
-    return model.transform(_vectorized(described)).select(*described.columns, probability)
+    return model.transform(described).select(*described.columns, "reject_probability")
 
 
 def quality(scored: DataFrame) -> dict[str, float | None]:

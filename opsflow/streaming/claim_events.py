@@ -13,7 +13,7 @@ from opsflow.plans.triage import context, rules
 from opsflow.plans.triage.reports import SUBMITTED_CHANNEL
 from opsflow.sources.commits import KeyedTable
 from opsflow.sources.scratch import materialized
-from opsflow.sources.tables import messages_on
+from opsflow.sources.tables import messages_on, read_table, read_tables
 from opsflow.streaming.job import MergingJob
 
 MAX_DEAD_LETTERS = 10
@@ -55,14 +55,14 @@ def validate_events(events: DataFrame, claims: DataFrame) -> DataFrame:
 class ClaimEventRouter(MergingJob):
     """Writes each event once, to ``accepted`` or ``dead_letters``, and logs the latter's depth.
 
-    ``claims`` is looked at in every batch; pass a table that shows new claims as they are stored.
+    The tables in ``data_dir`` are opened anew for every batch, so newly stored claims are known.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, claims: DataFrame, max_depth: int = MAX_DEAD_LETTERS
+        self, spark: SparkSession, root: str, data_dir: str, max_depth: int = MAX_DEAD_LETTERS
     ):
         super().__init__(spark, root)
-        self.claims = claims
+        self.data_dir = data_dir
         self.max_depth = max_depth
         # Copies of a message share its time, so only that stretch is searched for earlier ones.
         message, key = "message_id bigint, received_at timestamp", ["received_at", "message_id"]
@@ -77,7 +77,8 @@ class ClaimEventRouter(MergingJob):
     def merge(self, batch: DataFrame, name: str) -> None:
         arrived = messages_on(batch, SUBMITTED_CHANNEL)
         new = self.dead_letters.unseen(self.accepted.unseen(arrived))
-        with materialized(validate_events(new, self.claims)) as events:
+        claims = read_table(self.spark, self.data_dir, "triage_claims")
+        with materialized(validate_events(new, claims)) as events:
             accepted = events.where(F.col("reason").isNull())
             # Handled before they are marked as accepted, after which a retry would not see them.
             self.handle(accepted, name)
@@ -105,9 +106,8 @@ class ClaimEventRouter(MergingJob):
 class ClaimTriageStream(ClaimEventRouter):
     """Also writes one decision per accepted claim to ``decisions``, however often it is sent."""
 
-    def __init__(self, spark: SparkSession, root: str, claims: DataFrame, policies: DataFrame):
-        super().__init__(spark, root, claims)
-        self.policies = policies
+    def __init__(self, spark: SparkSession, root: str, data_dir: str):
+        super().__init__(spark, root, data_dir)
         self.decisions = KeyedTable(
             spark,
             f"{root}/decisions",
@@ -116,11 +116,12 @@ class ClaimTriageStream(ClaimEventRouter):
         )
 
     def handle(self, accepted: DataFrame, name: str) -> None:
+        claims, policies = read_tables(self.spark, self.data_dir, "triage_claims", "member_policies")
         first_messages = accepted.groupBy("claim_id").agg(F.min("message_id").alias("message_id"))
-        undecided = self.decisions.unseen(first_messages).join(self.claims, "claim_id")
+        undecided = self.decisions.unseen(first_messages).join(claims, "claim_id")
         with materialized(undecided) as chosen:
             # Histories are built for this batch's members only.
-            theirs = self.claims.join(chosen.select("member_id").distinct(), "member_id", "semi")
-            decided = rules.decide(context.claim_context(chosen, theirs, self.policies))
+            theirs = claims.join(chosen.select("member_id").distinct(), "member_id", "semi")
+            decided = rules.decide(context.claim_context(chosen, theirs, policies))
             messages = chosen.select("claim_id", "message_id")
             self.decisions.upsert(decided.join(messages, "claim_id"), name)

@@ -51,17 +51,20 @@ class FraudSignalStream(MergingJob):
             self._adjust(newer.drop("stored"), replaced, name)
             self._claims.upsert(newer, name)
 
-    def advance(self, as_of: date | datetime) -> None:
-        """Move the window on to a later date, taking back the claims that fall out of it.
+    def run(self, stream: DataFrame, follow: bool = False) -> None:
+        # Catching up first completes any half-written batch, which expiry must not come between.
+        super().run(stream)
+        self._expire()
+        if follow:
+            super().run(stream, follow)
 
-        Call this between runs, after :meth:`catch_up` has finished.
-        """
-        start = models.signal_window_start(as_of, self.limits)
-        counted = self._claims.read()
-        with materialized(counted.where(F.col("created_at_ts") < instant(start))) as expired:
+    def _expire(self) -> None:
+        """Take back the claims that earlier runs counted and that the window has since left."""
+        start = models.signal_window_start(self.as_of, self.limits)
+        expired = self._claims.read().where(F.col("created_at_ts") < instant(start))
+        if not expired.isEmpty():
             self._adjust(expired.limit(0), expired, f"from-{start}")
             self._claims.upsert(expired, f"from-{start}", delete_if=F.lit(True))
-        self.as_of = as_of
 
     def _adjust(self, added: DataFrame, withdrawn: DataFrame, name: str) -> None:
         changes = added.withColumn("sign", F.lit(1)).unionByName(

@@ -9,15 +9,18 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from opsflow.functions.times import interval
 from opsflow.sources import schemas
 
+BATCH_INTERVAL = timedelta(seconds=30)
+
+# Bounds the work that a stop can undo while a backlog is worked off.
+FILES_PER_BATCH = 100_000
+
 
 def read_stream(
-    spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files that arrive in ``folder``, as a stream with the schema of ``table``."""
-    reader = spark.readStream.schema(schemas.BY_TABLE[table]).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+    return reader.schema(schemas.BY_TABLE[table]).parquet(folder)
 
 
 class StreamingJob(ABC):
@@ -31,16 +34,15 @@ class StreamingJob(ABC):
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """The job's processing and sink, without trigger or checkpoint."""
 
-    def start(self, stream: DataFrame, every: timedelta = timedelta(seconds=30)) -> StreamingQuery:
-        """Process ``stream`` in the background until the returned query is stopped."""
-        return self._resumable(stream).trigger(processingTime=interval(every)).start()
-
-    def catch_up(self, stream: DataFrame) -> None:
-        """Process all that has arrived since the last run, then stop."""
-        self._resumable(stream).trigger(availableNow=True).start().awaitTermination()
+    def start(self, stream: DataFrame, follow: bool = True) -> StreamingQuery:
+        """Resume in the background. Unless ``follow``, stop after what has arrived so far."""
+        trigger = {"processingTime": interval(BATCH_INTERVAL)} if follow else {"availableNow": True}
+        writer = self.writer(stream).option("checkpointLocation", f"{self.root}/checkpoint")
+        return writer.trigger(**trigger).start()
 
-    def _resumable(self, stream: DataFrame) -> DataStreamWriter:
-        return self.writer(stream).option("checkpointLocation", f"{self.root}/checkpoint")
+    def run(self, stream: DataFrame, follow: bool = False) -> None:
+        """Resume and wait for the end."""
+        self.start(stream, follow).awaitTermination()
 
 
 class MergingJob(StreamingJob):

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from opsflow.functions.labels import last_value
 from opsflow.sources.tables import objects_of
-from opsflow.streaming.job import StreamingJob
+from opsflow.streaming.job import FILES_PER_BATCH, StreamingJob
 
 POD_LABELS = ("app", "team")
 LABELLED_LOGS = """
@@ -20,7 +20,9 @@ LABELLED_LOGS = """
 """
 
 
-def tail_files(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
+def tail_files(
+    spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """The lines of the log files under ``folder`` as a stream of ``value`` and ``file_path``."""
     reader = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
     return reader.text(folder).select("value", "_metadata.file_path")
