@@ -4,17 +4,19 @@ A range join would compare every question with every nearby record of its key. H
 records are sorted into one timeline per key and slice of time, and answered in a single pass.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from opsflow.functions.times import period_number, shifted
-from opsflow.operators.joins import union_all
+from opsflow.functions.times import micros, period_number, shifted
+from opsflow.operators.joins import join_on, union_all
 from opsflow.operators.ranking import top_per_group
-from opsflow.operators.series import LOOKBACK, SERIES, observed
-from opsflow.operators.ticks import SHORTEST_BLOCK
+from opsflow.operators.series import LOOKBACK, SERIES, consecutive_points
+from opsflow.operators.ticks import tick_time
+
+_SLICE = timedelta(minutes=1)
 
 
 def _each_slice(start: Column | str, end: Column | str, length: timedelta) -> Column:
@@ -28,44 +30,62 @@ def _in_reach(records: DataFrame, questions: DataFrame, lookback: timedelta) ->
     return records.where((F.col("ts") > earliest) & (F.col("ts") <= latest))
 
 
-def values_at(
-    questions: DataFrame,
-    samples: DataFrame,
-    keys: Sequence[str],
-    with_keys: Callable[[DataFrame], DataFrame],
-    lookback: timedelta = LOOKBACK,
+def current_spans(
+    samples: DataFrame, questions: DataFrame, lookback: timedelta = LOOKBACK
 ) -> DataFrame:
-    """The latest ``value`` in (at - lookback, at] of each series that a question is about.
+    """The samples that can bear on ``questions``, each current from ``since`` up to ``until``.
 
-    A question is a combination of ``keys`` and a time ``at``. ``with_keys`` gives a table of series
-    the same key columns, in several rows if a series answers to several keys. The result has the
-    keys, ``at``, the series and its value.
+    A sample is its series' current ``value`` until the next one, or for ``lookback`` at most.
     """
-    questions = questions.select(*keys, "at").dropna()
-    points = (
-        _in_reach(observed(samples), questions, lookback)
-        .distinct()
-        .withColumn("slice", _each_slice("ts", shifted("ts", lookback), SHORTEST_BLOCK))
+    until = F.least("next.us", F.col("point.us") + micros(lookback))
+    return consecutive_points(_in_reach(samples, questions, lookback)).select(
+        *SERIES,
+        "point.value",
+        F.timestamp_micros("point.us").alias("since"),
+        F.timestamp_micros(until).alias("until"),
     )
-    live_series = with_keys(points.select(*SERIES, "slice").distinct())
+
+
+def totals_at(
+    questions: DataFrame, spans: DataFrame, keys: Sequence[str], measures: Mapping[str, Column]
+) -> DataFrame:
+    """Per combination of ``keys`` and ``at``, each measure summed over the spans current then.
+
+    A total is null if no current span has that measure. Spans are added where they begin and
+    subtracted where they end, which is exact for whole numbers.
+    """
+    place = [*keys, "slice"]
     asked = (
-        questions.distinct()
-        .withColumn("slice", period_number("at", SHORTEST_BLOCK))
-        .join(live_series, [*keys, "slice"])
+        questions.select(*keys, "at", period_number("at", _SLICE).alias("slice"))
+        .dropna()
+        .distinct()
+        .withColumn("asked", F.lit(True))
     )
-    so_far = (
-        Window.partitionBy(*SERIES, "slice")
-        .orderBy(F.coalesce("ts", "at"), F.col("at").asc_nulls_first())
-        .rowsBetween(Window.unboundedPreceding, 0)
+    last_instant = shifted("until", -timedelta.resolution)
+    pieces = spans.withColumns(dict(measures)).select(
+        *keys, "since", "until", *measures, _each_slice("since", last_instant, _SLICE).alias("slice")
     )
-    answered = union_all([points, asked]).select(
-        *keys,
-        "at",
-        *SERIES,
-        F.last("value", ignorenulls=True).over(so_far).alias("value"),
-        F.max("ts").over(so_far).alias("sampled_at"),
+    begins = F.greatest("since", tick_time(F.col("slice"), _SLICE))
+    ends = F.least("until", tick_time(F.col("slice") + 1, _SLICE))
+    edges = [F.struct(at.alias("at"), F.lit(s).alias("sign")) for at, s in ((begins, 1), (ends, -1))]
+    sign = F.col("sign")
+    amounts = {
+        **{name: F.col(name) * sign for name in measures},
+        **{f"{name}_spans": F.when(F.col(name).isNotNull(), sign) for name in measures},
+    }
+    changes = (
+        join_on(pieces, asked.select(*place).distinct(), place, "left_semi")
+        .select("*", F.inline(F.array(*edges)))
+        .groupBy(*place, "at")
+        .agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
+    )
+    up_to_now = Window.partitionBy(*place).orderBy("at")
+    return (
+        union_all([changes, asked])
+        .withColumns({name: F.sum(name).over(up_to_now) for name in amounts})
+        .where("asked")
+        .select(*keys, "at", *[F.when(F.col(f"{n}_spans") > 0, F.col(n)).alias(n) for n in measures])
     )
-    return answered.where(F.col("sampled_at") > shifted("at", -lookback)).drop("sampled_at")
 
 
 def latest_records(

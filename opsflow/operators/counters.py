@@ -6,13 +6,14 @@ is the difference between the totals at its two ends. See :mod:`opsflow.operator
 """
 
 from datetime import datetime, timedelta
+from math import gcd
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from opsflow.functions.times import instant, micros, period_number, seconds_between
-from opsflow.operators.series import SERIES, observed
-from opsflow.operators.ticks import SHORTEST_BLOCK, STEP, Grid, each_number, slot_of, tick_time
+from opsflow.functions.times import MICROS_PER_SECOND, instant, micros, period_number
+from opsflow.operators.series import SERIES, bunches, consecutive_points
+from opsflow.operators.ticks import STEP, Grid, each_number, slot_of, tick_time
 
 _MEASURES = ("pairs", "growth", "drops", "changes")
 
@@ -32,36 +33,39 @@ def _pair_measures(before: Column, after: Column) -> dict[str, Column]:
     }
 
 
-def _stretches(samples: DataFrame, grid: Grid) -> DataFrame:
-    """Stretches of consecutive samples within one slot: their two ends and their measures.
+def _stretches(samples: DataFrame, step: timedelta) -> DataFrame:
+    """The samples of each series and slot, condensed to their two ends and their measures."""
+    # Long steps are condensed in two goes, so that no bunch spans more than half a minute.
+    length = timedelta(microseconds=gcd(micros(step), micros(STEP)))
+    points = F.col("points")
 
-    With short blocks every sample is a stretch of its own. For long blocks each slot is condensed
-    first, so that no task has to sort weeks of a series' raw samples.
-    """
-    value = F.col("value")
-    points = (
-        observed(samples)
-        .distinct()
-        .withColumns({"slot": slot_of("ts", grid.step), "us": F.unix_micros("ts")})
+    def summed(name: str) -> Column:
+        def add(total: Column, i: Column) -> Column:
+            return total + _pair_measures(points[i - 1]["value"], points[i]["value"])[name]
+
+        total = F.aggregate(F.sequence(F.lit(1), F.size(points) - 1), F.lit(0.0), add)
+        return F.when(F.size(points) > 1, total).otherwise(0.0)
+
+    ends = {"first": points[0], "last": F.element_at(points, -1)}
+    short = bunches(samples, length).select(
+        *SERIES,
+        slot_of(tick_time(F.col("slot"), length), step).alias("slot"),
+        *[point[f].alias(f"{end}_{f}") for end, point in ends.items() for f in ("us", "value")],
+        *[summed(name).alias(name) for name in _MEASURES],
     )
-    if grid.block_ticks * grid.step <= SHORTEST_BLOCK:
-        ends = {"first_us": "us", "first_value": "value", "last_us": "us", "last_value": "value"}
-        return points.select(
-            *SERIES,
-            "slot",
-            *[F.col(source).alias(name) for name, source in ends.items()],
-            *[F.lit(0).alias(name) for name in _MEASURES],
-        )
-    before = F.lag(value).over(Window.partitionBy(*SERIES, "slot").orderBy("us"))
+    if length == step:
+        return short
+    before = F.lag("last_value").over(Window.partitionBy(*SERIES, "slot").orderBy("first_us"))
+    links = _pair_measures(F.col("before"), F.col("first_value"))
     return (
-        points.withColumn("before", before)
+        short.withColumn("before", before)
         .groupBy(*SERIES, "slot")
         .agg(
-            F.min("us").alias("first_us"),
-            F.min_by(value, "us").alias("first_value"),
-            F.max("us").alias("last_us"),
-            F.max_by(value, "us").alias("last_value"),
-            *[F.sum(m).alias(name) for name, m in _pair_measures(F.col("before"), value).items()],
+            F.min("first_us").alias("first_us"),
+            F.min_by("first_value", "first_us").alias("first_value"),
+            F.max("last_us").alias("last_us"),
+            F.max_by("last_value", "last_us").alias("last_value"),
+            *[F.sum(link + F.col(name)).alias(name) for name, link in links.items()],
         )
     )
 
@@ -69,7 +73,7 @@ def _stretches(samples: DataFrame, grid: Grid) -> DataFrame:
 def _running_totals(stretches: DataFrame, grid: Grid) -> DataFrame:
     """Per block and stretch, the measures up to its last sample and up to the sample after it."""
     slot = F.col("slot")
-    in_order = Window.partitionBy(*SERIES, "block").orderBy("first_us")
+    in_order = Window.partitionBy(*SERIES, "block").orderBy(slot)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     follows_closely = slot - F.lag(slot).over(in_order) < grid.reach
     linked = grid.into_blocks(stretches).withColumns(
@@ -102,7 +106,7 @@ def window_stats(
     is the counter's gain. ``first_us``, ``first_value`` and ``last_us`` describe the two ends.
     """
     grid = Grid(span, step)
-    totals = _running_totals(_stretches(samples, grid), grid)
+    totals = _running_totals(_stretches(samples, step), grid)
     # Each stretch yields the ticks at which it is the latest, at most `reach` of them. So the row
     # `reach` places back is the last stretch before the window, even across a gap in the series.
     dense = totals.withColumn("n", each_number(F.col("slot"), F.col("until")))
@@ -129,8 +133,8 @@ def window_stats(
     return windows.where((F.col("n") >= grid.block_start) & (F.col("pairs") > 0)).select(
         *SERIES,
         tick_time(F.col("n"), step).alias("tick"),
-        "pairs",
-        "changes",
+        F.col("pairs").cast("bigint"),
+        F.col("changes").cast("bigint"),
         gain.otherwise(F.col("growth")).alias("growth"),
         "first_us",
         "first_value",
@@ -166,31 +170,10 @@ def counter_rates(
 
 
 def counter_steps(samples: DataFrame) -> DataFrame:
-    """Per pair of consecutive samples of a series: the ``growth`` and the ``seconds`` between.
-
-    Pairs are found hour by hour. Only each hour's first and last sample take part in a second pass
-    over the whole series, which finds the pairs that cross hours.
-    """
-    hour = Window.partitionBy(*SERIES, "hour").orderBy("ts")
-    series = Window.partitionBy(*SERIES).orderBy("ts")
-
-    def steps(window) -> dict[str, Column]:
-        return {
-            "growth": growth(F.lag("value").over(window), F.col("value")),
-            "seconds": seconds_between(F.lag("ts").over(window), "ts"),
-        }
-
-    points = (
-        observed(samples)
-        .distinct()
-        .withColumn("hour", period_number("ts", SHORTEST_BLOCK))
-        .withColumns({**steps(hour), "closes_hour": F.lead("ts").over(hour).isNull()})
-        .withColumn("opens_hour", F.col("seconds").isNull())
-    )
-    crossing = (
-        points.where(F.col("opens_hour") | F.col("closes_hour"))
-        .withColumns(steps(series))
-        .where("opens_hour")
+    """Per pair of consecutive samples of a series: the ``growth`` and the ``seconds`` between."""
+    pairs = consecutive_points(samples).where(F.col("next").isNotNull())
+    return pairs.select(
+        *SERIES,
+        growth(F.col("point.value"), F.col("next.value")).alias("growth"),
+        ((F.col("next.us") - F.col("point.us")) / MICROS_PER_SECOND).alias("seconds"),
     )
-    pairs = points.unionByName(crossing).where(F.col("seconds").isNotNull())
-    return pairs.select(*SERIES, "growth", "seconds")

@@ -21,6 +21,35 @@ def observed(samples: DataFrame) -> DataFrame:
     return samples.where(~F.isnan("value")).select(*SERIES, "ts", "value")
 
 
+def bunches(samples: DataFrame, length: timedelta) -> DataFrame:
+    """Per series and ``slot`` of ``length``: its distinct samples in order, as ``points``.
+
+    A point has the time in microseconds, ``us``, and the ``value``. Copies vanish before the
+    shuffle. Keep ``length`` to minutes at most, which is what bounds the list.
+    """
+    point = F.struct(F.unix_micros("ts").alias("us"), "value")
+    by_slot = observed(samples).groupBy(*SERIES, slot_of("ts", length).alias("slot"))
+    return by_slot.agg(F.sort_array(F.collect_set(point)).alias("points"))
+
+
+def consecutive_points(samples: DataFrame) -> DataFrame:
+    """Each distinct sample as a ``point``, with the ``next`` one of its series if there is one.
+
+    Most successors are found inside a bunch. Only the two ends of each bunch are sorted along the
+    whole series, so that sort is bounded by the calendar however dense the series is.
+    """
+    lists = bunches(samples, timedelta(minutes=5))
+    points, place = F.col("points"), F.col("place")
+    inside = lists.withColumn("place", each_number(F.lit(1), F.size(points) - 1)).select(
+        *SERIES, points[place - 1].alias("point"), points[place].alias("next")
+    )
+    ends = lists.select(
+        *SERIES, "slot", points[0].alias("opening"), F.element_at(points, -1).alias("point")
+    )
+    following = F.lead("opening").over(Window.partitionBy(*SERIES).orderBy("slot"))
+    return inside.unionByName(ends.select(*SERIES, "point", following.alias("next")))
+
+
 def instant_values(
     samples: DataFrame, lookback: timedelta = LOOKBACK, step: timedelta = STEP
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from opsflow.functions import json
 from opsflow.functions.labels import label, series_of
 from opsflow.functions.logic import translated
 from opsflow.functions.text import or_else, unfenced
-from opsflow.operators.asof import latest_records, values_at
+from opsflow.operators.asof import current_spans, latest_records, totals_at
 from opsflow.operators.joins import join_on
 from opsflow.plans.logs.search import ERROR_WORDS, LineSearch
 from opsflow.plans.metrics import resources
@@ -146,11 +146,9 @@ def _pod_figures(alerts: DataFrame, samples: DataFrame) -> DataFrame:
     keys = ["namespace", "pod"]
     pods = alerts.withColumn("pod", F.explode(F.array_distinct("pods")))
     containers = samples.where(series_of(*metrics.values()) & resources.of_a_container())
-    per_pod = (
-        values_at(pods, containers, keys, lambda s: s.withColumns({k: label(k) for k in keys}))
-        .groupBy(*keys, "at")
-        .agg(*[F.sum(F.when(series_of(m), F.col("value"))).alias(n) for n, m in metrics.items()])
-    )
+    spans = current_spans(containers, alerts).withColumns({key: label(key) for key in keys})
+    values = {name: F.when(series_of(metric), F.col("value")) for name, metric in metrics.items()}
+    per_pod = totals_at(pods, spans, keys, values)
     return (
         join_on(pods, per_pod, [*keys, "at"])
         .groupBy("message_id")

@@ -31,8 +31,10 @@ _TAKES_ES = ("s", "x", "z", "ch", "sh", "o")
 
 def with_search_terms(claims: DataFrame) -> DataFrame:
     """Add ``terms``: the distinct lower-case runs of letters and digits in the description."""
-    words = F.regexp_extract_all("description", F.lit(r"[\p{L}\p{N}]+"), 0)
-    return claims.withColumn("terms", F.array_distinct(F.transform(words, lambda w: F.lower(w))))
+    # The dotted capital I would lower to a letter and a separate mark, cutting its word in two.
+    text = F.lower(F.replace("description", F.lit("İ"), F.lit("I")))
+    words = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0)
+    return claims.withColumn("terms", F.array_distinct(words))
 
 
 def search(indexed: DataFrame, query: str) -> DataFrame:
@@ -51,7 +53,7 @@ def word_forms(word: str) -> set[str]:
 
 
 def _words(text: str) -> set[str]:
-    return {word.lower() for word in re.findall(r"[^\W_]+", text)}
+    return set(re.findall(r"[^\W_]+", text.replace("İ", "I").lower()))
 
 
 def _singulars(word: str) -> set[str]:

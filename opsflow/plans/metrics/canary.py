@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from opsflow.functions.labels import label, series_of
 from opsflow.functions.logic import all_of, is_true
 from opsflow.functions.times import shifted
-from opsflow.operators.asof import values_at
+from opsflow.operators.asof import current_spans, totals_at
 from opsflow.operators.joins import join_on
 from opsflow.sources.scratch import materialize
 from opsflow.sources.tables import objects_of
@@ -20,14 +20,16 @@ CHECK_INTERVAL = timedelta(seconds=30)
 REQUIRED_WEIGHTS = (10, 30)
 
 
-def _under_each_name_prefix(series: DataFrame) -> DataFrame:
-    """A pod belongs to every deployment that its name starts with; this makes that an equi-join."""
-    return (
-        series.withColumns({"namespace": label("namespace"), "pod": label("pod")})
+def _series_deployments(samples: DataFrame, deployments: DataFrame) -> DataFrame:
+    """Each label set with the deployments that its pod's name starts with, by an equi-join."""
+    prefixes = (
+        samples.select("labels")
+        .distinct()
+        .withColumns({"namespace": label("namespace"), "pod": label("pod")})
         .withColumn("length", F.explode(F.sequence(F.lit(0), F.length("pod"))))
-        .withColumn("deployment", F.left("pod", "length"))
-        .drop("pod", "length")
+        .select("labels", "namespace", F.left("pod", "length").alias("deployment"))
     )
+    return join_on(prefixes, deployments.distinct(), deployments.columns, "left_semi")
 
 
 def judge_runs(objects: DataFrame, samples: DataFrame) -> DataFrame:
@@ -41,15 +43,13 @@ def judge_runs(objects: DataFrame, samples: DataFrame) -> DataFrame:
 
     keys = ["namespace", "deployment"]
     readiness = samples.where(series_of("kube_pod_status_ready", condition="true"))
-    worst = (
-        values_at(checks, readiness, keys, _under_each_name_prefix)
-        .groupBy(*keys, "at")
-        .agg(F.min("value").alias("readiness"))
-    )
+    owners = _series_deployments(readiness, runs.select(*keys))
+    spans = join_on(current_spans(readiness, checks), owners, ["labels"])
+    unready = totals_at(checks, spans, keys, {"unready": (F.col("value") < 1).cast("int")})
     verdicts = materialize(
-        join_on(checks, worst, [*keys, "at"], "left")
+        join_on(checks, unready, [*keys, "at"], "left")
         .groupBy("uid", "namespace", "release", "weight")
-        .agg(F.count_if(F.col("readiness") >= 1).cast("int").alias("checks_passed"))
+        .agg(F.count_if(F.col("unready") == 0).cast("int").alias("checks_passed"))
         .withColumn("passed", F.col("checks_passed") == CHECKS)
     )
     complete = all_of(F.bool_or(F.col("weight") == weight) for weight in REQUIRED_WEIGHTS)

@@ -5,9 +5,10 @@ optimiser iterates over a few thousand weighted rows however many claims there a
 """
 
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +22,7 @@ CATEGORIES = ("service", "plan_type", "amount_band")
 FEATURES = (*FLAGS, *CATEGORIES)
 
 # Coefficients are drawn towards zero with a fixed force, which more claims can outweigh.
-_SHRINKAGE = 4.0
+_SHRINKAGE = 30.0
 
 
 def describe_claims(claims: DataFrame, policies: DataFrame) -> DataFrame:
@@ -55,22 +56,17 @@ def train(described: DataFrame) -> PipelineModel:
         claims = counts.agg(F.sum("weight")).first()[0]
         stages = [
             # Hashing needs no vocabulary, so a service first seen after training is no obstacle.
-            FeatureHasher(inputCols=list(CATEGORIES), outputCol="categories", numFeatures=256),
+            FeatureHasher(inputCols=list(CATEGORIES), outputCol="categories", numFeatures=1024),
             VectorAssembler(inputCols=[*FLAGS, "categories"], outputCol="features"),
-            GeneralizedLinearRegression(
-                family="binomial",
-                weightCol="weight",
-                predictionCol="reject_probability",
-                regParam=_SHRINKAGE / claims,
-                tol=1e-3,
-            ),
+            LogisticRegression(weightCol="weight", regParam=_SHRINKAGE / claims, tol=1e-3),
         ]
         return Pipeline(stages=stages).fit(counts)
 
 
 def score(model: PipelineModel, described: DataFrame) -> DataFrame:
     """Add ``reject_probability``."""
-    return model.transform(described).select(*described.columns, "reject_probability")
+    probability = vector_to_array(F.col("probability"))[1].alias("reject_probability")
+    return model.transform(described).select(*described.columns, probability)
 
 
 def quality(scored: DataFrame) -> dict[str, float | None]:

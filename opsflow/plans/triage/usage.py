@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from opsflow.functions.numbers import band
 from opsflow.operators.ranking import greatest_per_key
 from opsflow.sources.commits import KeyedTable
+from opsflow.sources.scratch import materialized
 
 USAGE_COLUMNS = ("input_tokens", "output_tokens", "latency_ms")
 
@@ -106,7 +107,8 @@ class GaugeTable:
             "metric",
             "value",
         )
-        self._table.upsert(self._table.outranking(gauges, ["pushed_at", "triage_id"]), push_id)
+        with materialized(gauges) as pushed:
+            self._table.upsert(self._table.outranking(pushed, ["pushed_at", "triage_id"]), push_id)
 
     def read(self) -> DataFrame:
         """One row per claim and metric."""

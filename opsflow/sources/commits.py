@@ -6,7 +6,7 @@ already committed is skipped. Nothing is rewritten in place, so a stop at any po
 complete table readable. A table has one writer at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
 from uuid import uuid4
@@ -123,25 +123,26 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows. Filters on key columns reach the files."""
-        commits = _not_superseded(self.log.commits())
-        rows = self.log.scan(commits, self._stored_schema)
-        if len(commits) > 1:
-            rows = greatest_per_key(rows, self.key, ["_commit"])
-        return rows.where(~F.col("_deleted")).select(*self.schema.names)
+        return self._current(lambda versions: versions)
 
-    def with_stored(self, rows: DataFrame) -> DataFrame:
-        """Add to ``rows`` the struct ``stored``: the table's row with the same key, or null."""
+    def lookup(self, rows: DataFrame) -> DataFrame:
+        """The current rows that share their key with one of ``rows``, which is read twice."""
         if not self.log.commits():
-            return rows.withColumn("stored", F.lit(None).cast(self.schema))
+            return self.read()
         first = F.col(self.key[0])
         lowest, highest = rows.agg(F.min(first)).scalar(), rows.agg(F.max(first)).scalar()
-        nearby = self.read().where((first >= lowest) & (first <= highest) | first.isNull())
-        stored = nearby.select(*self.key, F.struct(*self.schema.names).alias("stored"))
+        nearby = (first >= lowest) & (first <= highest) | first.isNull()
+        keys = rows.select(*self.key)
+        return self._current(lambda stored: join_on(stored.where(nearby), keys, self.key, "semi"))
+
+    def with_stored(self, rows: DataFrame) -> DataFrame:
+        """Add to ``rows`` the struct ``stored``: the table's row with the same key, or null."""
+        stored = self.lookup(rows).select(*self.key, F.struct(*self.schema.names).alias("stored"))
         return join_on(rows, stored, self.key, "left")
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` whose key the table does not have."""
-        return self.with_stored(rows).where(F.col("stored").isNull()).drop("stored")
+        return join_on(rows, self.lookup(rows).select(*self.key), self.key, "anti")
 
     def outranking(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         """:meth:`with_stored`, kept to the rows that are new or greater in ``order``."""
@@ -175,6 +176,13 @@ class KeyedTable:
         changes.write.parquet(folder)
         self.log.commit(name, folder, absorbs=combined - 1)
 
+    def _current(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        commits = _not_superseded(self.log.commits())
+        rows = narrow(self.log.scan(commits, self._stored_schema))
+        if len(commits) > 1:
+            rows = greatest_per_key(rows, self.key, ["_commit"])
+        return rows.where(~F.col("_deleted")).select(*self.schema.names)
+
 
 def _not_superseded(commits: Sequence[Commit]) -> list[Commit]:
     kept, index = [], len(commits) - 1

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from opsflow.functions import json
 from opsflow.functions.logic import first_that_holds, is_true
 from opsflow.functions.text import matches_whole
-from opsflow.operators.joins import join_on
+from opsflow.operators.joins import join_on, union_all
 from opsflow.plans.triage import context, rules
 from opsflow.plans.triage.reports import SUBMITTED_CHANNEL
 from opsflow.sources.commits import KeyedTable
@@ -75,9 +75,11 @@ class ClaimEventRouter(MergingJob):
         )
 
     def merge(self, batch: DataFrame, name: str) -> None:
-        arrived = messages_on(batch, SUBMITTED_CHANNEL)
-        new = self.dead_letters.unseen(self.accepted.unseen(arrived))
         claims = read_table(self.spark, self.data_dir, "triage_claims")
+        arrived = messages_on(batch, SUBMITTED_CHANNEL)
+        keys = messages_on(batch.select("channel", *self.accepted.key), SUBMITTED_CHANNEL)
+        routed = union_all(output.lookup(keys) for output in (self.accepted, self.dead_letters))
+        new = arrived.join(routed, "message_id", "anti")
         with materialized(validate_events(new, claims)) as events:
             accepted = events.where(F.col("reason").isNull())
             # Handled before they are marked as accepted, after which a retry would not see them.

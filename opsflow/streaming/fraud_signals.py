@@ -45,7 +45,10 @@ class FraudSignalStream(MergingJob):
     def merge(self, batch: DataFrame, name: str) -> None:
         recent = models.in_signal_window(models.stage_claims(batch), self.as_of, self.limits)
         order = [column for column in models.VERSION_ORDER if column in recent.columns]
-        with materialized(self._claims.outranking(models.latest_versions(recent), order)) as newer:
+        with (
+            materialized(models.latest_versions(recent)) as versions,
+            materialized(self._claims.outranking(versions, order)) as newer,
+        ):
             replaced = newer.where(F.col("stored").isNotNull()).select("stored.*")
             # Signals first: until the claims are stored, a retry finds the same differences.
             self._adjust(newer.drop("stored"), replaced, name)

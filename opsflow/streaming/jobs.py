@@ -20,7 +20,7 @@ from opsflow.streaming.fraud_signals import FraudSignalStream
 from opsflow.streaming.job import read_stream
 from opsflow.streaming.log_ingest import LogIngest, tail_files
 from opsflow.streaming.log_rates import ClosedErrorWindows, ErrorRateStream
-from opsflow.streaming.threats import ThreatStream
+from opsflow.streaming.threats import ThreatStream, TimelyThreatStream
 
 
 def route_claim_events(
@@ -88,11 +88,14 @@ def track_threats(
     inbox: str,
     output_dir: str,
     namespace: str = APPLICATION_NAMESPACE,
-    horizon: timedelta | None = None,
+    lateness: timedelta | None = None,
     follow: bool = False,
 ) -> DataFrame:
-    """Run the detection rules on arriving kernel events, and append each finding once."""
-    job = ThreatStream(spark, output_dir, detection_rules(namespace), horizon)
+    """Run the detection rules on arriving kernel events; ``lateness`` trades late ones for speed."""
+    if lateness is None:
+        job = ThreatStream(spark, output_dir, detection_rules(namespace))
+    else:
+        job = TimelyThreatStream(spark, output_dir, detection_rules(namespace), lateness)
     job.run(read_stream(spark, inbox, "security_events"), follow)
     return job.read()
 

@@ -8,7 +8,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from opsflow.functions.times import interval
 from opsflow.plans.security.runtime import DetectionRule, match_rules
-from opsflow.streaming.job import StreamingJob
+from opsflow.sources.commits import KeyedTable
+from opsflow.sources.scratch import materialized
+from opsflow.streaming.job import MergingJob, StreamingJob
 
 _FINDINGS = """
     event_id bigint, rule string, priority string, ts timestamp, namespace string, pod string,
@@ -16,32 +18,41 @@ _FINDINGS = """
 """
 
 
-class ThreatStream(StreamingJob):
-    """Appends each finding to the table ``findings`` once, however often its event is delivered.
+class ThreatStream(MergingJob):
+    """Stores each finding once, however often and however late its event is delivered."""
 
-    Copies are dropped after the rules have run, so the state holds one key per finding and none for
-    harmless events. By default keys are kept for good and no event is too late. A ``horizon`` lets
-    older keys go, at the price of ignoring events that are later than that.
+    def __init__(self, spark: SparkSession, root: str, rules: Sequence[DetectionRule]):
+        super().__init__(spark, root)
+        self.rules = rules
+        # Copies of an event share its time, so only that stretch is searched for earlier ones.
+        key = ["ts", "event_id", "rule"]
+        self._findings = KeyedTable(spark, f"{root}/findings", _FINDINGS, key)
+
+    def merge(self, batch: DataFrame, name: str) -> None:
+        with materialized(match_rules(batch, self.rules).distinct()) as findings:
+            self._findings.upsert(self._findings.unseen(findings), name)
+
+    def read(self) -> DataFrame:
+        """The findings so far."""
+        return self._findings.read()
+
+
+class TimelyThreatStream(StreamingJob):
+    """Appends findings with less delay, by remembering recent ones in state instead of looking up.
+
+    Events that arrive later than ``lateness`` may be left out.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        rules: Sequence[DetectionRule],
-        horizon: timedelta | None = None,
+        self, spark: SparkSession, root: str, rules: Sequence[DetectionRule], lateness: timedelta
     ):
         super().__init__(spark, root)
         self.rules = rules
-        self.horizon = horizon
+        self.lateness = lateness
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        findings, key = match_rules(stream, self.rules), ["event_id", "rule"]
-        if self.horizon is None:
-            new = findings.dropDuplicates(key)
-        else:
-            timely = findings.withWatermark("ts", interval(self.horizon))
-            new = timely.dropDuplicatesWithinWatermark(key)
+        findings = match_rules(stream, self.rules).withWatermark("ts", interval(self.lateness))
+        new = findings.dropDuplicatesWithinWatermark(["event_id", "rule"])
         return new.writeStream.format("parquet").option("path", f"{self.root}/findings")
 
     def read(self) -> DataFrame:
