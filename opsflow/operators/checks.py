@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opsflow.functions.logic import any_of, names_that_hold
+from opsflow.operators.joins import salted_join
 
 
 def failing_rows(df: DataFrame, faults: Mapping[str, Column]) -> DataFrame:
@@ -19,9 +20,10 @@ def repeated_values(df: DataFrame, column: str) -> DataFrame:
     return counts.where(F.col(column).isNotNull() & (F.col("occurrences") > 1))
 
 
-def orphans(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+def orphans(children: DataFrame, parents: DataFrame, key: str, child_id: str) -> DataFrame:
     """The child rows whose non-null ``key`` no parent has."""
-    return children.where(F.col(key).isNotNull()).join(parents.select(key), key, "left_anti")
+    referring = children.where(F.col(key).isNotNull())
+    return salted_join(referring, parents.select(key), [key], spread_by=child_id, how="left_anti")
 
 
 def check_table(df: DataFrame, key: str, unique_check: str, faults: Mapping[str, Column]):

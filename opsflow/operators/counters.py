@@ -15,7 +15,11 @@ from opsflow.functions.times import MICROS_PER_SECOND, instant, micros, period_n
 from opsflow.operators.series import SERIES, bunches, consecutive_points
 from opsflow.operators.ticks import STEP, Grid, each_number, slot_of, tick_time
 
-_MEASURES = ("pairs", "growth", "drops", "changes")
+_MEASURES = ("pairs", "changes", "growth", "leaps")
+
+# Gains this large, as from a corrupt sample, get a running total of their own. In the common one
+# they would swallow the digits of all that follows.
+_LEAP = 1e12
 
 
 def growth(before: Column, after: Column) -> Column:
@@ -25,11 +29,12 @@ def growth(before: Column, after: Column) -> Column:
 
 def _pair_measures(before: Column, after: Column) -> dict[str, Column]:
     """What one pair of consecutive samples adds to each measure; nothing if ``before`` is null."""
+    gain = growth(before, after)
     return {
-        "pairs": before.isNotNull().cast("bigint"),
-        "growth": F.coalesce(growth(before, after), F.lit(0.0)),
-        "drops": F.when(after < before, 1).otherwise(0),
+        "pairs": before.isNotNull().cast("int"),
         "changes": F.when(after != before, 1).otherwise(0),
+        "growth": F.when(F.abs(gain) < _LEAP, gain).otherwise(0.0),
+        "leaps": F.when(F.abs(gain) >= _LEAP, gain).otherwise(0.0),
     }
 
 
@@ -128,14 +133,12 @@ def window_stats(
             **{name: inside(name) for name in _MEASURES},
         }
     )
-    # Without a drop, the two ends give the gain free of the running total's rounding.
-    gain = F.when(F.col("drops") == 0, F.col("last_value") - F.col("first_value"))
     return windows.where((F.col("n") >= grid.block_start) & (F.col("pairs") > 0)).select(
         *SERIES,
         tick_time(F.col("n"), step).alias("tick"),
         F.col("pairs").cast("bigint"),
         F.col("changes").cast("bigint"),
-        gain.otherwise(F.col("growth")).alias("growth"),
+        (F.col("growth") + F.nanvl("leaps", F.lit(0.0))).alias("growth"),
         "first_us",
         "first_value",
         "last_us",

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opsflow.functions.logic import all_of
@@ -14,19 +14,55 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"):
-    """Equi-join in which null equals null and a hot key of ``left`` is split over many tasks.
+def join_on(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Equi-join in which null equals null. The columns of ``left`` come first, in their order.
 
-    Adaptive execution splits an oversized join partition only if both sides come straight from a
-    shuffle. A side that was just grouped by the key does not: Spark reuses its partitioning, and
-    the hot key stays in one task. Null-safe keys are hashed differently from grouping keys, so here
-    both sides get a shuffle of their own, or ``right`` is broadcast if Spark finds it small.
+    Null-safe keys are hashed differently from grouping keys, so a side that was just grouped gets a
+    fresh shuffle. That is the condition for adaptive execution to split a skewed partition.
     """
     renamed = {key: f"_right_{key}" for key in keys}
     equal = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
+def salted_join(
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """:func:`join_on` for ``facts`` of which one key may hold a large share.
+
+    A key with the rows of several shuffle partitions is split into that many by the hash of
+    ``spread_by``, a column that tells its facts apart, and its row of ``table`` is copied to each.
+    There are fewer such keys than partitions, which bounds the list that is broadcast. ``how`` must
+    not keep unmatched rows of ``table``.
+    """
+    if _is_small(facts) or _is_small(table):
+        return join_on(facts, table, keys, how)
+    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = facts.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    share = F.col("_rows") / counts.agg(F.sum("_rows")).scalar()
+    ways = counts.select(*keys, F.ceil(share * partitions).alias("_ways"))
+    hot = F.broadcast(ways.where(F.col("_ways") > 1))
+    salts = F.coalesce("_ways", F.lit(1))
+
+    def salted(df: DataFrame, salt: Column) -> DataFrame:
+        return join_on(df, hot, keys, "left").withColumn("_salt", salt).drop("_ways")
+
+    return join_on(
+        salted(facts, F.pmod(F.xxhash64(spread_by), salts)),
+        salted(table, F.explode(F.sequence(F.lit(0), salts - 1))),
+        [*keys, "_salt"],
+        how,
+    ).drop("_salt")
+
+
+def _is_small(df: DataFrame) -> bool:
+    """Whether Spark estimates ``df`` to be within the session's limit for broadcasts."""
+    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+
+
 def join_rules(
     requests: DataFrame,
     rules: DataFrame,

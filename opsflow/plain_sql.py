@@ -2,7 +2,7 @@
 
 Each domain keeps them in its ``sql`` folder. They favour being obviously right over being fast,
 and the tests compare the Spark jobs with them. ``{{name}}`` in a statement stands for the
-statement of that name, as a subquery.
+statement of that name, as a subquery. They assume the jobs' default parameters and the UTC zone.
 """
 
 import re
@@ -11,6 +11,11 @@ from pathlib import Path
 _PLANS = Path(__file__).parent / "plans"
 
 
+def statement_names() -> set[str]:
+    """The names of all stored statements."""
+    return {path.stem for path in _PLANS.glob("*/sql/*.sql")}
+
+
 def statement(name: str) -> str:
     """The complete statement stored as ``<name>.sql``."""
     for path in _PLANS.glob(f"*/sql/{name}.sql"):

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opsflow.operators.joins import join_on, join_rules
+from opsflow.operators.joins import join_rules, salted_join
 from opsflow.sources.tables import live_objects_of
 
 _ACTION = ("api_group", "resource", "verb")
@@ -97,7 +97,7 @@ def audit_requests(events: DataFrame, objects: DataFrame) -> DataFrame:
         .agg(F.min("granted_by").alias("granted_by"))
     )
     requests = entries.select("event_id", *_REQUEST).distinct()
-    return join_on(requests, granted, _REQUEST, "left").select(
+    return salted_join(requests, granted, _REQUEST, spread_by="event_id", how="left").select(
         "event_id",
         "principal",
         "namespace",

@@ -8,7 +8,7 @@ those, so a namespace's connections are never compared with all of its policies.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opsflow.operators.joins import join_on, join_rules, union_all
+from opsflow.operators.joins import join_on, join_rules, salted_join, union_all
 from opsflow.operators.selectors import MATCH_ALL, matching_selectors, selector_id
 from opsflow.sources.scratch import materialize
 from opsflow.sources.tables import live_objects_of
@@ -103,7 +103,7 @@ def audit_connections(events: DataFrame, objects: DataFrame) -> DataFrame:
         .agg(*[verdict.alias(name) for name, verdict in verdicts.items()])
     )
     return (
-        join_on(connections.distinct(), restricted_flows, _FLOW, "left")
+        salted_join(connections.distinct(), restricted_flows, _FLOW, "event_id", "left")
         .select("event_id", *verdicts)
         .fillna(True)
         .withColumn("allowed", F.col("egress_allowed") & F.col("ingress_allowed"))

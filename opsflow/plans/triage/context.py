@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from opsflow.functions.logic import is_true
 from opsflow.functions.text import strip
-from opsflow.operators.joins import join_on
+from opsflow.operators.joins import salted_join
 from opsflow.operators.ranking import top_per_group
 
 MAX_DESCRIPTION_LENGTH = 500
@@ -42,16 +42,15 @@ def pending(claims: DataFrame) -> DataFrame:
 
 
 def with_claim(rows: DataFrame, claims: DataFrame) -> DataFrame:
-    """Add to rows with a ``claim_id`` that claim's fields, and whether it was found."""
+    """Add to distinct ``claim_id`` values that claim's fields, and whether it was found."""
     found = claims.select(
         F.lit(True).alias("claim_found"), *_CLAIM_COLUMNS, safe_description(), "status"
     )
-    return join_on(rows, found, ["claim_id"], "left").fillna(False, ["claim_found"])
+    return rows.join(found, "claim_id", "left").fillna(False, ["claim_found"])
 
 
-def with_policy(rows: DataFrame, policies: DataFrame) -> DataFrame:
-    """Add to rows with a ``member_id`` that member's policy, and whether one was found."""
-    found = policies.select(
+def _cover(policies: DataFrame) -> DataFrame:
+    return policies.select(
         "member_id",
         F.lit(True).alias("policy_found"),
         "plan_type",
@@ -59,23 +58,32 @@ def with_policy(rows: DataFrame, policies: DataFrame) -> DataFrame:
         "annual_limit_eur",
         F.coalesce("covered_services", F.array()).alias("covered_services"),
     )
-    return join_on(rows, found, ["member_id"], "left").fillna(False, ["policy_found"])
 
 
-def with_history(rows: DataFrame, claims: DataFrame) -> DataFrame:
-    """Add to rows with a ``member_id`` that member's latest claims, as ``recent_claims``."""
+def _histories(claims: DataFrame) -> DataFrame:
     order = [F.desc("claim_date"), F.asc("claim_id")]
     claim = F.struct("claim_id", "claim_date", "claim_type", "amount_eur", "status").alias("claim")
     in_order = F.sort_array(F.collect_list(F.struct("position", claim)))["claim"]
-    histories = (
+    return (
         top_per_group(claims, ["member_id"], order, HISTORY_LENGTH)
         .groupBy("member_id")
         .agg(in_order.alias("recent_claims"))
     )
-    return join_on(rows, histories, ["member_id"], "left")
+
+
+def _with_member(claims: DataFrame, members: DataFrame) -> DataFrame:
+    """Salted, because a pooled account can hold a large share of all claims."""
+    joined = salted_join(claims, members, ["member_id"], spread_by="claim_id", how="left")
+    return joined.fillna(False, ["policy_found"])
+
+
+def with_policy(claims: DataFrame, policies: DataFrame) -> DataFrame:
+    """Add to claims their member's policy, and whether one was found."""
+    return _with_member(claims, _cover(policies))
 
 
 def claim_context(chosen: DataFrame, claims: DataFrame, policies: DataFrame) -> DataFrame:
-    """The ``chosen`` claims with safe text, their member's policy and history from ``claims``."""
-    subjects = chosen.select(*_CLAIM_COLUMNS, safe_description())
-    return with_history(with_policy(subjects, policies), claims)
+    """Some ``chosen`` of ``claims``, with safe text and their member's policy and latest claims."""
+    members = _histories(claims).join(_cover(policies), "member_id", "left")
+    in_order = members.select(*_cover(policies).columns, "recent_claims")
+    return _with_member(chosen.select(*_CLAIM_COLUMNS, safe_description()), in_order)

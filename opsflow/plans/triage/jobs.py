@@ -175,7 +175,8 @@ def low_confidence_audit(
 def orphan_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find decisions on claims that do not exist."""
     decisions, claims = read_tables(spark, data_dir, "decisions", "triage_claims")
-    return orphans(decisions, claims, "claim_id").select("triage_id", "claim_id", "created_at")
+    logged = decisions.select("triage_id", "claim_id", "created_at")
+    return orphans(logged, claims, "claim_id", child_id="triage_id")
 
 
 def undelivered_claims(spark: SparkSession, data_dir: str) -> DataFrame:

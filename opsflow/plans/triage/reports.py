@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from opsflow.functions import json
 from opsflow.functions.logic import names_that_hold
 from opsflow.functions.times import utc_date, week_start
-from opsflow.operators.joins import join_on
+from opsflow.operators.joins import salted_join
 from opsflow.operators.percentiles import exact_percentiles
 from opsflow.plans.triage.answers import CONFIDENCE_FLOOR, DECISIONS
 from opsflow.plans.triage.usage import is_breaker_trip, total_cost_usd
@@ -42,7 +42,7 @@ def _trouble_counts() -> list[Column]:
 def decisions_with_claims(decisions: DataFrame, claims: DataFrame) -> DataFrame:
     """Every decision on a known claim with that claim's type and amount, newest first."""
     verdict = ("decision", "confidence", "reason", "created_at")
-    joined = decisions.join(claims, "claim_id")
+    joined = salted_join(decisions, claims, ["claim_id"], spread_by="triage_id")
     return _newest_first(joined.select("triage_id", "claim_id", "claim_type", "amount_eur", *verdict))
 
 
@@ -177,4 +177,4 @@ def undecided_submissions(messages: DataFrame, decisions: DataFrame) -> DataFram
         .agg(F.count("*").alias("submissions"), F.min("received_at").alias("first_received_at"))
         .where(F.col("claim_id").isNotNull())
     )
-    return join_on(submitted, decisions.select("claim_id").distinct(), ["claim_id"], "left_anti")
+    return submitted.join(decisions.select("claim_id").distinct(), "claim_id", "left_anti")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from opsflow.functions import json
 from opsflow.functions.logic import first_that_holds, is_true
 from opsflow.functions.text import matches_whole
-from opsflow.operators.joins import join_on, union_all
+from opsflow.operators.joins import salted_join, union_all
 from opsflow.plans.triage import context, rules
 from opsflow.plans.triage.reports import SUBMITTED_CHANNEL
 from opsflow.sources.commits import KeyedTable
@@ -46,7 +46,7 @@ def validate_events(events: DataFrame, claims: DataFrame) -> DataFrame:
     known = claims.select("claim_id", F.lit(True).alias("known"))
     unknown = F.when(F.col("known").isNull(), "unknown_claim")
     return (
-        join_on(parsed, known, ["claim_id"], "left")
+        salted_join(parsed, known, ["claim_id"], spread_by="message_id", how="left")
         .withColumn("reason", F.coalesce("reason", unknown))
         .drop("known")
     )
@@ -123,7 +123,8 @@ class ClaimTriageStream(ClaimEventRouter):
         undecided = self.decisions.unseen(first_messages).join(claims, "claim_id")
         with materialized(undecided) as chosen:
             # Histories are built for this batch's members only.
-            theirs = claims.join(chosen.select("member_id").distinct(), "member_id", "semi")
+            members = chosen.select("member_id").distinct()
+            theirs = salted_join(claims, members, ["member_id"], spread_by="claim_id", how="semi")
             decided = rules.decide(context.claim_context(chosen, theirs, policies))
             messages = chosen.select("claim_id", "message_id")
             self.decisions.upsert(decided.join(messages, "claim_id"), name)
