@@ -65,7 +65,9 @@ def value_at(doc: Column | str, path: str = "", as_type: str = "variant") -> Col
     return F.try_variant_get(doc, f"$.{path}" if path else "$", as_type)
 
 
-def _typed(doc: Column | str, path: str, accept: Callable[[Column], Column], as_type: str):
+def _typed(
+    doc: Column | str, path: str, accept: Callable[[Column], Column], as_type: str
+) -> Column:
     return F.when(accept(F.schema_of_variant(value_at(doc, path))), value_at(doc, path, as_type))
 
 

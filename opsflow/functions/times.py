@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from opsflow.clock import in_utc
 from opsflow.functions.numbers import floor_div
+from opsflow.functions.text import matches_whole
 
 MICROS_PER_SECOND = 1_000_000
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
@@ -47,6 +48,11 @@ def utc_date(ts: Column | str) -> Column:
     return F.date_from_unix_date(period_number(ts, timedelta(days=1)).cast("int"))
 
 
+def iso_date(text: Column) -> Column:
+    """The date that ``text`` gives as exactly YYYY-MM-DD, or null. A plain cast accepts more."""
+    return F.when(matches_whole(text, "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"), text.try_cast("date"))
+
+
 def week_start(day: Column, first_weekday: int = 0) -> Column:
     """The latest date up to ``day`` that falls on ``first_weekday`` (Monday is 0)."""
     return F.date_sub(day, F.pmod(F.weekday(day) - first_weekday, F.lit(7)))

@@ -14,7 +14,7 @@ from opsflow.functions.times import micros, period_number, shifted
 from opsflow.operators.joins import join_on, union_all
 from opsflow.operators.ranking import top_per_group
 from opsflow.operators.series import LOOKBACK, SERIES, consecutive_points
-from opsflow.operators.ticks import tick_time
+from opsflow.operators.ticks import both_edges, tick_time
 
 _SLICE = timedelta(minutes=1)
 
@@ -61,30 +61,30 @@ def totals_at(
         .distinct()
         .withColumn("asked", F.lit(True))
     )
-    last_instant = shifted("until", -timedelta.resolution)
+    slices = _each_slice("since", shifted("until", -timedelta.resolution), _SLICE)
     pieces = spans.withColumns(dict(measures)).select(
-        *keys, "since", "until", *measures, _each_slice("since", last_instant, _SLICE).alias("slice")
+        *keys, "since", "until", *measures, slices.alias("slice")
     )
-    begins = F.greatest("since", tick_time(F.col("slice"), _SLICE))
-    ends = F.least("until", tick_time(F.col("slice") + 1, _SLICE))
-    edges = [F.struct(at.alias("at"), F.lit(s).alias("sign")) for at, s in ((begins, 1), (ends, -1))]
     sign = F.col("sign")
     amounts = {
         **{name: F.col(name) * sign for name in measures},
         **{f"{name}_spans": F.when(F.col(name).isNotNull(), sign) for name in measures},
     }
+    begins = F.greatest("since", tick_time(F.col("slice"), _SLICE))
+    ends = F.least("until", tick_time(F.col("slice") + 1, _SLICE))
     changes = (
         join_on(pieces, asked.select(*place).distinct(), place, "left_semi")
-        .select("*", F.inline(F.array(*edges)))
+        .select("*", both_edges(begins, ends))
         .groupBy(*place, "at")
         .agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
     )
     up_to_now = Window.partitionBy(*place).orderBy("at")
+    totals = [F.when(F.col(f"{name}_spans") > 0, F.col(name)).alias(name) for name in measures]
     return (
         union_all([changes, asked])
         .withColumns({name: F.sum(name).over(up_to_now) for name in amounts})
         .where("asked")
-        .select(*keys, "at", *[F.when(F.col(f"{n}_spans") > 0, F.col(n)).alias(n) for n in measures])
+        .select(*keys, "at", *totals)
     )
 
 

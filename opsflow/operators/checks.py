@@ -26,7 +26,9 @@ def orphans(children: DataFrame, parents: DataFrame, key: str, child_id: str) ->
     return salted_join(referring, parents.select(key), [key], spread_by=child_id, how="left_anti")
 
 
-def check_table(df: DataFrame, key: str, unique_check: str, faults: Mapping[str, Column]):
+def check_table(
+    df: DataFrame, key: str, unique_check: str, faults: Mapping[str, Column]
+) -> DataFrame:
     """``check_name``, ``rows_checked`` and ``failures`` for all checks of a table, in one scan.
 
     ``unique_check`` counts the non-null values of ``key`` that repeat; each of ``faults`` counts

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsflow.functions.times import shifted
-from opsflow.operators.ticks import STEP
+from opsflow.operators.ticks import STEP, both_edges
 
 
 def runs_of_ticks(ticks: DataFrame, keys: Sequence[str], step: timedelta = STEP) -> DataFrame:
@@ -16,19 +16,17 @@ def runs_of_ticks(ticks: DataFrame, keys: Sequence[str], step: timedelta = STEP)
     Every tick opens a run and closes it one step later. Inside a run these cancel, mostly before
     the shuffle, so only the runs' edges are left to sort.
     """
-    opens = F.struct(F.col("tick").alias("edge"), F.lit(1).alias("change"))
-    closes = F.struct(shifted("tick", step).alias("edge"), F.lit(-1).alias("change"))
     edges = (
-        ticks.select(*keys, F.inline(F.array(opens, closes)))
-        .groupBy(*keys, "edge")
-        .agg(F.sum("change").alias("change"))
-        .where(F.col("change") != 0)
+        ticks.select(*keys, both_edges(F.col("tick"), shifted("tick", step)))
+        .groupBy(*keys, "at")
+        .agg(F.sum("sign").alias("sign"))
+        .where(F.col("sign") != 0)
     )
-    closed_at = F.lead("edge").over(Window.partitionBy(*keys).orderBy("edge"))
+    closed_at = F.lead("at").over(Window.partitionBy(*keys).orderBy("at"))
     return (
         edges.withColumn("last_tick", shifted(closed_at, -step))
-        .where(F.col("change") > 0)
-        .select(*keys, F.col("edge").alias("first_tick"), "last_tick")
+        .where(F.col("sign") > 0)
+        .select(*keys, F.col("at").alias("first_tick"), "last_tick")
     )
 
 

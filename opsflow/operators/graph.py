@@ -2,7 +2,7 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opsflow.sources.scratch import materialize, scratch_folder
@@ -21,13 +21,11 @@ def shortest_hops(seeds: DataFrame, links: DataFrame) -> DataFrame:
     reader = spark.read.schema(frontier.withColumn("hops", F.lit(0)).schema)
     folder = scratch_folder(spark)
     for hops in count():
-        level = f"{folder}/hops={hops}"
-        written = Observation()
-        frontier.observe(written, F.count("*").alias("nodes")).write.parquet(level)
+        frontier.write.parquet(f"{folder}/hops={hops}")
         reached = reader.parquet(folder)
-        if not written.get.get("nodes"):
+        sources = reader.parquet(f"{folder}/hops={hops}").select(F.col("node").alias("source"))
+        if sources.isEmpty():
             return reached
-        sources = reader.parquet(level).select(F.col("node").alias("source"))
         frontier = (
             links.join(sources, "source", "left_semi")
             .select(F.col("target").alias("node"))

@@ -21,7 +21,7 @@ def greatest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return best.select(*[c if c in keys else F.col("_best")[c].alias(c) for c in df.columns])
 
 
-def top_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int):
+def top_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in ``position``.
 
     Spark applies a rank filter within every task before the shuffle, so a hot group sends only

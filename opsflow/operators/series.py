@@ -7,7 +7,7 @@ may be unordered and repeated. See :mod:`opsflow.operators.ticks` for slots and
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsflow.operators.ticks import STEP, Grid, each_number, slot_of, tick_time
@@ -118,7 +118,7 @@ def histogram_quantiles(
         }
     )
 
-    def quantile(fraction: float):
+    def quantile(fraction: float) -> Column:
         rank = F.col("observations") * fraction
         floor = F.coalesce("bound_below", F.lit(0.0))
         share = F.try_divide(rank - F.col("total_below"), total - F.col("total_below"))

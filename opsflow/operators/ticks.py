@@ -43,6 +43,13 @@ def each_number(first: Column, last: Column) -> Column:
     return F.explode(F.when(first <= last, F.sequence(first, last)))
 
 
+def both_edges(start: Column, end: Column) -> Column:
+    """Two rows for a stretch of time: ``at`` its start with ``sign`` 1, and at its end with -1."""
+    rises = F.struct(start.alias("at"), F.lit(1).alias("sign"))
+    falls = F.struct(end.alias("at"), F.lit(-1).alias("sign"))
+    return F.inline(F.array(rises, falls))
+
+
 @dataclass(frozen=True)
 class Grid:
     """Sliding windows of length ``span``, one every ``step``."""
@@ -116,9 +123,8 @@ def sliding_sums(
         .groupBy(*keys, slot_of(ts, grid.step).alias("slot"))
         .agg(*[F.sum(measure).alias(name) for name, measure in measures.items()])
     )
-    enters = F.struct(F.greatest("slot", grid.block_start).alias("at"), F.lit(1).alias("sign"))
-    leaves = F.struct((grid.last_reached + 1).alias("at"), F.lit(-1).alias("sign"))
-    changes = grid.into_blocks(slots).select("*", F.inline(F.array(enters, leaves)))
+    edges = both_edges(F.greatest("slot", grid.block_start), grid.last_reached + 1)
+    changes = grid.into_blocks(slots).select("*", edges)
     in_order = Window.partitionBy(*keys, "block").orderBy("at")
     levels = changes.select(
         *keys,

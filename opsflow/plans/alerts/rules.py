@@ -73,7 +73,8 @@ def triage_guardrail_rules() -> list[AlertRule]:
 
 def all_rules() -> list[AlertRule]:
     """All four groups."""
-    return workload_rules() + secret_store_rules() + data_platform_rules() + triage_guardrail_rules()
+    groups = (workload_rules, secret_store_rules, data_platform_rules, triage_guardrail_rules)
+    return [rule for group in groups for rule in group()]
 
 
 def infrastructure_gauge_rules() -> list[AlertRule]:

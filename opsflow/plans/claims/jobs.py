@@ -89,7 +89,9 @@ def load_staged_claims(spark: SparkSession, output_dir: str) -> DataFrame:
     return daily_totals(warehouse.raw.read()).drop("distinct_ids")
 
 
-def merge_claims_load(spark: SparkSession, data_dir: str, output_dir: str, load_id: str):
+def merge_claims_load(
+    spark: SparkSession, data_dir: str, output_dir: str, load_id: str
+) -> DataFrame:
     """Merge one load of raw claims into the stored clean claims, and return those."""
     table = CleanClaimsTable(spark, f"{output_dir}/claims_current")
     table.merge(_raw(spark, data_dir), load_id)

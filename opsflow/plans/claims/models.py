@@ -75,7 +75,9 @@ def signal_window_start(as_of: date | datetime, limits: FraudLimits = FRAUD_LIMI
     return in_utc(as_of).date() - timedelta(days=limits.days)
 
 
-def in_signal_window(claims: DataFrame, as_of: date | datetime, limits: FraudLimits = FRAUD_LIMITS):
+def in_signal_window(
+    claims: DataFrame, as_of: date | datetime, limits: FraudLimits = FRAUD_LIMITS
+) -> DataFrame:
     """The claims dated ``limits.days`` before ``as_of`` or later, with just the columns that count.
 
     This may be applied before deduplication: if any version of a claim is that recent, so is the
@@ -95,7 +97,7 @@ def member_totals(claims: DataFrame, *by: Column | str, weight: Column | int = 1
     )
 
 
-def judge_totals(totals: DataFrame, limits: FraudLimits = FRAUD_LIMITS) -> DataFrame:
+def flag_totals(totals: DataFrame, limits: FraudLimits = FRAUD_LIMITS) -> DataFrame:
     """Complete :func:`member_totals` with the mean amount and the flag."""
     mean = F.try_divide(F.col("total_amount_30d").cast("double"), "total_claims_30d")
     return totals.select(
@@ -108,9 +110,11 @@ def judge_totals(totals: DataFrame, limits: FraudLimits = FRAUD_LIMITS) -> DataF
     )
 
 
-def member_signals(clean: DataFrame, as_of: date | datetime, limits: FraudLimits = FRAUD_LIMITS):
+def member_signals(
+    clean: DataFrame, as_of: date | datetime, limits: FraudLimits = FRAUD_LIMITS
+) -> DataFrame:
     """One row per member with recent claims. There is no upper bound, so future claims count."""
-    return judge_totals(member_totals(in_signal_window(clean, as_of, limits)), limits)
+    return flag_totals(member_totals(in_signal_window(clean, as_of, limits)), limits)
 
 
 def first_flagged(signals: DataFrame, k: int = 10) -> DataFrame:

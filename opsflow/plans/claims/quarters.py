@@ -54,7 +54,9 @@ class Quarters:
         with_period = claims.withColumn("period", self.period())
         return with_period.sortWithinPartitions("period", "status", "created_at")
 
-    def scan(self, table: DataFrame, start: date | datetime, end: date | datetime, status: str):
+    def scan(
+        self, table: DataFrame, start: date | datetime, end: date | datetime, status: str
+    ) -> DataFrame:
         """The claims of one status from ``start`` up to ``end``; other quarters are not read."""
         return table.where(
             F.col("period").isin(self.overlapping(start, end))

@@ -60,7 +60,8 @@ def _rows_per_call() -> Column:
 
 def slowest(snapshots: DataFrame, k: int) -> DataFrame:
     """Each server's ``k`` statements with the highest mean time, the monitoring's own aside."""
-    entries = latest_entries(snapshots, "statements").where(~F.col("query").contains(STATISTICS_VIEW))
+    is_monitoring = F.col("query").contains(STATISTICS_VIEW)
+    entries = latest_entries(snapshots, "statements").where(~is_monitoring)
     server_total = F.sum("total_exec_time").over(Window.partitionBy("instance"))
     shares = entries.withColumn("share", _quotient(100 * F.col("total_exec_time"), server_total))
     return ranked(shares, F.desc_nulls_last("mean_exec_time"), k).select(

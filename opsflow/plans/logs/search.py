@@ -85,7 +85,9 @@ def search_fields(logs: DataFrame, searches: Mapping[str, FieldSearch]) -> DataF
     return found.select("search_name", "ts", "namespace", "pod", "line")
 
 
-def timeline(logs: DataFrame, labels: Mapping[str, str], start: datetime, end: datetime):
+def timeline(
+    logs: DataFrame, labels: Mapping[str, str], start: datetime, end: datetime
+) -> DataFrame:
     """JSON lines from ``start`` up to ``end`` as ``<time> [<level>] <message>``, in order."""
     chosen = json.json_objects(logs.where(_labelled(labels) & within("ts", start, end)), "line")
     time, level, message = (

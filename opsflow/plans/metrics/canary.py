@@ -32,7 +32,7 @@ def _series_deployments(samples: DataFrame, deployments: DataFrame) -> DataFrame
     return join_on(prefixes, deployments.distinct(), deployments.columns, "left_semi")
 
 
-def judge_runs(objects: DataFrame, samples: DataFrame) -> DataFrame:
+def assess_runs(objects: DataFrame, samples: DataFrame) -> DataFrame:
     """Each analysis run's passed checks, and whether its release may be promoted.
 
     A check passes if the deployment has pods reporting and all are ready. No data fails it.

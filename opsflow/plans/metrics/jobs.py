@@ -123,6 +123,6 @@ def secret_store_operations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def canary_readiness_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge every canary analysis by pod readiness, and say which releases may be promoted."""
+    """Assess every canary analysis by pod readiness, and say which releases may be promoted."""
     objects = read_table(spark, data_dir, "cluster_objects")
-    return canary.judge_runs(objects, _samples(spark, data_dir))
+    return canary.assess_runs(objects, _samples(spark, data_dir))

@@ -8,6 +8,7 @@ members for a person to look at, and is no evidence by itself.
 import json
 from dataclasses import asdict, dataclass
 from itertools import combinations_with_replacement
+from typing import Self
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -71,14 +72,15 @@ class OrdinaryClaiming:
     threshold: float
 
     @classmethod
-    def fit(cls, profiles: DataFrame, unusual_share: float = UNUSUAL_SHARE) -> "OrdinaryClaiming":
-        """Fit twice, the second time without the outliers, which would otherwise hide each other."""
+    def fit(cls, profiles: DataFrame, unusual_share: float = UNUSUAL_SHARE) -> Self:
+        """Fit twice, the second time without the outliers, as they can hide each other."""
         members = _with_traits(profiles)
         rough = cls._fit_to(members, members, unusual_share)
-        return cls._fit_to(members.where(rough._distance() <= rough.threshold), members, unusual_share)
+        ordinary = members.where(rough._distance() <= rough.threshold)
+        return cls._fit_to(ordinary, members, unusual_share)
 
     @classmethod
-    def _fit_to(cls, ordinary: DataFrame, members: DataFrame, unusual_share: float):
+    def _fit_to(cls, ordinary: DataFrame, members: DataFrame, unusual_share: float) -> Self:
         size, trait = len(_traits()), F.col("traits")
         pairs = list(combinations_with_replacement(range(size), 2))
         mean, upper = ordinary.agg(
@@ -99,7 +101,7 @@ class OrdinaryClaiming:
         files.write_text(spark, path, json.dumps(asdict(self), indent=2))
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "OrdinaryClaiming":
+    def load(cls, spark: SparkSession, path: str) -> Self:
         """Read a model stored by :meth:`save`."""
         return cls(**json.loads(files.read_text(spark, path)))
 

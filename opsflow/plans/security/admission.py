@@ -1,15 +1,17 @@
 """The cluster's admission policies, applied to the inventory: checks, defaults and exceptions."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opsflow.functions.labels import effective_entries, last_value
 from opsflow.functions.logic import any_of, is_true, names_that_hold
-from opsflow.functions.text import matches_whole, non_empty
+from opsflow.functions.text import non_empty
+from opsflow.functions.times import iso_date
 from opsflow.namespaces import APPLICATION_NAMESPACE, DEFAULT_NAMESPACE
 from opsflow.operators.joins import join_on
 from opsflow.operators.selectors import matching_selectors, selector_id
@@ -43,14 +45,18 @@ class PodPolicy:
 def pod_policies() -> list[PodPolicy]:
     """The four admission policies."""
 
-    def every(items: str, test) -> Column:
+    def every(items: str, test: Callable[[Column], Column]) -> Column:
         return F.coalesce(F.forall(items, lambda item: is_true(test(item))), F.lit(True))
 
     def labelled(key: str) -> Column:
         return non_empty(last_value("labels", key))
 
     return [
-        PodPolicy("require-labels", labelled("team") & labelled("cost-centre"), WORKLOAD_NAMESPACES),
+        PodPolicy(
+            "require-labels",
+            labelled("team") & labelled("cost-centre"),
+            WORKLOAD_NAMESPACES,
+        ),
         PodPolicy(
             "require-resource-limits",
             every("pod.containers.cpu_limit", non_empty)
@@ -111,12 +117,13 @@ def scan_pods(objects: DataFrame, policies: Sequence[PodPolicy]) -> DataFrame:
 def with_defaults(pods: DataFrame) -> DataFrame:
     """Fill in the ``labels`` and ``containers`` of pods, and say whether that ``changed`` them."""
     defaults = {"managed-by": F.lit(DEFAULT_MANAGER), "namespace": F.col("namespace")}
-    default_labels = F.array(
-        *[F.struct(F.lit(key).alias("key"), value.alias("value")) for key, value in defaults.items()]
-    )
+    default_labels = F.map_entries(F.create_map(*map(F.lit, chain(*defaults.items()))))
 
     def sized(container: Column) -> Column:
-        sizes = [F.coalesce(container[n], F.lit(size)).alias(n) for n, size in DEFAULT_SIZES.items()]
+        sizes = [
+            F.coalesce(container[name], F.lit(size)).alias(name)
+            for name, size in DEFAULT_SIZES.items()
+        ]
         return F.struct(container["name"].alias("name"), *sizes)
 
     def lacks_size(container: Column) -> Column:
@@ -147,8 +154,7 @@ def audit_exceptions(objects: DataFrame, today: date) -> DataFrame:
     """Each live policy exception with the annotations that it lacks and whether it is overdue."""
     notes = {key: last_value("annotations", key) for key in EXCEPTION_ANNOTATIONS}
     missing = names_that_hold({key: ~non_empty(note) for key, note in notes.items()})
-    written = notes["review-date"]
-    due = F.when(matches_whole(written, "[0-9]{4}-[0-9]{2}-[0-9]{2}"), written.try_cast("date"))
+    due = iso_date(notes["review-date"])
     in_time = F.col("review_date") >= F.lit(today)
     return (
         live_objects_of(objects, "PolicyException")

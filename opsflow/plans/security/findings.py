@@ -38,8 +38,8 @@ def _fixable(severity: str) -> Column:
     found = F.filter(
         "scan.findings", lambda f: (f["severity"] == severity) & non_empty(f["fixed_version"])
     )
-    distinct = F.array_distinct(F.transform(found, lambda f: F.array(f["finding_id"], f["package"])))
-    return F.coalesce(F.array_size(distinct), F.lit(0)).cast("bigint")
+    pairs = F.transform(found, lambda f: F.array(f["finding_id"], f["package"]))
+    return F.coalesce(F.array_size(F.array_distinct(pairs)), F.lit(0)).cast("bigint")
 
 
 def gate_images(objects: DataFrame) -> DataFrame:

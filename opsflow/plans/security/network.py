@@ -59,16 +59,9 @@ def _ends(flows: DataFrame, pod_selectors: DataFrame) -> DataFrame:
     return flows.select(*_FLOW, F.inline(both)).withColumn("selector", F.explode("selectors"))
 
 
-def audit_connections(events: DataFrame, objects: DataFrame) -> DataFrame:
-    """Each connection with whether it may leave its source and enter its destination."""
-    policies = (
-        live_objects_of(objects, "NetworkPolicy")
-        .dropna(subset="namespace")
-        .select("namespace", "netpol.*")
-    )
-    keyed = policies.withColumn("selector", selector_id(F.col("selector")))
-    directed = keyed.withColumn("direction", F.explode("directions"))
-    entries = (
+def _allowances(directed: DataFrame) -> DataFrame:
+    """The distinct entries of policies, for the directions that their policy governs."""
+    return (
         directed.withColumn("entry", F.explode("allows"))
         .where(F.col("entry.direction") == F.col("direction"))
         .select(
@@ -81,30 +74,46 @@ def audit_connections(events: DataFrame, objects: DataFrame) -> DataFrame:
         .distinct()
     )
 
-    connections = _connections(events)
-    pod_selectors = materialize(_pod_selectors(objects, policies))
-    ends = _ends(connections.select(*_FLOW).distinct(), pod_selectors)
+
+def _verdicts(ends: DataFrame, policies: DataFrame) -> DataFrame:
+    """Whether each governed end of a flow is allowed; null for an end that no policy governs."""
+    directed = policies.withColumn("selector", selector_id(F.col("selector"))).withColumn(
+        "direction", F.explode("directions")
+    )
     governed = join_on(ends, directed.select(*_GOVERNED).distinct(), _GOVERNED, "left_semi")
     permitted = join_rules(
         governed.withColumn("peer_selector", F.explode("peer_selectors")),
-        entries,
+        _allowances(directed),
         exact=[*_GOVERNED, "peer_selector"],
         optional=["peer_namespace", "port"],
         optional_few=["protocol"],
     )
-    marks = [(governed, False), (permitted, True)]
-    verdicts = {
-        name: F.max(F.when(F.col("direction") == direction, F.col("permitted")))
-        for name, direction in {"egress_allowed": "Egress", "ingress_allowed": "Ingress"}.items()
-    }
-    restricted_flows = (
-        union_all(e.select(*_FLOW, "direction", F.lit(mark).alias("permitted")) for e, mark in marks)
-        .groupBy(*_FLOW)
-        .agg(*[verdict.alias(name) for name, verdict in verdicts.items()])
+    marked = union_all(
+        rows.select(*_FLOW, "direction", F.lit(mark).alias("permitted"))
+        for rows, mark in ((governed, False), (permitted, True))
+    )
+
+    def allowed(direction: str) -> Column:
+        return F.max(F.when(F.col("direction") == direction, F.col("permitted")))
+
+    return marked.groupBy(*_FLOW).agg(
+        allowed("Egress").alias("egress_allowed"), allowed("Ingress").alias("ingress_allowed")
     )
+
+
+def audit_connections(events: DataFrame, objects: DataFrame) -> DataFrame:
+    """Each connection with whether it may leave its source and enter its destination."""
+    policies = (
+        live_objects_of(objects, "NetworkPolicy")
+        .dropna(subset="namespace")
+        .select("namespace", "netpol.*")
+    )
+    connections = _connections(events)
+    pod_selectors = materialize(_pod_selectors(objects, policies))
+    verdicts = _verdicts(_ends(connections.select(*_FLOW).distinct(), pod_selectors), policies)
     return (
-        salted_join(connections.distinct(), restricted_flows, _FLOW, "event_id", "left")
-        .select("event_id", *verdicts)
+        salted_join(connections.distinct(), verdicts, _FLOW, spread_by="event_id", how="left")
+        .select("event_id", "egress_allowed", "ingress_allowed")
         .fillna(True)
         .withColumn("allowed", F.col("egress_allowed") & F.col("ingress_allowed"))
     )

@@ -170,8 +170,8 @@ def blast_radius(events: DataFrame, rules: Sequence[DetectionRule]) -> DataFrame
     """The pods that observed connections lead to from a pod with a critical finding."""
 
     def pod(namespace: str, name: str) -> Column:
-        named = F.col(namespace).isNotNull() & F.col(name).isNotNull()
-        return F.when(named, F.struct(F.col(namespace).alias("namespace"), F.col(name).alias("pod")))
+        names = F.struct(F.col(namespace).alias("namespace"), F.col(name).alias("pod"))
+        return F.when(F.col(namespace).isNotNull() & F.col(name).isNotNull(), names)
 
     own, peer = pod("namespace", "runtime.pod"), pod("runtime.peer_namespace", "runtime.peer_pod")
     critical = any_of(rule.condition for rule in rules if rule.priority == "CRITICAL")

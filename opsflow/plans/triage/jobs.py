@@ -128,7 +128,9 @@ def triage_budget_breaker(
     return answers.spending(answers.walk_turns(read_table(spark, data_dir, "triage_turns"), budget))
 
 
-def push_usage_gauges(spark: SparkSession, data_dir: str, output_dir: str, push_id: str):
+def push_usage_gauges(
+    spark: SparkSession, data_dir: str, output_dir: str, push_id: str
+) -> DataFrame:
     """Bring the per-claim usage gauges up to date with a batch of decisions, and return them."""
     gauges = TriageRecords(spark, output_dir).gauges
     gauges.push(read_table(spark, data_dir, "decisions"), push_id)

@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from opsflow.functions.times import instant
 from opsflow.plans.triage.usage import GaugeTable
-from opsflow.sources import schemas
 from opsflow.sources.commits import AppendTable
 
+DECISION_LOG = """
+    triage_id bigint, claim_id bigint, decision string, confidence decimal(4,3), reason string,
+    model string, input_tokens bigint, output_tokens bigint, latency_ms bigint, created_at timestamp
+"""
 SET_ASIDE = """
     claim_id bigint, error string, input_tokens bigint, output_tokens bigint, latency_ms bigint,
     created_at timestamp
@@ -20,11 +23,13 @@ class TriageRecords:
     """The decision log, the usage gauges and the claims set aside, under one folder."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.decisions = AppendTable(spark, f"{root}/decisions", schemas.DECISIONS)
+        self.decisions = AppendTable(spark, f"{root}/decisions", DECISION_LOG)
         self.set_aside = AppendTable(spark, f"{root}/claims_set_aside", SET_ASIDE)
         self.gauges = GaugeTable(spark, f"{root}/usage_gauges")
 
-    def append_decisions(self, decided: DataFrame, run_id: str, model: str, at: datetime):
+    def append_decisions(
+        self, decided: DataFrame, run_id: str, model: str, at: datetime
+    ) -> DataFrame:
         """Log decisions under ids above all earlier ones, and return the run's logged rows."""
         highest = self.decisions.read().agg(F.coalesce(F.max("triage_id"), F.lit(0))).scalar()
         stamp = {

@@ -41,9 +41,9 @@ def _trouble_counts() -> list[Column]:
 
 def decisions_with_claims(decisions: DataFrame, claims: DataFrame) -> DataFrame:
     """Every decision on a known claim with that claim's type and amount, newest first."""
-    verdict = ("decision", "confidence", "reason", "created_at")
+    details = ("claim_type", "amount_eur", "decision", "confidence", "reason", "created_at")
     joined = salted_join(decisions, claims, ["claim_id"], spread_by="triage_id")
-    return _newest_first(joined.select("triage_id", "claim_id", "claim_type", "amount_eur", *verdict))
+    return _newest_first(joined.select("triage_id", "claim_id", *details))
 
 
 def doubtful_decisions(decisions: DataFrame, floor: float = CONFIDENCE_FLOOR) -> DataFrame:
@@ -139,7 +139,8 @@ def daily_health(decisions: DataFrame) -> DataFrame:
         total_cost_usd().alias("cost_usd"),
     )
     latencies = dated.groupBy("run_date", "latency_ms").count()
-    p95 = exact_percentiles(latencies, ["run_date"], "latency_ms", "count", {"p95_latency_ms": 0.95})
+    fractions = {"p95_latency_ms": 0.95}
+    p95 = exact_percentiles(latencies, ["run_date"], "latency_ms", "count", fractions)
     anomalies = {
         "reject_rate": F.col("reject_share") > MAX_REJECT_SHARE,
         "review_rate": F.col("review_share") > MAX_REVIEW_SHARE,

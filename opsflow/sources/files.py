@@ -1,9 +1,10 @@
 """Small files and folder listings on any file system that the session can reach."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds ``path``, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -14,7 +15,12 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     fs, location = locate(spark, folder)
     if not fs.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in fs.listStatus(location))
+    # Fetched as one text, "{<path>,<path>}", since a call per entry is slow for long listings.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(fs.listStatus(location))
+    if len(paths) == 0:
+        return []
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+    return sorted(f",{listing[1:-1]}".split(f",{paths[0].getParent().toString()}/")[1:])
 
 
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:

@@ -13,8 +13,8 @@ from opsflow.operators.series import LOOKBACK, SERIES, observed
 from opsflow.operators.ticks import STEP, next_tick
 from opsflow.plans.alerts import evaluation
 from opsflow.plans.alerts.evaluation import AlertRule, Threshold
-from opsflow.sources import schemas
 from opsflow.sources.commits import KeyedTable
+from opsflow.sources.schemas import METRIC_SAMPLES
 from opsflow.sources.scratch import materialized
 from opsflow.streaming.job import MergingJob
 
@@ -39,7 +39,7 @@ class AlertStateStream(MergingJob):
             raise ValueError("only threshold rules can be evaluated on a stream")
         self.rules = rules
         self._states = KeyedTable(spark, f"{root}/states", _STATES, _KEY)
-        self._samples = KeyedTable(spark, f"{root}/samples", schemas.METRIC_SAMPLES, ["ts", *SERIES])
+        self._samples = KeyedTable(spark, f"{root}/samples", METRIC_SAMPLES, ["ts", *SERIES])
 
     def merge(self, batch: DataFrame, name: str) -> None:
         watched = batch.where(any_of(rule.condition.selector for rule in self.rules))

@@ -8,24 +8,26 @@ from pyspark.sql import functions as F
 from opsflow.functions import json
 from opsflow.functions.logic import first_that_holds, is_true
 from opsflow.functions.text import matches_whole
+from opsflow.functions.times import iso_date
 from opsflow.operators.joins import salted_join, union_all
 from opsflow.plans.triage import context, rules
 from opsflow.plans.triage.reports import SUBMITTED_CHANNEL
 from opsflow.sources.commits import KeyedTable
 from opsflow.sources.scratch import materialized
-from opsflow.sources.tables import messages_on, read_table, read_tables
+from opsflow.sources.tables import messages_on, read_table
 from opsflow.streaming.job import MergingJob
 
 MAX_DEAD_LETTERS = 10
 
 _CLOCK = r"([01][0-9]|2[0-3]):[0-5][0-9]"
-_INSTANT = rf"[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T{_CLOCK}:[0-5][0-9](\.[0-9]+)?(Z|[+-]{_CLOCK})"
+_ZONED_TIME = rf"T{_CLOCK}:[0-5][0-9](\.[0-9]+)?(Z|[+-]{_CLOCK})"
 
 logger = logging.getLogger(__name__)
 
 
 def _is_instant(text: Column) -> Column:
-    return matches_whole(text, _INSTANT) & text.substr(1, 10).try_cast("date").isNotNull()
+    day, time = text.substr(1, 10), F.substr(text, F.lit(11))
+    return iso_date(day).isNotNull() & matches_whole(time, _ZONED_TIME)
 
 
 def validate_events(events: DataFrame, claims: DataFrame) -> DataFrame:
@@ -94,7 +96,8 @@ class ClaimEventRouter(MergingJob):
     def read_dead_letters(self) -> DataFrame:
         """The dead letters, each with whether there are now too many."""
         letters = self.dead_letters.read()
-        return letters.withColumn("depth_alert", letters.agg(F.count("*")).scalar() > self.max_depth)
+        depth = letters.agg(F.count("*")).scalar()
+        return letters.withColumn("depth_alert", depth > self.max_depth)
 
     def _record_depth(self, name: str) -> None:
         depth = self.dead_letters.read().count()
@@ -118,7 +121,8 @@ class ClaimTriageStream(ClaimEventRouter):
         )
 
     def handle(self, accepted: DataFrame, name: str) -> None:
-        claims, policies = read_tables(self.spark, self.data_dir, "triage_claims", "member_policies")
+        claims = read_table(self.spark, self.data_dir, "triage_claims")
+        policies = read_table(self.spark, self.data_dir, "member_policies")
         first_messages = accepted.groupBy("claim_id").agg(F.min("message_id").alias("message_id"))
         undecided = self.decisions.unseen(first_messages).join(claims, "claim_id")
         with materialized(undecided) as chosen:

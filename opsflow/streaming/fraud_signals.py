@@ -5,8 +5,10 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opsflow.clock import in_utc
 from opsflow.functions.times import instant
 from opsflow.plans.claims import models
+from opsflow.sources import files
 from opsflow.sources.commits import KeyedTable
 from opsflow.sources.scratch import materialized
 from opsflow.streaming.job import MergingJob
@@ -36,11 +38,16 @@ class FraudSignalStream(MergingJob):
         as_of: date | datetime,
         limits: models.FraudLimits = models.FRAUD_LIMITS,
     ):
+        """``as_of`` places the window of a new table; :meth:`advance` moves an existing one."""
         super().__init__(spark, root)
-        self.as_of = as_of
         self.limits = limits
         self.signals = KeyedTable(spark, f"{root}/signals", _SIGNALS, ["member_id"])
         self._claims = KeyedTable(spark, f"{root}/counted_claims", _COUNTED_CLAIMS, ["claim_id"])
+        if recorded := files.child_names(spark, f"{root}/as_of"):
+            self.as_of = date.fromisoformat(recorded[-1])
+            self._expire()
+        else:
+            self._record(in_utc(as_of).date())
 
     def merge(self, batch: DataFrame, name: str) -> None:
         recent = models.in_signal_window(models.stage_claims(batch), self.as_of, self.limits)
@@ -54,15 +61,21 @@ class FraudSignalStream(MergingJob):
             self._adjust(newer.drop("stored"), replaced, name)
             self._claims.upsert(newer, name)
 
-    def run(self, stream: DataFrame, follow: bool = False) -> None:
-        # Catching up first completes any half-written batch, which expiry must not come between.
-        super().run(stream)
-        self._expire()
-        if follow:
-            super().run(stream, follow)
+    def advance(self, as_of: date | datetime) -> None:
+        """Move the window on. Call this after a finished run, never within an unfinished batch."""
+        day = in_utc(as_of).date()
+        if day < self.as_of:
+            raise ValueError(f"these signals have already moved on to {self.as_of}")
+        if day > self.as_of:
+            self._record(day)
+            self._expire()
+
+    def _record(self, day: date) -> None:
+        files.write_text(self.spark, f"{self.root}/as_of/{day}")
+        self.as_of = day
 
     def _expire(self) -> None:
-        """Take back the claims that earlier runs counted and that the window has since left."""
+        """Take back the claims that the window has left, or finish doing so after a stop."""
         start = models.signal_window_start(self.as_of, self.limits)
         expired = self._claims.read().where(F.col("created_at_ts") < instant(start))
         if not expired.isEmpty():
@@ -78,5 +91,5 @@ class FraudSignalStream(MergingJob):
             {total: F.col(total) + F.coalesce(f"stored.{total}", F.lit(0)) for total in _TOTALS}
         )
         self.signals.upsert(
-            models.judge_totals(totals, self.limits), name, F.col("total_claims_30d") == 0
+            models.flag_totals(totals, self.limits), name, F.col("total_claims_30d") == 0
         )

@@ -50,7 +50,11 @@ def track_fraud_signals(
 ) -> DataFrame:
     """Keep members' fraud signals current. A run with a later ``as_of`` moves the window on."""
     job = FraudSignalStream(spark, output_dir, as_of)
-    job.run(read_stream(spark, inbox, "raw_claims"), follow)
+    claims = read_stream(spark, inbox, "raw_claims")
+    job.run(claims)
+    job.advance(as_of)
+    if follow:
+        job.run(claims, follow)
     return job.signals.read()
 
 
@@ -91,7 +95,7 @@ def track_threats(
     lateness: timedelta | None = None,
     follow: bool = False,
 ) -> DataFrame:
-    """Run the detection rules on arriving kernel events; ``lateness`` trades late ones for speed."""
+    """Run the detection rules on arriving kernel events, by default however late they are."""
     if lateness is None:
         job = ThreatStream(spark, output_dir, detection_rules(namespace))
     else:

@@ -45,15 +45,13 @@ def label_lines(lines: DataFrame, objects: DataFrame) -> DataFrame:
     }
     stamp = F.substring_index("value", " ", 1)
     message = F.substr("value", F.length(stamp) + 2)
-    parsed = (
-        lines.withColumns({**folders, "ts": F.when(stamp.contains("T"), stamp.try_cast("timestamp"))})
-        .select(
-            "ts",
-            _unescaped(F.split_part("pod_folder", F.lit("_"), F.lit(1))).alias("namespace"),
-            _unescaped(F.split_part("pod_folder", F.lit("_"), F.lit(2))).alias("pod"),
-            _unescaped(F.col("container_folder")).alias("container"),
-            F.when(F.col("ts").isNull(), F.col("value")).otherwise(message).alias("line"),
-        )
+    ts = F.when(stamp.contains("T"), stamp.try_cast("timestamp"))
+    parsed = lines.withColumns({**folders, "ts": ts}).select(
+        "ts",
+        _unescaped(F.split_part("pod_folder", F.lit("_"), F.lit(1))).alias("namespace"),
+        _unescaped(F.split_part("pod_folder", F.lit("_"), F.lit(2))).alias("pod"),
+        _unescaped(F.col("container_folder")).alias("container"),
+        F.when(F.col("ts").isNull(), F.col("value")).otherwise(message).alias("line"),
     )
     pods = objects_of(objects, "Pod").select(
         "namespace",
@@ -65,7 +63,10 @@ def label_lines(lines: DataFrame, objects: DataFrame) -> DataFrame:
 
 
 class LogIngest(StreamingJob):
-    """Appends the lines from :func:`tail_files` to the table ``logs``, each exactly once."""
+    """Appends the lines from :func:`tail_files` to the table ``logs``, each exactly once.
+
+    Labels come from ``objects`` as they are when a run starts.
+    """
 
     def __init__(self, spark: SparkSession, root: str, objects: DataFrame):
         super().__init__(spark, root)

@@ -12,11 +12,11 @@ from tests.building import ago, at
 
 NAMESPACES = ("default", "claims-app", "security", "kube-system")
 PODS = ("backend-1", "backend-2", "back", "web-1")
-STATUSES = ("pending", "pending", "pending", "approved", "rejected", "Pending", " pending", "", None)
+STATUSES = (*["pending"] * 3, "approved", "rejected", "Pending", " pending", "", None)
 TEXTS = (
     None,
     "",
-    "  Physiotherapy by a SPECIALIST \n",
+    "\xa0 Physiotherapy by a SPECIALIST\u2003\n",
     "specialist's physiotherapies",
     "physiotherapist, special",
     "physiotherapyé specialist",
@@ -62,7 +62,7 @@ class Dice(Random):
     def reply(self, **values_by_field) -> str | None:
         wrappers = ("%s", "%s", "```json\n%s\n```", "```%s", "```JSON %s``` ok", "So: %s.", "%s !")
         text = self.document(**values_by_field)
-        return None if text is None else " " + self.choice(wrappers) % text
+        return None if text is None else "\xa0" + self.choice(wrappers) % text
 
     def with_copies(self, rows: list) -> list:
         rows = rows + self.sample(rows, len(rows) // 6)
@@ -156,7 +156,10 @@ def _messages(dice: Dice) -> list:
 
     bodies = {
         "claims.post": lambda: dice.document(
-            member_id=("m", " m", "m", "🦷" * 50, "x" * 51, "", 0, 12, -3, 1.5, True, False, [], [1]),
+            member_id=(
+                *("m", " m", "m", "🦷" * 50, "x" * 51, ""),
+                *(0, 12, -3, 1.5, True, False, [], [1]),
+            ),
             amount=(1, 2.345, -2.345, "7.005", "0", 0.0, "x", "1e3", 99999999.995, 1e30, {}, True),
             description=("text", "", None, 5),
         ),
@@ -355,11 +358,13 @@ _VERBS = ("get", "create", "deletecollection")
 def _security_events(dice: Dice) -> list:
     paths = ("/etc/passwd", "/etc/shadow", "/run/secrets/kubernetes.io/t", "/proc/1/environ")
     paths += ("/proc/environ", "/proc//environ", "/proc/a\nb/environ", "/process/environ", None)
+    kinds = ("exec", "open_read", "open_read", "open_write", *["connect"] * 4, None)
+    principals = (None, "ann", "ops", "system:node", "system:serviceaccount:x:ann")
     methods = ("secrets.get", "get.secrets", "io.k8s.core.v1.pods.exec.create", None)
 
     def runtime():
         return {
-            "kind": dice.pick("exec", "open_read", "open_read", "open_write", *["connect"] * 4, None),
+            "kind": dice.choice(kinds),
             "pod": dice.pick(None, *PODS, "gone"),
             "app": dice.pick("backend", None),
             "container": dice.pick("app", "app", None),
@@ -375,7 +380,7 @@ def _security_events(dice: Dice) -> list:
     def audit():
         return {
             "resource_type": dice.pick("k8s_cluster", "k8s_cluster", None),
-            "principal": dice.pick(None, "ann", "ops", "system:node", "system:serviceaccount:x:ann"),
+            "principal": dice.choice(principals),
             "user_groups": dice.words("ops", "system:nodes"),
             "method_name": dice.pick(*methods, "clusterrolebindings"),
             "resource_name": dice.pick("a/secrets/database-2", None),

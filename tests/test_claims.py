@@ -24,8 +24,8 @@ def claim(number, amount=10, created_at=ago(hours=1), member="m", status="approv
 
 
 def test_cleaning_drops_invalid_versions_before_choosing_one(spark, tables, tmp_path):
-    rows = [claim(None), claim(1, 0), claim(2, 0.01, ago(days=9)), claim(2, -1)]
-    rows += [claim(3, 1000), claim(4, 1000.01), claim(5, 5000), claim(6, 5000.01), claim(6, 1, None)]
+    rows = [claim(None), claim(1, 0), claim(2, 0.01, ago(days=9)), claim(2, -1), claim(6, 1, None)]
+    rows += [claim(3, 1000), claim(4, 1000.01), claim(5, 5000), claim(6, 5000.01)]
     jobs.claims_clean(spark, tables(raw_claims=[claim(99)]), str(tmp_path))
     clean = jobs.claims_clean(spark, tables(raw_claims=rows), str(tmp_path))
     tiers = {2: "low", 3: "low", 4: "medium", 5: "medium", 6: "high"}
@@ -97,20 +97,20 @@ def test_a_restarted_load_takes_only_the_missing_days(spark, table, tmp_path):
     assert warehouse.raw.read().count() == 6
 
 
-def test_merging_keeps_the_highest_version_through_stops_and_replays(spark, table, tmp_path):
-    clean = CleanClaimsTable(spark, f"{tmp_path}/clean")
-    first = table("raw_claims", [claim(1, 10, ago(days=3)), claim(2, 10), claim(3, 10, None)])
-    second = table("raw_claims", [claim(1, 5), claim(2, 99, ago(days=3)), claim(3, 11, None)])
+def test_merging_keeps_the_highest_version_through_stops_and_replays(spark, tables, tmp_path):
+    first = tables(raw_claims=[claim(1, 10, ago(days=3)), claim(2, 10), claim(3, 10, None)])
+    second = tables(raw_claims=[claim(1, 5), claim(2, 99, ago(days=3)), claim(3, 11, None)])
 
     def amounts():
-        return sorted(rows_of(clean.read(), "claim_id", "claim_amount"))
+        clean = CleanClaimsTable(spark, f"{tmp_path}/claims_current").read()
+        return sorted(rows_of(clean, "claim_id", "claim_amount"))
 
-    clean.merge(first, "first")
-    with stopped_before_commit("clean"):
-        clean.merge(second, "second")
+    jobs.merge_claims_load(spark, first, str(tmp_path), "first")
+    with stopped_before_commit("claims_current"):
+        jobs.merge_claims_load(spark, second, str(tmp_path), "second")
     assert amounts() == [(1, 10), (2, 10), (3, 10)]
-    clean.merge(second, "second")
-    clean.merge(first, "first again")
+    jobs.merge_claims_load(spark, second, str(tmp_path), "second")
+    jobs.merge_claims_load(spark, first, str(tmp_path), "first again")
     assert amounts() == [(1, 5), (2, 10), (3, 11)]
 
 
@@ -124,7 +124,7 @@ def test_a_period_scan_equals_the_plain_filter_and_skips_other_quarters(spark, t
     by_quarter = spark.read.parquet(str(stored))
 
     def scan(start, end):
-        return sorted(n for (n,) in rows_of(Quarters().scan(by_quarter, start, end, "pending"), "id"))
+        return sorted(row[0] for row in rows_of(Quarters().scan(by_quarter, start, end, "pending")))
 
     assert scan(times[0], at("2030-01-01")) == [0, 1, 2, 3]
     assert scan(times[2], at("2026-07-01T00:00:01")) == [2, 3]
@@ -165,7 +165,7 @@ def test_served_json_reads_back_with_its_nulls(spark, tables):
 
 
 def test_stored_terms_serve_later_queries_in_any_inflection(spark, tables, tmp_path):
-    texts = ["Specialists' PHYSIOTHERAPY", "physiotherapist specialist", "x-rays of two teeth", None]
+    texts = ["Specialists' PHYSIOTHERAPY", "physiotherapist specialist", "x-rays of teeth", None]
     folder = tables(raw_claims=[claim(n, text=text) for n, text in enumerate(texts)])
     assert rows_of(jobs.claim_text_search(spark, folder, str(tmp_path)), "id") == [(0,)]
 

@@ -77,7 +77,7 @@ def test_key_value_lists(table):
 
 
 def test_strip_knows_unicode_white_space(check):
-    cases = {"\xa0\t a b　\x85\n": "a b", "​a\x1f": "​a\x1f", " ": "", None: None}
+    cases = {"\xa0\t a b\u3000\x85\n": "a b", "\u200ba\x1f": "\u200ba\x1f", " ": "", None: None}
     check("string", strip("x"), cases)
 
 

@@ -49,7 +49,8 @@ def test_unreadable_webhooks_are_set_aside(spark, tables, tmp_path):
     # The webhooks and the model's reply are made up.
     messages = [(1, "alerts.webhook", ago(), None, "{}"), (2, "alerts.webhook", ago(), None, "{")]
     messages += [(3, "oncall.reply", ago(), 1, 'So: {"severity": "low", "evidence": ["a", 1]}')]
-    reports = alerts.oncall_incident_reports(spark, tables(inbound_messages=messages), str(tmp_path))
+    folder = tables(inbound_messages=messages)
+    reports = alerts.oncall_incident_reports(spark, folder, str(tmp_path))
     text = (
         ":white_circle: *On-call Alert Investigation*\n\n*Summary:* \n*Likely cause:* \n\n"
         "*Evidence:*\n  • `a`\n\n*Recommended actions:*\n"
@@ -83,7 +84,8 @@ def test_log_searches_take_their_own_labels_and_tests(spark, tables):
     by_text = {"disk": LineSearch({"pod": "a"}, ["slow"], ["probe"])}
     by_field = {"db": FieldSearch("db.ms", json.number_at, lambda ms: ms > 5, {"pod": "b"})}
     assert rows_of(logs.log_line_search(spark, folder, by_text), "pod", "line") == [("a", lines[0])]
-    assert rows_of(logs.json_log_search(spark, folder, by_field), "pod", "line") == [("b", lines[2])]
+    found = logs.json_log_search(spark, folder, by_field)
+    assert rows_of(found, "pod", "line") == [("b", lines[2])]
     timeline = logs.log_timeline(spark, folder, {"pod": "a"}, ago(days=5), ago(days=4))
     assert sorted(rows_of(timeline, "position", "entry")) == [(1, " [] "), (2, " [] ")]
 
@@ -101,7 +103,8 @@ def test_retention_takes_days_per_class_and_is_settled_after_one_run(spark, odd_
 
 
 def charge(amount, day, **labels):
-    return ("project", date(2026, 7, day), at(f"2026-07-0{day}"), "202607", "", amount, entries(**labels))
+    used = at(f"2026-07-{day:02}")
+    return ("project", used.date(), used, "202607", "", amount, entries(**labels))
 
 
 def test_the_export_is_plain_csv_and_replaces_the_last_one(spark, tables, tmp_path):
@@ -163,7 +166,9 @@ def test_an_audit_search_can_keep_only_the_newest(spark, tables):
 def test_one_rule_must_grant_the_whole_request(spark, tables):
     rules = [(["apps"], ["deployments"], ["update"]), ([""], ["pods"], ["*"])]
     binding = {"binding": ("Role", "deployer", [("ServiceAccount", "ci", "bot")])}
-    objects = inventory(("Role", "shop", "deployer", {"rules": rules}), ("RoleBinding", "shop", "b", binding))
+    objects = inventory(
+        ("Role", "shop", "deployer", {"rules": rules}), ("RoleBinding", "shop", "b", binding)
+    )
     asked = {
         ("shop", "apps", "deployments", "update"): True,
         ("shop", "", "pods", "delete"): True,
@@ -172,23 +177,24 @@ def test_one_rule_must_grant_the_whole_request(spark, tables):
         ("shop", "", "pods", None): False,
         ("bank", "", "pods", "get"): False,
     }
-    fields = ("principal", "api_group", "resource", "verb")
+    bot = {"principal": "system:serviceaccount:ci:bot"}
     events = [
-        (n, ago(), ns, None, dict(zip(fields, ("system:serviceaccount:ci:bot", *action), strict=True)))
-        for n, (ns, *action) in enumerate(asked)
+        (n, ago(), namespace, None, {**bot, "api_group": group, "resource": resource, "verb": verb})
+        for n, (namespace, group, resource, verb) in enumerate(asked)
     ]
     audit = security.access_audit(spark, tables(security_events=events, cluster_objects=objects))
-    assert [allowed for (allowed,) in rows_of(audit.orderBy("event_id"), "allowed")] == [*asked.values()]
+    assert dict(rows_of(audit, "event_id", "allowed")) == dict(enumerate(asked.values()))
 
 
 def test_a_connection_needs_leave_at_both_ends(spark, tables):
     def policy(name, app, direction, *allows):
         return ("NetworkPolicy", "shop", name, {"netpol": (app, [direction], list(allows))})
 
+    from_web = ("Ingress", None, entries(app="web"), 80, None)
     objects = inventory(
         *[("Pod", "shop", app, {"labels": entries(app=app)}) for app in ("web", "api", "db")],
         policy("closed", None, "Ingress"),
-        policy("in", entries(app="api"), "Ingress", ("Ingress", None, entries(app="web"), 80, None)),
+        policy("in", entries(app="api"), "Ingress", from_web),
         policy("out", entries(app="db"), "Egress"),
     )
     flows = [("web", "api", 80), ("web", "api", 22), ("web", "db", 80), ("db", "api", 80)]
@@ -205,4 +211,5 @@ def test_a_connection_needs_leave_at_both_ends(spark, tables):
 def test_applying_pod_defaults_again_changes_nothing(spark, odd_dir):
     pods = objects_of(read_table(spark, odd_dir, "cluster_objects"), "Pod")
     once = with_defaults(pods.select("uid", "namespace", "labels", "pod.containers"))
-    assert_same_rows(rows_of(with_defaults(once)), rows_of(once.withColumn("changed", F.lit(False))))
+    unchanged = once.withColumn("changed", F.lit(False))
+    assert_same_rows(rows_of(with_defaults(once)), rows_of(unchanged))

@@ -74,7 +74,9 @@ def test_number_of_shuffles(spark, odd_dir, name, shuffles):
     assert plan_of(JOBS[name](spark, odd_dir)).count("Exchange ") == shuffles
 
 
-@pytest.mark.parametrize("name", ["member_claim_history", "triage_context", "triage_budget_breaker"])
+@pytest.mark.parametrize(
+    "name", ["member_claim_history", "triage_context", "triage_budget_breaker"]
+)
 def test_groups_are_cut_down_before_their_shuffle(spark, odd_dir, name):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(JOBS[name](spark, odd_dir)))
 

@@ -51,7 +51,8 @@ def test_unseen_claims_get_a_probability_without_useful_training(spark, tables,
 
 
 def test_the_forecast_beats_the_recent_mean(spark, sample_dir):
-    daily = forecast.daily_costs(*read_tables(spark, sample_dir, "triage_claims", "member_policies"))
+    claims, policies = read_tables(spark, sample_dir, "triage_claims", "member_policies")
+    daily = forecast.daily_costs(claims, policies)
     recent_mean = defaultdict(float)
     for plan, day, cost in rows_of(daily):
         recent_mean[plan] += float(cost) / 28 if 0 < (START - day).days <= 28 else 0
@@ -65,7 +66,8 @@ def test_the_forecast_continues_trend_and_rhythm_without_peeking(spark, tables):
     def cost(offset):
         return 0 if (START + timedelta(offset)).weekday() == 6 else 1000 + 2 * offset
 
-    claims = [(n, 1, START + timedelta(n), "dental", cost(n) if n < 0 else 5) for n in range(-200, 9)]
+    claims = [(n, 1, START + timedelta(n), "dental", cost(n)) for n in range(-200, 0)]
+    claims += [(n, 1, START + timedelta(n), "dental", 5) for n in range(9)]
     claims += [(500, 2, date(2020, 1, 1), "dental", -3), (501, 3, START, "dental", 3)]
     policies = [*POLICIES, (3, "brand new", 0, 0, None)]
     result = jobs.claim_cost_forecast(spark, tables(triage_claims=claims, member_policies=policies))
@@ -79,7 +81,13 @@ def ordinary_claims(members: int) -> list[tuple]:
     random = Random(4)
     statuses = ["approved", "approved", "approved", "pending", "rejected"]
     return [
-        (f"m{n}", random.randint(50, 400), "", random.choice(statuses), ago(days=random.random() * 700))
+        (
+            f"m{n}",
+            random.randint(50, 400),
+            "",
+            random.choice(statuses),
+            ago(days=random.random() * 700),
+        )
         for n in range(members)
         for _ in range(random.randint(4, 12))
     ]

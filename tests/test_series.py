@@ -26,8 +26,8 @@ def t(seconds: float):
 def series(table):
     """Samples from ``{seconds: value}`` for each label set."""
 
-    def build(**points_by_labels: dict):
-        rows = [("m", k, t(s), v) for k, points in points_by_labels.items() for s, v in points.items()]
+    def build(**by_labels: dict):
+        rows = [("m", k, t(s), v) for k, points in by_labels.items() for s, v in points.items()]
         return table("metric_samples", rows + rows[::3])
 
     return build
@@ -77,7 +77,8 @@ def test_windows_agree_with_brute_force(series, span, step):
 
 def test_steps_cover_every_pair_once(series):
     points = bursty_counter(5)
-    expected = [(b if b < a else b - a, float(j - i)) for (i, a), (j, b) in pairwise(points.items())]
+    pairs = pairwise(points.items())
+    expected = [(b if b < a else b - a, float(j - i)) for (i, a), (j, b) in pairs]
     assert_same_rows(rows_of(counter_steps(series(a=points)), "growth", "seconds"), expected)
 
 
@@ -150,7 +151,9 @@ def test_totals_at_any_instant_agree_with_brute_force(series, table):
 
 def test_latest_records_agree_with_brute_force(table):
     random = Random(7)
-    records = [(random.randrange(2), random.randrange(400), random.choice("ab")) for _ in range(200)]
+    records = [
+        (random.randrange(2), random.randrange(400), random.choice("ab")) for _ in range(200)
+    ]
     records += [(0, 100, "flood")] * 50
     asked = [(key, second) for key in (0, 1, 2) for second in range(0, 450, 3)]
 

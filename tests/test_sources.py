@@ -34,7 +34,8 @@ def test_a_keyed_table_behaves_like_a_dict_and_stays_short(spark, table, tmp_pat
     keyed = KeyedTable(spark, str(tmp_path), "k int, v int", ["k"], fan_in=2)
     random, expected = Random(3), {}
     for number in range(11):
-        changes = {key: random.choice([number, None]) for key in random.sample([None, *range(6)], 3)}
+        keys = random.sample([None, *range(6)], 3)
+        changes = {key: random.choice([number, None]) for key in keys}
         keyed.upsert(table("k int, v int", changes.items()), str(number), F.col("v").isNull())
         expected = {k: v for k, v in (expected | changes).items() if v is not None}
         assert dict(rows_of(keyed.read())) == expected

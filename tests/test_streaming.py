@@ -39,7 +39,9 @@ def feed(spark, tmp_path):
         (jobs.track_threats, detect_threats, "security_events"),
     ],
 )
-def test_a_shuffled_stream_ends_like_the_batch(spark, tables, feed, stream_job, batch_job, table_name):
+def test_a_shuffled_stream_ends_like_the_batch(
+    spark, tables, feed, stream_job, batch_job, table_name
+):
     rows = odd_tables(seed=2)[table_name]
     Random(2).shuffle(rows)
     for part in range(3):
@@ -92,12 +94,19 @@ def test_a_correction_moves_a_claim_to_another_member_once(feed, step):
     assert rows_of(signals) == [("new", 1, 7, 7.0, 0, False)]
 
 
-def test_claims_leave_the_signals_as_the_window_moves_on(feed):
-    claims = [(1, "a", 1, "", "", ago(days=30)), (2, "b", 2, "", "", ago(days=30))]
-    feed(jobs.track_fraud_signals, "raw_claims", claims)
-    fresh = [(3, "b", 5, "", "", ago())]
-    signals = feed(jobs.track_fraud_signals, "raw_claims", fresh, as_of=ago(days=-1))
-    assert rows_of(signals, "member_id", "total_amount_30d") == [("b", 5)]
+@pytest.mark.parametrize("commits_before_stop", [0, 1], ids=["in a batch", "in the move"])
+def test_claims_leave_the_signals_once_as_the_window_moves_on(feed, commits_before_stop):
+    def signals(days_on, *claims):
+        rows = [(n, member, amount, "", "", ago(days=age)) for n, member, amount, age in claims]
+        table = feed(jobs.track_fraud_signals, "raw_claims", rows, as_of=ago(days=-days_on))
+        return sorted(rows_of(table, "member_id", "total_amount_30d"))
+
+    assert signals(0, (1, "a", 1, 30), (2, "b", 2, 30)) == [("a", 1), ("b", 2)]
+    with stopped_before_commit("counted_claims", after=commits_before_stop):
+        signals(1, (3, "b", 5, 0), (4, "c", 9, 29))
+    assert signals(2, (2, "b", 20, 0)) == [("b", 25)]
+    with pytest.raises(ValueError, match="moved on"):
+        signals(1)
 
 
 def test_a_hold_spans_restarts_and_a_late_sample_breaks_it(feed):

@@ -93,7 +93,8 @@ def test_a_restarted_batch_completes_its_records(spark, tables, tmp_path, step):
         jobs.triage_batch_run(spark, folder, str(tmp_path), model_name="scorer")
     jobs.triage_batch_run(spark, folder, str(tmp_path), model_name="scorer")
     records = TriageRecords(spark, str(tmp_path))
-    assert sorted(rows_of(records.decisions.read(), "decision", "confidence", "reason", "model")) == [
+    logged = rows_of(records.decisions.read(), "decision", "confidence", "reason", "model")
+    assert sorted(logged) == [
         ("approve", Decimal("0.750"), "why", "scorer"),
         ("review", Decimal("0.750"), "[confidence gate] original=reject — why", "scorer"),
     ]
