@@ -14,7 +14,7 @@ from opsflow.functions.logic import all_of
 from opsflow.functions.text import matches_whole
 
 _PLAIN_DECIMAL = r"[+-]?[0-9]+(\.[0-9]+)?"
-_JSON_WHITE_SPACE = " \t\r\n"
+_OPENS_OBJECT = r"\A[ \t\r\n]*\{"
 
 
 def with_json_value(df: DataFrame, text: Column | str, name: str = "doc") -> DataFrame:
@@ -40,8 +40,7 @@ def with_json_value(df: DataFrame, text: Column | str, name: str = "doc") -> Dat
 
 def with_json_object(df: DataFrame, text: str, name: str = "doc") -> DataFrame:
     """Like :func:`with_json_value`, but null unless the value is an object."""
-    opens_object = F.ltrim(text, F.lit(_JSON_WHITE_SPACE)).startswith("{")
-    return with_json_value(df, F.when(opens_object, F.col(text)), name)
+    return with_json_value(df, F.when(F.col(text).rlike(_OPENS_OBJECT), F.col(text)), name)
 
 
 def json_objects(df: DataFrame, text: str, *paths: str) -> DataFrame:

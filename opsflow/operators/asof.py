@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsflow.functions.times import micros, period_number, shifted
+from opsflow.operators.bounds import value_range
 from opsflow.operators.joins import join_on, union_all
 from opsflow.operators.ranking import top_per_group
 from opsflow.operators.series import LOOKBACK, SERIES, consecutive_points
@@ -23,22 +24,19 @@ def _each_slice(start: Column | str, end: Column | str, length: timedelta) -> Co
     return F.explode(F.sequence(period_number(start, length), period_number(end, length)))
 
 
-def _in_reach(records: DataFrame, questions: DataFrame, lookback: timedelta) -> DataFrame:
+def in_reach(records: DataFrame, questions: DataFrame, lookback: timedelta = LOOKBACK) -> DataFrame:
     """Leave out, in the scan, the history that lies before or after all questions."""
-    earliest = questions.agg(shifted(F.min("at"), -lookback)).scalar()
-    latest = questions.agg(F.max("at")).scalar()
-    return records.where((F.col("ts") > earliest) & (F.col("ts") <= latest))
+    earliest, latest = (F.lit(end).cast("timestamp") for end in value_range(questions, "at"))
+    return records.where((F.col("ts") > shifted(earliest, -lookback)) & (F.col("ts") <= latest))
 
 
-def current_spans(
-    samples: DataFrame, questions: DataFrame, lookback: timedelta = LOOKBACK
-) -> DataFrame:
-    """The samples that can bear on ``questions``, each current from ``since`` up to ``until``.
+def current_spans(samples: DataFrame, lookback: timedelta = LOOKBACK) -> DataFrame:
+    """Each sample with the time, from ``since`` up to ``until``, for which it is current.
 
     A sample is its series' current ``value`` until the next one, or for ``lookback`` at most.
     """
     until = F.least("next.us", F.col("point.us") + micros(lookback))
-    return consecutive_points(_in_reach(samples, questions, lookback)).select(
+    return consecutive_points(samples).select(
         *SERIES,
         "point.value",
         F.timestamp_micros("point.us").alias("since"),
@@ -105,7 +103,7 @@ def latest_records(
     asked = questions.distinct().withColumn(
         "slice", _each_slice(shifted("at", -lookback), "at", slice_length)
     )
-    records = _in_reach(records.select(*keys, "ts", column), questions, lookback)
+    records = in_reach(records.select(*keys, "ts", column), questions, lookback)
     candidates = top_per_group(records, [*keys, "ts"], [F.col(column)], k).select(
         *keys,
         "ts",

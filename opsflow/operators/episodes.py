@@ -11,13 +11,14 @@ from opsflow.operators.ticks import STEP, both_edges
 
 
 def runs_of_ticks(ticks: DataFrame, keys: Sequence[str], step: timedelta = STEP) -> DataFrame:
-    """``first_tick`` and ``last_tick`` of each maximal run, from one row per key and ``tick``.
+    """``first_tick`` and ``last_tick`` of each maximal run.
 
-    Every tick opens a run and closes it one step later. Inside a run these cancel, mostly before
-    the shuffle, so only the runs' edges are left to sort.
+    ``ticks`` has stretches from ``tick`` ``through`` the same or a later one, which do not overlap
+    within a key. Each opens a run and closes it a step after its end. Inside a run these cancel,
+    mostly before the shuffle, so only the runs' edges are left to sort.
     """
     edges = (
-        ticks.select(*keys, both_edges(F.col("tick"), shifted("tick", step)))
+        ticks.select(*keys, both_edges(F.col("tick"), shifted("through", step)))
         .groupBy(*keys, "at")
         .agg(F.sum("sign").alias("sign"))
         .where(F.col("sign") != 0)

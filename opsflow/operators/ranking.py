@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -57,9 +58,11 @@ def with_position(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
             {"_part": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
         )
     )
-    sizes = placed.groupBy("_part").agg(F.count("*").alias("rows"), F.max("_place").alias("last"))
-    rows_so_far = F.sum("rows").over(Window.orderBy("_part"))
-    offsets = sizes.select("_part", (rows_so_far - F.col("last")).alias("_offset"))
-    return placed.join(F.broadcast(offsets), "_part").select(
-        *df.columns, (F.col("_place") + F.col("_offset")).alias("position")
-    )
+    parts = sorted(placed.groupBy("_part").agg(F.count("*"), F.max("_place")).collect())
+    offsets = np.zeros(parts[-1][0] + 1 if parts else 1, dtype=np.int64)
+    rows_so_far = 0
+    for part, rows, last_place in parts:
+        rows_so_far += rows
+        offsets[part] = rows_so_far - last_place
+    position = F.col("_place") + F.lit(offsets)[F.col("_part")]
+    return placed.select(*df.columns, position.alias("position"))

@@ -10,6 +10,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from opsflow.functions.numbers import floor_div
+from opsflow.functions.times import period_number
 from opsflow.operators.ticks import STEP, Grid, each_number, slot_of, tick_time
 
 SERIES = ("metric", "labels")
@@ -88,13 +90,37 @@ def side_by_side(samples: DataFrame, metrics: Mapping[str, str]) -> DataFrame:
 
 
 def absent_ticks(
-    samples: DataFrame, ticks: DataFrame, lookback: timedelta = LOOKBACK, step: timedelta = STEP
+    samples: DataFrame, selector: Column, lookback: timedelta = LOOKBACK, step: timedelta = STEP
 ) -> DataFrame:
-    """Those of ``ticks`` at which none of the series in ``samples`` has a value."""
-    slots = observed(samples).select(slot_of("ts", step).alias("slot")).distinct()
-    reached = each_number(F.col("slot"), F.col("slot") + (Grid(lookback, step).reach - 1))
-    present = slots.select(reached.alias("n")).select(tick_time(F.col("n"), step).alias("tick"))
-    return ticks.join(present, "tick", "left_anti")
+    """Stretches, from ``tick`` ``through`` another, in which no selected series has a value.
+
+    The time from the first to the last of all ``samples`` is tested. A block without any value is
+    one row, so a long silence costs little.
+    """
+    grid = Grid(lookback, step)
+    bounds = samples.agg(
+        slot_of(F.min("ts"), step).alias("first"), period_number(F.max("ts"), step).alias("last")
+    )
+    first_block, last_block = (floor_div(F.col(end), grid.block_ticks) for end in bounds.columns)
+    slots = observed(samples.where(selector)).select(slot_of("ts", step).alias("slot")).distinct()
+    present = (
+        grid.into_blocks(slots)
+        .groupBy("block")
+        .agg(F.flatten(F.collect_list(F.sequence("slot", grid.last_reached))).alias("present"))
+    )
+    start, end = F.greatest("first", grid.block_start), F.least("last", grid.block_end)
+    silent = F.col("present").isNull()
+    gaps = F.array_except(F.sequence(start, end), "present")
+    return (
+        bounds.where(F.col("first") <= F.col("last"))
+        .withColumn("block", each_number(first_block, last_block))
+        .join(present, "block", "left")
+        .withColumn("n", F.explode(F.when(silent, F.array(start)).otherwise(gaps)))
+        .select(
+            tick_time(F.col("n"), step).alias("tick"),
+            tick_time(F.when(silent, end).otherwise(F.col("n")), step).alias("through"),
+        )
+    )
 
 
 def histogram_quantiles(

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsflow.functions.numbers import floor_div
-from opsflow.functions.times import micros, period_number
+from opsflow.functions.times import micros
 
 STEP = timedelta(seconds=30)
 SHORTEST_BLOCK = timedelta(hours=1)
@@ -93,21 +93,6 @@ class Grid:
         return rows.withColumn("block", F.explode(F.sequence(first, last)))
 
 
-def ticks_spanning(rows: DataFrame, ts: str = "ts", step: timedelta = STEP) -> DataFrame:
-    """Every ``tick`` from the earliest to the latest time in ``rows``, made in parallel."""
-    chunk = 10_000
-    bounds = rows.agg(
-        slot_of(F.min(ts), step).alias("first"), period_number(F.max(ts), step).alias("last")
-    )
-    starts = (
-        bounds.where(F.col("first") <= F.col("last"))
-        .select(F.explode(F.sequence("first", "last", F.lit(chunk))).alias("start"), "last")
-        .repartition("start")
-    )
-    numbers = each_number(F.col("start"), F.least(F.col("start") + (chunk - 1), F.col("last")))
-    return starts.select(numbers.alias("n")).select(tick_time(F.col("n"), step).alias("tick"))
-
-
 def sliding_sums(
     rows: DataFrame, ts: str, measures: Mapping[str, Column], grid: Grid, keys: Sequence[str] = ()
 ) -> DataFrame:

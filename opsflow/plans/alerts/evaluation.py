@@ -41,7 +41,10 @@ class Threshold:
 
 @dataclass(frozen=True)
 class AlertRule:
-    """``condition`` is a threshold, or gives the ``labels`` and ``tick`` at which it holds."""
+    """``condition`` is a threshold, or gives the ``labels`` and ``tick`` at which it holds.
+
+    With a further column ``through``, a row stands for all ticks up to that one.
+    """
 
     name: str
     problem: str
@@ -67,21 +70,24 @@ def threshold_ticks(samples: DataFrame, rules: Sequence[AlertRule]) -> DataFrame
     )
 
 
-def holding_ticks(telemetry: Telemetry, rules: Sequence[AlertRule]) -> DataFrame:
-    """``rule``, ``series`` and ``tick`` wherever one of ``rules`` holds."""
+def _holding(telemetry: Telemetry, rules: Sequence[AlertRule]) -> DataFrame:
+    """Per ``rule`` and ``series``, the stretches of ticks in which the rule holds."""
     if len({rule.name for rule in rules}) != len(rules) or not rules:
         raise ValueError("expected one or more rules, each with a name of its own")
     thresholds = [rule for rule in rules if isinstance(rule.condition, Threshold)]
     parts = [
-        rule.condition(telemetry).select(
-            F.lit(rule.name).alias("rule"), F.col("labels").alias("series"), "tick"
-        )
+        rule.condition(telemetry).withColumns({"rule": F.lit(rule.name), "series": F.col("labels")})
         for rule in rules
         if not isinstance(rule.condition, Threshold)
     ]
     if thresholds:
-        parts.append(threshold_ticks(telemetry.samples, thresholds).drop("value"))
-    return union_all(parts)
+        parts.append(threshold_ticks(telemetry.samples, thresholds))
+
+    def stretches(part: DataFrame) -> DataFrame:
+        through = F.col("through" if "through" in part.columns else "tick")
+        return part.select("rule", "series", "tick", through.alias("through"))
+
+    return union_all(map(stretches, parts))
 
 
 def _due(start: str, rules: Sequence[AlertRule]) -> Column:
@@ -92,7 +98,7 @@ def _due(start: str, rules: Sequence[AlertRule]) -> Column:
 def episodes(telemetry: Telemetry, rules: Sequence[AlertRule]) -> DataFrame:
     """One row per episode: when it began, its last tick, and when it fired if it lasted."""
     due = _due("first_tick", rules)
-    return runs_of_ticks(holding_ticks(telemetry, rules), ["rule", "series"]).select(
+    return runs_of_ticks(_holding(telemetry, rules), ["rule", "series"]).select(
         "rule",
         "series",
         F.col("first_tick").alias("pending_at"),

@@ -10,7 +10,7 @@ from opsflow.namespaces import APPLICATION_NAMESPACE, DEFAULT_NAMESPACE
 from opsflow.operators.counters import window_stats
 from opsflow.operators.joins import join_on
 from opsflow.operators.series import absent_ticks, instant_values
-from opsflow.operators.ticks import Grid, sliding_sums, ticks_spanning
+from opsflow.operators.ticks import Grid, sliding_sums
 from opsflow.plans.alerts.evaluation import AlertRule, Telemetry, Threshold
 from opsflow.plans.metrics import resources, secret_store
 from opsflow.plans.triage.reports import MAX_DAILY_COST_USD, MAX_REJECT_SHARE
@@ -84,7 +84,7 @@ def infrastructure_gauge_rules() -> list[AlertRule]:
 
 
 def _platform_wide(ticks: DataFrame) -> DataFrame:
-    return ticks.select(F.lit("").alias("labels"), "tick")
+    return ticks.withColumn("labels", F.lit(""))
 
 
 def _growing(counters: DataFrame, span: timedelta) -> DataFrame:
@@ -103,8 +103,7 @@ def _memory(telemetry: Telemetry) -> DataFrame:
 
 
 def _silence(telemetry: Telemetry) -> DataFrame:
-    reports = telemetry.samples.where(series_of(secret_store.UNSEALED))
-    return _platform_wide(absent_ticks(reports, ticks_spanning(telemetry.samples)))
+    return _platform_wide(absent_ticks(telemetry.samples, series_of(secret_store.UNSEALED)))
 
 
 def _store_errors(telemetry: Telemetry) -> DataFrame:

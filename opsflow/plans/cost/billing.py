@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from opsflow.functions.labels import first_value
 from opsflow.functions.text import matches_whole, or_else
 from opsflow.functions.times import utc_date, week_start
-from opsflow.sources import schemas
+from opsflow.sources import files, schemas
 
 UNALLOCATED = "unallocated"
 
@@ -27,7 +27,7 @@ _CSV_OPTIONS = {
 
 def read_exports(spark: SparkSession, pattern: str) -> DataFrame:
     """The charges in all export files that match a path pattern."""
-    return spark.read.schema(schemas.BILLING_EXPORT).parquet(pattern)
+    return spark.read.schema(schemas.BILLING_EXPORT).parquet(*files.matching(spark, pattern))
 
 
 def exported_since(charges: DataFrame, as_of: date, days: int) -> DataFrame:

@@ -12,7 +12,7 @@ from opsflow.functions.numbers import quantity
 from opsflow.functions.text import or_else
 from opsflow.functions.times import instant, seconds_between
 from opsflow.operators.counters import counter_steps
-from opsflow.operators.joins import union_all
+from opsflow.operators.joins import salted_join, union_all
 from opsflow.operators.ranking import top_per_group
 from opsflow.operators.series import observed
 from opsflow.plans.cost.billing import UNALLOCATED
@@ -61,6 +61,7 @@ def pod_costs(objects: DataFrame, start: datetime, end: datetime) -> DataFrame:
     )
     pods = objects_of(objects, "Pod").where(lived > 0)
     reserved = pods.select(
+        "uid",
         "namespace",
         "pod.deployment",
         "pod.node",
@@ -72,7 +73,7 @@ def pod_costs(objects: DataFrame, start: datetime, end: datetime) -> DataFrame:
     prices = objects_of(objects, "Node").select(F.col("name").alias("node"), "price.*")
     hourly = F.col("cores") * F.col("cpu_hour") + F.col("gib") * F.col("gib_hour")
     return (
-        reserved.join(prices, "node", "left")
+        salted_join(reserved, prices, ["node"], spread_by="uid", how="left")
         .fillna(0, ["cpu_hour", "gib_hour"])
         .select(*WORKLOAD, *OWNER_LABELS, (F.col("hours") * hourly).alias("cost_eur"))
     )

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from opsflow.functions.labels import label, series_of
 from opsflow.functions.logic import all_of, is_true
 from opsflow.functions.times import shifted
-from opsflow.operators.asof import current_spans, totals_at
+from opsflow.operators.asof import current_spans, in_reach, totals_at
 from opsflow.operators.joins import join_on
 from opsflow.sources.scratch import materialize
 from opsflow.sources.tables import objects_of
 
+POD_READY = "kube_pod_status_ready"
+
 CHECKS = 3
 CHECK_INTERVAL = timedelta(seconds=30)
 
@@ -42,9 +44,9 @@ def assess_runs(objects: DataFrame, samples: DataFrame) -> DataFrame:
     checks = runs.withColumn("at", F.explode(F.array(*times)))
 
     keys = ["namespace", "deployment"]
-    readiness = samples.where(series_of("kube_pod_status_ready", condition="true"))
+    readiness = in_reach(samples.where(series_of(POD_READY, condition="true")), checks)
     owners = _series_deployments(readiness, runs.select(*keys))
-    spans = join_on(current_spans(readiness, checks), owners, ["labels"])
+    spans = join_on(current_spans(readiness), owners, ["labels"])
     unready = totals_at(checks, spans, keys, {"unready": (F.col("value") < 1).cast("int")})
     verdicts = materialize(
         join_on(checks, unready, [*keys, "at"], "left")

@@ -5,6 +5,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Unlike the default encoding, this one has the statistics that time filters skip by.
+SKIPPABLE_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 # Results do not depend on these settings; speed on skewed data and long-running streams does.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -14,8 +17,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Beyond 2000 shuffle partitions Spark averages block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5.0",
-    # Unlike the default encoding, this one has the statistics that time filters skip by.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    **SKIPPABLE_TIMESTAMPS,
     # Keeps deduplication state off the heap, and uploads only its changes after each batch.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

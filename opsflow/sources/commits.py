@@ -15,8 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from opsflow.operators.bounds import value_range
 from opsflow.operators.joins import join_on
 from opsflow.operators.ranking import greatest_per_key
+from opsflow.session import SKIPPABLE_TIMESTAMPS, overridden
 from opsflow.sources import files
 
 
@@ -53,6 +55,13 @@ class CommitLog:
         """An unused folder to write to. Readers ignore it until it is committed."""
         return f"{self.path}/data/{uuid4().hex}"
 
+    def write(self, rows: DataFrame) -> str:
+        """Write ``rows`` to a new, uncommitted folder and return that."""
+        folder = self.new_folder()
+        with overridden(rows.sparkSession, SKIPPABLE_TIMESTAMPS):
+            rows.write.parquet(folder)
+        return folder
+
     def commit(self, name: str, folder: str, absorbs: int = 0) -> Commit:
         """Make a folder from :meth:`new_folder` count."""
         number = len(self.commits())
@@ -87,8 +96,7 @@ class AppendTable:
         """Append ``rows`` unless ``name`` is committed; returns the rows stored under that name."""
         commit = self.log.find(name)
         if commit is None:
-            folder = self.log.new_folder()
-            rows.select(*_conformed(self.schema)).write.parquet(folder)
+            folder = self.log.write(rows.select(*_conformed(self.schema)))
             if note is not None:
                 files.write_text(self.log.spark, f"{folder}/_note", note)
             commit = self.log.commit(name, folder)
@@ -130,8 +138,7 @@ class KeyedTable:
         if not self.log.commits():
             return self.read()
         first = F.col(self.key[0])
-        lowest, highest = rows.agg(F.min(first)).scalar(), rows.agg(F.max(first)).scalar()
-        nearby = (first >= lowest) & (first <= highest) | first.isNull()
+        nearby = first.between(*value_range(rows, first)) | first.isNull()
         keys = rows.select(*self.key)
         return self._current(lambda stored: join_on(stored.where(nearby), keys, self.key, "semi"))
 
@@ -172,9 +179,7 @@ class KeyedTable:
             absorbed = _not_superseded(commits[1 - combined :])
             together = self.log.scan(absorbed, self._stored_schema).unionByName(changes)
             changes = greatest_per_key(together, self.key, ["_commit"]).orderBy(*self.key)
-        folder = self.log.new_folder()
-        changes.write.parquet(folder)
-        self.log.commit(name, folder, absorbs=combined - 1)
+        self.log.commit(name, self.log.write(changes), absorbs=combined - 1)
 
     def _current(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         commits = _not_superseded(self.log.commits())

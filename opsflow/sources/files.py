@@ -23,6 +23,14 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(f",{listing[1:-1]}".split(f",{paths[0].getParent().toString()}/")[1:])
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match a path pattern; raises if there are none."""
+    fs, location = locate(spark, pattern)
+    if not (found := fs.globStatus(location)):
+        raise FileNotFoundError(f"nothing matches {pattern}")
+    return [status.getPath().toString() for status in found]
+
+
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small UTF-8 file, creating its folder if need be."""
     fs, location = locate(spark, path)

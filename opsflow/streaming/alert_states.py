@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from opsflow.functions.logic import any_of
 from opsflow.functions.times import instant, shifted
+from opsflow.operators.bounds import value_range
 from opsflow.operators.joins import join_on, union_all
 from opsflow.operators.series import LOOKBACK, SERIES, observed
 from opsflow.operators.ticks import STEP, next_tick
@@ -55,7 +56,7 @@ class AlertStateStream(MergingJob):
         """The states that ``arrived`` adds or changes, and with null figures those it ends."""
         first_affected = next_tick(F.min("ts"), STEP).alias("since")
         affected = arrived.groupBy(F.col("labels").alias("series")).agg(first_affected)
-        earliest = arrived.agg(first_affected).scalar()
+        earliest = next_tick(F.lit(value_range(arrived, "ts")[0]).cast("timestamp"), STEP)
         tick, since = F.col("tick"), F.col("since")
 
         samples = (

@@ -13,7 +13,6 @@ from opsflow.clock import DEFAULT_AS_OF
 from opsflow.namespaces import APPLICATION_NAMESPACE
 from opsflow.plans.alerts.rules import infrastructure_gauge_rules
 from opsflow.plans.security.runtime import detection_rules
-from opsflow.sources.tables import read_table
 from opsflow.streaming.alert_states import AlertStateStream
 from opsflow.streaming.claim_events import ClaimEventRouter, ClaimTriageStream
 from opsflow.streaming.fraud_signals import FraudSignalStream
@@ -108,6 +107,6 @@ def ingest_log_files(
     spark: SparkSession, inbox: str, output_dir: str, data_dir: str, follow: bool = False
 ) -> DataFrame:
     """Append the lines of arriving container log files to a table, labelled with their pod."""
-    job = LogIngest(spark, output_dir, read_table(spark, data_dir, "cluster_objects"))
+    job = LogIngest(spark, output_dir, data_dir)
     job.run(tail_files(spark, inbox), follow)
-    return job.read()
+    return job.logs.read()

@@ -7,11 +7,12 @@ appear only when it is complete, as rotated logs do.
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from opsflow.functions.labels import last_value
-from opsflow.sources.tables import objects_of
-from opsflow.streaming.job import FILES_PER_BATCH, StreamingJob
+from opsflow.operators.joins import salted_join
+from opsflow.sources.commits import AppendTable
+from opsflow.sources.tables import objects_of, read_table
+from opsflow.streaming.job import FILES_PER_BATCH, MergingJob
 
 POD_LABELS = ("app", "team")
 LABELLED_LOGS = """
@@ -58,24 +59,21 @@ def label_lines(lines: DataFrame, objects: DataFrame) -> DataFrame:
         F.col("name").alias("pod"),
         *[last_value("labels", key).alias(key) for key in POD_LABELS],
     )
-    labelled = parsed.join(pods, ["namespace", "pod"], "left")
+    labelled = salted_join(parsed, pods, ["namespace", "pod"], spread_by="ts", how="left")
     return labelled.select("ts", "namespace", "pod", "container", *POD_LABELS, "line")
 
 
-class LogIngest(StreamingJob):
+class LogIngest(MergingJob):
     """Appends the lines from :func:`tail_files` to the table ``logs``, each exactly once.
 
-    Labels come from ``objects`` as they are when a run starts.
+    The inventory in ``data_dir`` is opened anew for every batch, so new pods get their labels.
     """
 
-    def __init__(self, spark: SparkSession, root: str, objects: DataFrame):
+    def __init__(self, spark: SparkSession, root: str, data_dir: str):
         super().__init__(spark, root)
-        self.objects = objects
+        self.data_dir = data_dir
+        self.logs = AppendTable(spark, f"{root}/logs", LABELLED_LOGS)
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        labelled = label_lines(stream, self.objects)
-        return labelled.writeStream.format("parquet").option("path", f"{self.root}/logs")
-
-    def read(self) -> DataFrame:
-        """The lines ingested so far."""
-        return self.spark.read.schema(LABELLED_LOGS).parquet(f"{self.root}/logs")
+    def merge(self, batch: DataFrame, name: str) -> None:
+        objects = read_table(self.spark, self.data_dir, "cluster_objects")
+        self.logs.append(label_lines(batch, objects), name)

@@ -19,7 +19,7 @@ from opsflow.plans.security import jobs as security
 from opsflow.plans.security.admission import with_defaults
 from opsflow.plans.security.audit import AuditSearch
 from opsflow.sources.tables import objects_of, read_table
-from tests.building import ago, at, entries
+from tests.building import ago, at, deliver, entries
 from tests.comparing import assert_same_rows, rows_of
 
 
@@ -119,6 +119,15 @@ def test_the_export_is_plain_csv_and_replaces_the_last_one(spark, tables, tmp_pa
     assert sorted(rows) == sorted(("2026-06-29", team, "1.500000") for team in teams)
 
 
+def test_all_exports_that_match_the_pattern_are_read(spark, tmp_path):
+    for name, amount in {"eu-1": 1, "eu-2": 2, "us-1": 4}.items():
+        deliver(tmp_path / name, "billing_export", [charge(amount, 1, k8s_namespace="shop")])
+    assert rows_of(cost.cost_by_namespace(spark, str(tmp_path), pattern="eu-*")) == [("shop", 3)]
+    assert cost.cost_by_namespace(spark, str(tmp_path), days=13, pattern="*").isEmpty()
+    with pytest.raises(FileNotFoundError):
+        cost.cost_by_namespace(spark, str(tmp_path))
+
+
 def test_a_budget_crossing_survives_later_credits(spark, tables):
     charges = [charge(amount, day + 1) for day, amount in enumerate([100, 60, 39, 1, -150])]
     crossings = cost.budget_crossings(spark, tables(billing_export=charges))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from opsflow.cli import commands
 from opsflow.plans.triage.context import claim_context
 from opsflow.session import overridden
+from opsflow.sources.commits import KeyedTable
 
 JOBS = commands()
 
@@ -51,6 +52,21 @@ def test_filters_and_column_choices_reach_the_scan(spark, odd_dir, name, pushed,
     assert unread is None or unread not in columns
 
 
+@pytest.mark.parametrize("name", ["incident_evidence", "canary_readiness_verdict"])
+def test_only_samples_near_the_questions_are_scanned(spark, odd_dir, monkeypatch, name):
+    monkeypatch.setattr("opsflow.plans.metrics.canary.materialize", lambda df: df)
+    scans = re.findall(r"metric_samples.*PushedFilters: .*", plan_of(JOBS[name](spark, odd_dir)))
+    assert scans and all("GreaterThan(ts," in s and "LessThanOrEqual(ts," in s for s in scans)
+
+
+def test_a_lookup_scans_only_the_range_of_its_keys(spark, tmp_path):
+    rows = spark.range(100).select(F.timestamp_seconds("id").alias("ts"))
+    keyed = KeyedTable(spark, str(tmp_path), "ts timestamp", ["ts"])
+    for name in ("first", "second"):
+        keyed.upsert(rows, name)
+    assert "And(GreaterThanOrEqual(ts," in plan_of(keyed.lookup(rows))
+
+
 @pytest.mark.parametrize(
     "name", ["latency_slo", "json_log_search", "statement_stats", "parse_model_decisions"]
 )

@@ -11,7 +11,7 @@ from opsflow.operators.asof import current_spans, latest_records, totals_at
 from opsflow.operators.counters import counter_rates, counter_steps, window_stats
 from opsflow.operators.episodes import runs_of_ticks
 from opsflow.operators.series import absent_ticks, histogram_quantiles, instant_values
-from opsflow.operators.ticks import Grid, sliding_sums, ticks_spanning
+from opsflow.operators.ticks import Grid, sliding_sums
 from tests.building import at
 from tests.comparing import assert_same_rows, rows_of
 
@@ -89,13 +89,20 @@ def test_a_value_lasts_five_minutes_and_outlives_a_failed_scrape(series):
 
 
 def test_absence_is_tested_between_the_first_and_last_sample(series):
-    ticks = ticks_spanning(series(other={1: 0, 419: 0}))
-    absent = absent_ticks(series(a={60: 1, 390: float("nan")}), ticks)
-    assert sorted(rows_of(absent)) == [(t(30),), (t(360),), (t(390),)]
+    samples = series(other={1: 0, 419: 0}, a={60: 1, 390: float("nan")})
+    absent = absent_ticks(samples, F.col("labels") == "a")
+    assert sorted(rows_of(absent)) == [(t(second), t(second)) for second in (30, 360, 390)]
+
+
+def test_a_silence_of_decades_is_one_run(series):
+    absent = absent_ticks(series(other={-1.5e9: 0}, a={60: 1}), F.col("labels") == "a")
+    runs = runs_of_ticks(absent.withColumn("k", F.lit(1)), ["k"])
+    assert rows_of(runs) == [(1, t(-1.5e9), t(30))]
 
 
 def test_a_missing_tick_ends_a_run(table):
-    ticks = table("k int, tick timestamp", [(1, t(s)) for s in (0, 30, 60, 120)] + [(2, t(90))])
+    rows = [(1, t(s), t(s)) for s in (0, 30, 60, 120)] + [(2, t(90), t(90))]
+    ticks = table("k int, tick timestamp, through timestamp", rows)
     expected = [(1, t(0), t(60)), (1, t(120), t(120)), (2, t(90), t(90))]
     assert sorted(rows_of(runs_of_ticks(ticks, ["k"]))) == expected
 
@@ -144,7 +151,7 @@ def test_totals_at_any_instant_agree_with_brute_force(series, table):
         recent = [[v for s, v in one.items() if now - 300 < s <= now] for one in points.values()]
         return sum(values[-1] for values in recent if values) if any(recent) else None
 
-    spans = current_spans(series(**points), questions)
+    spans = current_spans(series(**points))
     totals = totals_at(questions, spans, ["metric"], {"total": F.col("value")})
     assert_same_rows(rows_of(totals, "at", "total"), [(t(now), total(now)) for now in moments])
 
