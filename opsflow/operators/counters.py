@@ -11,8 +11,8 @@ from math import gcd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from opsflow.functions.times import MICROS_PER_SECOND, instant, micros, period_number
-from opsflow.operators.series import SERIES, bunches, consecutive_points
+from opsflow.functions.times import instant, micros, period_number
+from opsflow.operators.series import SERIES, bunches
 from opsflow.operators.ticks import STEP, Grid, each_number, slot_of, tick_time
 
 _MEASURES = ("pairs", "changes", "growth", "leaps")
@@ -170,13 +170,3 @@ def counter_rates(
         .select(*SERIES, "tick", (gain * (covered + left + right) / covered).alias("increase"))
         .withColumn("rate", F.col("increase") / span.total_seconds())
     )
-
-
-def counter_steps(samples: DataFrame) -> DataFrame:
-    """Per pair of consecutive samples of a series: the ``growth`` and the ``seconds`` between."""
-    pairs = consecutive_points(samples).where(F.col("next").isNotNull())
-    return pairs.select(
-        *SERIES,
-        growth(F.col("point.value"), F.col("next.value")).alias("growth"),
-        ((F.col("next.us") - F.col("point.us")) / MICROS_PER_SECOND).alias("seconds"),
-    )

@@ -28,7 +28,11 @@ def join_on(
 
 
 def salted_join(
-    facts: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+    facts: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Column | str,
+    how: str = "inner",
 ) -> DataFrame:
     """:func:`join_on` for ``facts`` of which one key may hold a large share.
 

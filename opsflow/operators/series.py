@@ -90,19 +90,19 @@ def side_by_side(samples: DataFrame, metrics: Mapping[str, str]) -> DataFrame:
 
 
 def absent_ticks(
-    samples: DataFrame, selector: Column, lookback: timedelta = LOOKBACK, step: timedelta = STEP
+    samples: DataFrame, tested: DataFrame, lookback: timedelta = LOOKBACK, step: timedelta = STEP
 ) -> DataFrame:
-    """Stretches, from ``tick`` ``through`` another, in which no selected series has a value.
+    """Stretches, from ``tick`` ``through`` another, in which ``samples`` give no value.
 
-    The time from the first to the last of all ``samples`` is tested. A block without any value is
+    The time from the first to the last ``ts`` of ``tested`` counts. A block without any value is
     one row, so a long silence costs little.
     """
     grid = Grid(lookback, step)
-    bounds = samples.agg(
+    bounds = tested.agg(
         slot_of(F.min("ts"), step).alias("first"), period_number(F.max("ts"), step).alias("last")
     )
     first_block, last_block = (floor_div(F.col(end), grid.block_ticks) for end in bounds.columns)
-    slots = observed(samples.where(selector)).select(slot_of("ts", step).alias("slot")).distinct()
+    slots = observed(samples).select(slot_of("ts", step).alias("slot")).distinct()
     present = (
         grid.into_blocks(slots)
         .groupBy("block")

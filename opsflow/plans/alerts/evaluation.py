@@ -4,7 +4,7 @@ A rule is *pending* from the first tick at which its condition holds for a serie
 it has held for ``hold`` without a break. A false or missing value ends the episode.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import timedelta
 
@@ -16,41 +16,56 @@ from opsflow.functions.logic import any_of, translated
 from opsflow.functions.times import micros, shifted
 from opsflow.operators.episodes import runs_of_ticks, with_active_since
 from opsflow.operators.joins import union_all
-from opsflow.operators.series import instant_values
+from opsflow.operators.series import absent_ticks, instant_values
 from opsflow.operators.tagging import tag_matches
 from opsflow.operators.ticks import STEP
+from opsflow.sources.scratch import materialize
 
 _SUBJECT_LABELS = ("namespace", "pod", "container", "deployment", "job_name", "dag_id", "policy")
 
 
 @dataclass(frozen=True)
-class Telemetry:
-    """What rules can look at: metric samples and the triage decision log."""
+class Threshold:
+    """A test on the current ``value`` of each selected series. All such rules share one pass."""
 
-    samples: DataFrame | None = None
-    decisions: DataFrame | None = None
+    selector: Column
+    test: Column
 
 
 @dataclass(frozen=True)
-class Threshold:
-    """A test on the current ``value`` of each selected series. All such rules share one pass."""
+class Absence:
+    """None of the selected series has a value, at a time that the stored samples cover."""
 
     selector: Column
-    test: Column
 
 
 @dataclass(frozen=True)
-class AlertRule:
-    """``condition`` is a threshold, or gives the ``labels`` and ``tick`` at which it holds.
+class FromSamples:
+    """``holds`` turns the selected samples into each ``tick`` at which the condition is true.
 
-    With a further column ``through``, a row stands for all ticks up to that one.
+    If it gives ``labels`` too, each label set has episodes of its own.
     """
 
+    selector: Column
+    holds: Callable[[DataFrame], DataFrame]
+
+
+@dataclass(frozen=True)
+class FromDecisions:
+    """Like :class:`FromSamples`, on the triage decision log."""
+
+    holds: Callable[[DataFrame], DataFrame]
+
+
+@dataclass(frozen=True)
+class AlertRule:
+    """A condition, how long it must hold before it fires, and what to say then."""
+
     name: str
     problem: str
     severity: str
     hold: timedelta
-    condition: Threshold | Callable[[Telemetry], DataFrame]
+    condition: Threshold | Absence | FromSamples | FromDecisions
 
 
 @dataclass(frozen=True)
@@ -70,24 +85,33 @@ def threshold_ticks(samples: DataFrame, rules: Sequence[AlertRule]) -> DataFrame
     )
 
 
-def _holding(telemetry: Telemetry, rules: Sequence[AlertRule]) -> DataFrame:
-    """Per ``rule`` and ``series``, the stretches of ticks in which the rule holds."""
-    if len({rule.name for rule in rules}) != len(rules) or not rules:
-        raise ValueError("expected one or more rules, each with a name of its own")
-    thresholds = [rule for rule in rules if isinstance(rule.condition, Threshold)]
-    parts = [
-        rule.condition(telemetry).withColumns({"rule": F.lit(rule.name), "series": F.col("labels")})
-        for rule in rules
-        if not isinstance(rule.condition, Threshold)
-    ]
-    if thresholds:
-        parts.append(threshold_ticks(telemetry.samples, thresholds))
-
-    def stretches(part: DataFrame) -> DataFrame:
-        through = F.col("through" if "through" in part.columns else "tick")
-        return part.select("rule", "series", "tick", through.alias("through"))
-
-    return union_all(map(stretches, parts))
+def _holding(
+    rules: Sequence[AlertRule], samples: DataFrame | None, decisions: DataFrame | None
+) -> Iterator[DataFrame]:
+    """Tables of the ticks at which each ``rule`` holds."""
+    conditions = [rule.condition for rule in rules]
+    selectors = [c.selector for c in conditions if not isinstance(c, FromDecisions)]
+    # The samples are scanned once for all rules, each of which then reads only its own metrics.
+    watched = materialize(samples.where(any_of(selectors)), ["metric"]) if selectors else None
+    if thresholds := [rule for rule in rules if isinstance(rule.condition, Threshold)]:
+        yield threshold_ticks(watched, thresholds)
+    for rule in rules:
+        match rule.condition:
+            case Absence(selector):
+                ticks = absent_ticks(watched.where(selector), tested=samples)
+            case FromSamples(selector, holds):
+                ticks = holds(watched.where(selector))
+            case FromDecisions(holds):
+                ticks = holds(decisions)
+            case _:
+                continue
+        series = F.col("labels") if "labels" in ticks.columns else F.lit("")
+        yield ticks.withColumns({"rule": F.lit(rule.name), "series": series})
+
+
+def _as_stretches(ticks: DataFrame) -> DataFrame:
+    through = F.col("through" if "through" in ticks.columns else "tick")
+    return ticks.select("rule", "series", "tick", through.alias("through"))
 
 
 def _due(start: str, rules: Sequence[AlertRule]) -> Column:
@@ -95,10 +119,15 @@ def _due(start: str, rules: Sequence[AlertRule]) -> Column:
     return F.timestamp_micros(F.unix_micros(start) + hold)
 
 
-def episodes(telemetry: Telemetry, rules: Sequence[AlertRule]) -> DataFrame:
+def episodes(
+    rules: Sequence[AlertRule], samples: DataFrame | None = None, decisions: DataFrame | None = None
+) -> DataFrame:
     """One row per episode: when it began, its last tick, and when it fired if it lasted."""
+    if len({rule.name for rule in rules}) != len(rules) or not rules:
+        raise ValueError("expected one or more rules, each with a name of its own")
+    holding = union_all(map(_as_stretches, _holding(rules, samples, decisions)))
     due = _due("first_tick", rules)
-    return runs_of_ticks(_holding(telemetry, rules), ["rule", "series"]).select(
+    return runs_of_ticks(holding, ["rule", "series"]).select(
         "rule",
         "series",
         F.col("first_tick").alias("pending_at"),

@@ -10,34 +10,34 @@ from opsflow.clock import DEFAULT_AS_OF
 from opsflow.functions.times import instant
 from opsflow.plans.alerts import evaluation, incidents
 from opsflow.plans.alerts import rules as rule_groups
-from opsflow.plans.alerts.evaluation import AlertRule, Routes, Telemetry
+from opsflow.plans.alerts.evaluation import AlertRule, Routes
 from opsflow.sources.scratch import materialize, output_folder
 from opsflow.sources.tables import messages_on, read_table, read_tables, replace_table
 
 
-def _metrics(spark: SparkSession, data_dir: str) -> Telemetry:
-    return Telemetry(samples=read_table(spark, data_dir, "metric_samples"))
+def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "metric_samples")
 
 
 def workload_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the alerts on crash loops, high memory and a backend that is down."""
-    return evaluation.episodes(_metrics(spark, data_dir), rule_groups.workload_rules())
+    return evaluation.episodes(rule_groups.workload_rules(), _samples(spark, data_dir))
 
 
 def secret_store_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the secret store's alerts, including the one on its metrics being absent."""
-    return evaluation.episodes(_metrics(spark, data_dir), rule_groups.secret_store_rules())
+    return evaluation.episodes(rule_groups.secret_store_rules(), _samples(spark, data_dir))
 
 
 def data_platform_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the alerts on replica lag, batch jobs, backups and policy violations."""
-    return evaluation.episodes(_metrics(spark, data_dir), rule_groups.data_platform_rules())
+    return evaluation.episodes(rule_groups.data_platform_rules(), _samples(spark, data_dir))
 
 
 def triage_guardrail_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the alerts on triage cost, rejection drift and breaker trips."""
-    telemetry = Telemetry(decisions=read_table(spark, data_dir, "decisions"))
-    return evaluation.episodes(telemetry, rule_groups.triage_guardrail_rules())
+    decisions = read_table(spark, data_dir, "decisions")
+    return evaluation.episodes(rule_groups.triage_guardrail_rules(), decisions=decisions)
 
 
 def alert_state_timeline(
@@ -45,7 +45,7 @@ def alert_state_timeline(
 ) -> DataFrame:
     """Backfill, tick by tick, the infrastructure alert states that the stream maintains."""
     rules = rule_groups.infrastructure_gauge_rules()
-    ticks = evaluation.threshold_ticks(read_table(spark, data_dir, "metric_samples"), rules)
+    ticks = evaluation.threshold_ticks(_samples(spark, data_dir), rules)
     return evaluation.states(ticks.where(F.col("tick") <= instant(as_of)), rules)
 
 
@@ -59,8 +59,8 @@ def alert_notifications(
     """Evaluate all alert rules, store their history, and file what fired under its receiver."""
     rules = rule_groups.all_rules() if rules is None else rules
     root = output_folder(spark, output_dir)
-    telemetry = Telemetry(*read_tables(spark, data_dir, "metric_samples", "decisions"))
-    history = replace_table(evaluation.episodes(telemetry, rules), root, "alert_history")
+    samples, decisions = read_tables(spark, data_dir, "metric_samples", "decisions")
+    history = replace_table(evaluation.episodes(rules, samples, decisions), root, "alert_history")
     fired = evaluation.notifications(history, rules, routes or Routes())
     return replace_table(fired, root, "alert_notifications", ["receiver"])
 

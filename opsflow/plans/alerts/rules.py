@@ -1,6 +1,7 @@
 """The platform's alert rules, in four groups."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,9 +10,15 @@ from opsflow.functions.labels import label, series_of
 from opsflow.namespaces import APPLICATION_NAMESPACE, DEFAULT_NAMESPACE
 from opsflow.operators.counters import window_stats
 from opsflow.operators.joins import join_on
-from opsflow.operators.series import absent_ticks, instant_values
+from opsflow.operators.series import instant_values
 from opsflow.operators.ticks import Grid, sliding_sums
-from opsflow.plans.alerts.evaluation import AlertRule, Telemetry, Threshold
+from opsflow.plans.alerts.evaluation import (
+    Absence,
+    AlertRule,
+    FromDecisions,
+    FromSamples,
+    Threshold,
+)
 from opsflow.plans.metrics import resources, secret_store
 from opsflow.plans.triage.reports import MAX_DAILY_COST_USD, MAX_REJECT_SHARE
 from opsflow.plans.triage.usage import is_breaker_trip, micro_dollars
@@ -21,53 +28,149 @@ MINUTE = timedelta(minutes=1)
 MAX_MEMORY_SHARE = 0.8
 MAX_STORE_ERROR_SHARE = 0.05
 
+SUCCESSFUL_RUNS = "dag_run_duration_success"
+FAILED_RUNS = "dag_run_duration_failed"
 
-def workload_rules() -> list[AlertRule]:
-    """Alerts on the application's pods and deployments."""
-    replicas = series_of("kube_deployment_status_replicas_available", namespace=DEFAULT_NAMESPACE)
-    none_up = Threshold(replicas & label("deployment").contains("backend"), F.col("value") == 0)
+
+def workload_rules(namespace: str = DEFAULT_NAMESPACE) -> list[AlertRule]:
+    """Alerts on the pods and deployments of the application's namespace."""
+    own = partial(series_of, namespace=namespace)
+    replicas = own("kube_deployment_status_replicas_available")
     return [
-        AlertRule("crash_loop", "A container keeps restarting", "critical", 5 * MINUTE, _restarts),
-        AlertRule("high_memory", "Memory is close to its limit", "warning", 5 * MINUTE, _memory),
-        AlertRule("backend_down", "The backend has no replica up", "critical", MINUTE, none_up),
+        AlertRule(
+            "crash_loop",
+            "A container keeps restarting",
+            "critical",
+            5 * MINUTE,
+            FromSamples(own(resources.CONTAINER_RESTARTS), partial(_growing, span=5 * MINUTE)),
+        ),
+        AlertRule(
+            "high_memory",
+            "A container's memory is close to its limit",
+            "warning",
+            5 * MINUTE,
+            FromSamples(
+                own(resources.CONTAINER_MEMORY, resources.CONTAINER_MEMORY_LIMIT), _memory_is_tight
+            ),
+        ),
+        AlertRule(
+            "backend_down",
+            "The backend has no replica available",
+            "critical",
+            MINUTE,
+            Threshold(replicas & label("deployment").contains("backend"), F.col("value") == 0),
+        ),
     ]
 
 
 def secret_store_rules() -> list[AlertRule]:
     """Alerts on the secret store."""
-    sealed = Threshold(series_of(secret_store.UNSEALED), F.col("value") == 0)
-    leases = Threshold(series_of(secret_store.LEASES), F.col("value") > 10000)
-    leaderless = Threshold(series_of(secret_store.LEADER_CONTACT), F.col("value") > 1000)
     return [
-        AlertRule("store_sealed", "The secret store is sealed", "critical", MINUTE, sealed),
-        AlertRule("store_down", "The secret store is silent", "critical", 2 * MINUTE, _silence),
-        AlertRule("store_errors", "Secret requests fail", "warning", 5 * MINUTE, _store_errors),
-        AlertRule("lease_count", "Too many secret leases", "warning", 10 * MINUTE, leases),
-        AlertRule("no_leader", "No secret store leader", "critical", 2 * MINUTE, leaderless),
+        AlertRule(
+            "store_sealed",
+            "The secret store is sealed",
+            "critical",
+            MINUTE,
+            Threshold(series_of(secret_store.UNSEALED), F.col("value") == 0),
+        ),
+        AlertRule(
+            "store_down",
+            "The secret store reports no metrics",
+            "critical",
+            2 * MINUTE,
+            Absence(series_of(secret_store.UNSEALED)),
+        ),
+        AlertRule(
+            "store_errors",
+            "Too many requests to the secret store fail",
+            "warning",
+            5 * MINUTE,
+            FromSamples(series_of(secret_store.REQUESTS), _store_requests_fail),
+        ),
+        AlertRule(
+            "lease_count",
+            "The secret store holds too many leases",
+            "warning",
+            10 * MINUTE,
+            Threshold(series_of(secret_store.LEASES), F.col("value") > 10000),
+        ),
+        AlertRule(
+            "no_leader",
+            "A secret store node has lost touch with its leader",
+            "critical",
+            2 * MINUTE,
+            Threshold(series_of(secret_store.LEADER_CONTACT), F.col("value") > 1000),
+        ),
     ]
 
 
 def data_platform_rules() -> list[AlertRule]:
     """Alerts on replicas, batch jobs, backups and policy violations."""
-    lag = Threshold(series_of("pg_replication_lag_seconds"), F.col("value") > 5)
-    no_beat = Threshold(series_of("scheduler_heartbeat"), F.col("value") < 1)
-    jobs = series_of("kube_job_status_failed", namespace=APPLICATION_NAMESPACE)
-    backups = Threshold(jobs & label("job_name").startswith("pg-backup-"), F.col("value") > 0)
+    failed_jobs = series_of("kube_job_status_failed", namespace=APPLICATION_NAMESPACE)
+    violations = series_of("policy_results_total", policy_result="fail")
     return [
-        AlertRule("replica_lag", "A read replica is behind", "warning", 2 * MINUTE, lag),
-        AlertRule("dag_failed", "A batch job failed", "critical", MINUTE, _failed_runs),
-        AlertRule("scheduler_stopped", "The scheduler stopped", "critical", 5 * MINUTE, no_beat),
-        AlertRule("backup_failed", "A database backup failed", "critical", 5 * MINUTE, backups),
-        AlertRule("violations_rising", "New policy violations", "warning", 5 * MINUTE, _violations),
+        AlertRule(
+            "replica_lag",
+            "A read replica has fallen behind",
+            "warning",
+            2 * MINUTE,
+            Threshold(series_of("pg_replication_lag_seconds"), F.col("value") > 5),
+        ),
+        AlertRule(
+            "dag_failed",
+            "A batch job has failed",
+            "critical",
+            MINUTE,
+            FromSamples(series_of(SUCCESSFUL_RUNS, FAILED_RUNS), _run_just_failed),
+        ),
+        AlertRule(
+            "scheduler_stopped",
+            "The batch scheduler has stopped",
+            "critical",
+            5 * MINUTE,
+            Threshold(series_of("scheduler_heartbeat"), F.col("value") < 1),
+        ),
+        AlertRule(
+            "backup_failed",
+            "A database backup has failed",
+            "critical",
+            5 * MINUTE,
+            Threshold(failed_jobs & label("job_name").startswith("pg-backup-"), F.col("value") > 0),
+        ),
+        AlertRule(
+            "violations_rising",
+            "New policy violations keep appearing",
+            "warning",
+            5 * MINUTE,
+            FromSamples(violations, partial(_growing, span=10 * MINUTE)),
+        ),
     ]
 
 
 def triage_guardrail_rules() -> list[AlertRule]:
-    """Alerts on automated triage, read from its decision log."""
+    """Alerts on automated triage."""
     return [
-        AlertRule("scoring_cost", "Triage is over its daily budget", "warning", 5 * MINUTE, _cost),
-        AlertRule("rejection_drift", "Triage rejects too much", "warning", 10 * MINUTE, _drift),
-        AlertRule("breaker_tripped", "The triage breaker tripped", "critical", MINUTE, _trips),
+        AlertRule(
+            "scoring_cost",
+            "Triage is over its daily model budget",
+            "warning",
+            5 * MINUTE,
+            FromDecisions(_over_budget),
+        ),
+        AlertRule(
+            "rejection_drift",
+            "Triage is rejecting an unusual share of claims",
+            "warning",
+            10 * MINUTE,
+            FromDecisions(_rejects_too_much),
+        ),
+        AlertRule(
+            "breaker_tripped",
+            "The triage budget breaker has tripped",
+            "critical",
+            MINUTE,
+            FromDecisions(_has_tripped),
+        ),
     ]
 
 
@@ -83,69 +186,51 @@ def infrastructure_gauge_rules() -> list[AlertRule]:
     return [rule for rule in secret_store_rules() + data_platform_rules() if rule.name in names]
 
 
-def _platform_wide(ticks: DataFrame) -> DataFrame:
-    return ticks.withColumn("labels", F.lit(""))
-
-
 def _growing(counters: DataFrame, span: timedelta) -> DataFrame:
     """Where a counter's rate is positive, which is exactly where it gained anything."""
     return window_stats(counters, span).where(F.col("growth") > 0)
 
 
-def _restarts(telemetry: Telemetry) -> DataFrame:
-    restarts = series_of(resources.CONTAINER_RESTARTS, namespace=DEFAULT_NAMESPACE)
-    return _growing(telemetry.samples.where(restarts), 5 * MINUTE)
-
-
-def _memory(telemetry: Telemetry) -> DataFrame:
-    samples = telemetry.samples.where(label("namespace") == DEFAULT_NAMESPACE)
+def _memory_is_tight(samples: DataFrame) -> DataFrame:
     return resources.memory_against_limit(samples).where(F.col("used_share") > MAX_MEMORY_SHARE)
 
 
-def _silence(telemetry: Telemetry) -> DataFrame:
-    return _platform_wide(absent_ticks(telemetry.samples, series_of(secret_store.UNSEALED)))
+def _store_requests_fail(samples: DataFrame) -> DataFrame:
+    by_tick = secret_store.request_rates(samples).groupBy("tick")
+    shares = by_tick.agg(secret_store.error_share().alias("share"))
+    return shares.where(F.col("share") > MAX_STORE_ERROR_SHARE)
 
 
-def _store_errors(telemetry: Telemetry) -> DataFrame:
-    rates = secret_store.request_rates(telemetry.samples)
-    shares = rates.groupBy("tick").agg(secret_store.error_share().alias("share"))
-    return _platform_wide(shares.where(F.col("share") > MAX_STORE_ERROR_SHARE))
-
-
-def _failed_runs(telemetry: Telemetry) -> DataFrame:
+def _run_just_failed(samples: DataFrame) -> DataFrame:
     """Jobs without a successful run for which a failed run's duration was just reported."""
-    successes = instant_values(telemetry.samples.where(series_of("dag_run_duration_success")))
-    failures = telemetry.samples.where(series_of("dag_run_duration_failed"))
     just_failed = (
-        window_stats(failures, 10 * MINUTE)
+        window_stats(samples.where(series_of(FAILED_RUNS)), 10 * MINUTE)
         .where(F.col("changes") > 0)
         .select(label("dag_id").alias("dag_id"), "tick")
         .distinct()
     )
-    unsuccessful = successes.where(F.col("value") == 0).withColumn("dag_id", label("dag_id"))
+    unsuccessful = (
+        instant_values(samples.where(series_of(SUCCESSFUL_RUNS)))
+        .where(F.col("value") == 0)
+        .withColumn("dag_id", label("dag_id"))
+    )
     return join_on(unsuccessful, just_failed, ["dag_id", "tick"], "left_semi")
 
 
-def _violations(telemetry: Telemetry) -> DataFrame:
-    failures = series_of("policy_results_total", policy_result="fail")
-    return _growing(telemetry.samples.where(failures), 10 * MINUTE)
-
-
 def _decision_windows(decisions: DataFrame, hours: int, **measures: Column) -> DataFrame:
     return sliding_sums(decisions, "created_at", measures, Grid(timedelta(hours=hours)))
 
 
-def _cost(telemetry: Telemetry) -> DataFrame:
+def _over_budget(decisions: DataFrame) -> DataFrame:
     cost = micro_dollars(F.col("input_tokens"), F.col("output_tokens"))
-    days = _decision_windows(telemetry.decisions, 24, cost=cost)
-    return _platform_wide(days.where(F.col("cost") > MAX_DAILY_COST_USD * 1_000_000))
+    days = _decision_windows(decisions, 24, cost=cost)
+    return days.where(F.col("cost") > MAX_DAILY_COST_USD * 1_000_000)
 
 
-def _drift(telemetry: Telemetry) -> DataFrame:
-    rejected = (F.col("decision") == "reject").cast("int")
-    hours = _decision_windows(telemetry.decisions, 1, rejected=rejected)
-    return _platform_wide(hours.where(F.try_divide("rejected", "row_count") > MAX_REJECT_SHARE))
+def _rejects_too_much(decisions: DataFrame) -> DataFrame:
+    hours = _decision_windows(decisions, 1, rejected=(F.col("decision") == "reject").cast("int"))
+    return hours.where(F.try_divide("rejected", "row_count") > MAX_REJECT_SHARE)
 
 
-def _trips(telemetry: Telemetry) -> DataFrame:
-    return _platform_wide(_decision_windows(telemetry.decisions.where(is_breaker_trip()), 24))
+def _has_tripped(decisions: DataFrame) -> DataFrame:
+    return _decision_windows(decisions.where(is_breaker_trip()), 24)

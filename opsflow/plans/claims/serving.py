@@ -10,6 +10,7 @@ from opsflow.operators.joins import join_on
 from opsflow.operators.ranking import top_per_group, top_rows
 from opsflow.operators.tagging import tag_matches
 
+_MAX_BROADCAST_MEMBERS = 100_000
 _JSON_OPTIONS = {
     "ignoreNullFields": "false",
     "timeZone": "UTC",
@@ -34,7 +35,13 @@ def newest(claims: DataFrame, k: int) -> DataFrame:
 def backlog(claims: DataFrame, as_of: datetime, days: int) -> DataFrame:
     """The pending claims of the last ``days``, newest first."""
     pending = _newer_than(claims, as_of, days).where(F.col("status") == "pending")
-    return pending.select("id", "member_id", "amount", "created_at").orderBy(F.desc("created_at"))
+    # Breaking ties by input partition spreads a bulk load with one timestamp over many tasks.
+    return (
+        pending.select("id", "member_id", "amount", "created_at")
+        .withColumn("origin", F.spark_partition_id())
+        .orderBy(F.desc("created_at"), "origin")
+        .drop("origin")
+    )
 
 
 def status_summary(claims: DataFrame, as_of: datetime, days: int) -> DataFrame:
@@ -62,7 +69,7 @@ def member_lists(claims: DataFrame, all_length: int, pending_length: int) -> Dat
 
 def most_active(claims: DataFrame, as_of: datetime, days: int, k: int) -> DataFrame:
     """The ``k`` members with the most claims in the last ``days``."""
-    return (
+    members = (
         _newer_than(claims, as_of, days)
         .where(F.col("member_id").isNotNull())
         .groupBy("member_id")
@@ -70,6 +77,7 @@ def most_active(claims: DataFrame, as_of: datetime, days: int, k: int) -> DataFr
         .orderBy(F.desc("recent_claims"), "member_id")
         .limit(k)
     )
+    return F.broadcast(members) if k <= _MAX_BROADCAST_MEMBERS else members
 
 
 def json_histories(claims: DataFrame, members: DataFrame, length: int) -> DataFrame:

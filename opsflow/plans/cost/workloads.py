@@ -10,11 +10,11 @@ from opsflow.functions.labels import label, last_value, series_of
 from opsflow.functions.logic import is_true
 from opsflow.functions.numbers import quantity
 from opsflow.functions.text import or_else
-from opsflow.functions.times import instant, seconds_between
-from opsflow.operators.counters import counter_steps
+from opsflow.functions.times import MICROS_PER_SECOND, instant, seconds_between
+from opsflow.operators.counters import growth
 from opsflow.operators.joins import salted_join, union_all
 from opsflow.operators.ranking import top_per_group
-from opsflow.operators.series import observed
+from opsflow.operators.series import consecutive_points
 from opsflow.plans.cost.billing import UNALLOCATED
 from opsflow.plans.metrics.resources import CONTAINER_CPU, CONTAINER_MEMORY, of_a_container
 from opsflow.sources.tables import objects_of
@@ -94,20 +94,15 @@ def observations(samples: DataFrame) -> DataFrame:
 
     For CPU that is core-seconds over the seconds between two samples; for memory, bytes over one.
     """
-    cpu = counter_steps(samples.where(series_of(CONTAINER_CPU))).select(
+    points = consecutive_points(samples.where(series_of(CONTAINER_CPU, CONTAINER_MEMORY)))
+    is_cpu, value = series_of(CONTAINER_CPU), F.col("point.value")
+    seconds = (F.col("next.us") - F.col("point.us")) / MICROS_PER_SECOND
+    return points.where(~is_cpu | F.col("next").isNotNull()).select(
         "labels",
-        F.lit("cpu").alias("resource"),
-        F.col("growth").alias("amount"),
-        F.col("seconds").alias("weight"),
+        F.when(is_cpu, "cpu").otherwise("memory").alias("resource"),
+        F.when(is_cpu, growth(value, F.col("next.value"))).otherwise(value).alias("amount"),
+        F.when(is_cpu, seconds).otherwise(1.0).alias("weight"),
     )
-    readings = observed(samples.where(series_of(CONTAINER_MEMORY))).distinct()
-    memory = readings.select(
-        "labels",
-        F.lit("memory").alias("resource"),
-        F.col("value").alias("amount"),
-        F.lit(1.0).alias("weight"),
-    )
-    return cpu.unionByName(memory)
 
 
 def _of_known_pods(series: DataFrame, objects: DataFrame) -> DataFrame:

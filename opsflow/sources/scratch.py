@@ -2,7 +2,7 @@
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -37,13 +37,13 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``df`` once and continue from the stored rows.
 
     A written table is used rather than a checkpoint because later steps then read only the
-    columns they need, and choose their joins from its true size.
+    columns and partitions they need, and choose their joins from its true size.
     """
-    return _stored(df, scratch_folder(df.sparkSession))
+    return _stored(df, scratch_folder(df.sparkSession), partition_by)
 
 
 @contextmanager
@@ -58,6 +58,6 @@ def materialized(df: DataFrame) -> Iterator[DataFrame]:
         fs.cancelDeleteOnExit(location)
 
 
-def _stored(df: DataFrame, folder: str) -> DataFrame:
-    df.write.parquet(f"{folder}/rows")
+def _stored(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    df.write.parquet(f"{folder}/rows", partitionBy=list(partition_by))
     return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/rows")

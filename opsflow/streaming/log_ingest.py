@@ -59,7 +59,9 @@ def label_lines(lines: DataFrame, objects: DataFrame) -> DataFrame:
         F.col("name").alias("pod"),
         *[last_value("labels", key).alias(key) for key in POD_LABELS],
     )
-    labelled = salted_join(parsed, pods, ["namespace", "pod"], spread_by="ts", how="left")
+    # Where a line was read also tells apart a flood of lines that share their time.
+    origin = F.struct("ts", F.spark_partition_id())
+    labelled = salted_join(parsed, pods, ["namespace", "pod"], spread_by=origin, how="left")
     return labelled.select("ts", "namespace", "pod", "container", *POD_LABELS, "line")
 
 

@@ -8,9 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from opsflow.operators.asof import current_spans, latest_records, totals_at
-from opsflow.operators.counters import counter_rates, counter_steps, window_stats
+from opsflow.operators.counters import counter_rates, window_stats
 from opsflow.operators.episodes import runs_of_ticks
-from opsflow.operators.series import absent_ticks, histogram_quantiles, instant_values
+from opsflow.operators.series import (
+    absent_ticks,
+    consecutive_points,
+    histogram_quantiles,
+    instant_values,
+)
 from opsflow.operators.ticks import Grid, sliding_sums
 from tests.building import at
 from tests.comparing import assert_same_rows, rows_of
@@ -75,11 +80,11 @@ def test_windows_agree_with_brute_force(series, span, step):
     assert_same_rows(rows_of(stats, "tick", "pairs", "changes", "growth", "first_value"), expected)
 
 
-def test_steps_cover_every_pair_once(series):
-    points = bursty_counter(5)
-    pairs = pairwise(points.items())
-    expected = [(b if b < a else b - a, float(j - i)) for (i, a), (j, b) in pairs]
-    assert_same_rows(rows_of(counter_steps(series(a=points)), "growth", "seconds"), expected)
+def test_every_sample_is_paired_with_its_successor(series):
+    seconds = bursty_counter(5)
+    points = [{"us": int(t(s).timestamp()) * 10**6, "value": v} for s, v in seconds.items()]
+    paired = consecutive_points(series(a=seconds))
+    assert_same_rows(rows_of(paired, "point", "next"), pairwise([*points, None]))
 
 
 def test_a_value_lasts_five_minutes_and_outlives_a_failed_scrape(series):
@@ -89,13 +94,12 @@ def test_a_value_lasts_five_minutes_and_outlives_a_failed_scrape(series):
 
 
 def test_absence_is_tested_between_the_first_and_last_sample(series):
-    samples = series(other={1: 0, 419: 0}, a={60: 1, 390: float("nan")})
-    absent = absent_ticks(samples, F.col("labels") == "a")
+    absent = absent_ticks(series(a={60: 1, 390: float("nan")}), series(other={1: 0, 419: 0}))
     assert sorted(rows_of(absent)) == [(t(second), t(second)) for second in (30, 360, 390)]
 
 
 def test_a_silence_of_decades_is_one_run(series):
-    absent = absent_ticks(series(other={-1.5e9: 0}, a={60: 1}), F.col("labels") == "a")
+    absent = absent_ticks(series(a={60: 1}), series(other={-1.5e9: 0, 60: 0}))
     runs = runs_of_ticks(absent.withColumn("k", F.lit(1)), ["k"])
     assert rows_of(runs) == [(1, t(-1.5e9), t(30))]
 
