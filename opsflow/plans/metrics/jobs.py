@@ -59,10 +59,17 @@ def gauge_changes(
 
 
 def service_error_ratio(
-    spark: SparkSession, data_dir: str, span: timedelta = timedelta(minutes=2)
+    spark: SparkSession,
+    data_dir: str,
+    span: timedelta = timedelta(minutes=2),
+    fill_zero: bool = False,
 ) -> DataFrame:
-    """Chart each service's request rate and share of server errors."""
-    return services.traffic(_samples(spark, data_dir), span)
+    """Chart each service's request rate and share of server errors.
+
+    The share is null for a service without traffic or an error series, unless ``fill_zero``.
+    """
+    traffic = services.traffic(_samples(spark, data_dir), span)
+    return traffic.fillna(0.0, ["error_ratio"]) if fill_zero else traffic
 
 
 def service_latency_quantiles(

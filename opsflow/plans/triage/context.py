@@ -1,5 +1,7 @@
 """What a scorer is told about a claim. Joins replace the per-claim lookups of a live service."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,9 +38,11 @@ def sanitized(claims: DataFrame) -> DataFrame:
     )
 
 
-def pending(claims: DataFrame) -> DataFrame:
-    """The claims that await triage."""
-    return claims.where(F.col("status") == "pending")
+def chosen(claims: DataFrame, claim_ids: Sequence[int] | None = None) -> DataFrame:
+    """The pending claims, or else the listed ones whatever their status."""
+    if claim_ids is None:
+        return claims.where(F.col("status") == "pending")
+    return claims.where(F.col("claim_id").isin(list(claim_ids)))
 
 
 def with_claim(rows: DataFrame, claims: DataFrame) -> DataFrame:
@@ -82,8 +86,8 @@ def with_policy(claims: DataFrame, policies: DataFrame) -> DataFrame:
     return _with_member(claims, _cover(policies))
 
 
-def claim_context(chosen: DataFrame, claims: DataFrame, policies: DataFrame) -> DataFrame:
-    """Some ``chosen`` of ``claims``, with safe text and their member's policy and latest claims."""
+def claim_context(subjects: DataFrame, claims: DataFrame, policies: DataFrame) -> DataFrame:
+    """The ``subjects``, some of ``claims``, with safe text, policy and the member's latest."""
     members = _histories(claims).join(_cover(policies), "member_id", "left")
     in_order = members.select(*_cover(policies).columns, "recent_claims")
-    return _with_member(chosen.select(*_CLAIM_COLUMNS, safe_description()), in_order)
+    return _with_member(subjects.select(*_CLAIM_COLUMNS, safe_description()), in_order)

@@ -1,10 +1,10 @@
 """Entry points for triage.
 
 Jobs that decide claims write under ``output_dir``. A run is identified by its scorer, ``as_of`` and
-choice of claims; starting the same run again finishes it without deciding any claim twice.
+choice of claims; starting the same run again finishes it without deciding any claim twice. No job
+changes a claim's status, so a later run decides it again unless told to ``skip_decided``.
 """
 
-import hashlib
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
@@ -13,32 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from opsflow.clock import DEFAULT_AS_OF, in_utc
 from opsflow.operators.checks import orphans
 from opsflow.plans.triage import adhoc, answers, context, live, reports, rules, usage
-from opsflow.plans.triage.records import TriageRecords
+from opsflow.plans.triage.records import TriageRecords, TriageRun
 from opsflow.sources import files
-from opsflow.sources.commits import AppendTable
 from opsflow.sources.scratch import materialize, output_folder
 from opsflow.sources.tables import read_table, read_tables, replace_table
 
 
-def _chosen(claims: DataFrame, claim_ids: Sequence[int] | None) -> DataFrame:
-    if claim_ids is None:
-        return context.pending(claims)
-    return claims.where(claims["claim_id"].isin(list(claim_ids)))
-
-
-def _run_id(scorer: str, as_of: datetime, claim_ids: Sequence[int] | None) -> str:
-    choice = "pending"
-    if claim_ids is not None:
-        choice = hashlib.sha256(repr(sorted(set(claim_ids))).encode()).hexdigest()[:16]
-    return f"{scorer}-{in_utc(as_of):%Y%m%dT%H%M%S}-{choice}"
-
-
 def triage_context(
     spark: SparkSession, data_dir: str, claim_ids: Sequence[int] | None = None
 ) -> DataFrame:
     """Gather for each pending or listed claim its safe text, policy and member's latest claims."""
     claims, policies = read_tables(spark, data_dir, "triage_claims", "member_policies")
-    return context.claim_context(_chosen(claims, claim_ids), claims, policies)
+    return context.claim_context(context.chosen(claims, claim_ids), claims, policies)
 
 
 def triage_by_rules(
@@ -47,12 +33,15 @@ def triage_by_rules(
     output_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
     claim_ids: Sequence[int] | None = None,
+    skip_decided: bool = False,
 ) -> DataFrame:
     """Decide pending or listed claims by the written rules, and log the decisions."""
-    decided = materialize(rules.decide(triage_context(spark, data_dir, claim_ids)))
+    run = TriageRun("rules", as_of, claim_ids, skip_decided)
     records = TriageRecords(spark, output_folder(spark, output_dir))
-    run_id = _run_id("rules", as_of, claim_ids)
-    records.append_decisions(rules.as_outcomes(decided), run_id, "rules", as_of)
+    claims, policies = read_tables(spark, data_dir, "triage_claims", "member_policies")
+    due = context.claim_context(records.due(claims, run), claims, policies)
+    decided = materialize(rules.decide(due))
+    records.append_decisions(rules.as_outcomes(decided), run)
     return decided
 
 
@@ -62,13 +51,15 @@ def triage_batch_run(
     output_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
     claim_ids: Sequence[int] | None = None,
+    skip_decided: bool = False,
     model_name: str = "recorded",
 ) -> DataFrame:
     """Decide pending or listed claims from recorded model turns; log decisions and usage."""
-    claims, turns = read_tables(spark, data_dir, "triage_claims", "triage_turns")
-    outcomes = materialize(answers.outcomes(_chosen(claims, claim_ids), turns))
+    run = TriageRun(model_name, as_of, claim_ids, skip_decided)
     records = TriageRecords(spark, output_folder(spark, output_dir))
-    records.record(outcomes, _run_id(model_name, as_of, claim_ids), model_name, as_of)
+    claims, turns = read_tables(spark, data_dir, "triage_claims", "triage_turns")
+    outcomes = materialize(answers.outcomes(records.due(claims, run), turns))
+    records.record(outcomes, run)
     return outcomes
 
 
@@ -79,26 +70,27 @@ def triage_with_model(
     output_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
     claim_ids: Sequence[int] | None = None,
+    skip_decided: bool = False,
     budget: answers.Budget = answers.BUDGET,
 ) -> DataFrame:
     """Decide pending or listed claims by calling a language model; log decisions and usage.
 
-    The conversations are stored first, so a restart after that point pays for no call again.
+    Conversations are stored wave by wave, and a restart pays only for the unfinished ones.
     """
-    root = output_folder(spark, output_dir)
-    run_id = _run_id(model.name, as_of, claim_ids)
-    calls = live.converse(triage_context(spark, data_dir, claim_ids), model, budget)
-    turns = AppendTable(spark, f"{root}/model_turns", live.TURNS).append(calls, run_id)
-    chosen = _chosen(read_table(spark, data_dir, "triage_claims"), claim_ids)
-    outcomes = materialize(answers.outcomes(chosen, turns, budget))
-    TriageRecords(spark, root).record(outcomes, run_id, model.name, as_of)
+    run = TriageRun(model.name, as_of, claim_ids, skip_decided)
+    records = TriageRecords(spark, output_folder(spark, output_dir))
+    claims, policies = read_tables(spark, data_dir, "triage_claims", "member_policies")
+    due, turns = records.due(claims, run), records.model_turns(run)
+    live.store_conversations(context.claim_context(due, claims, policies), model, turns, budget)
+    outcomes = materialize(answers.outcomes(due, turns.read(), budget))
+    records.record(outcomes, run)
     return outcomes
 
 
 def pending_triage_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the claims that await triage in order of id, with their member's plan if any."""
     claims, policies = read_tables(spark, data_dir, "triage_claims", "member_policies")
-    queue = context.pending(claims).select("claim_id", "member_id", "claim_type", "amount_eur")
+    queue = context.chosen(claims).select("claim_id", "member_id", "claim_type", "amount_eur")
     with_plan = context.with_policy(queue, policies)
     return with_plan.select(*queue.columns, "policy_found", "plan_type").orderBy("claim_id")
 

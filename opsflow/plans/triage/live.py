@@ -8,6 +8,8 @@ import time
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from math import ceil
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,6 +19,8 @@ from pyspark.sql.types import StructType
 
 from opsflow.plans.triage.answers import BUDGET, Budget
 from opsflow.sources import schemas
+from opsflow.sources.commits import AppendTable
+from opsflow.sources.scratch import materialize
 
 TURNS = f"{schemas.TRIAGE_TURNS}, failure string"
 
@@ -40,13 +44,29 @@ class LanguageModel:
     (``role`` and ``content``) to a mapping with ``reply``, ``stop_reason``, ``input_tokens`` and
     ``output_tokens``. The stop reason ``end_turn`` marks an answer. That function should do its own
     retrying; if it raises, the claim is left unanswered. At most ``tasks * calls_per_task`` calls
-    are open at a time, with ``tasks`` defaulting to the cluster's cores.
+    are open at a time, with ``tasks`` defaulting to the cluster's cores. Results are stored after
+    about ``claims_per_wave`` claims, which bounds the calls that a stop or a lost executor wastes.
     """
 
     name: str
     connect: Callable[[], Chat]
     tasks: int | None = None
     calls_per_task: int = 8
+    claims_per_wave: int = 1_000_000
+
+
+def store_conversations(
+    context: DataFrame, model: LanguageModel, turns: AppendTable, budget: Budget = BUDGET
+) -> None:
+    """Append to ``turns`` a conversation about each claim in ``context`` that has none there."""
+    waiting = materialize(context.join(turns.read(), "claim_id", "left_anti"))
+    waves = ceil(waiting.count() / model.claims_per_wave)
+    waiting = waiting.withColumn("wave", F.pmod(F.xxhash64("claim_id"), F.lit(max(waves, 1))))
+    if waves > 1:
+        waiting = materialize(waiting, partition_by=["wave"])
+    for wave in range(waves):
+        claims = waiting.where(F.col("wave") == wave).drop("wave")
+        turns.append(converse(claims, model, budget), uuid4().hex)
 
 
 def converse(context: DataFrame, model: LanguageModel, budget: Budget = BUDGET) -> DataFrame:

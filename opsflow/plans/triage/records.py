@@ -1,11 +1,17 @@
 """The tables that a triage run writes. A run that is restarted under its id adds nothing twice."""
 
+import hashlib
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opsflow.clock import in_utc
 from opsflow.functions.times import instant
+from opsflow.plans.triage.context import chosen
+from opsflow.plans.triage.live import TURNS
 from opsflow.plans.triage.usage import GaugeTable
 from opsflow.sources.commits import AppendTable
 
@@ -19,28 +25,58 @@ SET_ASIDE = """
 """
 
 
+@dataclass(frozen=True)
+class TriageRun:
+    """One scorer's pass, at one time, over the pending claims or over listed ones."""
+
+    scorer: str
+    as_of: datetime
+    claim_ids: Sequence[int] | None = None
+    skip_decided: bool = False
+
+    @property
+    def id(self) -> str:
+        """The same for every restart of this run."""
+        claims = None if self.claim_ids is None else sorted(set(self.claim_ids))
+        digest = hashlib.sha256(repr((self.scorer, claims)).encode()).hexdigest()
+        return f"{in_utc(self.as_of):%Y%m%dT%H%M%S}-{digest[:16]}"
+
+
 class TriageRecords:
     """The decision log, the usage gauges and the claims set aside, under one folder."""
 
     def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
         self.decisions = AppendTable(spark, f"{root}/decisions", DECISION_LOG)
         self.set_aside = AppendTable(spark, f"{root}/claims_set_aside", SET_ASIDE)
         self.gauges = GaugeTable(spark, f"{root}/usage_gauges")
 
-    def append_decisions(
-        self, decided: DataFrame, run_id: str, model: str, at: datetime
-    ) -> DataFrame:
+    def due(self, claims: DataFrame, run: TriageRun) -> DataFrame:
+        """The claims that a run has to decide, the same before and after it has logged them."""
+        due = chosen(claims, run.claim_ids)
+        if not run.skip_decided:
+            return due
+        decided = self.decisions.read(before=run.id).select("claim_id").distinct()
+        return due.join(decided, "claim_id", "left_anti")
+
+    def model_turns(self, run: TriageRun) -> AppendTable:
+        """The calls that a run has made to a live model."""
+        return AppendTable(self.spark, f"{self.root}/model_turns/{run.id}", TURNS)
+
+    def append_decisions(self, decided: DataFrame, run: TriageRun) -> DataFrame:
         """Log decisions under ids above all earlier ones, and return the run's logged rows."""
         highest = self.decisions.read().agg(F.coalesce(F.max("triage_id"), F.lit(0))).scalar()
         stamp = {
             "triage_id": highest + 1 + F.monotonically_increasing_id(),
-            "model": F.lit(model),
-            "created_at": instant(at),
+            "model": F.lit(run.scorer),
+            "created_at": instant(run.as_of),
         }
-        return self.decisions.append(decided.withColumns(stamp), run_id)
+        return self.decisions.append(decided.withColumns(stamp), run.id)
 
-    def record(self, outcomes: DataFrame, run_id: str, model: str, at: datetime) -> None:
+    def record(self, outcomes: DataFrame, run: TriageRun) -> None:
         """Log a run's decisions with their gauges, and set aside the claims with an ``error``."""
         failed = F.col("error").isNotNull()
-        self.gauges.push(self.append_decisions(outcomes.where(~failed), run_id, model, at), run_id)
-        self.set_aside.append(outcomes.where(failed).withColumn("created_at", instant(at)), run_id)
+        self.gauges.push(self.append_decisions(outcomes.where(~failed), run), run.id)
+        undecided = outcomes.where(failed).withColumn("created_at", instant(run.as_of))
+        self.set_aside.append(undecided, run.id)

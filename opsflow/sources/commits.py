@@ -8,6 +8,7 @@ complete table readable. A table has one writer at a time.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 from urllib.parse import quote, unquote
 from uuid import uuid4
 
@@ -88,9 +89,10 @@ class AppendTable:
         self.log = CommitLog(spark, path)
         self.schema = StructType.fromDDL(schema)
 
-    def read(self) -> DataFrame:
-        """All committed rows."""
-        return self.log.scan(self.log.commits(), self.schema)
+    def read(self, before: str | None = None) -> DataFrame:
+        """All committed rows, or those from ``before`` the append of that name."""
+        commits = takewhile(lambda commit: commit.name != before, self.log.commits())
+        return self.log.scan(list(commits), self.schema)
 
     def append(self, rows: DataFrame, name: str, note: str | None = None) -> DataFrame:
         """Append ``rows`` unless ``name`` is committed; returns the rows stored under that name."""
@@ -102,9 +104,9 @@ class AppendTable:
             commit = self.log.commit(name, folder)
         return self.log.scan([commit], self.schema)
 
-    def append_missing(self, rows: DataFrame, key: str, name: str | None = None) -> DataFrame:
+    def append_missing(self, rows: DataFrame, key: str) -> DataFrame:
         """Append those of ``rows`` whose ``key`` the table does not have yet."""
-        return self.append(rows.join(self.read(), key, "left_anti"), name or uuid4().hex)
+        return self.append(rows.join(self.read(), key, "left_anti"), uuid4().hex)
 
     def notes(self) -> list[str]:
         """The note of every append, for a table whose appends all carry one."""
