@@ -52,7 +52,8 @@ def train(described: DataFrame) -> PipelineModel:
         F.col("id").cast("double").alias("label"), F.lit(0.5).alias("weight")
     )
     examples = _verdict_counts(described, *FEATURES).unionByName(prior, allowMissingColumns=True)
-    with materialized(examples.fillna(False, list(FLAGS))) as counts:
+    # Sorted, so that the same claims add up in the same order and give the very same model.
+    with materialized(examples.fillna(False, list(FLAGS)).orderBy(*FEATURES, "label")) as counts:
         claims = counts.agg(F.sum("weight")).first()[0]
         stages = [
             # Hashing needs no vocabulary, so a service first seen after training is no obstacle.

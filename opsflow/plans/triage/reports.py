@@ -12,6 +12,7 @@ from opsflow.operators.joins import salted_join
 from opsflow.operators.percentiles import exact_percentiles
 from opsflow.plans.triage.answers import CONFIDENCE_FLOOR, DECISIONS
 from opsflow.plans.triage.usage import is_breaker_trip, total_cost_usd
+from opsflow.sources.scratch import materialize
 from opsflow.sources.tables import messages_on
 
 SUBMITTED_CHANNEL = "claims.submitted"
@@ -130,17 +131,27 @@ def _concerns(week: Sequence[Row]) -> list[str]:
 
 def daily_health(decisions: DataFrame) -> DataFrame:
     """Per day: the mix of decisions, their latency and cost, and which limits were exceeded."""
-    dated = _dated(decisions)
-    days = dated.groupBy("run_date").agg(
-        F.count("*").alias("decision_count"),
-        (F.count_if(F.col("decision") == "reject") / F.count("*")).alias("reject_share"),
-        (F.count_if(F.col("decision") == "review") / F.count("*")).alias("review_share"),
-        *_trouble_counts(),
+    # One scan gives a small table, by day and latency, from which all figures follow.
+    histogram = materialize(
+        _dated(decisions)
+        .groupBy("run_date", "latency_ms")
+        .agg(
+            F.count("*").alias("count"),
+            *[F.count_if(F.col("decision") == name).alias(name) for name in ("reject", "review")],
+            *_trouble_counts(),
+            *[F.sum(name).alias(name) for name in ("input_tokens", "output_tokens")],
+        )
+    )
+    days = histogram.groupBy("run_date").agg(
+        F.sum("count").alias("decision_count"),
+        (F.sum("reject") / F.sum("count")).alias("reject_share"),
+        (F.sum("review") / F.sum("count")).alias("review_share"),
+        F.sum("slow_count").alias("slow_count"),
+        F.sum("breaker_trips").alias("breaker_trips"),
         total_cost_usd().alias("cost_usd"),
     )
-    latencies = dated.groupBy("run_date", "latency_ms").count()
     fractions = {"p95_latency_ms": 0.95}
-    p95 = exact_percentiles(latencies, ["run_date"], "latency_ms", "count", fractions)
+    p95 = exact_percentiles(histogram, ["run_date"], "latency_ms", "count", fractions)
     anomalies = {
         "reject_rate": F.col("reject_share") > MAX_REJECT_SHARE,
         "review_rate": F.col("review_share") > MAX_REVIEW_SHARE,

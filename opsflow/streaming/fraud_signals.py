@@ -4,6 +4,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from opsflow.clock import in_utc
 from opsflow.functions.times import instant
@@ -43,11 +44,12 @@ class FraudSignalStream(MergingJob):
         self.limits = limits
         self.signals = KeyedTable(spark, f"{root}/signals", _SIGNALS, ["member_id"])
         self._claims = KeyedTable(spark, f"{root}/counted_claims", _COUNTED_CLAIMS, ["claim_id"])
-        if recorded := files.child_names(spark, f"{root}/as_of"):
-            self.as_of = date.fromisoformat(recorded[-1])
-            self._expire()
-        else:
-            self._record(in_utc(as_of).date())
+        recorded = files.child_names(spark, f"{root}/as_of")
+        self.as_of = date.fromisoformat(recorded[-1]) if recorded else in_utc(as_of).date()
+
+    def start(self, stream: DataFrame, follow: bool = True) -> StreamingQuery:
+        self._move_to(self.as_of)
+        return super().start(stream, follow)
 
     def merge(self, batch: DataFrame, name: str) -> None:
         recent = models.in_signal_window(models.stage_claims(batch), self.as_of, self.limits)
@@ -67,16 +69,13 @@ class FraudSignalStream(MergingJob):
         if day < self.as_of:
             raise ValueError(f"these signals have already moved on to {self.as_of}")
         if day > self.as_of:
-            self._record(day)
-            self._expire()
+            self._move_to(day)
 
-    def _record(self, day: date) -> None:
+    def _move_to(self, day: date) -> None:
+        """Record the window and take back the claims before it, or finish that after a stop."""
         files.write_text(self.spark, f"{self.root}/as_of/{day}")
         self.as_of = day
-
-    def _expire(self) -> None:
-        """Take back the claims that the window has left, or finish doing so after a stop."""
-        start = models.signal_window_start(self.as_of, self.limits)
+        start = models.signal_window_start(day, self.limits)
         expired = self._claims.read().where(F.col("created_at_ts") < instant(start))
         if not expired.isEmpty():
             self._adjust(expired.limit(0), expired, f"from-{start}")
