@@ -59,6 +59,14 @@ def test_unreadable_webhooks_are_set_aside(spark, tables, tmp_path):
     assert rows_of(spark.read.parquet(f"{tmp_path}/unreadable_webhooks"), "body") == [("{",)]
 
 
+def test_a_service_without_error_series_has_no_ratio_unless_asked(spark, tables):
+    samples = [("http_request_total", "status=200", ago(seconds=s), 500 - s) for s in (90, 0)]
+    folder = tables(metric_samples=samples)
+    for fill_zero, ratio in ((False, None), (True, 0.0)):
+        chart = metrics.service_error_ratio(spark, folder, fill_zero=fill_zero)
+        assert rows_of(chart, "request_rate", "error_ratio") == [(1.0, ratio)]
+
+
 def test_a_release_is_promoted_after_passing_at_both_weights(spark, tables):
     def run(release, weight, minutes):
         details = {"canary": ("web", release, weight), "created_at": ago(minutes=minutes)}
