@@ -7,28 +7,65 @@ from pyspark.sql import functions as F
 
 from opsflow.sources.scratch import materialize, scratch_folder
 
+# Most searches end within this many steps, and so never pay for trying longer strides.
+_PLAIN_STEPS = 16
+
+# A longer stride may list twice as many paths as there are links, or this many on a small graph.
+_PATHS_ALWAYS_AFFORDABLE = 1_000_000
+_MAX_PATHS_THROUGH_NODE = 10_000
+
 
 def shortest_hops(seeds: DataFrame, links: DataFrame) -> DataFrame:
     """Every ``node`` reachable from a seed ``node``, with the fewest ``hops`` that it takes.
 
     ``links`` lead from ``source`` to ``target``. The search is breadth first, to any depth. Each
-    level is written once to shared storage, so plans stay flat, a lost executor costs at most one
-    level, and Spark sees the true size of the frontier when it decides whether to broadcast it.
+    step is written once to shared storage, so plans stay flat, a lost executor costs at most one
+    step, and Spark sees the true size of the frontier when it decides whether to broadcast it.
+
+    A search that turns out deep joins links in pairs, for as long as that keeps their number in
+    bounds. Each time doubles the levels covered by a step, so a long chain takes only a few more.
     """
-    spark = seeds.sparkSession
+    folder = scratch_folder(seeds.sparkSession)
     links = materialize(links.where(F.col("source") != F.col("target")).distinct())
-    frontier = seeds.select("node").distinct()
-    reader = spark.read.schema(frontier.withColumn("hops", F.lit(0)).schema)
-    folder = scratch_folder(spark)
-    for hops in count():
-        frontier.write.parquet(f"{folder}/hops={hops}")
-        reached = reader.parquet(folder)
-        sources = reader.parquet(f"{folder}/hops={hops}").select(F.col("node").alias("source"))
-        if sources.isEmpty():
+    found = seeds.select("node", F.lit(0).alias("hops")).distinct()
+    reader = seeds.sparkSession.read.schema(found.schema)
+    jumps, stride, next_try, steps = links, 1, _PLAIN_STEPS, []
+    for step in count():
+        steps.append(f"{folder}/{step}")
+        found.write.parquet(steps[-1])
+        # The frontier holds the last `stride` levels, each of which a jump moves on by `stride`.
+        frontier, reached = reader.parquet(steps[-1]), reader.parquet(*steps)
+        if frontier.isEmpty():
             return reached
-        frontier = (
-            links.join(sources, "source", "left_semi")
-            .select(F.col("target").alias("node"))
-            .join(reached, "node", "left_anti")
-            .distinct()
+        if step == next_try:
+            ahead = _without(jumps, "source", reader.parquet(*steps[:-2]))
+            if _pairs_fit(ahead, limit=max(2 * links.count(), _PATHS_ALWAYS_AFFORDABLE)):
+                jumps, stride = materialize(_paired(ahead)), 2 * stride
+                frontier, next_try = reader.parquet(*steps[-2:]), step + 2
+            else:
+                next_try = 2 * step
+        landed = (
+            jumps.join(frontier.withColumnRenamed("node", "source"), "source")
+            .groupBy(F.col("target").alias("node"))
+            .agg((F.min("hops") + stride).alias("hops"))
         )
+        found = _without(landed, "node", reached)
+
+
+def _without(jumps: DataFrame, end: str, nodes: DataFrame) -> DataFrame:
+    return jumps.join(nodes.select(F.col("node").alias(end)), end, "left_anti")
+
+
+def _pairs_fit(jumps: DataFrame, limit: int) -> bool:
+    """Whether paths of two jumps are few enough to list, overall and through any one node."""
+    ends = jumps.unpivot([], ["source", "target"], "end", "node")
+    arriving, leaving = (F.count_if(F.col("end") == end) for end in ("target", "source"))
+    through = ends.groupBy("node").agg((arriving.cast("double") * leaving).alias("paths"))
+    total, most = through.agg(F.sum("paths"), F.max("paths")).first()
+    return total is not None and total <= limit and most <= _MAX_PATHS_THROUGH_NODE
+
+
+def _paired(jumps: DataFrame) -> DataFrame:
+    first, second = (jumps.withColumnRenamed(end, "via") for end in ("target", "source"))
+    paths = first.join(second, "via").select("source", "target")
+    return paths.where(F.col("source") != F.col("target")).distinct()

@@ -105,5 +105,25 @@ def test_hops_follow_the_shortest_path_through_cycles(table):
     assert_same_rows(rows_of(reached), expected)
 
 
+@pytest.mark.parametrize("shape", ["long braid", "two-way chain", "chain into a hub"])
+def test_deep_searches_agree_with_brute_force(table, shape):
+    random = Random(9)
+    detours = [(i, i + random.randint(-9, 9)) for i in random.sample(range(10, 2000), 25)]
+    spokes = [link for i in range(100, 300) for link in ((22, i), (i, 22))]
+    length, others = {
+        "long braid": (2000, detours),
+        "two-way chain": (100, [(i + 1, i) for i in range(100)]),
+        "chain into a hub": (22, spokes),
+    }[shape]
+    links = [(i, i + 1) for i in range(length)] + others
+    expected, level = {}, {0}
+    while level:
+        expected |= dict.fromkeys(level, max(expected.values(), default=-1) + 1)
+        level = {target for source, target in links if source in level} - expected.keys()
+    reached = shortest_hops(table("node int", [(0,)]), table("source int, target int", links))
+    assert_same_rows(rows_of(reached), expected.items())
+    assert len({file.rpartition("/")[0] for file in reached.inputFiles()}) < 64
+
+
 def test_nothing_is_reached_without_seeds(table):
     assert rows_of(shortest_hops(table("node int", []), table("source int, target int", []))) == []
