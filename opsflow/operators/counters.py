@@ -15,7 +15,7 @@ from opsflow.functions.times import instant, micros, period_number
 from opsflow.operators.series import SERIES, bunches
 from opsflow.operators.ticks import STEP, Grid, each_number, slot_of, tick_time
 
-_MEASURES = ("pairs", "changes", "growth", "leaps")
+_MEASURES = ("pairs", "changes", "drops", "growth", "leaps")
 
 # Gains this large, as from a corrupt sample, get a running total of their own. In the common one
 # they would swallow the digits of all that follows.
@@ -33,6 +33,7 @@ def _pair_measures(before: Column, after: Column) -> dict[str, Column]:
     return {
         "pairs": before.isNotNull().cast("int"),
         "changes": F.when(after != before, 1).otherwise(0),
+        "drops": F.when(after < before, 1).otherwise(0),
         "growth": F.when(F.abs(gain) < _LEAP, gain).otherwise(0.0),
         "leaps": F.when(F.abs(gain) >= _LEAP, gain).otherwise(0.0),
     }
@@ -133,12 +134,14 @@ def window_stats(
             **{name: inside(name) for name in _MEASURES},
         }
     )
+    # Without a drop, the two ends give the gain more precisely than the running totals can.
+    from_ends = F.when(F.col("drops") == 0, F.col("last_value") - F.col("first_value"))
     return windows.where((F.col("n") >= grid.block_start) & (F.col("pairs") > 0)).select(
         *SERIES,
         tick_time(F.col("n"), step).alias("tick"),
         F.col("pairs").cast("bigint"),
         F.col("changes").cast("bigint"),
-        (F.col("growth") + F.nanvl("leaps", F.lit(0.0))).alias("growth"),
+        from_ends.otherwise(F.col("growth") + F.nanvl("leaps", F.lit(0.0))).alias("growth"),
         "first_us",
         "first_value",
         "last_us",

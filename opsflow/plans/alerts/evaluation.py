@@ -91,8 +91,10 @@ def _holding(
     """Tables of the ticks at which each ``rule`` holds."""
     conditions = [rule.condition for rule in rules]
     selectors = [c.selector for c in conditions if not isinstance(c, FromDecisions)]
-    # The samples are scanned once for all rules, each of which then reads only its own metrics.
-    watched = materialize(samples.where(any_of(selectors)), ["metric"]) if selectors else None
+    watched = None
+    if selectors:
+        # One scan serves all rules. Sorting the extract lets each skip the others' metrics.
+        watched = materialize(samples.where(any_of(selectors)).sortWithinPartitions("metric"))
     if thresholds := [rule for rule in rules if isinstance(rule.condition, Threshold)]:
         yield threshold_ticks(watched, thresholds)
     for rule in rules:

@@ -99,6 +99,7 @@ class ClaimsWarehouse:
             return
         created = F.col("created_at")
         history = source.where((created < instant(before)) | created.isNull())
+        # One row per calendar day.
         days = history.select(utc_date(created).alias("day")).dropna().distinct().collect()
         self.raw.append(history, "history", note=" ".join(str(row.day) for row in days))
 

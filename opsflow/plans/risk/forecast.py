@@ -48,6 +48,7 @@ def forecast(daily: DataFrame, start: date, horizon: int) -> DataFrame:
     day = F.col("claim_date")
     past = daily.where(day < F.lit(start))
     recent = past.where(day >= F.lit(start - timedelta(weeks=TREND_WEEKS)))
+    # One total per day of the trend period is all that leaves the cluster.
     totals = dict(recent.groupBy(day).agg(F.sum("actual_eur").cast("double")).collect())
     origin = min(totals, default=start - timedelta(days=1))
     observed = [totals.get(origin + timedelta(days=i), 0.0) for i in range((start - origin).days)]

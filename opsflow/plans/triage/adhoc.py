@@ -46,5 +46,5 @@ def run_query(spark: SparkSession, sql: str, args: Mapping[str, object] | None =
         return materialize(numbered).orderBy("place").select(*neutral).toDF(*result.columns)
     except (PySparkException, Py4JJavaError) as failure:
         cause = getattr(failure, "java_exception", None)
-        message = cause.getMessage() if cause is not None else str(failure)
+        message = cause.toString() if cause is not None else str(failure)
         return spark.range(1).select(F.lit(message.strip().partition("\n")[0]).alias("error"))

@@ -63,7 +63,7 @@ def store_conversations(
     waves = ceil(waiting.count() / model.claims_per_wave)
     waiting = waiting.withColumn("wave", F.pmod(F.xxhash64("claim_id"), F.lit(max(waves, 1))))
     if waves > 1:
-        waiting = materialize(waiting, partition_by=["wave"])
+        waiting = materialize(waiting.hint("rebalance", "wave"), partition_by=["wave"])
     for wave in range(waves):
         claims = waiting.where(F.col("wave") == wave).drop("wave")
         turns.append(converse(claims, model, budget), uuid4().hex)

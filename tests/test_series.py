@@ -63,6 +63,11 @@ def test_a_distant_edge_adds_only_half_a_gap(series):
     assert dict(rows_of(rates, "tick", "increase"))[t(60)] == pytest.approx(20)
 
 
+def test_a_small_gain_keeps_its_digits_after_a_large_one(series):
+    stats = window_stats(series(a={30: 0, 60: 5e11, 90: 0, 120: 1e-6}), MINUTE)
+    assert dict(rows_of(stats, "tick", "growth"))[t(120)] == 1e-6
+
+
 def test_an_absurd_sample_spoils_only_its_own_windows(series):
     stats = window_stats(series(a={30: 1, 60: 1e300, 90: 2, 120: 3, 150: 1}), MINUTE)
     assert sorted(rows_of(stats, "tick", "growth"))[2:] == [(t(120), 1), (t(150), 1)]

@@ -203,6 +203,7 @@ def test_own_sql_returns_ordered_rows_or_the_error(spark, tables):
     folder = tables(triage_claims=[claim(n) for n in (1, 2, 3)], decisions=[])
     sql = "SELECT claim_id, count(*) FROM claims WHERE claim_id > :n GROUP BY 1 ORDER BY 1 DESC;"
     assert rows_of(jobs.warehouse_adhoc_sql(spark, folder, sql, {"n": 1})) == [(3, 1), (2, 1)]
+    assert rows_of(jobs.warehouse_adhoc_sql(spark, folder, "SELECT NULL, 1 -- note")) == [(None, 1)]
     failures = {
         "SELECT nothing FROM daily_model_cost": "UNRESOLVED_COLUMN",
         "SELECT raise_error('bad ' || claim_type) FROM claims": "bad dental",
