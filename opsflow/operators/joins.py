@@ -1,5 +1,6 @@
 """Joins for keys that may be null, hot or wildcards."""
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 
 from opsflow.functions.logic import all_of
 
+_MAX_HOT_KEYS = 256
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all ``frames``. A column that a frame lacks is null in its rows."""
@@ -38,29 +41,36 @@ def salted_join(
 
     A key with the rows of several shuffle partitions is split into that many by the hash of
     ``spread_by``, a column that tells its facts apart, and its row of ``table`` is copied to each.
-    There are fewer such keys than partitions, which bounds the list that is broadcast. ``how`` must
-    not keep unmatched rows of ``table``.
+    Such keys are found at once, in one pass over the keys of ``facts``. ``how`` must not keep
+    unmatched rows of ``table``.
     """
     if _is_small(facts) or _is_small(table):
         return join_on(facts, table, keys, how)
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = facts.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    share = F.col("_rows") / counts.agg(F.sum("_rows")).scalar()
-    ways = counts.select(*keys, F.ceil(share * partitions).alias("_ways"))
-    hot = F.broadcast(ways.where(F.col("_ways") > 1))
-    salts = F.coalesce("_ways", F.lit(1))
-
-    def salted(df: DataFrame, salt: Column) -> DataFrame:
-        return join_on(df, hot, keys, "left").withColumn("_salt", salt).drop("_ways")
-
+    key = F.xxhash64(*[F.col(name).try_cast(facts.schema[name].dataType) for name in keys])
+    if not (hot := _hot_keys(facts, key)):
+        return join_on(facts, table, keys, how)
+    listed = ", ".join(f"{hashed}L, {ways}" for hashed, ways in hot.items())
+    salts = F.coalesce(F.try_element_at(F.expr(f"map({listed})"), key), F.lit(1))
     return join_on(
-        salted(facts, F.pmod(F.xxhash64(spread_by), salts)),
-        salted(table, F.explode(F.sequence(F.lit(0), salts - 1))),
+        facts.withColumn("_salt", F.pmod(F.hash(spread_by), salts)),
+        table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))),
         [*keys, "_salt"],
         how,
     ).drop("_salt")
 
 
+def _hot_keys(facts: DataFrame, key: Column) -> dict[int, int]:
+    """The keys that would fill more than one shuffle partition, and how many each would.
+
+    A frequent-items sketch of fixed size finds them without shuffling the keys.
+    """
+    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    commonest = F.expr(f"approx_top_k(key, {_MAX_HOT_KEYS}, {8 * _MAX_HOT_KEYS})")
+    total, top = facts.select(key.alias("key")).agg(F.count("*"), commonest).first()
+    ways = {hashed: math.ceil(rows * partitions / total) for hashed, rows in top or []}
+    return {hashed: count for hashed, count in ways.items() if count > 1}
+
+
 def _is_small(df: DataFrame) -> bool:
     """Whether Spark estimates ``df`` to be within the session's limit for broadcasts."""
     limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
