@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from opsflow.llm.alignment import Match, align_chain, collinear_chains
-from opsflow.llm.arrays import Ragged, ranges, run_starts
+from opsflow.llm.arrays import Ragged, ranges, run_starts, scrambled
 from opsflow.llm.tables import texts_by_id
 from opsflow.llm.words import WORD_PATTERN, Words, ngrams, text_chunks
 from opsflow.operators.joins import salted_join
@@ -128,16 +128,35 @@ def minimizers(kmers: Ragged, window: int) -> np.ndarray:
     return picked[run_starts(kmers.values[picked]) | run_starts(stretch) | run_starts(text)]
 
 
+def seeds_of(words: Ragged, search: PassageSearch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash of every seed, the number of its text, and its place there.
+
+    A seed that recurs within its text, as in a repeated line, does not tell which occurrence
+    belongs to a passage. So it is also the start, and the end, of a seed as long as a passage.
+    """
+    kmers = ngrams(words, search.seed_words)
+    picked = minimizers(kmers, search.window)
+    text = np.searchsorted(kmers.offsets, picked, side="right") - 1
+    seeds = [(kmers.values[picked], text, picked - kmers.offsets[text])]
+    _, kind, uses = np.unique(kmers.values[picked] + text, return_inverse=True, return_counts=True)
+    text, at = (column[uses[kind] > 1] for column in seeds[0][1:])
+    for lead in (0, search.min_words - search.seed_words):
+        fits = (at >= lead) & (at - lead + search.min_words <= words.sizes[text])
+        starts = (words.offsets[text] + at - lead)[fits]
+        hashes = np.full(len(starts), lead)
+        for shift in range(search.min_words):
+            hashes = scrambled(hashes + words.values[starts + shift])
+        seeds.append((hashes, text[fits], at[fits]))
+    return tuple(map(np.concatenate, zip(*seeds, strict=True)))
+
+
 def _shared_seeds(texts: DataFrame, search: PassageSearch) -> DataFrame:
     """Each seed's place ``at`` in ``doc_id``, and ``source_at`` in the first document with it."""
 
     def pick(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
-            kmers = ngrams(Words(chunk["text"]).hashes(), search.seed_words)
-            picked = minimizers(kmers, search.window)
-            text = np.searchsorted(kmers.offsets, picked, side="right") - 1
-            places = {"doc_id": chunk["doc_id"].take(text), "at": picked - kmers.offsets[text]}
-            yield pa.record_batch({"seed": kmers.values[picked], **places})
+            seed, text, at = seeds_of(Words(chunk["text"]).hashes(), search)
+            yield pa.record_batch({"seed": seed, "doc_id": chunk["doc_id"].take(text), "at": at})
 
     seeds = materialize(texts.mapInArrow(pick, "seed long, doc_id long, at long"))
     # Both numbers in one decimal, because the least of a struct cannot be hash-aggregated.
@@ -211,11 +230,12 @@ def _passages(codes: np.ndarray, chains: list[dict], search: PassageSearch) -> l
     edit_cost = round(1 / (1 - search.min_identity), 9)
     for chain in sorted(chains, key=lambda c: (-c["score"], c["source_id"], c["matches"])):
         matches = np.frombuffer(chain["matches"], "<i4").reshape(-1, len(Match._fields))
-        if covered[max(matches[0, 0] - search.window, 0) : matches[-1, 1] + search.window].all():
+        start, end = matches[0, 0], matches[-1, 1]
+        if covered[max(start - search.min_words, 0) : end + search.min_words].all():
             continue
-        skipped = max(matches[0, 0] - search.margin, 0)
+        skipped = max(start - search.margin, 0)
         origin = np.array([skipped, skipped, chain["source_start"], chain["source_start"], 0])
-        text = codes[skipped : matches[-1, 1] + search.margin].tolist()
+        text = codes[skipped : end + search.margin].tolist()
         source = np.frombuffer(chain["excerpt"], _CODE).tolist()
         local = [Match(*match) for match in (matches - origin).tolist()]
         for aligned in align_chain(text, source, local, edit_cost, search.max_drop):
