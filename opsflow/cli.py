@@ -14,6 +14,7 @@ from opsflow.clock import in_utc
 from opsflow.session import build_session
 
 DOMAINS = ("claims", "triage", "risk", "metrics", "alerts", "logs", "database", "cost", "security")
+JOB_MODULES = (*(f"opsflow.plans.{domain}.jobs" for domain in DOMAINS), "opsflow.streaming.jobs")
 
 
 def instant(text: str) -> datetime:
@@ -34,6 +35,7 @@ _OPTIONS_BY_TYPE = {
     date: {"type": date.fromisoformat, "metavar": "DATE"},
     datetime: {"type": instant, "metavar": "TIME"},
     timedelta: {"type": seconds, "metavar": "SECONDS"},
+    Sequence[str]: {"nargs": "*"},
     Sequence[int]: {"type": int, "nargs": "+"},
     Mapping[str, str]: {"type": json.loads, "metavar": "JSON"},
     Mapping[str, int]: {"type": json.loads, "metavar": "JSON"},
@@ -52,9 +54,8 @@ def _parameters(job: Callable) -> list[inspect.Parameter]:
     return list(inspect.signature(job).parameters.values())[1:]
 
 
-def commands() -> dict[str, Callable]:
+def commands(modules: Sequence[str] = JOB_MODULES) -> dict[str, Callable]:
     """The entry points whose required parameters can all be given as text."""
-    modules = [*(f"opsflow.plans.{domain}.jobs" for domain in DOMAINS), "opsflow.streaming.jobs"]
     return {
         name: job
         for module in modules
@@ -64,11 +65,11 @@ def commands() -> dict[str, Callable]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[str] = JOB_MODULES) -> argparse.ArgumentParser:
     """A parser with one sub-command for each of :func:`commands`."""
     parser = argparse.ArgumentParser(prog="opsflow", description="Run one job on Spark.")
     jobs = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in commands().items():
+    for name, job in commands(modules).items():
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
         command = jobs.add_parser(name, help=summary, description=about)
@@ -87,9 +88,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job that ``argv`` names."""
-    options = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, modules: Sequence[str] = JOB_MODULES) -> None:
+    """Run the job of ``modules`` that ``argv`` names."""
+    options = vars(build_parser(modules).parse_args(argv))
     job, save = options.pop("job"), options.pop("save")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("opsflow").setLevel(logging.INFO)

@@ -9,6 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from opsflow.functions.logic import all_of
 from opsflow.functions.text import matches_whole
@@ -89,10 +90,14 @@ def integer_at(doc: Column | str, path: str) -> Column:
     return _typed(doc, path, lambda kind: kind == "BIGINT", "bigint")
 
 
-def integer_text_at(doc: Column | str, path: str) -> Column:
-    """The digits of the integer at ``path``, which may have up to 38 of them."""
-    integer_types = r"BIGINT|DECIMAL\((19|[23][0-9]),0\)"
-    return _typed(doc, path, lambda kind: matches_whole(kind, integer_types), "string")
+def integer_text_at(doc: Column | str, text: Column | str, field: str) -> Column:
+    """The digits of a top-level ``field`` that is written as an integer, however long.
+
+    The parsed ``doc`` does not keep how a number was written, so that is read from its ``text``.
+    """
+    written = F.from_json(text, StructType().add(field, "string"))[field]
+    is_integer = number_at(doc, field).isNotNull() & matches_whole(written, r"-?[0-9]+")
+    return F.coalesce(integer_at(doc, field).cast("string"), F.when(is_integer, written))
 
 
 def numeral_at(doc: Column | str, path: str) -> Column:

@@ -13,6 +13,12 @@ def label(name: str, labels: str = "labels") -> Column:
     return F.substring_index(from_value, ",", 1)
 
 
+def without_label(name: str) -> Column:
+    """A series' labels less the pieces that have this name."""
+    others = F.filter(F.split("labels", ","), lambda piece: ~piece.startswith(f"{name}="))
+    return F.array_join(others, ",")
+
+
 def series_of(*metrics: str, **equal_labels: str) -> Column:
     """Selects samples by metric name and label values; add other tests on :func:`label`."""
     return F.col("metric").isin(*metrics) & all_of(

@@ -1,6 +1,7 @@
 """Whole-number division, threshold bands and units."""
 
 from collections.abc import Mapping
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -54,6 +55,18 @@ def quantity(text: Column) -> Column:
     )
 
 
+def exact_quantity(text: Column) -> Column:
+    """:func:`quantity` as a decimal with twelve places, for sums that must not be rounded."""
+    number, suffix = (F.regexp_extract(text, _QUANTITY, group) for group in (1, 2))
+    # Each factor leaves the number as many digits as keep their product exact.
+    amount = F.when(suffix == "m", number.try_cast("decimal(32,9)") * Decimal("0.001"))
+    for unit, factor in QUANTITY_FACTORS.items():
+        digits = 35 - len(str(factor))
+        scaled = number.try_cast(f"decimal({digits},12)") * Decimal(factor)
+        amount = amount.when(suffix == unit, scaled)
+    return amount
+
+
 def readable_size(size: Column) -> Column:
     """A byte count as text such as ``8192 bytes`` or ``16 kB``."""
     text = F.when(size < SIZE_FIGURE_LIMIT, F.concat(size.cast("string"), F.lit(" bytes")))

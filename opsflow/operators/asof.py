@@ -44,13 +44,24 @@ def current_spans(samples: DataFrame, lookback: timedelta = LOOKBACK) -> DataFra
     )
 
 
+def spans_at(questions: DataFrame, spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each combination of ``keys`` and ``at`` with the spans that are current then.
+
+    A span is compared only with the instants that are asked about in its own minutes.
+    """
+    asked = questions.select(*keys, "at", period_number("at", _SLICE).alias("slice")).distinct()
+    slices = _each_slice("since", shifted("until", -timedelta.resolution), _SLICE)
+    paired = spans.withColumn("slice", slices).join(asked, [*keys, "slice"])
+    return paired.where((F.col("since") <= F.col("at")) & (F.col("at") < F.col("until")))
+
+
 def totals_at(
     questions: DataFrame, spans: DataFrame, keys: Sequence[str], measures: Mapping[str, Column]
 ) -> DataFrame:
     """Per combination of ``keys`` and ``at``, each measure summed over the spans current then.
 
     A total is null if no current span has that measure. Spans are added where they begin and
-    subtracted where they end, which is exact for whole numbers.
+    subtracted where they end, which is exact only for whole numbers; see :func:`spans_at`.
     """
     place = [*keys, "slice"]
     asked = (

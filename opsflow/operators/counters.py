@@ -2,7 +2,11 @@
 
 Sliding windows are not computed by copying each sample into all its windows, which for 30 days at
 hourly ticks would be 720 copies. Running totals are kept along each series instead, and a window
-is the difference between the totals at its two ends. See :mod:`opsflow.operators.ticks`.
+is put together from the totals at its two ends. See :mod:`opsflow.operators.ticks`.
+
+Counts are the difference of two totals. Growth is never subtracted, because one huge sample would
+then spoil every later window. Time is cut into *chunks* as long as a window instead, so that any
+window is the tail of one chunk plus the head of the next.
 """
 
 from datetime import datetime, timedelta
@@ -11,15 +15,13 @@ from math import gcd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from opsflow.functions.numbers import floor_div
 from opsflow.functions.times import instant, micros, period_number
-from opsflow.operators.series import SERIES, bunches
+from opsflow.operators.series import SERIES, bunches, observed
 from opsflow.operators.ticks import STEP, Grid, each_number, slot_of, tick_time
 
-_MEASURES = ("pairs", "changes", "drops", "growth", "leaps")
-
-# Gains this large, as from a corrupt sample, get a running total of their own. In the common one
-# they would swallow the digits of all that follows.
-_LEAP = 1e12
+_COUNTS = ("pairs", "changes")
+_MEASURES = (*_COUNTS, "growth")
 
 
 def growth(before: Column, after: Column) -> Column:
@@ -29,18 +31,27 @@ def growth(before: Column, after: Column) -> Column:
 
 def _pair_measures(before: Column, after: Column) -> dict[str, Column]:
     """What one pair of consecutive samples adds to each measure; nothing if ``before`` is null."""
-    gain = growth(before, after)
     return {
         "pairs": before.isNotNull().cast("int"),
         "changes": F.when(after != before, 1).otherwise(0),
-        "drops": F.when(after < before, 1).otherwise(0),
-        "growth": F.when(F.abs(gain) < _LEAP, gain).otherwise(0.0),
-        "leaps": F.when(F.abs(gain) >= _LEAP, gain).otherwise(0.0),
+        "growth": F.coalesce(growth(before, after), F.lit(0.0)),
     }
 
 
 def _stretches(samples: DataFrame, step: timedelta) -> DataFrame:
-    """The samples of each series and slot, condensed to their two ends and their measures."""
+    """Runs of samples within one slot, as their two ends and their measures.
+
+    With short steps each sample stands alone, which needs no shuffle. Long steps make long blocks,
+    so there each slot is condensed first.
+    """
+    if step <= STEP:
+        point = {"us": F.unix_micros("ts"), "value": F.col("value")}
+        return observed(samples).select(
+            *SERIES,
+            slot_of("ts", step).alias("slot"),
+            *[point[f].alias(f"{end}_{f}") for end in ("first", "last") for f in point],
+            *[F.lit(0).alias(name) for name in _MEASURES],
+        )
     # Long steps are condensed in two goes, so that no bunch spans more than half a minute.
     length = timedelta(microseconds=gcd(micros(step), micros(STEP)))
     points = F.col("points")
@@ -59,8 +70,6 @@ def _stretches(samples: DataFrame, step: timedelta) -> DataFrame:
         *[point[f].alias(f"{end}_{f}") for end, point in ends.items() for f in ("us", "value")],
         *[summed(name).alias(name) for name in _MEASURES],
     )
-    if length == step:
-        return short
     before = F.lag("last_value").over(Window.partitionBy(*SERIES, "slot").orderBy("first_us"))
     links = _pair_measures(F.col("before"), F.col("first_value"))
     return (
@@ -77,30 +86,57 @@ def _stretches(samples: DataFrame, step: timedelta) -> DataFrame:
 
 
 def _running_totals(stretches: DataFrame, grid: Grid) -> DataFrame:
-    """Per block and stretch, the measures up to its last sample and up to the sample after it."""
+    """Per block and stretch, what a window needs that ends with it or starts just after it."""
     slot = F.col("slot")
-    in_order = Window.partitionBy(*SERIES, "block").orderBy(slot)
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    chunk = floor_div(slot, grid.reach)
+    placed = grid.into_blocks(stretches).withColumns({"chunk": chunk, "chunk_back": -chunk})
+    # Windows over the block and over its chunks are worded so that they share their sorts.
+    block = Window.partitionBy(*SERIES, "block")
+    in_order = block.orderBy("chunk", "first_us")
+    backwards = block.orderBy("chunk_back", F.desc("first_us"))
+    up_to_here = (Window.unboundedPreceding, 0)
+    so_far = in_order.rowsBetween(*up_to_here)
+    head = Window.partitionBy(*SERIES, "block", "chunk").orderBy("first_us")
+    tail = Window.partitionBy(*SERIES, "block", "chunk_back").orderBy(F.desc("first_us"))
+
     follows_closely = slot - F.lag(slot).over(in_order) < grid.reach
-    linked = grid.into_blocks(stretches).withColumns(
+    linked = placed.withColumns(
         {
+            "is_copy": F.lag("first_us").over(in_order).eqNullSafe(F.col("first_us")),
             "before": F.when(follows_closely, F.lag("last_value").over(in_order)),
             "followed": F.lead(slot).over(in_order) - slot < grid.reach,
         }
     )
     # A sample that shares no window with another adds to no result.
-    linked = linked.where(F.col("before").isNotNull() | F.col("followed") | (F.col("pairs") > 0))
+    shares_window = F.col("before").isNotNull() | F.col("followed") | (F.col("pairs") > 0)
+    linked = linked.where(shares_window & ~F.col("is_copy"))
+
+    links = _pair_measures(F.col("before"), F.col("first_value"))
+    gain, stays = links["growth"], F.lead("chunk").over(in_order) == F.col("chunk")
     columns = {
         "until": F.least(F.lead(slot).over(in_order) - 1, grid.last_reached),
         "next_us": F.lead("first_us").over(in_order),
         "next_value": F.lead("first_value").over(in_order),
         "opening_us": F.first("first_us").over(so_far),
         "opening_value": F.first("first_value").over(so_far),
+        "gain_before": F.when(F.lag("chunk").over(in_order) == F.col("chunk"), gain).otherwise(0),
+        "gain_after": F.when(stays, F.lead(gain).over(in_order)).otherwise(0),
+    }
+    for name in _COUNTS:
+        columns[f"{name}_to_last"] = F.sum(links[name] + F.col(name)).over(so_far)
+        columns[f"{name}_next_link"] = F.lead(links[name]).over(in_order)
+    heads = {
+        "head": F.sum(F.col("gain_before") + F.col("growth")).over(head.rowsBetween(*up_to_here)),
+        "gain_into_chunk": F.first(gain).over(head.rowsBetween(*up_to_here)),
     }
-    for name, link in _pair_measures(F.col("before"), F.col("first_value")).items():
-        columns[f"{name}_to_last"] = F.sum(link + F.col(name)).over(so_far)
-        columns[f"{name}_next_link"] = F.lead(link).over(in_order)
-    return linked.withColumns(columns)
+    own_tail = F.sum(F.col("growth") + F.col("gain_after")).over(tail.rowsBetween(*up_to_here))
+    whole_block = backwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    tails = {
+        "next_tail": F.lag("tail").over(backwards),
+        "opening_tail": F.last("tail").over(whole_block),
+    }
+    totals = linked.withColumns(columns).withColumns(heads)
+    return totals.withColumn("tail", own_tail).withColumns(tails)
 
 
 def window_stats(
@@ -131,17 +167,22 @@ def window_stats(
         {
             "first_us": at_window_start(F.col("next_us"), F.col("opening_us")),
             "first_value": at_window_start(F.col("next_value"), F.col("opening_value")),
-            **{name: inside(name) for name in _MEASURES},
+            "tail": at_window_start(F.col("next_tail"), F.col("opening_tail")),
+            **{name: inside(name) for name in _COUNTS},
         }
     )
-    # Without a drop, the two ends give the gain more precisely than the running totals can.
-    from_ends = F.when(F.col("drops") == 0, F.col("last_value") - F.col("first_value"))
+    first_chunk = floor_div(slot_of(F.timestamp_micros("first_us"), step), grid.reach)
+    gain = (
+        F.when(first_chunk == floor_div(F.col("n"), grid.reach), F.col("head"))
+        .when(first_chunk == F.col("chunk"), F.col("tail"))
+        .otherwise(F.col("tail") + F.col("gain_into_chunk") + F.col("head"))
+    )
     return windows.where((F.col("n") >= grid.block_start) & (F.col("pairs") > 0)).select(
         *SERIES,
         tick_time(F.col("n"), step).alias("tick"),
         F.col("pairs").cast("bigint"),
         F.col("changes").cast("bigint"),
-        from_ends.otherwise(F.col("growth") + F.nanvl("leaps", F.lit(0.0))).alias("growth"),
+        gain.alias("growth"),
         "first_us",
         "first_value",
         "last_us",

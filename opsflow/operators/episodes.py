@@ -35,10 +35,12 @@ def with_active_since(ticks: DataFrame, keys: Sequence[str], step: timedelta = S
     """Fill ``active_since``, the first tick of each row's run.
 
     A row that opens a run and already has that column keeps its value, which is how an earlier
-    evaluation is continued. A key has one row per tick, however densely it is sampled.
+    evaluation is continued. A key has one row per tick, however densely it is sampled, or one
+    for a stretch of ticks if rows have a ``through``.
     """
     in_order = Window.partitionBy(*keys).orderBy("tick")
-    continues = shifted(F.lag("tick").over(in_order), step).eqNullSafe(F.col("tick"))
+    last_tick = "through" if "through" in ticks.columns else "tick"
+    continues = shifted(F.lag(last_tick).over(in_order), step).eqNullSafe(F.col("tick"))
     start = F.coalesce("active_since", "tick") if "active_since" in ticks.columns else F.col("tick")
     return ticks.withColumn("active_since", F.when(~continues, start)).withColumn(
         "active_since", F.last("active_since", ignorenulls=True).over(in_order)

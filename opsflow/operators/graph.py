@@ -5,6 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from opsflow.operators.joins import salted_join
 from opsflow.sources.scratch import materialize, scratch_folder
 
 # Most searches end within this many steps, and so never pay for trying longer strides.
@@ -45,7 +46,7 @@ def shortest_hops(seeds: DataFrame, links: DataFrame) -> DataFrame:
             else:
                 next_try = 2 * step
         landed = (
-            jumps.join(frontier.withColumnRenamed("node", "source"), "source")
+            salted_join(jumps, frontier.withColumnRenamed("node", "source"), ["source"], "target")
             .groupBy(F.col("target").alias("node"))
             .agg((F.min("hops") + stride).alias("hops"))
         )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from opsflow.functions.logic import all_of
 
 _MAX_HOT_KEYS = 256
+_MAX_BROADCAST_KEYS = 1_000_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -77,6 +78,20 @@ def _is_small(df: DataFrame) -> bool:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
+def narrowed(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Without shuffling ``table``, leave out the rows whose integer ``key`` is not in ``wanted``.
+
+    This only saves work for a join that follows. If the wanted keys are too many to broadcast, all
+    rows within their range remain.
+    """
+    keys = wanted.select(key)
+    count, low, high = keys.agg(F.count(key), F.min(key), F.max(key)).first()
+    in_range = table.where(F.col(key).between(low, high))
+    if count > _MAX_BROADCAST_KEYS:
+        return in_range
+    return in_range.join(F.broadcast(keys), key, "left_semi")
+
+
 def join_rules(
     requests: DataFrame,
     rules: DataFrame,
@@ -101,5 +116,5 @@ def join_rules(
         F.col(renamed[column]).isNull() | (F.col(renamed[column]) == F.col(column))
         for column in optional_few
     )
-    paired = join_on(probes, rules.withColumnsRenamed(renamed), keys)
+    paired = salted_join(probes, rules.withColumnsRenamed(renamed), keys, F.struct(*probes.columns))
     return paired.where(covered).drop(*renamed.values())

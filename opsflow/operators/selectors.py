@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opsflow.functions.labels import effective_entries
-from opsflow.operators.joins import join_on
+from opsflow.operators.joins import join_on, salted_join
 
 MATCH_ALL = "[]"
 
@@ -43,7 +43,7 @@ def matching_selectors(objects: DataFrame, selectors: DataFrame) -> DataFrame:
     matches = (
         objects.withColumn("labels", effective_entries(F.col("labels")))
         .withColumn("entry", F.explode_outer("labels"))
-        .transform(join_on, filed, ["entry"])
+        .transform(salted_join, filed, ["entry"], F.struct(*others))
         .where(F.size(F.array_except("required", "labels")) == 0)
     )
     everything = objects.select(*others, F.lit(MATCH_ALL).alias("selector"))

@@ -124,13 +124,14 @@ def absent_ticks(
 
 
 def histogram_quantiles(
-    buckets: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]
+    buckets: DataFrame, keys: Sequence[str], fractions: Mapping[str, float], tolerance: float = 0
 ) -> DataFrame:
     """Per key, quantiles interpolated from cumulative buckets with ``bound`` and ``total``.
 
     Totals that dip, as independently scraped buckets can, are raised to the greatest one below.
     A quantile in the infinite bucket is the highest finite bound. It is null without observations
-    in an infinite bucket, and null without a finite one.
+    in an infinite bucket, and null without a finite one. A total that is short of a quantile's
+    rank by at most ``tolerance`` times the rank counts as equal to it.
     """
     bound, total = F.col("bound"), F.col("total")
     infinite = bound == float("inf")
@@ -147,8 +148,9 @@ def histogram_quantiles(
     def quantile(fraction: float) -> Column:
         rank = F.col("observations") * fraction
         floor = F.coalesce("bound_below", F.lit(0.0))
-        share = F.try_divide(rank - F.col("total_below"), total - F.col("total_below"))
+        below = F.col("total_below")
+        share = F.try_divide(rank - below, F.greatest(total, rank) - below)
         estimate = F.when(infinite, F.col("bound_below")).otherwise(floor + (bound - floor) * share)
-        return F.min_by(estimate, F.when(total >= rank, bound))
+        return F.min_by(estimate, F.when(total >= rank * (1 - tolerance), bound))
 
     return steps.groupBy(*keys).agg(*[quantile(q).alias(name) for name, q in fractions.items()])

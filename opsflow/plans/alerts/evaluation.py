@@ -16,9 +16,11 @@ from opsflow.functions.logic import any_of, translated
 from opsflow.functions.times import micros, shifted
 from opsflow.operators.episodes import runs_of_ticks, with_active_since
 from opsflow.operators.joins import union_all
-from opsflow.operators.series import absent_ticks, instant_values
+from opsflow.operators.period import ALL_TIME, Period
+from opsflow.operators.series import LOOKBACK, absent_ticks, instant_values
 from opsflow.operators.tagging import tag_matches
 from opsflow.operators.ticks import STEP
+from opsflow.plans.triage.usage import totals_per_tick
 from opsflow.sources.scratch import materialize
 
 _SUBJECT_LABELS = ("namespace", "pod", "container", "deployment", "job_name", "dag_id", "policy")
@@ -43,18 +45,21 @@ class Absence:
 class FromSamples:
     """``holds`` turns the selected samples into each ``tick`` at which the condition is true.
 
-    If it gives ``labels`` too, each label set has episodes of its own.
+    If it gives ``labels`` too, each label set has episodes of its own, and a ``value`` is what was
+    measured. No tick may depend on samples that are older than ``lookback``.
     """
 
     selector: Column
     holds: Callable[[DataFrame], DataFrame]
+    lookback: timedelta = timedelta(minutes=10)
 
 
 @dataclass(frozen=True)
 class FromDecisions:
-    """Like :class:`FromSamples`, on the triage decision log."""
+    """Like :class:`FromSamples`, on the triage decision log as totalled by ``totals_per_tick``."""
 
     holds: Callable[[DataFrame], DataFrame]
+    lookback: timedelta = timedelta(days=1)
 
 
 @dataclass(frozen=True)
@@ -66,6 +71,7 @@ class AlertRule:
     severity: str
     hold: timedelta
     condition: Threshold | Absence | FromSamples | FromDecisions
+    lower_is_worse: bool = False
 
 
 @dataclass(frozen=True)
@@ -86,25 +92,33 @@ def threshold_ticks(samples: DataFrame, rules: Sequence[AlertRule]) -> DataFrame
 
 
 def _holding(
-    rules: Sequence[AlertRule], samples: DataFrame | None, decisions: DataFrame | None
+    rules: Sequence[AlertRule], samples: DataFrame | None, decisions: DataFrame | None, at: Period
 ) -> Iterator[DataFrame]:
-    """Tables of the ticks at which each ``rule`` holds."""
-    conditions = [rule.condition for rule in rules]
-    selectors = [c.selector for c in conditions if not isinstance(c, FromDecisions)]
-    watched = None
-    if selectors:
-        # One scan serves all rules. Sorting the extract lets each skip the others' metrics.
-        watched = materialize(samples.where(any_of(selectors)).sortWithinPartitions("metric"))
+    """Tables of the ticks at which each ``rule`` holds, right for those within ``at``."""
+    if len({rule.name for rule in rules}) != len(rules) or not rules:
+        raise ValueError("expected one or more rules, each with a name of its own")
+
+    def needed(conditions: Sequence) -> Period:
+        return at.looking_back(max(getattr(c, "lookback", LOOKBACK) for c in conditions))
+
+    # One scan of each table serves all rules. Sorting the extract lets each skip others' metrics.
+    watched = totals = None
+    if on_samples := [r.condition for r in rules if not isinstance(r.condition, FromDecisions)]:
+        selected = samples.where(any_of(condition.selector for condition in on_samples))
+        watched = materialize(needed(on_samples).of(selected, "ts").sortWithinPartitions("metric"))
+    if on_decisions := [r.condition for r in rules if isinstance(r.condition, FromDecisions)]:
+        totals = materialize(totals_per_tick(needed(on_decisions).of(decisions, "created_at")))
     if thresholds := [rule for rule in rules if isinstance(rule.condition, Threshold)]:
         yield threshold_ticks(watched, thresholds)
     for rule in rules:
         match rule.condition:
             case Absence(selector):
                 ticks = absent_ticks(watched.where(selector), tested=samples)
+                ticks = ticks.withColumn("value", F.lit(1))
             case FromSamples(selector, holds):
                 ticks = holds(watched.where(selector))
             case FromDecisions(holds):
-                ticks = holds(decisions)
+                ticks = holds(totals)
             case _:
                 continue
         series = F.col("labels") if "labels" in ticks.columns else F.lit("")
@@ -113,7 +127,8 @@ def _holding(
 
 def _as_stretches(ticks: DataFrame) -> DataFrame:
     through = F.col("through" if "through" in ticks.columns else "tick")
-    return ticks.select("rule", "series", "tick", through.alias("through"))
+    value = (F.col("value") if "value" in ticks.columns else F.lit(None)).cast("double")
+    return ticks.select("rule", "series", "tick", through.alias("through"), value.alias("value"))
 
 
 def _due(start: str, rules: Sequence[AlertRule]) -> Column:
@@ -122,14 +137,16 @@ def _due(start: str, rules: Sequence[AlertRule]) -> Column:
 
 
 def episodes(
-    rules: Sequence[AlertRule], samples: DataFrame | None = None, decisions: DataFrame | None = None
+    rules: Sequence[AlertRule],
+    samples: DataFrame | None = None,
+    decisions: DataFrame | None = None,
+    begun: Period = ALL_TIME,
 ) -> DataFrame:
-    """One row per episode: when it began, its last tick, and when it fired if it lasted."""
-    if len({rule.name for rule in rules}) != len(rules) or not rules:
-        raise ValueError("expected one or more rules, each with a name of its own")
-    holding = union_all(map(_as_stretches, _holding(rules, samples, decisions)))
+    """One row per episode ``begun`` in a period: its first and last tick, and when it fired."""
+    ticks = _holding(rules, samples, decisions, begun.open_ended().looking_back(STEP))
+    runs = runs_of_ticks(union_all(map(_as_stretches, ticks)), ["rule", "series"])
     due = _due("first_tick", rules)
-    return runs_of_ticks(holding, ["rule", "series"]).select(
+    return begun.of(runs, "first_tick").select(
         "rule",
         "series",
         F.col("first_tick").alias("pending_at"),
@@ -139,19 +156,52 @@ def episodes(
     )
 
 
+def measurements(
+    rules: Sequence[AlertRule],
+    samples: DataFrame | None = None,
+    decisions: DataFrame | None = None,
+    fired: Period = ALL_TIME,
+) -> DataFrame:
+    """One row per episode ``fired`` in a period: its value then and at its worst, and a summary."""
+    since = fired.open_ended().looking_back(max(rule.hold for rule in rules) + STEP)
+    ticks = union_all(map(_as_stretches, _holding(rules, samples, decisions, since)))
+    lower_is_worse = F.col("rule").isin([rule.name for rule in rules if rule.lower_is_worse])
+    by_then = F.when(F.col("tick") <= F.col("fired_at"), F.col("tick"))
+    measured = F.format_string("%s (measured: %.6g)", _summary(rules), "fired_value")
+    return (
+        with_active_since(ticks, ["rule", "series"])
+        .withColumn("fired_at", _due("active_since", rules))
+        .transform(fired.of, "fired_at")
+        .groupBy("rule", "series", "fired_at")
+        .agg(
+            F.max_by("value", by_then).alias("fired_value"),
+            F.when(lower_is_worse, F.min("value")).otherwise(F.max("value")).alias("worst_value"),
+            F.max("through").alias("last_at"),
+        )
+        .where(F.col("fired_at") <= F.col("last_at"))
+        .drop("last_at")
+        .withColumn("summary", measured)
+    )
+
+
 def states(ticks: DataFrame, rules: Sequence[AlertRule]) -> DataFrame:
     """Add ``active_since`` and ``state`` to the ticks at which rules hold."""
     state = F.when(F.col("tick") >= _due("active_since", rules), "firing").otherwise("pending")
     return with_active_since(ticks, ["rule", "series"]).withColumn("state", state)
 
 
-def notifications(history: DataFrame, rules: Sequence[AlertRule], routes: Routes) -> DataFrame:
-    """One row per episode that fired, with its receiver and a summary naming what is affected."""
+def _summary(rules: Sequence[AlertRule]) -> Column:
+    """A row's problem, and what it affects."""
     subjects = [
         F.concat(F.lit(f"{name} "), F.nullif(label(name, "series"), F.lit("")))
         for name in _SUBJECT_LABELS
     ]
     problem = translated("rule", {rule.name: rule.problem for rule in rules})
+    return F.concat_ws(", ", problem, *subjects)
+
+
+def notifications(history: DataFrame, rules: Sequence[AlertRule], routes: Routes) -> DataFrame:
+    """One row per episode that fired, with its receiver and a summary naming what is affected."""
     receiver = F.coalesce(translated("severity", routes.by_severity), F.lit(routes.default))
     return history.where(F.col("fired_at").isNotNull()).select(
         "rule",
@@ -160,5 +210,5 @@ def notifications(history: DataFrame, rules: Sequence[AlertRule], routes: Routes
         shifted("last_at", STEP).alias("resolved_at"),
         "severity",
         receiver.alias("receiver"),
-        F.concat_ws(", ", problem, *subjects).alias("summary"),
+        _summary(rules).alias("summary"),
     )

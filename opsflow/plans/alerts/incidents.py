@@ -9,7 +9,7 @@ from opsflow.functions import json
 from opsflow.functions.labels import label, series_of
 from opsflow.functions.logic import translated
 from opsflow.functions.text import or_else, unfenced
-from opsflow.operators.asof import current_spans, in_reach, latest_records, totals_at
+from opsflow.operators.asof import current_spans, in_reach, latest_records, spans_at
 from opsflow.operators.joins import join_on
 from opsflow.plans.logs.search import ERROR_WORDS, LineSearch
 from opsflow.plans.metrics import resources
@@ -147,8 +147,8 @@ def _pod_figures(alerts: DataFrame, samples: DataFrame) -> DataFrame:
     pods = alerts.withColumn("pod", F.explode(F.array_distinct("pods")))
     containers = samples.where(series_of(*metrics.values()) & resources.of_a_container())
     spans = current_spans(in_reach(containers, alerts)).withColumns({k: label(k) for k in keys})
-    values = {name: F.when(series_of(metric), F.col("value")) for name, metric in metrics.items()}
-    per_pod = totals_at(pods, spans, keys, values)
+    sums = [F.sum(F.when(series_of(m), F.col("value"))).alias(name) for name, m in metrics.items()]
+    per_pod = spans_at(pods, spans, keys).groupBy(*keys, "at").agg(*sums)
     return (
         join_on(pods, per_pod, [*keys, "at"])
         .groupBy("message_id")

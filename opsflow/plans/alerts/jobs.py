@@ -1,4 +1,8 @@
-"""Entry points for alerts and incidents. They write tables for others to act on; none sends."""
+"""Entry points for alerts and incidents. They write tables for others to act on; none sends.
+
+With ``start`` or ``end``, a replay gives the episodes that begin between the two, each whole and as
+in a run over all history. It skips the input that is too old to matter.
+"""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -8,6 +12,7 @@ from pyspark.sql import functions as F
 
 from opsflow.clock import DEFAULT_AS_OF
 from opsflow.functions.times import instant
+from opsflow.operators.period import Period
 from opsflow.plans.alerts import evaluation, incidents
 from opsflow.plans.alerts import rules as rule_groups
 from opsflow.plans.alerts.evaluation import AlertRule, Routes
@@ -19,25 +24,45 @@ def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "metric_samples")
 
 
-def workload_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def workload_alerts(
+    spark: SparkSession, data_dir: str, start: datetime | None = None, end: datetime | None = None
+) -> DataFrame:
     """Replay the alerts on crash loops, high memory and a backend that is down."""
-    return evaluation.episodes(rule_groups.workload_rules(), _samples(spark, data_dir))
+    rules = rule_groups.workload_rules()
+    return evaluation.episodes(rules, _samples(spark, data_dir), begun=Period(start, end))
 
 
-def secret_store_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def secret_store_alerts(
+    spark: SparkSession, data_dir: str, start: datetime | None = None, end: datetime | None = None
+) -> DataFrame:
     """Replay the secret store's alerts, including the one on its metrics being absent."""
-    return evaluation.episodes(rule_groups.secret_store_rules(), _samples(spark, data_dir))
+    rules = rule_groups.secret_store_rules()
+    return evaluation.episodes(rules, _samples(spark, data_dir), begun=Period(start, end))
 
 
-def data_platform_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def data_platform_alerts(
+    spark: SparkSession, data_dir: str, start: datetime | None = None, end: datetime | None = None
+) -> DataFrame:
     """Replay the alerts on replica lag, batch jobs, backups and policy violations."""
-    return evaluation.episodes(rule_groups.data_platform_rules(), _samples(spark, data_dir))
+    rules = rule_groups.data_platform_rules()
+    return evaluation.episodes(rules, _samples(spark, data_dir), begun=Period(start, end))
 
 
-def triage_guardrail_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def triage_guardrail_alerts(
+    spark: SparkSession, data_dir: str, start: datetime | None = None, end: datetime | None = None
+) -> DataFrame:
     """Replay the alerts on triage cost, rejection drift and breaker trips."""
+    rules = rule_groups.triage_guardrail_rules()
     decisions = read_table(spark, data_dir, "decisions")
-    return evaluation.episodes(rule_groups.triage_guardrail_rules(), decisions=decisions)
+    return evaluation.episodes(rules, decisions=decisions, begun=Period(start, end))
+
+
+def alert_measurements(
+    spark: SparkSession, data_dir: str, start: datetime | None = None, end: datetime | None = None
+) -> DataFrame:
+    """Show how bad each alert was when it fired, between ``start`` and ``end``, and at worst."""
+    samples, decisions = read_tables(spark, data_dir, "metric_samples", "decisions")
+    return evaluation.measurements(rule_groups.all_rules(), samples, decisions, Period(start, end))
 
 
 def alert_state_timeline(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from opsflow.functions.labels import label, series_of
 from opsflow.namespaces import APPLICATION_NAMESPACE, DEFAULT_NAMESPACE
-from opsflow.operators.counters import window_stats
+from opsflow.operators.counters import counter_rates, window_stats
 from opsflow.operators.joins import join_on
 from opsflow.operators.series import instant_values
 from opsflow.operators.ticks import Grid, sliding_sums
@@ -21,7 +21,6 @@ from opsflow.plans.alerts.evaluation import (
 )
 from opsflow.plans.metrics import resources, secret_store
 from opsflow.plans.triage.reports import MAX_DAILY_COST_USD, MAX_REJECT_SHARE
-from opsflow.plans.triage.usage import is_breaker_trip, micro_dollars
 
 MINUTE = timedelta(minutes=1)
 
@@ -42,7 +41,7 @@ def workload_rules(namespace: str = DEFAULT_NAMESPACE) -> list[AlertRule]:
             "A container keeps restarting",
             "critical",
             5 * MINUTE,
-            FromSamples(own(resources.CONTAINER_RESTARTS), partial(_growing, span=5 * MINUTE)),
+            FromSamples(own(resources.CONTAINER_RESTARTS), _keeps_restarting),
         ),
         AlertRule(
             "high_memory",
@@ -129,6 +128,7 @@ def data_platform_rules() -> list[AlertRule]:
             "critical",
             5 * MINUTE,
             Threshold(series_of("scheduler_heartbeat"), F.col("value") < 1),
+            lower_is_worse=True,
         ),
         AlertRule(
             "backup_failed",
@@ -142,7 +142,7 @@ def data_platform_rules() -> list[AlertRule]:
             "New policy violations keep appearing",
             "warning",
             5 * MINUTE,
-            FromSamples(violations, partial(_growing, span=10 * MINUTE)),
+            FromSamples(violations, _violations_grow),
         ),
     ]
 
@@ -186,19 +186,26 @@ def infrastructure_gauge_rules() -> list[AlertRule]:
     return [rule for rule in secret_store_rules() + data_platform_rules() if rule.name in names]
 
 
-def _growing(counters: DataFrame, span: timedelta) -> DataFrame:
-    """Where a counter's rate is positive, which is exactly where it gained anything."""
-    return window_stats(counters, span).where(F.col("growth") > 0)
+def _above(ticks: DataFrame, value: Column, limit: float) -> DataFrame:
+    return ticks.withColumn("value", value).where(F.col("value") > limit)
+
+
+def _keeps_restarting(counters: DataFrame) -> DataFrame:
+    return _above(counter_rates(counters, 5 * MINUTE), 60 * F.col("rate"), 0)
+
+
+def _violations_grow(counters: DataFrame) -> DataFrame:
+    return _above(counter_rates(counters, 10 * MINUTE), F.col("increase"), 0)
 
 
 def _memory_is_tight(samples: DataFrame) -> DataFrame:
-    return resources.memory_against_limit(samples).where(F.col("used_share") > MAX_MEMORY_SHARE)
+    return _above(resources.memory_against_limit(samples), F.col("used_share"), MAX_MEMORY_SHARE)
 
 
 def _store_requests_fail(samples: DataFrame) -> DataFrame:
     by_tick = secret_store.request_rates(samples).groupBy("tick")
     shares = by_tick.agg(secret_store.error_share().alias("share"))
-    return shares.where(F.col("share") > MAX_STORE_ERROR_SHARE)
+    return _above(shares, F.col("share"), MAX_STORE_ERROR_SHARE)
 
 
 def _run_just_failed(samples: DataFrame) -> DataFrame:
@@ -217,20 +224,21 @@ def _run_just_failed(samples: DataFrame) -> DataFrame:
     return join_on(unsuccessful, just_failed, ["dag_id", "tick"], "left_semi")
 
 
-def _decision_windows(decisions: DataFrame, hours: int, **measures: Column) -> DataFrame:
-    return sliding_sums(decisions, "created_at", measures, Grid(timedelta(hours=hours)))
+def _decision_windows(totals: DataFrame, hours: int, *measures: str) -> DataFrame:
+    sums = {name: F.col(name) for name in measures}
+    return sliding_sums(totals, "tick", sums, Grid(timedelta(hours=hours)))
 
 
-def _over_budget(decisions: DataFrame) -> DataFrame:
-    cost = micro_dollars(F.col("input_tokens"), F.col("output_tokens"))
-    days = _decision_windows(decisions, 24, cost=cost)
-    return days.where(F.col("cost") > MAX_DAILY_COST_USD * 1_000_000)
+def _over_budget(totals: DataFrame) -> DataFrame:
+    days = _decision_windows(totals, 24, "micro_dollars")
+    return _above(days, F.col("micro_dollars") / 1_000_000, MAX_DAILY_COST_USD)
 
 
-def _rejects_too_much(decisions: DataFrame) -> DataFrame:
-    hours = _decision_windows(decisions, 1, rejected=(F.col("decision") == "reject").cast("int"))
-    return hours.where(F.try_divide("rejected", "row_count") > MAX_REJECT_SHARE)
+def _rejects_too_much(totals: DataFrame) -> DataFrame:
+    hours = _decision_windows(totals, 1, "rejected", "decided")
+    return _above(hours, F.try_divide("rejected", "decided"), MAX_REJECT_SHARE)
 
 
-def _has_tripped(decisions: DataFrame) -> DataFrame:
-    return _decision_windows(decisions.where(is_breaker_trip()), 24)
+def _has_tripped(totals: DataFrame) -> DataFrame:
+    days = _decision_windows(totals.where(F.col("trips") > 0), 24, "trips")
+    return days.withColumnRenamed("trips", "value")

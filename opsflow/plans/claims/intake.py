@@ -26,7 +26,7 @@ def validate_forms(messages: DataFrame) -> DataFrame:
         {
             "member_id": F.coalesce(
                 F.when(F.length(member_text) <= MAX_MEMBER_ID_LENGTH, member_text),
-                json.integer_text_at("doc", "member_id"),
+                json.integer_text_at("doc", "body", "member_id"),
             ),
             "amount": json.numeral_at("doc", "amount").try_cast("decimal(10,2)"),
         }

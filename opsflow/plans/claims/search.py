@@ -27,6 +27,12 @@ IRREGULAR_PLURALS = {
     "woman": "women",
 }
 _TAKES_ES = ("s", "x", "z", "ch", "sh", "o")
+# Words that only look like plurals.
+_INVARIANT = {"diabetes", "herpes", "means", "measles", "mumps", "news", "series", "species"}
+# Endings of nouns that are never verbs.
+_NOUN_ONLY = r".{3,}(?<!s)ist|.+(ism|ness|ician|logy|therapy|scopy|graphy|tomy|itis|osis)|.{3,}ity"
+# Stressed last syllables of longer verbs, which double their consonant as in "admitted".
+_STRESSED_END = r"(?<!li)(?<!vo)mit|(?<!f)fer|cur|pel|trol|gret|gin|forget|quip|gram"
 
 
 def with_search_terms(claims: DataFrame) -> DataFrame:
@@ -59,6 +65,8 @@ def _words(text: str) -> set[str]:
 def _singulars(word: str) -> set[str]:
     if irregular := {one for one, many in IRREGULAR_PLURALS.items() if word in (one, many)}:
         return irregular
+    if word in _INVARIANT:
+        return {word}
     if re.fullmatch(r"..+ies", word):
         return {word[:-3] + "y"}
     if word.endswith("es") and word[:-2].endswith(_TAKES_ES) and len(word) > 4:
@@ -75,21 +83,27 @@ def _verb_bases(word: str) -> set[str]:
     if not match:
         return set()
     stem = match[1]
-    if re.search(r"([^aeioulsz])\1$", stem):
+    if re.search(r"([^aeioulsz])\1$|[aeiou].*[^aeiou][eo]ll$", stem):
         return {stem, stem[:-1]}
     # A short stem would have doubled its last letter: "caring" comes from "care", not "car".
     return {stem + "e"} if _doubles(stem) else {stem, stem + "e"}
 
 
 def _doubles(base: str) -> bool:
-    return bool(re.fullmatch(r"[^aeiou]*[aeiou][^aeiouwxy]", base))
+    return bool(re.fullmatch(rf"[^aeiou]*[aeiou][^aeiouwxy]|.*({_STRESSED_END})", base))
 
 
 def _inflections(base: str) -> set[str]:
+    if base in _INVARIANT:
+        return {base}
     if re.search(r"[^aeiou]y$", base):
-        plurals, past, stem = {base[:-1] + "ies"}, base[:-1] + "ied", base
+        plurals, verb_forms = {base[:-1] + "ies"}, {base[:-1] + "ied", base + "ing", base + "ings"}
     else:
         plurals = {base + "s", base + "es"} if base.endswith(_TAKES_ES) else {base + "s"}
-        stem = base + base[-1] if _doubles(base) else base.removesuffix("e")
-        past = stem + "ed"
-    return {base, IRREGULAR_PLURALS.get(base, base), *plurals, past, stem + "ing", stem + "ings"}
+        stems = {base + base[-1] if _doubles(base) else base.removesuffix("e")}
+        if re.search(r"[aeiou].*[^aeiou]el$", base):
+            # British spelling, as in "cancelled".
+            stems.add(base + "l")
+        verb_forms = {stem + ending for stem in stems for ending in ("ed", "ing", "ings")}
+    nouns = {base, IRREGULAR_PLURALS.get(base, base), *plurals} - _INVARIANT
+    return nouns if re.fullmatch(_NOUN_ONLY, base) else nouns | verb_forms

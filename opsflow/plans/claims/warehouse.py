@@ -3,7 +3,7 @@
 Layout under the warehouse folder::
 
     claims/date=<day>/   one extract per day
-    raw_claims/          the raw table; each append notes the days that it holds
+    raw_claims/          the raw table; each append notes all the days loaded so far
     models/              checked releases, each with claims_clean and fraud_signals
     runs/<day>/          the finished steps of a nightly run, and its status
 """
@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 
 from opsflow.functions.times import instant, utc_date, within
 from opsflow.plans.claims import models, quality
-from opsflow.session import overridden
+from opsflow.session import FILE_PER_TASK, overridden
 from opsflow.sources import files, schemas
-from opsflow.sources.commits import AppendTable, CommitLog, KeyedTable
+from opsflow.sources.commits import AppendTable, CommitLog
+from opsflow.sources.keyed import KeyedTable, by_id_range
 from opsflow.sources.scratch import materialize, materialized
 
 STAGED_VIEW = "staged_claims"
@@ -46,18 +47,22 @@ class ClaimsWarehouse:
     def extract(self, source: DataFrame, day: date | None = None) -> None:
         """Stage the claims of ``day``, or of every day, each day in its own folder.
 
-        A day that is staged again is replaced; days without claims in ``source`` are left alone.
+        A day that is staged again is replaced, and emptied if it is named and has no claims left.
+        Other days without claims in ``source`` are left alone.
         """
         claims = source.select(*self.raw.schema.names).where(F.col("created_at").isNotNull())
-        if day is None:
-            # Gathers each day into few files, and splits a day that is too large for one task.
-            dated = claims.withColumn("date", utc_date("created_at")).hint("rebalance", "date")
-        else:
+        if day is not None:
             of_day = claims.where(within("created_at", day, day + timedelta(days=1)))
+            folder = f"{self._extracts}/date={day}"
+            if files.exists(self.spark, folder) and of_day.isEmpty():
+                of_day.limit(0).write.mode("overwrite").parquet(folder)
+                return
             dated = of_day.withColumn("date", utc_date("created_at"))
+        else:
+            # Gathers each day into few files, and splits a day that is too large for one task.
+            dated = claims.withColumn("date", utc_date("created_at")).hint("rebalance", "date")
         writer = dated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        # Small days cost by the file, not by the byte, so merging their tasks would only slow this.
-        with overridden(self.spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        with overridden(self.spark, FILE_PER_TASK):
             writer.parquet(self._extracts, partitionBy="date")
 
     def extracted_days(self) -> set[date]:
@@ -73,7 +78,7 @@ class ClaimsWarehouse:
 
     def loaded_days(self) -> set[date]:
         """The days that stand in the raw table."""
-        return {date.fromisoformat(day) for note in self.raw.notes() for day in note.split()}
+        return set(map(date.fromisoformat, self.raw.latest_note().split()))
 
     def load(
         self, days: Iterable[date] | None = None, again: bool = False, days_per_append: int = 366
@@ -90,18 +95,21 @@ class ClaimsWarehouse:
             due -= self.loaded_days()
         for group in batched(sorted(due), days_per_append):
             name = f"{group[0]}..{group[-1]}-{uuid4().hex[:8]}"
-            self.raw.append(self.read_extracts(group), name, note=" ".join(map(str, group)))
+            self.raw.append(self.read_extracts(group), name, self._days_with)
         return sorted(due)
 
     def load_history(self, source: DataFrame, before: date) -> None:
         """Start a new raw table with the claims created before a day or at no known time."""
-        if self.raw.log.commits():
+        if self.raw.log.latest():
             return
         created = F.col("created_at")
         history = source.where((created < instant(before)) | created.isNull())
-        # One row per calendar day.
-        days = history.select(utc_date(created).alias("day")).dropna().distinct().collect()
-        self.raw.append(history, "history", note=" ".join(str(row.day) for row in days))
+        self.raw.append(history, "history", self._days_with)
+
+    def _days_with(self, appended: DataFrame) -> str:
+        """The loaded days once these rows are among them. One row per day is fetched."""
+        new = appended.select(utc_date("created_at").alias("day")).dropna().distinct().collect()
+        return " ".join(map(str, sorted(self.loaded_days() | {row.day for row in new})))
 
     def run_day(self, source: DataFrame, day: date) -> DataFrame:
         """Extract and load one day, rebuild the models, and publish them if all checks pass.
@@ -142,8 +150,8 @@ class ClaimsWarehouse:
 
     def published(self, model: str) -> DataFrame | None:
         """``claims_clean`` or ``fraud_signals`` from the latest release; None before the first."""
-        releases = self._releases.commits()
-        return self.spark.read.parquet(f"{releases[-1].folder}/{model}") if releases else None
+        release = self._releases.latest()
+        return self.spark.read.parquet(f"{release.folder}/{model}") if release else None
 
     def _build_models(self, staged: DataFrame, as_of: date) -> str:
         folder = self._releases.new_folder()
@@ -157,7 +165,8 @@ class CleanClaimsTable:
     """The clean claims, kept current load by load instead of being rebuilt."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = KeyedTable(spark, path, models.CLEAN_CLAIMS, ["claim_id"])
+        by_claim = by_id_range("claim_id")
+        self._table = KeyedTable(spark, path, models.CLEAN_CLAIMS, ["claim_id"], by_claim)
 
     def merge(self, load: DataFrame, load_id: str) -> None:
         """Insert a raw load's new claims and replace those of which it has a higher version."""

@@ -48,7 +48,7 @@ FOR_AUTOSCALING = SizingRule(50, 1.0, 99, LIMIT_HEADROOM)
 
 def _requested(field: str) -> Column:
     return F.aggregate(
-        f"pod.containers.{field}",
+        F.coalesce(f"pod.containers.{field}", F.array()),
         F.lit(0.0),
         lambda total, text: total + F.coalesce(quantity(text), F.lit(0.0)),
     )

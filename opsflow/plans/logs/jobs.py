@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from opsflow.clock import DEFAULT_AS_OF
+from opsflow.operators.period import Period
 from opsflow.plans.logs import rates, requests, retention, search
 from opsflow.sources.scratch import output_folder
 from opsflow.sources.tables import read_table, replace_table
@@ -48,14 +49,26 @@ def log_timeline(
     return search.timeline(_logs(spark, data_dir), labels, start, end)
 
 
-def log_error_rate(spark: SparkSession, data_dir: str, mark: str = rates.ERROR_MARK) -> DataFrame:
+def log_error_rate(
+    spark: SparkSession,
+    data_dir: str,
+    mark: str = rates.ERROR_MARK,
+    start: datetime | None = None,
+    end: datetime | None = None,
+) -> DataFrame:
     """Chart every pod's error lines per second over a sliding five minutes."""
-    return rates.with_rate(rates.error_counts(_logs(spark, data_dir), mark))
+    period = Period(start, end)
+    logs = period.looking_back(rates.ERROR_WINDOWS.span).of(_logs(spark, data_dir), "ts")
+    return period.of(rates.with_rate(rates.error_counts(logs, mark)))
 
 
-def log_volume_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_volume_hourly(
+    spark: SparkSession, data_dir: str, start: datetime | None = None, end: datetime | None = None
+) -> DataFrame:
     """Find noisy pods by their number of lines per hour."""
-    return rates.hourly_volume(_logs(spark, data_dir))
+    period = Period(start, end)
+    logs = period.looking_back(timedelta(hours=1)).of(_logs(spark, data_dir), "ts")
+    return period.of(rates.hourly_volume(logs), "hour_end")
 
 
 def request_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,10 @@
-"""Entry points for metrics. Results have a row every 30 seconds unless they say otherwise."""
+"""Entry points for metrics. Results have a row every 30 seconds unless they say otherwise.
 
+With ``start`` or ``end``, a job gives just the ticks from the one through the other, exactly as
+they are in a run over all history, and reads only the samples that those need.
+"""
+
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,6 +13,8 @@ from pyspark.sql import functions as F
 from opsflow.clock import DEFAULT_AS_OF
 from opsflow.functions.labels import series_of
 from opsflow.operators import counters, series
+from opsflow.operators.period import ALL_TIME, Period
+from opsflow.operators.series import LOOKBACK
 from opsflow.operators.ticks import STEP
 from opsflow.plans.metrics import canary, resources, secret_store, services
 from opsflow.sources.tables import read_table
@@ -15,8 +22,8 @@ from opsflow.sources.tables import read_table
 FIVE_MINUTES = timedelta(minutes=5)
 
 
-def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "metric_samples")
+def _samples(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
+    return period.of(read_table(spark, data_dir, "metric_samples"), "ts")
 
 
 def _overview_series() -> Column:
@@ -29,22 +36,36 @@ def _overview_series() -> Column:
 
 
 def instant_values(
-    spark: SparkSession, data_dir: str, selector: Column | None = None, step: timedelta = STEP
+    spark: SparkSession,
+    data_dir: str,
+    selector: Column | None = None,
+    step: timedelta = STEP,
+    start: datetime | None = None,
+    end: datetime | None = None,
 ) -> DataFrame:
     """Give the current value of selected series at every tick.
 
     By default: container memory, idle CPU, server errors and database connections.
     """
-    chosen = _samples(spark, data_dir).where(_overview_series() if selector is None else selector)
-    return series.instant_values(chosen, step=step).withColumnRenamed("labels", "series")
+    period = Period(start, end)
+    samples = _samples(spark, data_dir, period.looking_back(LOOKBACK))
+    chosen = samples.where(_overview_series() if selector is None else selector)
+    return period.of(series.instant_values(chosen, step=step)).withColumnRenamed("labels", "series")
 
 
 def counter_rate(
-    spark: SparkSession, data_dir: str, span: timedelta = FIVE_MINUTES, step: timedelta = STEP
+    spark: SparkSession,
+    data_dir: str,
+    span: timedelta = FIVE_MINUTES,
+    step: timedelta = STEP,
+    start: datetime | None = None,
+    end: datetime | None = None,
 ) -> DataFrame:
     """Turn all counters into sliding increases and rates that survive restarts and gaps."""
-    totals = _samples(spark, data_dir).where(F.col("metric").endswith("_total"))
-    return counters.counter_rates(totals, span, step).withColumnRenamed("labels", "series")
+    period = Period(start, end)
+    samples = _samples(spark, data_dir, period.looking_back(span))
+    rates = counters.counter_rates(samples.where(F.col("metric").endswith("_total")), span, step)
+    return period.of(rates).withColumnRenamed("labels", "series")
 
 
 def gauge_changes(
@@ -52,9 +73,13 @@ def gauge_changes(
     data_dir: str,
     metric: str = "dag_run_duration_failed",
     span: timedelta = timedelta(minutes=10),
+    start: datetime | None = None,
+    end: datetime | None = None,
 ) -> DataFrame:
     """Count how often a gauge changed in a sliding window; by default, new failed batch runs."""
-    stats = counters.window_stats(_samples(spark, data_dir).where(series_of(metric)), span)
+    period = Period(start, end)
+    samples = _samples(spark, data_dir, period.looking_back(span))
+    stats = period.of(counters.window_stats(samples.where(series_of(metric)), span))
     return stats.select("metric", F.col("labels").alias("series"), "tick", "changes")
 
 
@@ -63,20 +88,51 @@ def service_error_ratio(
     data_dir: str,
     span: timedelta = timedelta(minutes=2),
     fill_zero: bool = False,
+    start: datetime | None = None,
+    end: datetime | None = None,
 ) -> DataFrame:
     """Chart each service's request rate and share of server errors.
 
     The share is null for a service without traffic or an error series, unless ``fill_zero``.
     """
-    traffic = services.traffic(_samples(spark, data_dir), span)
+    period = Period(start, end)
+    samples = _samples(spark, data_dir, period.looking_back(span))
+    traffic = period.of(services.traffic(samples, span))
     return traffic.fillna(0.0, ["error_ratio"]) if fill_zero else traffic
 
 
 def service_latency_quantiles(
-    spark: SparkSession, data_dir: str, span: timedelta = FIVE_MINUTES
+    spark: SparkSession,
+    data_dir: str,
+    span: timedelta = FIVE_MINUTES,
+    metric: str = services.LATENCY_BUCKETS,
+    start: datetime | None = None,
+    end: datetime | None = None,
 ) -> DataFrame:
     """Chart each service's p95 and p99 latency from its histogram buckets."""
-    return services.latency_quantiles(_samples(spark, data_dir), span)
+    period = Period(start, end)
+    samples = _samples(spark, data_dir, period.looking_back(span))
+    return period.of(services.latency_quantiles(samples, span, metric))
+
+
+def histogram_latency_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    metrics: Sequence[str] | None = None,
+    quantile: float = 0.99,
+    threshold_ms: float = 500,
+    start: datetime | None = None,
+    end: datetime | None = None,
+) -> DataFrame:
+    """Report each stretch in which a latency histogram was too slow; by default watch them all.
+
+    ``start`` and ``end`` choose the stretches that begin between them, and these are told whole.
+    """
+    period = Period(start, end)
+    samples = _samples(spark, data_dir, period.open_ended().looking_back(FIVE_MINUTES + STEP))
+    watched = series_of(*metrics) if metrics else F.col("metric").endswith("_seconds_bucket")
+    slow = services.slow_stretches(samples.where(watched), FIVE_MINUTES, quantile, threshold_ms)
+    return period.of(slow, "first_at")
 
 
 def slo_error_budget(
@@ -85,9 +141,13 @@ def slo_error_budget(
     as_of: datetime = DEFAULT_AS_OF,
     span: timedelta = timedelta(days=30),
     budget: float = services.ERROR_BUDGET,
+    start: datetime | None = None,
+    end: datetime | None = None,
 ) -> DataFrame:
     """Track availability and the error budget left, hourly, per service and overall."""
-    return services.error_budget(_samples(spark, data_dir), as_of, span, budget)
+    period = Period(start, end)
+    samples = _samples(spark, data_dir, period.looking_back(span))
+    return period.of(services.error_budget(samples, as_of, span, budget))
 
 
 def slo_burn_rate(
@@ -96,22 +156,35 @@ def slo_burn_rate(
     as_of: datetime = DEFAULT_AS_OF,
     span: timedelta = timedelta(hours=1),
     budget: float = services.ERROR_BUDGET,
+    start: datetime | None = None,
+    end: datetime | None = None,
 ) -> DataFrame:
     """Show how fast the error budget burns, per service and overall."""
-    return services.burn_rate(_samples(spark, data_dir), as_of, span, budget)
+    period = Period(start, end)
+    samples = _samples(spark, data_dir, period.looking_back(span))
+    return period.of(services.burn_rate(samples, as_of, span, budget))
 
 
 def node_utilization(
-    spark: SparkSession, data_dir: str, span: timedelta = FIVE_MINUTES
+    spark: SparkSession,
+    data_dir: str,
+    span: timedelta = FIVE_MINUTES,
+    start: datetime | None = None,
+    end: datetime | None = None,
 ) -> DataFrame:
     """Chart the CPU and memory use of every node in percent."""
-    return resources.node_use(_samples(spark, data_dir), span)
+    period = Period(start, end)
+    samples = _samples(spark, data_dir, period.looking_back(max(span, LOOKBACK)))
+    return period.of(resources.node_use(samples, span))
 
 
-def container_memory_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
+def container_memory_pressure(
+    spark: SparkSession, data_dir: str, start: datetime | None = None, end: datetime | None = None
+) -> DataFrame:
     """Chart each container's memory use against its limit."""
-    pressure = resources.memory_against_limit(_samples(spark, data_dir))
-    return pressure.withColumnRenamed("labels", "series")
+    period = Period(start, end)
+    samples = _samples(spark, data_dir, period.looking_back(LOOKBACK))
+    return period.of(resources.memory_against_limit(samples)).withColumnRenamed("labels", "series")
 
 
 def cache_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,14 +192,22 @@ def cache_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return resources.cache_health(_samples(spark, data_dir))
 
 
-def secret_store_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def secret_store_dashboard(
+    spark: SparkSession, data_dir: str, start: datetime | None = None, end: datetime | None = None
+) -> DataFrame:
     """Chart the secret store's unsealed nodes, leases, tokens, traffic and errors, with colours."""
-    return secret_store.overview(_samples(spark, data_dir))
+    period = Period(start, end)
+    samples = _samples(spark, data_dir, period.looking_back(max(secret_store.RATE_SPAN, LOOKBACK)))
+    return period.of(secret_store.overview(samples))
 
 
-def secret_store_operations(spark: SparkSession, data_dir: str) -> DataFrame:
+def secret_store_operations(
+    spark: SparkSession, data_dir: str, start: datetime | None = None, end: datetime | None = None
+) -> DataFrame:
     """Chart the secret store's request rate by operation."""
-    return secret_store.rate_by_operation(_samples(spark, data_dir))
+    period = Period(start, end)
+    samples = _samples(spark, data_dir, period.looking_back(secret_store.RATE_SPAN))
+    return period.of(secret_store.rate_by_operation(samples))
 
 
 def canary_readiness_verdict(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,10 @@ def error_share() -> Column:
 
 
 def overview(samples: DataFrame) -> DataFrame:
-    """Per tick, over all nodes: how many are unsealed, the worst gauges, traffic and errors."""
+    """Per tick, over all nodes: how many are unsealed, the worst gauges, traffic and errors.
+
+    A figure that no node reports is null, so silence does not look like a sealed store.
+    """
     gauges = instant_values(samples.where(series_of(UNSEALED, LEASES, LEADER_CONTACT, TOKENS)))
 
     def gauge(metric: str) -> Column:
@@ -45,7 +48,7 @@ def overview(samples: DataFrame) -> DataFrame:
         union_all([gauges, request_rates(samples)])
         .groupBy("tick")
         .agg(
-            F.coalesce(F.sum(gauge(UNSEALED)), F.lit(0.0)).alias("unsealed_nodes"),
+            F.sum(gauge(UNSEALED)).alias("unsealed_nodes"),
             F.max(gauge(LEASES)).alias("leases"),
             F.max(gauge(TOKENS)).alias("tokens"),
             F.max(gauge(LEADER_CONTACT)).alias("leader_contact_ms"),

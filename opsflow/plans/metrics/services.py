@@ -1,14 +1,16 @@
 """Traffic, errors, latency and error budgets of HTTP services."""
 
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opsflow.functions.labels import label, series_of
+from opsflow.functions.labels import label, series_of, without_label
 from opsflow.functions.numbers import band
 from opsflow.functions.text import matches_whole
 from opsflow.operators.counters import counter_rates
+from opsflow.operators.episodes import with_active_since
 from opsflow.operators.series import histogram_quantiles
 
 REQUESTS = "http_request_total"
@@ -59,22 +61,50 @@ def traffic(samples: DataFrame, span: timedelta) -> DataFrame:
     )
 
 
-def latency_quantiles(samples: DataFrame, span: timedelta) -> DataFrame:
-    """The 95th and 99th percentile of latency in milliseconds, per service and tick."""
+def _quantiles_ms(
+    rates: DataFrame, keys: Sequence[str], fractions: Mapping[str, float], tolerance: float = 0
+) -> DataFrame:
+    """Per key and tick, quantiles in milliseconds from the rates of buckets bounded in seconds."""
     le = F.col("le")
     bound = F.when(le == "+Inf", float("inf")).when(matches_whole(le, _NUMBER), le.cast("double"))
     buckets = (
-        counter_rates(samples.where(series_of(LATENCY_BUCKETS)), span)
-        .withColumn("le", label("le"))
-        .groupBy(label("service").alias("service"), "tick", bound.alias("bound"))
+        rates.withColumn("le", label("le"))
+        .groupBy(*keys, "tick", bound.alias("bound"))
         .agg(F.sum("rate").alias("total"))
         .where(F.col("bound").isNotNull())
     )
-    fractions = {"p95_ms": 0.95, "p99_ms": 0.99}
-    in_seconds = histogram_quantiles(buckets, ["service", "tick"], fractions)
+    in_seconds = histogram_quantiles(buckets, [*keys, "tick"], fractions, tolerance)
     return in_seconds.withColumns({name: F.col(name) * 1000 for name in fractions})
 
 
+def latency_quantiles(
+    samples: DataFrame, span: timedelta, metric: str = LATENCY_BUCKETS
+) -> DataFrame:
+    """The 95th and 99th percentile of latency in milliseconds, per service and tick."""
+    rates = counter_rates(samples.where(series_of(metric)), span)
+    fractions = {"p95_ms": 0.95, "p99_ms": 0.99}
+    return _quantiles_ms(rates.withColumn("service", label("service")), ["service"], fractions)
+
+
+def slow_stretches(
+    buckets: DataFrame, span: timedelta, quantile: float, threshold_ms: float
+) -> DataFrame:
+    """Each unbroken run of ticks at which a histogram's quantile is above the threshold.
+
+    A histogram is a metric with one set of labels besides ``le``. Two small tolerances keep
+    rounding from deciding whether a quantile that lies on a bucket's bound counts as above it.
+    """
+    histogram = ["metric", "series"]
+    rates = counter_rates(buckets, span).withColumn("series", without_label("le"))
+    latencies = _quantiles_ms(rates, histogram, {"ms": quantile}, tolerance=1e-9)
+    worst = F.max("ms").alias(f"worst_p{100 * quantile:g}_ms".replace(".", "_"))
+    return (
+        with_active_since(latencies.where(F.col("ms") > threshold_ms + 1e-6), histogram)
+        .groupBy(*histogram, F.col("active_since").alias("first_at"))
+        .agg(F.max("tick").alias("last_at"), worst)
+    )
+
+
 def error_budget(samples: DataFrame, as_of: datetime, span: timedelta, budget: float) -> DataFrame:
     """Hour by hour: availability over ``span`` and the minutes of outage that are left to spend."""
     increases = counter_rates(samples.where(series_of(REQUESTS)), span, timedelta(hours=1), as_of)

@@ -16,7 +16,7 @@ traffic AS (
     WHERE metric = 'vault_core_handle_request_count'
     GROUP BY tick
 )
-SELECT tick, coalesce(unsealed, 0) AS unsealed_nodes, leases, tokens, leader_contact_ms,
+SELECT tick, unsealed AS unsealed_nodes, leases, tokens, leader_contact_ms,
        request_rate, error_pct,
        CASE WHEN leases >= 10000 THEN 'red' WHEN leases >= 5000 THEN 'yellow'
             WHEN leases < 5000 THEN 'green' END AS lease_band,

@@ -1,67 +1,89 @@
-"""Each plan's daily claims cost, some weeks ahead.
+"""Claims cost some weeks ahead, for each plan or employer.
 
-All plans share one growth trend and weekly rhythm, fitted to the daily totals. A plan's forecast is
-its typical share of that. The share is a median, as a few very large claims would lift a mean above
-what most days cost.
+A forecast is the number of claims expected on a day, times the group's share of claims, times its
+cost per claim. Numbers follow one trend and weekly rhythm. All three learn from every earlier day,
+recent ones weighing more, and are pulled towards the plain average where evidence is thin, so one
+model serves at every size.
 """
 
 from datetime import date, timedelta
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opsflow.plans.triage.context import with_policy
 
 NO_PLAN = "none"
-TREND_WEEKS = 26
-SHARE_WEEKS = 13
+HALF_LIFE_DAYS = 91
+
+# How much evidence it takes to move halfway from no trend, no rhythm and the average cost.
+_TREND_PRIOR = 20_000.0
+_RHYTHM_PRIOR_DAYS = 0.05
+_COST_PRIOR_CLAIMS = 500
 
 
 def daily_costs(claims: DataFrame, policies: DataFrame) -> DataFrame:
-    """The sum of positive amounts per plan and date that has claims."""
-    cost = F.sum(F.greatest("amount_eur", F.lit(0))).cast("decimal(28,2)")
+    """The sum and number of positive amounts per plan and date that has claims."""
     plan = F.coalesce("plan_type", F.lit(NO_PLAN)).alias("plan_type")
-    return with_policy(claims, policies).groupBy(plan, "claim_date").agg(cost.alias("actual_eur"))
+    return (
+        with_policy(claims, policies)
+        .groupBy(plan, "claim_date")
+        .agg(
+            F.sum(F.greatest("amount_eur", F.lit(0))).cast("decimal(28,2)").alias("actual_eur"),
+            F.count_if(F.col("amount_eur") > 0).alias("claims"),
+        )
+    )
+
+
+def expected_claims(history: np.ndarray, horizon: int) -> np.ndarray:
+    """Continue daily numbers by a ridge-fitted line times a weekly pattern."""
+    past, ahead = np.arange(-len(history), 0), np.arange(horizon)
+    weight = 0.5 ** (-past / HALF_LIFE_DAYS)
+    middle, rhythm = np.average(past, weights=weight), np.ones(7)
+    for _ in range(5):
+        design = rhythm[past % 7] * np.array([np.ones(len(past)), past - middle])
+        moments = design * weight @ design.T + np.diag([1e-9, _TREND_PRIOR])
+        level, slope = np.linalg.solve(moments, design * weight @ history)
+        line = np.maximum(level + slope * (past - middle), 0)
+        seen, expected = (np.bincount(past % 7, weight * days, 7) for days in (history, line))
+        prior = _RHYTHM_PRIOR_DAYS * max(level, 1e-9)
+        rhythm = (seen + prior) / (expected + prior)
+    return np.maximum(level + slope * (ahead - middle), 0) * rhythm[ahead % 7]
 
 
-def _expected_totals(totals: np.ndarray, horizon: int) -> np.ndarray:
-    """A line times a weekly pattern, over the days of ``totals`` and ``horizon`` more."""
-    days = np.arange(len(totals) + horizon)
-    whole_weeks = len(totals) // 7
-    if whole_weeks < 4 or not totals.any():
-        return np.full(len(days), totals.mean())
-    offset = len(totals) % 7
-    weeks = totals[offset:].reshape(whole_weeks, 7)
-    slope, level = np.polyfit(offset + 3 + 7 * np.arange(whole_weeks), weeks.mean(axis=1), 1)
-    rhythm = weeks.mean(axis=0) / (weeks.mean() or 1)
-    return np.maximum(level + slope * days, 0) * rhythm[(days - offset) % 7]
+def fit(daily: DataFrame, group: str, start: date, horizon: int) -> tuple[np.ndarray, DataFrame]:
+    """Learn from the ``claims`` and ``actual_eur`` of each group and ``claim_date`` before a start.
 
+    Returns the claims expected on each day from then on, and per group that had any day the
+    ``eur_per_claim`` that falls to it out of each claim of all groups.
+    """
+    age = F.datediff(F.lit(start), "claim_date")
+    past = daily.where(age > 0)
+    # Two totals per calendar day are all that leaves the cluster.
+    days = past.groupBy(age).agg(F.sum("claims"), F.sum("actual_eur")).collect()
+    counts, costs = np.zeros((2, max((day[0] for day in days), default=1)))
+    for days_ago, claims, cost in days:
+        counts[-days_ago], costs[-days_ago] = claims, cost
+    weights = 0.5 ** (np.arange(len(counts), 0, -1) / HALF_LIFE_DAYS)
+    all_claims = max(float(weights @ counts), 1e-12)
 
-def _calendar(plans: DataFrame, daily: DataFrame, first: Column, last: date) -> DataFrame:
-    dates = plans.select("plan_type", F.explode(F.sequence(first, F.lit(last))).alias("claim_date"))
-    return dates.join(daily, ["plan_type", "claim_date"], "left").fillna(0, ["actual_eur"])
+    weight = F.pow(0.5, age / HALF_LIFE_DAYS)
+    claims, cost = F.sum(weight * F.col("claims")), F.sum(weight * F.col("actual_eur"))
+    prior_cost = _COST_PRIOR_CLAIMS * float(weights @ costs) / all_claims
+    per_claim = claims / all_claims * (cost + prior_cost) / (claims + _COST_PRIOR_CLAIMS)
+    shares = past.groupBy(group).agg(per_claim.alias("eur_per_claim"))
+    return expected_claims(counts, horizon), shares
 
 
 def forecast(daily: DataFrame, start: date, horizon: int) -> DataFrame:
-    """``actual_eur`` and ``forecast_eur`` for ``horizon`` days, learning only from earlier ones."""
-    day = F.col("claim_date")
-    past = daily.where(day < F.lit(start))
-    recent = past.where(day >= F.lit(start - timedelta(weeks=TREND_WEEKS)))
-    # One total per day of the trend period is all that leaves the cluster.
-    totals = dict(recent.groupBy(day).agg(F.sum("actual_eur").cast("double")).collect())
-    origin = min(totals, default=start - timedelta(days=1))
-    observed = [totals.get(origin + timedelta(days=i), 0.0) for i in range((start - origin).days)]
-    curve = _expected_totals(np.array(observed), horizon)
-    expected = F.get(F.lit(curve), F.datediff(day, F.lit(origin)))
-
-    plans = past.groupBy("plan_type").agg(F.min(day).alias("launched"))
-    share_from = F.greatest("launched", F.lit(start - timedelta(weeks=SHARE_WEEKS)))
-    shares = (
-        _calendar(plans, past, share_from, start - timedelta(days=1))
-        .groupBy("plan_type")
-        .agg(F.median(F.try_divide(F.col("actual_eur").cast("double"), expected)).alias("share"))
+    """Each plan's ``actual_eur`` and ``forecast_eur`` on ``horizon`` days from ``start``."""
+    expected, plans = fit(daily, "plan_type", start, horizon)
+    dates = F.sequence(F.lit(start), F.lit(start + timedelta(days=horizon - 1)))
+    estimate = F.col("eur_per_claim") * F.lit(expected)[F.datediff("claim_date", F.lit(start))]
+    return (
+        plans.withColumn("claim_date", F.explode(dates))
+        .join(daily, ["plan_type", "claim_date"], "left")
+        .fillna(0, ["actual_eur"])
+        .select("plan_type", "claim_date", "actual_eur", estimate.alias("forecast_eur"))
     )
-    ahead = _calendar(plans, daily, F.lit(start), start + timedelta(days=horizon - 1))
-    estimate = F.coalesce(F.col("share") * expected, F.lit(0.0))
-    return ahead.join(shares, "plan_type").select(*ahead.columns, estimate.alias("forecast_eur"))

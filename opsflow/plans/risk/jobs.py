@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsflow.plans.claims import models
-from opsflow.plans.risk import anomalies, forecast, rejection
+from opsflow.plans.risk import anomalies, cover, forecast, rejection
 from opsflow.sources import files
 from opsflow.sources.scratch import materialize, output_folder
-from opsflow.sources.tables import read_table, read_tables
+from opsflow.sources.tables import read_table, read_tables, replace_table
 
 
 def claim_rejection_model(
@@ -47,6 +47,36 @@ def claim_cost_forecast(
     return forecast.forecast(materialize(forecast.daily_costs(claims, policies)), start, days)
 
 
+def claims_cost_by_employer(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    start: date = date(2026, 6, 17),
+    days: int = 28,
+) -> DataFrame:
+    """Rebuild the tables of claims cost, so far and forecast, per employer and per segment."""
+    root = output_folder(spark, output_dir)
+    claims, enrolments = read_tables(spark, data_dir, "triage_claims", "enrolments")
+    daily = materialize(cover.daily_employer_costs(claims, enrolments))
+    outlook = cover.employer_outlook(daily, read_table(spark, data_dir, "employers"), start, days)
+    outlook = replace_table(outlook, root, "claims_cost_by_employer")
+    replace_table(cover.by_segment(outlook), root, "claims_cost_by_segment")
+    return outlook
+
+
+def loss_ratio_by_plan(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    first_day: date = date(2025, 7, 16),
+    last_day: date = date(2026, 7, 14),
+) -> DataFrame:
+    """Rebuild the table of paid claims against earned premiums per plan, by month and overall."""
+    tables = read_tables(spark, data_dir, "triage_claims", "member_policies", "enrolments")
+    ratios = cover.loss_ratios(*tables, first_day, last_day)
+    return replace_table(ratios, output_dir, "loss_ratio_by_plan")
+
+
 def fraud_model_training(
     spark: SparkSession,
     data_dir: str,

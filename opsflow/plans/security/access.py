@@ -3,10 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from opsflow.functions.logic import all_of
 from opsflow.operators.joins import join_rules, salted_join
+from opsflow.sources.scratch import materialize
 from opsflow.sources.tables import live_objects_of
 
 _ACTION = ("api_group", "resource", "verb")
+_ROLE = ("role_kind", "role_namespace", "role_name")
 _REQUEST = ("principal", "user_groups", "namespace", *_ACTION)
 
 
@@ -18,22 +21,24 @@ def _group(name: Column) -> Column:
     return F.concat(F.lit("group "), name)
 
 
-def _role_actions(objects: DataFrame) -> DataFrame:
-    """Every combination of API group, resource and verb that a role's rules list."""
+def _roles(objects: DataFrame) -> DataFrame:
+    """Each live role with its list of ``rules``."""
     is_local = F.col("kind") == "Role"
-    actions = live_objects_of(objects, "Role", "ClusterRole").select(
-        F.col("kind").alias("role_kind"),
-        F.when(is_local, F.col("namespace")).otherwise("").alias("role_namespace"),
-        F.col("name").alias("role_name"),
-        F.inline("rules"),
+    roles = live_objects_of(objects, "Role", "ClusterRole").select(
+        "kind", F.when(is_local, F.col("namespace")).otherwise(""), "name", "rules"
+    )
+    return roles.toDF(*_ROLE, "rules").dropna()
+
+
+def _covers_request(rule: Column) -> Column:
+    return all_of(
+        F.array_contains(rule[f"{part}s"], F.col(part)) | F.array_contains(rule[f"{part}s"], "*")
+        for part in _ACTION
     )
-    for part in _ACTION:
-        actions = actions.withColumn(part, F.explode(f"{part}s")).drop(f"{part}s")
-    return actions.dropna(subset=list(_ACTION))
 
 
 def _role_holders(objects: DataFrame) -> DataFrame:
-    """Who holds which role where. A null ``namespace`` means the whole cluster."""
+    """Who holds which role where, by the smallest binding. A null ``namespace`` is everywhere."""
     kind, name = F.col("subject.kind"), F.col("subject.name")
     account = F.concat(F.lit("system:serviceaccount:"), "subject.namespace", F.lit(":"), name)
     identity = (
@@ -56,17 +61,8 @@ def _role_holders(objects: DataFrame) -> DataFrame:
             role_namespace.alias("role_namespace"),
             "binding.role_name",
         )
-        .dropna(subset="identity")
-    )
-
-
-def grants(objects: DataFrame) -> DataFrame:
-    """What each identity may do, with the smallest binding that says so. Null means any."""
-    wildcards = [F.nullif(F.col(part), F.lit("*")).alias(part) for part in _ACTION]
-    return (
-        _role_holders(objects)
-        .join(_role_actions(objects), ["role_kind", "role_namespace", "role_name"])
-        .groupBy("identity", "namespace", *wildcards)
+        .dropna(subset=["identity", *_ROLE])
+        .groupBy("identity", "namespace", *_ROLE)
         .agg(F.min("uid").alias("granted_by"))
     )
 
@@ -74,8 +70,9 @@ def grants(objects: DataFrame) -> DataFrame:
 def audit_requests(events: DataFrame, objects: DataFrame) -> DataFrame:
     """Each API request with whether it is ``allowed``, and by which binding.
 
-    Audit logs repeat themselves, so each different request is decided once. It is looked up in the
-    grants by key; a group with many bindings therefore costs its members' requests nothing extra.
+    Audit logs repeat themselves, so each different request is decided once. It meets the roles that
+    its sender holds there, and is tested on their rules. Both joins are salted, as everyone may
+    belong to one group and one role may be bound everywhere.
     """
     entries = events.where(F.col("audit").isNotNull()).select("event_id", "namespace", "audit.*")
     groups = F.transform(F.coalesce("user_groups", F.array()), _group)
@@ -85,14 +82,10 @@ def audit_requests(events: DataFrame, objects: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("identity", F.explode(F.array_append(groups, _user(F.col("principal")))))
     )
+    held = join_rules(materialize(askers), _role_holders(objects), ["identity"], ["namespace"])
     granted = (
-        join_rules(
-            askers,
-            grants(objects),
-            exact=["identity"],
-            optional=["namespace", "resource"],
-            optional_few=["api_group", "verb"],
-        )
+        salted_join(held, _roles(objects), _ROLE, spread_by=F.struct(*_REQUEST))
+        .where(F.exists("rules", _covers_request))
         .groupBy(*_REQUEST)
         .agg(F.min("granted_by").alias("granted_by"))
     )

@@ -13,8 +13,9 @@ from opsflow.functions.logic import any_of, is_true, names_that_hold
 from opsflow.functions.text import non_empty
 from opsflow.functions.times import iso_date
 from opsflow.namespaces import APPLICATION_NAMESPACE, DEFAULT_NAMESPACE
-from opsflow.operators.joins import join_on
+from opsflow.operators.joins import join_on, salted_join
 from opsflow.operators.selectors import matching_selectors, selector_id
+from opsflow.sources.scratch import materialize
 from opsflow.sources.tables import live_objects_of
 
 WORKLOAD_NAMESPACES = (DEFAULT_NAMESPACE, APPLICATION_NAMESPACE)
@@ -85,7 +86,7 @@ def _exceptions_by_pod(pods: DataFrame, objects: DataFrame, names: Sequence[str]
     ).agg(F.min("uid").alias("exception_uid"))
     matches = matching_selectors(pods.select("uid", "namespace", "labels"), waivers)
     return (
-        join_on(matches, waived, ["namespace", "selector"])
+        salted_join(matches, waived, ["namespace", "selector"], spread_by="uid")
         .groupBy("uid", "policy")
         .agg(F.min("exception_uid").alias("exception_uid"))
     )
@@ -93,7 +94,10 @@ def _exceptions_by_pod(pods: DataFrame, objects: DataFrame, names: Sequence[str]
 
 def scan_pods(objects: DataFrame, policies: Sequence[PodPolicy]) -> DataFrame:
     """``pass``, ``fail`` or ``skip`` for each live pod and policy that covers its namespace."""
+    return _check(live_objects_of(objects, "Pod"), objects, policies)
 
+
+def _check(pods: DataFrame, objects: DataFrame, policies: Sequence[PodPolicy]) -> DataFrame:
     def outcome(policy: PodPolicy) -> Column:
         covers = F.col("namespace").isin(*policy.namespaces) if policy.namespaces else F.lit(True)
         result = F.when(F.lit(policy.exempt), "skip").when(policy.satisfied, "pass")
@@ -103,7 +107,6 @@ def scan_pods(objects: DataFrame, policies: Sequence[PodPolicy]) -> DataFrame:
             result.otherwise("fail").alias("result"),
         )
 
-    pods = live_objects_of(objects, "Pod")
     results = pods.select("uid", "namespace", "name", F.inline(F.array(*map(outcome, policies))))
     exceptions = _exceptions_by_pod(pods, objects, [policy.name for policy in policies])
     excepted = F.when(F.col("exception_uid").isNotNull(), "skip").otherwise(F.col("result"))
@@ -150,6 +153,49 @@ def defaulted_pods(objects: DataFrame) -> DataFrame:
     return filled.select("uid", pairs.alias("label_pairs"), "containers", "changed")
 
 
+def admit_pods(objects: DataFrame, policies: Sequence[PodPolicy]) -> DataFrame:
+    """Whether each live pod passes the policies once defaulted, and what the defaults repaired."""
+    pods = live_objects_of(objects, "Pod").select(
+        "uid", "namespace", "name", "labels", "annotations", "pod", F.lit(False).alias("changed")
+    )
+
+    def sized(container: Column) -> Column:
+        """Unlike :func:`with_defaults`, this keeps null containers and all fields for checking."""
+        filled = container
+        for name, size in DEFAULT_SIZES.items():
+            filled = filled.withField(name, F.coalesce(container[name], F.lit(size)))
+        return filled
+
+    def version(rows: DataFrame, final: Column) -> DataFrame:
+        key = F.struct("uid", final.alias("final"), "changed")
+        return rows.withColumn("uid", key).select(*pods.columns)
+
+    gets_defaults = is_true(F.col("namespace").isin(*WORKLOAD_NAMESPACES))
+    defaulted = with_defaults(pods.where(gets_defaults).select("*", "pod.containers")).withColumn(
+        "pod", F.col("pod").withField("containers", F.transform("pod.containers", sized))
+    )
+    versions = version(pods, ~gets_defaults).union(version(defaulted, F.lit(True)))
+
+    def named(result: str, final: bool = True) -> Column:
+        wanted = (F.col("result") == result) & (F.col("uid.final") == final)
+        return F.sort_array(F.collect_set(F.when(wanted, F.col("policy"))))
+
+    failed, repaired = named("fail"), F.array_intersect(named("fail", final=False), named("pass"))
+    denial = F.concat(F.lit("Denied by "), F.array_join(failed, ", "))
+    return (
+        _check(materialize(versions), objects, policies)
+        .groupBy("uid.uid", "namespace", "name")
+        .agg(
+            F.bool_or("uid.changed").alias("mutated"),
+            (F.size(failed) == 0).alias("admitted"),
+            failed.alias("failed_policies"),
+            named("skip").alias("skipped_policies"),
+            repaired.alias("repaired_policies"),
+            F.when(F.size(failed) > 0, denial).alias("message"),
+        )
+    )
+
+
 def audit_exceptions(objects: DataFrame, today: date) -> DataFrame:
     """Each live policy exception with the annotations that it lacks and whether it is overdue."""
     notes = {key: last_value("annotations", key) for key in EXCEPTION_ANNOTATIONS}

@@ -1,6 +1,6 @@
 """Entry points for security and compliance audits."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 
 from opsflow.clock import DEFAULT_AS_OF, in_utc
 from opsflow.namespaces import APPLICATION_NAMESPACE
-from opsflow.plans.security import access, admission, audit, findings, network, runtime
+from opsflow.plans.security import access, admission, audit, findings, network, quotas, runtime
 from opsflow.sources.tables import read_table, replace_table
 
+# The addresses that the review of destinations takes as approved on any port.
+APPROVED_ADDRESSES = ("10.4.0.10",)
+
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "security_events")
@@ -21,13 +24,23 @@ def _objects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detect_threats(
-    spark: SparkSession, data_dir: str, namespace: str = APPLICATION_NAMESPACE
+    spark: SparkSession,
+    data_dir: str,
+    namespace: str = APPLICATION_NAMESPACE,
+    allowed_addresses: Sequence[str] = (),
 ) -> DataFrame:
     """Run the detection rules over kernel events and list every finding."""
-    rules = runtime.detection_rules(namespace)
+    rules = runtime.detection_rules(namespace, allowed_addresses)
     return runtime.match_rules(_events(spark, data_dir), rules).distinct()
 
 
+def outbound_destination_review(
+    spark: SparkSession, data_dir: str, allowed_addresses: Sequence[str] = APPROVED_ADDRESSES
+) -> DataFrame:
+    """List the destinations that backends connect to, marking those that nothing allows."""
+    return runtime.review_destinations(_events(spark, data_dir), allowed_addresses)
+
+
 def technique_heatmap(
     spark: SparkSession, data_dir: str, namespace: str = APPLICATION_NAMESPACE
 ) -> DataFrame:
@@ -100,6 +113,16 @@ def pod_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     return admission.defaulted_pods(_objects(spark, data_dir))
 
 
+def pod_admission(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decide whether each live pod would be admitted once its defaults are filled in."""
+    return admission.admit_pods(_objects(spark, data_dir), admission.pod_policies())
+
+
+def namespace_quota_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test every namespace against the team quota: use now, at its peak, and when it went over."""
+    return quotas.audit_quota(_objects(spark, data_dir))
+
+
 def policy_exception_audit(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:

@@ -1,19 +1,21 @@
 """Whether the network policies allow each observed connection.
 
 An end of a connection is open until some policy governs it, and then needs an entry that allows the
-traffic. Pods are first reduced to the selectors that match them. All that follows is equi-joins on
-those, so a namespace's connections are never compared with all of its policies.
+traffic. Pods with the same namespace and matching selectors form a class, and each *case*, a pair
+of classes with a port and protocol, is decided once. It finds its policies by equi-joins, so a
+namespace's connections are never compared with all of them.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opsflow.operators.joins import join_on, join_rules, salted_join, union_all
+from opsflow.operators.joins import join_rules, salted_join, union_all
 from opsflow.operators.selectors import MATCH_ALL, matching_selectors, selector_id
 from opsflow.sources.scratch import materialize
 from opsflow.sources.tables import live_objects_of
 
 _FLOW = ("source_namespace", "source_pod", "target_namespace", "target_pod", "port", "protocol")
+_CASE = tuple(column.replace("_pod", "_selectors") for column in _FLOW)
 _GOVERNED = ("namespace", "selector", "direction")
 
 
@@ -34,17 +36,26 @@ def _pod_selectors(objects: DataFrame, policies: DataFrame) -> DataFrame:
     return (
         matching_selectors(pods.dropna(subset="namespace"), in_use)
         .groupBy("namespace", "name")
-        .agg(F.collect_set("selector").alias("selectors"))
+        .agg(F.sort_array(F.collect_set("selector")).alias("selectors"))
     )
 
 
-def _ends(flows: DataFrame, pod_selectors: DataFrame) -> DataFrame:
-    """Both ends of each flow, once for each selector that matches the pod at that end."""
-    for side in ("source", "target"):
+def with_classes(flows: DataFrame, pod_selectors: DataFrame) -> DataFrame:
+    """Add the selectors that match each end of a flow.
+
+    The joins are salted, since one pod, or the world outside, can be the end of very many flows.
+    """
+    for side in ("target", "source"):
         pod, selectors = [f"{side}_namespace", f"{side}_pod"], f"{side}_selectors"
-        flows = join_on(flows, pod_selectors.toDF(*pod, selectors), pod, "left").withColumn(
+        known = pod_selectors.toDF(*pod, selectors)
+        flows = salted_join(flows, known, pod, F.struct(*_FLOW), "left").withColumn(
             selectors, F.coalesce(selectors, F.lit([MATCH_ALL]))
         )
+    return flows
+
+
+def _ends(cases: DataFrame) -> DataFrame:
+    """Both ends of each case, once for each selector that matches the class at that end."""
 
     def end(direction: str, own: str, peer: str) -> Column:
         return F.struct(
@@ -56,47 +67,42 @@ def _ends(flows: DataFrame, pod_selectors: DataFrame) -> DataFrame:
         )
 
     both = F.array(end("Egress", "source", "target"), end("Ingress", "target", "source"))
-    return flows.select(*_FLOW, F.inline(both)).withColumn("selector", F.explode("selectors"))
+    return cases.select(*_CASE, F.inline(both)).withColumn("selector", F.explode("selectors"))
 
 
 def _allowances(directed: DataFrame) -> DataFrame:
-    """The distinct entries of policies, for the directions that their policy governs."""
+    """The ``allowed_peers`` of policies' entries, for the directions that their policy governs."""
     return (
         directed.withColumn("entry", F.explode("allows"))
         .where(F.col("entry.direction") == F.col("direction"))
-        .select(
-            *_GOVERNED,
-            "entry.peer_namespace",
-            selector_id(F.col("entry.peer_selector")).alias("peer_selector"),
-            "entry.port",
-            "entry.protocol",
-        )
-        .distinct()
+        .groupBy(*_GOVERNED, "entry.peer_namespace", "entry.port", "entry.protocol")
+        .agg(F.collect_set(selector_id(F.col("entry.peer_selector"))).alias("allowed_peers"))
     )
 
 
 def _verdicts(ends: DataFrame, policies: DataFrame) -> DataFrame:
-    """Whether each governed end of a flow is allowed; null for an end that no policy governs."""
+    """Whether each governed end of a case is allowed; null for an end that no policy governs."""
     directed = policies.withColumn("selector", selector_id(F.col("selector"))).withColumn(
         "direction", F.explode("directions")
     )
-    governed = join_on(ends, directed.select(*_GOVERNED).distinct(), _GOVERNED, "left_semi")
+    in_force = directed.select(*_GOVERNED).distinct()
+    governed = salted_join(ends, in_force, _GOVERNED, F.struct(*_CASE), "left_semi")
     permitted = join_rules(
-        governed.withColumn("peer_selector", F.explode("peer_selectors")),
+        ends,
         _allowances(directed),
-        exact=[*_GOVERNED, "peer_selector"],
+        exact=_GOVERNED,
         optional=["peer_namespace", "port"],
         optional_few=["protocol"],
-    )
+    ).where(F.arrays_overlap("peer_selectors", "allowed_peers"))
     marked = union_all(
-        rows.select(*_FLOW, "direction", F.lit(mark).alias("permitted"))
+        rows.select(*_CASE, "direction", F.lit(mark).alias("permitted"))
         for rows, mark in ((governed, False), (permitted, True))
     )
 
     def allowed(direction: str) -> Column:
         return F.max(F.when(F.col("direction") == direction, F.col("permitted")))
 
-    return marked.groupBy(*_FLOW).agg(
+    return marked.groupBy(*_CASE).agg(
         allowed("Egress").alias("egress_allowed"), allowed("Ingress").alias("ingress_allowed")
     )
 
@@ -110,7 +116,9 @@ def audit_connections(events: DataFrame, objects: DataFrame) -> DataFrame:
     )
     connections = _connections(events)
     pod_selectors = materialize(_pod_selectors(objects, policies))
-    verdicts = _verdicts(_ends(connections.select(*_FLOW).distinct(), pod_selectors), policies)
+    flows = materialize(with_classes(connections.select(*_FLOW).distinct(), pod_selectors))
+    by_case = _verdicts(_ends(flows.select(*_CASE).distinct()), policies)
+    verdicts = salted_join(flows, by_case, _CASE, F.struct(*_FLOW))
     return (
         salted_join(connections.distinct(), verdicts, _FLOW, spread_by="event_id", how="left")
         .select("event_id", "egress_allowed", "ingress_allowed")

@@ -53,14 +53,22 @@ def _is_credential_file(path: Column) -> Column:
     return path.isin(PASSWORD_FILE, SHADOW_FILE) | path.startswith(TOKEN_FOLDER)
 
 
-def detection_rules(namespace: str = APPLICATION_NAMESPACE) -> list[DetectionRule]:
-    """The seven rules, for an application that runs in ``namespace``."""
+def _backend_connects() -> Column:
+    is_backend = F.col("runtime.container").isNotNull() & (F.col("runtime.app") == "backend")
+    return is_backend & (F.col("runtime.kind") == "connect")
+
+
+def detection_rules(
+    namespace: str = APPLICATION_NAMESPACE, allowed_addresses: Sequence[str] = ()
+) -> list[DetectionRule]:
+    """The seven rules, for an application in ``namespace`` that may reach some addresses freely."""
     kind, process, path = (F.col(f"runtime.{name}") for name in ("kind", "proc_name", "file_path"))
     in_container = F.col("runtime.container").isNotNull()
     inside = (F.col("namespace") == namespace) & in_container
     reads = kind == "open_read"
     reads_environment = inside & reads & path.like("/proc/%/environ")
-    backend_connects = in_container & (F.col("runtime.app") == "backend") & (kind == "connect")
+    to_other_address = not_among(F.col("runtime.remote_ip"), allowed_addresses)
+    to_other_port = not_among(F.col("runtime.remote_port"), BACKEND_PORTS)
     return [
         DetectionRule(
             "shell_spawned",
@@ -104,7 +112,7 @@ def detection_rules(namespace: str = APPLICATION_NAMESPACE) -> list[DetectionRul
             "unexpected_outbound",
             "WARNING",
             "The backend connected to an unexpected port",
-            backend_connects & not_among(F.col("runtime.remote_port"), BACKEND_PORTS),
+            _backend_connects() & to_other_address & to_other_port,
             "t1041",
             "exfiltration",
         ),
@@ -117,6 +125,31 @@ def detection_rules(namespace: str = APPLICATION_NAMESPACE) -> list[DetectionRul
     ]
 
 
+def review_destinations(events: DataFrame, allowed_addresses: Sequence[str] = ()) -> DataFrame:
+    """Each address and port that backends connect to, with its use and whether it is expected."""
+    destination = ["remote_ip", "remote_port"]
+    verdict = first_that_holds(
+        {
+            "allowed_address": F.col("remote_ip").isin(list(allowed_addresses)),
+            "allowed_port": F.col("remote_port").isin(*BACKEND_PORTS),
+            "unexpected": F.lit(True),
+        }
+    )
+    return (
+        events.where(_backend_connects())
+        .select("event_id", "ts", "namespace", *[f"runtime.{c}" for c in ("pod", *destination)])
+        .distinct()
+        .groupBy(*destination)
+        .agg(
+            F.count("*").alias("connections"),
+            F.count_distinct(F.struct("namespace", "pod")).alias("pods"),
+            F.min("ts").alias("first_seen"),
+            F.max("ts").alias("last_seen"),
+        )
+        .withColumn("verdict", verdict)
+    )
+
+
 def match_rules(events: DataFrame, rules: Sequence[DetectionRule]) -> DataFrame:
     """One row per event row and rule that it matches, copies included. Works on streams too."""
     details = [

@@ -1,5 +1,6 @@
 """Analysts' and reporting agents' own SQL over the triage data."""
 
+import re
 from collections.abc import Mapping
 
 from py4j.protocol import Py4JJavaError
@@ -43,7 +44,10 @@ def run_query(spark: SparkSession, sql: str, args: Mapping[str, object] | None =
         # Stored under neutral names, as a query may repeat a name or use one that files cannot.
         neutral = [f"column_{i}" for i in range(len(result.columns))]
         numbered = result.toDF(*neutral).withColumn("place", F.monotonically_increasing_id())
-        return materialize(numbered).orderBy("place").select(*neutral).toDF(*result.columns)
+        stored = materialize(numbered)
+        if re.search(r"order", sql, re.IGNORECASE):
+            stored = stored.orderBy("place")
+        return stored.select(*neutral).toDF(*result.columns)
     except (PySparkException, Py4JJavaError) as failure:
         cause = getattr(failure, "java_exception", None)
         message = cause.toString() if cause is not None else str(failure)

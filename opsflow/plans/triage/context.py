@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from opsflow.functions.logic import is_true
 from opsflow.functions.text import strip
-from opsflow.operators.joins import salted_join
+from opsflow.operators.joins import narrowed, salted_join
 from opsflow.operators.ranking import top_per_group
 
 MAX_DESCRIPTION_LENGTH = 500
@@ -88,6 +88,7 @@ def with_policy(claims: DataFrame, policies: DataFrame) -> DataFrame:
 
 def claim_context(subjects: DataFrame, claims: DataFrame, policies: DataFrame) -> DataFrame:
     """The ``subjects``, some of ``claims``, with safe text, policy and the member's latest."""
-    members = _histories(claims).join(_cover(policies), "member_id", "left")
+    theirs = narrowed(claims, subjects, "member_id")
+    members = _histories(theirs).join(_cover(policies), "member_id", "left")
     in_order = members.select(*_cover(policies).columns, "recent_claims")
     return _with_member(subjects.select(*_CLAIM_COLUMNS, safe_description()), in_order)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from opsflow.clock import DEFAULT_AS_OF, in_utc
 from opsflow.operators.checks import orphans
+from opsflow.operators.period import Period
 from opsflow.plans.triage import adhoc, answers, context, live, reports, rules, usage
 from opsflow.plans.triage.records import TriageRecords, TriageRun
 from opsflow.sources import files
@@ -75,15 +76,16 @@ def triage_with_model(
 ) -> DataFrame:
     """Decide pending or listed claims by calling a language model; log decisions and usage.
 
-    Conversations are stored wave by wave, and a restart pays only for the unfinished ones.
+    Conversations are stored wave by wave, and a restart pays only for the unfinished ones and for
+    those in which a call failed.
     """
     run = TriageRun(model.name, as_of, claim_ids, skip_decided)
     records = TriageRecords(spark, output_folder(spark, output_dir))
     claims, policies = read_tables(spark, data_dir, "triage_claims", "member_policies")
     due, turns = records.due(claims, run), records.model_turns(run)
     live.store_conversations(context.claim_context(due, claims, policies), model, turns, budget)
-    outcomes = materialize(answers.outcomes(due, turns.read(), budget))
-    records.record(outcomes, run)
+    outcomes = materialize(answers.outcomes(due, live.latest_attempts(turns.read()), budget))
+    records.record(outcomes, run, attempt=len(turns.log.commits()))
     return outcomes
 
 
@@ -134,6 +136,18 @@ def triage_usage_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.dashboard(read_table(spark, data_dir, "decisions"))
 
 
+def triage_cost_timeline(
+    spark: SparkSession, data_dir: str, start: datetime | None = None, end: datetime | None = None
+) -> DataFrame:
+    """Chart claims and cost by the hour, each claim standing under its latest decision so far."""
+    return usage.cost_timeline(read_table(spark, data_dir, "decisions"), Period(start, end))
+
+
+def triage_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each model's decision mix, and its automatic decisions with handlers' verdicts."""
+    return reports.model_backtest(*read_tables(spark, data_dir, "decisions", "triage_claims"))
+
+
 def weekly_triage_report(
     spark: SparkSession,
     data_dir: str,

@@ -12,7 +12,7 @@ from math import ceil
 from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -23,6 +23,7 @@ from opsflow.sources.commits import AppendTable
 from opsflow.sources.scratch import materialize
 
 TURNS = f"{schemas.TRIAGE_TURNS}, failure string"
+STORED_TURNS = f"{TURNS}, attempt int"
 
 INSTRUCTIONS = (
     "The next message describes a health insurance claim in JSON, along with the member's policy "
@@ -43,7 +44,7 @@ class LanguageModel:
     ``connect`` runs once in each task and returns a thread-safe function from chat messages
     (``role`` and ``content``) to a mapping with ``reply``, ``stop_reason``, ``input_tokens`` and
     ``output_tokens``. The stop reason ``end_turn`` marks an answer. That function should do its own
-    retrying; if it raises, the claim is left unanswered. At most ``tasks * calls_per_task`` calls
+    retrying; if it raises, the claim waits for a restart. At most ``tasks * calls_per_task`` calls
     are open at a time, with ``tasks`` defaulting to the cluster's cores. Results are stored after
     about ``claims_per_wave`` claims, which bounds the calls that a stop or a lost executor wastes.
     """
@@ -58,15 +59,26 @@ class LanguageModel:
 def store_conversations(
     context: DataFrame, model: LanguageModel, turns: AppendTable, budget: Budget = BUDGET
 ) -> None:
-    """Append to ``turns`` a conversation about each claim in ``context`` that has none there."""
-    waiting = materialize(context.join(turns.read(), "claim_id", "left_anti"))
+    """Append to ``turns`` a conversation about each claim in ``context`` that still needs one.
+
+    Those are the claims that have none there, or whose latest ended in a failed call.
+    """
+    attempt = F.lit(len(turns.log.commits()))
+    ends = latest_attempts(turns.read()).groupBy("claim_id").agg(F.count("failure").alias("fails"))
+    waiting = materialize(context.join(ends.where(F.col("fails") == 0), "claim_id", "left_anti"))
     waves = ceil(waiting.count() / model.claims_per_wave)
     waiting = waiting.withColumn("wave", F.pmod(F.xxhash64("claim_id"), F.lit(max(waves, 1))))
     if waves > 1:
         waiting = materialize(waiting.hint("rebalance", "wave"), partition_by=["wave"])
     for wave in range(waves):
         claims = waiting.where(F.col("wave") == wave).drop("wave")
-        turns.append(converse(claims, model, budget), uuid4().hex)
+        turns.append(converse(claims, model, budget).withColumn("attempt", attempt), uuid4().hex)
+
+
+def latest_attempts(turns: DataFrame) -> DataFrame:
+    """The stored turns of each claim's latest conversation."""
+    latest = F.max("attempt").over(Window.partitionBy("claim_id"))
+    return turns.withColumn("latest", latest).where("attempt = latest").drop("latest")
 
 
 def converse(context: DataFrame, model: LanguageModel, budget: Budget = BUDGET) -> DataFrame:

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from opsflow.clock import in_utc
 from opsflow.functions.times import instant
 from opsflow.plans.triage.context import chosen
-from opsflow.plans.triage.live import TURNS
+from opsflow.plans.triage.live import STORED_TURNS
 from opsflow.plans.triage.usage import GaugeTable
-from opsflow.sources.commits import AppendTable
+from opsflow.sources.commits import AppendTable, Commit
 
 DECISION_LOG = """
     triage_id bigint, claim_id bigint, decision string, confidence decimal(4,3), reason string,
@@ -57,26 +57,36 @@ class TriageRecords:
         due = chosen(claims, run.claim_ids)
         if not run.skip_decided:
             return due
-        decided = self.decisions.read(before=run.id).select("claim_id").distinct()
+        own_first = next((commit.name for commit in self._appends_of(run)), None)
+        decided = self.decisions.read(before=own_first).select("claim_id").distinct()
         return due.join(decided, "claim_id", "left_anti")
 
     def model_turns(self, run: TriageRun) -> AppendTable:
         """The calls that a run has made to a live model."""
-        return AppendTable(self.spark, f"{self.root}/model_turns/{run.id}", TURNS)
+        return AppendTable(self.spark, f"{self.root}/model_turns/{run.id}", STORED_TURNS)
 
-    def append_decisions(self, decided: DataFrame, run: TriageRun) -> DataFrame:
-        """Log decisions under ids above all earlier ones, and return the run's logged rows."""
+    def append_decisions(self, decided: DataFrame, run: TriageRun, attempt: int = 0) -> None:
+        """Log, under ids above all earlier ones, the decisions that the run has not logged yet."""
+        logged = [commit.folder for commit in self._appends_of(run)]
+        earlier = self.decisions.log.scan(logged, self.decisions.schema)
         highest = self.decisions.read().agg(F.coalesce(F.max("triage_id"), F.lit(0))).scalar()
         stamp = {
             "triage_id": highest + 1 + F.monotonically_increasing_id(),
             "model": F.lit(run.scorer),
             "created_at": instant(run.as_of),
         }
-        return self.decisions.append(decided.withColumns(stamp), run.id)
+        new = decided.join(earlier, "claim_id", "left_anti")
+        self.decisions.append(new.withColumns(stamp), f"{run.id}-{attempt}")
 
-    def record(self, outcomes: DataFrame, run: TriageRun) -> None:
-        """Log a run's decisions with their gauges, and set aside the claims with an ``error``."""
-        failed = F.col("error").isNotNull()
-        self.gauges.push(self.append_decisions(outcomes.where(~failed), run), run.id)
+    def record(self, outcomes: DataFrame, run: TriageRun, attempt: int = 0) -> None:
+        """Log an attempt's decisions with their gauges, and set aside the claims with an error."""
+        name, failed = f"{run.id}-{attempt}", F.col("error").isNotNull()
+        self.append_decisions(outcomes.where(~failed), run, attempt)
+        for commit in self._appends_of(run):
+            logged = self.decisions.log.scan([commit.folder], self.decisions.schema)
+            self.gauges.push(logged, commit.name)
         undecided = outcomes.where(failed).withColumn("created_at", instant(run.as_of))
-        self.set_aside.append(undecided, run.id)
+        self.set_aside.append(undecided, name)
+
+    def _appends_of(self, run: TriageRun) -> list[Commit]:
+        return [c for c in self.decisions.log.commits() if c.name.startswith(run.id)]

@@ -10,6 +10,7 @@ from opsflow.functions.logic import names_that_hold
 from opsflow.functions.times import utc_date, week_start
 from opsflow.operators.joins import salted_join
 from opsflow.operators.percentiles import exact_percentiles
+from opsflow.operators.ranking import greatest_per_key
 from opsflow.plans.triage.answers import CONFIDENCE_FLOOR, DECISIONS
 from opsflow.plans.triage.usage import is_breaker_trip, total_cost_usd
 from opsflow.sources.scratch import materialize
@@ -55,6 +56,39 @@ def doubtful_decisions(decisions: DataFrame, floor: float = CONFIDENCE_FLOOR) ->
     return _newest_first(doubtful.withColumn("gate_missed", F.col("decision") != "review"))
 
 
+def model_backtest(decisions: DataFrame, claims: DataFrame) -> DataFrame:
+    """Per model, the mix of its last decision on each claim and how handlers' verdicts compare."""
+    order = ["created_at", "triage_id"]
+    known = decisions.dropna(subset="claim_id").select("model", "claim_id", *order, "decision")
+    verdicts = claims.where(F.col("status").isin("approved", "rejected"))
+    decision, status = F.col("decision"), F.col("status")
+    lenient = (decision == "approve") & (status == "rejected")
+    harsh = (decision == "reject") & (status == "approved")
+    judged = F.count_if(decision.isin("approve", "reject") & status.isNotNull())
+
+    def euros(wrong: Column) -> Column:
+        return F.sum(F.when(wrong, F.col("amount_eur")).otherwise(0)).cast("decimal(28,2)")
+
+    return (
+        greatest_per_key(known, ["model", "claim_id"], order)
+        .join(verdicts, "claim_id", "left")
+        .groupBy("model")
+        .agg(
+            F.count("*").alias("claims"),
+            *[
+                F.avg((decision == value).cast("int")).alias(f"{value}_share")
+                for value in ("approve", "review", "reject")
+            ],
+            judged.alias("judged"),
+            F.count_if(lenient).alias("wrong_approvals"),
+            F.count_if(harsh).alias("wrong_rejections"),
+            euros(lenient).alias("wrongly_approved_eur"),
+            euros(harsh).alias("wrongly_rejected_eur"),
+            F.try_divide(judged - F.count_if(lenient | harsh), judged).alias("agreement"),
+        )
+    )
+
+
 def weekly_mix(decisions: DataFrame, first_weekday: int) -> DataFrame:
     """Per week and decision: count, share and confidence, with the week's and last week's cost."""
     mix = (
@@ -96,19 +130,33 @@ def weekly_mix(decisions: DataFrame, first_weekday: int) -> DataFrame:
 
 
 def latest_week_text(weekly: DataFrame) -> str:
-    """The latest week of :func:`weekly_mix` as a few lines for the operations team."""
+    """The latest week of :func:`weekly_mix` as a few lines for the operations team.
+
+    Decision values beyond the three known ones share one line.
+    """
     latest = F.col("week_start") == weekly.agg(F.max("week_start")).scalar()
-    rows = weekly.where(latest & F.col("decision").isin(*DECISIONS)).collect()
+    count = F.sum("decision_count")
+    or_other = F.when(F.col("decision").isin(*DECISIONS), F.col("decision")).otherwise("other")
+    rows = (
+        weekly.where(latest)
+        .withColumn("decision", or_other)
+        .groupBy("week_start", "week_cost_usd", "previous_week_cost_usd", "decision")
+        .agg(
+            *[F.sum(n).alias(n) for n in ("decision_count", "pct", "slow_count", "breaker_trips")],
+            (F.sum(F.col("mean_confidence") * F.col("decision_count")) / count).alias("confidence"),
+        )
+        .collect()
+    )
     if not rows:
         return "No triage decisions have been recorded.\n"
-    rows.sort(key=lambda row: DECISIONS.index(row.decision))
+    rows.sort(key=lambda row: (*DECISIONS, "other").index(row.decision))
     week, earlier = rows[0], rows[0].previous_week_cost_usd
     comparison = "no figure" if earlier is None else f"${earlier:.2f}"
     lines = [
         f"Claims triage, week of {week.week_start}",
         *(
             f"  {row.decision}: {row.decision_count} ({row.pct:.1f}%), "
-            f"mean confidence {row.mean_confidence:.2f}"
+            f"mean confidence {row.confidence:.2f}"
             for row in rows
         ),
         f"Model cost: ${week.week_cost_usd:.2f} (week before: {comparison})",

@@ -1,13 +1,16 @@
 """Model usage and its cost: per-claim gauges and the dashboard over them."""
 
+from datetime import timedelta
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from opsflow.functions.numbers import band
+from opsflow.operators.period import ALL_TIME, Period
 from opsflow.operators.ranking import greatest_per_key
-from opsflow.sources.commits import KeyedTable
+from opsflow.operators.ticks import STEP, both_edges, each_number, next_tick, slot_of, tick_time
+from opsflow.sources.keyed import KeyedTable, by_id_range
 from opsflow.sources.scratch import materialized
 
 USAGE_COLUMNS = ("input_tokens", "output_tokens", "latency_ms")
@@ -32,8 +35,11 @@ def micro_dollars(input_tokens: Column, output_tokens: Column) -> Column:
 
 def cost_usd(input_tokens: Column, output_tokens: Column) -> Column:
     """The exact cost of tokens in dollars."""
-    millionths = micro_dollars(input_tokens, output_tokens).cast("decimal(20,0)")
-    return (millionths * Decimal("0.000001")).cast("decimal(24,6)")
+    return _dollars(micro_dollars(input_tokens, output_tokens))
+
+
+def _dollars(millionths: Column) -> Column:
+    return (millionths.cast("decimal(20,0)") * Decimal("0.000001")).cast("decimal(24,6)")
 
 
 def total_cost_usd() -> Column:
@@ -46,6 +52,54 @@ def is_breaker_trip() -> Column:
     return (F.col("decision") == "review") & (F.col("confidence") == 0)
 
 
+def totals_per_tick(decisions: DataFrame) -> DataFrame:
+    """How many were ``decided`` and ``rejected`` since the tick before, with trips and cost."""
+    timed = decisions.where(F.col("created_at").isNotNull())
+    return timed.groupBy(next_tick("created_at", STEP).alias("tick")).agg(
+        F.count("*").alias("decided"),
+        F.count_if(F.col("decision") == "reject").alias("rejected"),
+        F.count_if(is_breaker_trip()).alias("trips"),
+        micro_dollars(F.sum("input_tokens"), F.sum("output_tokens")).alias("micro_dollars"),
+    )
+
+
+def cost_timeline(decisions: DataFrame, period: Period = ALL_TIME) -> DataFrame:
+    """Per hour and decision value: the claims whose latest decision it is, and those ones' cost.
+
+    A decision is added at its hour and taken back at that of the claim's next, so the work follows
+    the number of decisions and not that of claims times hours.
+    """
+    hour = timedelta(hours=1)
+    counted = decisions.dropna(subset=["claim_id", "created_at"]).select(
+        *("claim_id", "created_at", "triage_id", "decision"),
+        slot_of("created_at", hour).alias("slot"),
+        micro_dollars(F.col("input_tokens"), F.col("output_tokens")).alias("cost"),
+    )
+    so_far = Period(end=period.end).of(counted, "created_at")
+    replaced = F.lead("slot").over(Window.partitionBy("claim_id").orderBy("slot"))
+    changes = (
+        greatest_per_key(so_far, ["claim_id", "slot"], ["created_at", "triage_id"])
+        .withColumn("replaced", replaced)
+        .select("decision", "cost", both_edges(F.col("slot"), F.col("replaced")))
+        .groupBy("decision", "at")
+        .agg(F.sum("sign").alias("claims"), F.sum(F.col("sign") * F.col("cost")).alias("cost"))
+    )
+    first, last = (counted.agg(end("slot")).scalar() for end in (F.min, F.max))
+    grid = counted.select("decision").distinct().withColumns({"first": first, "last": last})
+    running = Window.partitionBy("decision").orderBy("at")
+    return period.of(
+        grid.withColumn("at", each_number(F.col("first"), F.col("last")))
+        .join(changes, ["decision", "at"], "left")
+        .fillna(0, ["claims", "cost"])
+        .select(
+            tick_time(F.col("at"), hour).alias("tick"),
+            "decision",
+            F.sum("claims").over(running).alias("claims"),
+            _dollars(F.sum("cost").over(running)).alias("cost_usd"),
+        )
+    )
+
+
 def last_decisions(decisions: DataFrame) -> DataFrame:
     """The latest decision on each claim, with unknown usage as 0."""
     order = ["created_at", "triage_id"]
@@ -91,7 +145,8 @@ class GaugeTable:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = KeyedTable(spark, path, self.SCHEMA, ["claim_id", "metric"])
+        key = ["claim_id", "metric"]
+        self._table = KeyedTable(spark, path, self.SCHEMA, key, by_id_range("claim_id"))
 
     def push(self, decisions: DataFrame, push_id: str) -> None:
         """Upsert the gauges of a batch of decisions. Repeating a ``push_id`` does nothing."""

@@ -8,6 +8,9 @@ from pyspark.sql import SparkSession
 # Unlike the default encoding, this one has the statistics that time filters skip by.
 SKIPPABLE_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
+# Writing many small partitions costs by the file, not by the byte, so their tasks stay apart.
+FILE_PER_TASK = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 # Results do not depend on these settings; speed on skewed data and long-running streams does.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",

@@ -6,9 +6,10 @@ already committed is skipped. Nothing is rewritten in place, so a stop at any po
 complete table readable. A table has one writer at a time.
 """
 
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import takewhile
+from itertools import count, takewhile
 from urllib.parse import quote, unquote
 from uuid import uuid4
 
@@ -16,25 +17,31 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from opsflow.operators.bounds import value_range
-from opsflow.operators.joins import join_on
-from opsflow.operators.ranking import greatest_per_key
 from opsflow.session import SKIPPABLE_TIMESTAMPS, overridden
 from opsflow.sources import files
 
+MARKERS_PER_PAGE = 100
+
 
 @dataclass(frozen=True)
 class Commit:
-    """One finished write. It also holds, and supersedes, the ``absorbs`` commits before it."""
+    """One finished write."""
 
     number: int
     name: str
     folder: str
-    absorbs: int
+
+    @property
+    def marker(self) -> str:
+        return f"{self.number:010d}+{self.folder.rpartition('/')[2]}+{quote(self.name, safe='')}"
 
 
 class CommitLog:
-    """The ordered record of the finished writes under ``path``."""
+    """The ordered record of the finished writes under ``path``.
+
+    Markers lie in numbered pages, and all but the latest also under ``names/``. So a writer lists
+    one page at most, however long the table has been in use.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -42,43 +49,77 @@ class CommitLog:
 
     def commits(self) -> list[Commit]:
         """All commits, oldest first."""
-        markers = [m.split("+") for m in files.child_names(self.spark, f"{self.path}/commits")]
-        return [
-            Commit(int(number), unquote(name), f"{self.path}/data/{folder}", int(absorbs))
-            for number, absorbs, folder, name in markers
-        ]
+        return [commit for page in range(self._pages()) for commit in self._list(f"commits/{page}")]
+
+    def latest(self) -> Commit | None:
+        """The last commit, if there is one."""
+        pages = reversed(range(self._pages()))
+        return next((c for page in pages for c in reversed(self._list(f"commits/{page}"))), None)
 
     def find(self, name: str) -> Commit | None:
         """The commit of this name, if there is one."""
-        return next((commit for commit in self.commits() if commit.name == name), None)
+        found = [*self._list(self._filed_under(name)), self.latest()]
+        return next((commit for commit in found if commit and commit.name == name), None)
+
+    def note(self, commit: Commit | None) -> str:
+        """The text that was committed with a write; empty for no commit."""
+        return files.read_text(self.spark, f"{commit.folder}/_note") if commit else ""
 
     def new_folder(self) -> str:
         """An unused folder to write to. Readers ignore it until it is committed."""
         return f"{self.path}/data/{uuid4().hex}"
 
-    def write(self, rows: DataFrame) -> str:
+    def write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Write ``rows`` to a new, uncommitted folder and return that."""
         folder = self.new_folder()
         with overridden(rows.sparkSession, SKIPPABLE_TIMESTAMPS):
-            rows.write.parquet(folder)
+            rows.write.parquet(folder, partitionBy=list(partition_by))
         return folder
 
-    def commit(self, name: str, folder: str, absorbs: int = 0) -> Commit:
+    def commit(self, name: str, folder: str, note: str | None = None) -> Commit:
         """Make a folder from :meth:`new_folder` count."""
-        number = len(self.commits())
-        marker = f"{number:010d}+{absorbs}+{folder.rpartition('/')[2]}+{quote(name, safe='')}"
-        files.write_text(self.spark, f"{self.path}/commits/{marker}")
-        return Commit(number, name, folder, absorbs)
-
-    def scan(self, commits: Sequence[Commit], schema: StructType) -> DataFrame:
-        """The rows stored by ``commits``."""
-        if not commits:
+        if note is not None:
+            files.write_text(self.spark, f"{folder}/_note", note)
+        if previous := self.latest():
+            self._mark(self._filed_under(previous.name), previous)
+        commit = Commit(previous.number + 1 if previous else 0, name, folder)
+        self._mark(f"commits/{commit.number // MARKERS_PER_PAGE}", commit)
+        return commit
+
+    def scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        """The rows in ``folders`` and below them."""
+        if not folders:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
             return self.spark.range(1).select(*nulls).limit(0)
-        return self.spark.read.schema(schema).parquet(*[commit.folder for commit in commits])
+        # By default Spark would list each of many small folders in a task of its own.
+        tasks = str(self.spark.sparkContext.defaultParallelism)
+        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
+        with overridden(self.spark, listing):
+            return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+
+    def _pages(self) -> int:
+        def is_missing(page: int) -> bool:
+            return not files.exists(self.spark, f"{self.path}/commits/{page}")
+
+        beyond = next(2**power - 1 for power in count() if is_missing(2**power - 1))
+        return bisect_left(range(beyond), True, lo=(beyond + 1) // 2, key=is_missing)
+
+    def _filed_under(self, name: str) -> str:
+        return f"names/name={quote(name, safe='')}"
+
+    def _mark(self, place: str, commit: Commit) -> None:
+        files.write_text(self.spark, f"{self.path}/{place}/{commit.marker}")
+
+    def _list(self, place: str) -> list[Commit]:
+        markers = [m.split("+") for m in files.child_names(self.spark, f"{self.path}/{place}")]
+        return [
+            Commit(int(number), unquote(name), f"{self.path}/data/{folder}")
+            for number, folder, name in markers
+        ]
 
 
-def _conformed(schema: StructType) -> list[Column]:
+def conformed(schema: StructType) -> list[Column]:
+    """Selects the columns of ``schema`` with its types."""
     return [F.col(field.name).cast(field.dataType) for field in schema]
 
 
@@ -92,108 +133,26 @@ class AppendTable:
     def read(self, before: str | None = None) -> DataFrame:
         """All committed rows, or those from ``before`` the append of that name."""
         commits = takewhile(lambda commit: commit.name != before, self.log.commits())
-        return self.log.scan(list(commits), self.schema)
-
-    def append(self, rows: DataFrame, name: str, note: str | None = None) -> DataFrame:
-        """Append ``rows`` unless ``name`` is committed; returns the rows stored under that name."""
-        commit = self.log.find(name)
-        if commit is None:
-            folder = self.log.write(rows.select(*_conformed(self.schema)))
-            if note is not None:
-                files.write_text(self.log.spark, f"{folder}/_note", note)
-            commit = self.log.commit(name, folder)
-        return self.log.scan([commit], self.schema)
+        return self.log.scan([commit.folder for commit in commits], self.schema)
+
+    def append(
+        self, rows: DataFrame, name: str, note: Callable[[DataFrame], str] | None = None
+    ) -> DataFrame:
+        """Append ``rows`` unless ``name`` is committed; returns the rows stored under that name.
+
+        ``note`` makes of the written rows a text that is committed with them.
+        """
+        if commit := self.log.find(name):
+            return self.log.scan([commit.folder], self.schema)
+        folder = self.log.write(rows.select(*conformed(self.schema)))
+        stored = self.log.scan([folder], self.schema)
+        self.log.commit(name, folder, note(stored) if note else None)
+        return stored
 
     def append_missing(self, rows: DataFrame, key: str) -> DataFrame:
         """Append those of ``rows`` whose ``key`` the table does not have yet."""
         return self.append(rows.join(self.read(), key, "left_anti"), uuid4().hex)
 
-    def notes(self) -> list[str]:
-        """The note of every append, for a table whose appends all carry one."""
-        return [files.read_text(self.log.spark, f"{c.folder}/_note") for c in self.log.commits()]
-
-
-class KeyedTable:
-    """A table with one row per key, changed by upserts.
-
-    An upsert writes only its own rows, and a read takes each key's latest. To keep reads short,
-    every ``fan_in``-th upsert is written together with the ones before it, sorted by key, and those
-    larger writes are combined in turn. Put a column that grows with time first in ``key``: lookups
-    skip files by it.
-    """
-
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], fan_in: int = 8
-    ):
-        self.log = CommitLog(spark, path)
-        self.schema = StructType.fromDDL(schema)
-        self.key = list(key)
-        self.fan_in = fan_in
-        self._stored_schema = StructType.fromDDL(f"{schema}, _commit bigint, _deleted boolean")
-
-    def read(self) -> DataFrame:
-        """The current rows. Filters on key columns reach the files."""
-        return self._current(lambda versions: versions)
-
-    def lookup(self, rows: DataFrame) -> DataFrame:
-        """The current rows that share their key with one of ``rows``, which is read twice."""
-        if not self.log.commits():
-            return self.read()
-        first = F.col(self.key[0])
-        nearby = first.between(*value_range(rows, first)) | first.isNull()
-        keys = rows.select(*self.key)
-        return self._current(lambda stored: join_on(stored.where(nearby), keys, self.key, "semi"))
-
-    def with_stored(self, rows: DataFrame) -> DataFrame:
-        """Add to ``rows`` the struct ``stored``: the table's row with the same key, or null."""
-        stored = self.lookup(rows).select(*self.key, F.struct(*self.schema.names).alias("stored"))
-        return join_on(rows, stored, self.key, "left")
-
-    def unseen(self, rows: DataFrame) -> DataFrame:
-        """Those of ``rows`` whose key the table does not have."""
-        return join_on(rows, self.lookup(rows).select(*self.key), self.key, "anti")
-
-    def outranking(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
-        """:meth:`with_stored`, kept to the rows that are new or greater in ``order``."""
-        stored_rank = F.struct(*[F.col("stored")[column].alias(column) for column in order])
-        return self.with_stored(rows).where(
-            F.col("stored").isNull() | (F.struct(*order) > stored_rank)
-        )
-
-    def upsert(self, rows: DataFrame, name: str, delete_if: Column | None = None) -> None:
-        """Store ``rows``, one per key, unless ``name`` is committed.
-
-        Rows for which ``delete_if`` holds remove their key instead.
-        """
-        commits = self.log.commits()
-        if any(commit.name == name for commit in commits):
-            return
-        number = len(commits)
-        changes = rows.select(
-            *_conformed(self.schema),
-            F.lit(number).cast("bigint").alias("_commit"),
-            (F.lit(False) if delete_if is None else delete_if).alias("_deleted"),
-        )
-        combined = 1
-        while (number + 1) % (combined * self.fan_in) == 0:
-            combined *= self.fan_in
-        if combined > 1:
-            absorbed = _not_superseded(commits[1 - combined :])
-            together = self.log.scan(absorbed, self._stored_schema).unionByName(changes)
-            changes = greatest_per_key(together, self.key, ["_commit"]).orderBy(*self.key)
-        self.log.commit(name, self.log.write(changes), absorbs=combined - 1)
-
-    def _current(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        commits = _not_superseded(self.log.commits())
-        rows = narrow(self.log.scan(commits, self._stored_schema))
-        if len(commits) > 1:
-            rows = greatest_per_key(rows, self.key, ["_commit"])
-        return rows.where(~F.col("_deleted")).select(*self.schema.names)
-
-
-def _not_superseded(commits: Sequence[Commit]) -> list[Commit]:
-    kept, index = [], len(commits) - 1
-    while index >= 0:
-        kept.append(commits[index])
-        index -= commits[index].absorbs + 1
-    return kept
+    def latest_note(self) -> str:
+        """The note of the last append, for a table whose appends all carry one; else empty."""
+        return self.log.note(self.log.latest())

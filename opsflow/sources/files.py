@@ -6,21 +6,22 @@ from pyspark.sql import SparkSession
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds ``path``, and the path in its terms."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    fs, location = locate(spark, path)
+    return fs.exists(location)
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside ``folder``; none if it does not exist."""
     fs, location = locate(spark, folder)
     if not fs.exists(location):
         return []
-    # Fetched as one text, "{<path>,<path>}", since a call per entry is slow for long listings.
-    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(fs.listStatus(location))
-    if len(paths) == 0:
-        return []
-    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
-    return sorted(f",{listing[1:-1]}".split(f",{paths[0].getParent().toString()}/")[1:])
+    return sorted(status.getPath().getName() for status in fs.listStatus(location))
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:

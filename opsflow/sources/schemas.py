@@ -96,6 +96,17 @@ CLUSTER_OBJECTS = f"""
     canary struct<deployment string, release string, weight int>
 """
 
+EMPLOYERS = "employer_id bigint, name string, segment string"
+
+ENROLMENTS = """
+    enrolment_id bigint, member_id bigint, employer_id bigint, start_date date, end_date date,
+    monthly_premium_eur decimal(10,2)
+"""
+
+LOG_DELIVERIES = """
+    ts timestamp, namespace string, pod string, container string, line string, batch_no int
+"""
+
 BY_TABLE = {
     "raw_claims": RAW_CLAIMS,
     "triage_claims": TRIAGE_CLAIMS,
@@ -109,4 +120,7 @@ BY_TABLE = {
     "billing_export": BILLING_EXPORT,
     "security_events": SECURITY_EVENTS,
     "cluster_objects": CLUSTER_OBJECTS,
+    "employers": EMPLOYERS,
+    "enrolments": ENROLMENTS,
+    "log_deliveries": LOG_DELIVERIES,
 }

@@ -1,20 +1,19 @@
 """Threshold alerts, evaluated as samples arrive."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsflow.functions.logic import any_of
 from opsflow.functions.times import instant, shifted
-from opsflow.operators.bounds import value_range
 from opsflow.operators.joins import join_on, union_all
 from opsflow.operators.series import LOOKBACK, SERIES, observed
 from opsflow.operators.ticks import STEP, next_tick
 from opsflow.plans.alerts import evaluation
 from opsflow.plans.alerts.evaluation import AlertRule, Threshold
-from opsflow.sources.commits import KeyedTable
+from opsflow.sources.keyed import KeyedTable, by_day
 from opsflow.sources.schemas import METRIC_SAMPLES
 from opsflow.sources.scratch import materialized
 from opsflow.streaming.job import MergingJob
@@ -31,7 +30,8 @@ class AlertStateStream(MergingJob):
 
     Each batch evaluates its series again from their earliest new sample on, and continues a hold
     from the state stored one tick before. For samples in order that is the last few ticks. A late
-    sample reaches further back, and may start, join or break runs there.
+    sample may start, join or break runs further back. Only the days that the batch touches are
+    read, and the days after them for as long as a changed run goes on.
     """
 
     def __init__(self, spark: SparkSession, root: str, rules: Sequence[AlertRule]):
@@ -39,41 +39,53 @@ class AlertStateStream(MergingJob):
         if not all(isinstance(rule.condition, Threshold) for rule in rules):
             raise ValueError("only threshold rules can be evaluated on a stream")
         self.rules = rules
-        self._states = KeyedTable(spark, f"{root}/states", _STATES, _KEY)
-        self._samples = KeyedTable(spark, f"{root}/samples", METRIC_SAMPLES, ["ts", *SERIES])
+        self._states = KeyedTable(spark, f"{root}/states", _STATES, _KEY, by_day("tick"))
+        self._samples = KeyedTable(
+            spark, f"{root}/samples", METRIC_SAMPLES, ["ts", *SERIES], by_day("ts")
+        )
 
     def merge(self, batch: DataFrame, name: str) -> None:
         watched = batch.where(any_of(rule.condition.selector for rule in self.rules))
         with materialized(observed(watched).distinct()) as arrived:
             self._samples.upsert(arrived, name)
-            self._states.upsert(self._revisions(arrived), name, F.col("state").isNull())
+            reached = F.explode(F.array(by_day("ts"), by_day(shifted("ts", LOOKBACK + STEP))))
+            days = _distinct(arrived, reached)
+            while days:
+                with materialized(self._revisions(arrived, days)) as revisions:
+                    continued = _distinct(revisions, by_day(shifted("tick", STEP)))
+                    if continued <= days:
+                        self._states.upsert(revisions, name, F.col("state").isNull())
+                        return
+                days |= continued
 
     def read(self, as_of: datetime) -> DataFrame:
         """The states up to ``as_of``. Later ones only assume that no newer sample will come."""
         return self._states.read().where(F.col("tick") <= instant(as_of))
 
-    def _revisions(self, arrived: DataFrame) -> DataFrame:
-        """The states that ``arrived`` adds or changes, and with null figures those it ends."""
+    def _revisions(self, arrived: DataFrame, days: set[int]) -> DataFrame:
+        """The states on ``days`` that ``arrived`` adds, changes or, without figures, ends."""
         first_affected = next_tick(F.min("ts"), STEP).alias("since")
         affected = arrived.groupBy(F.col("labels").alias("series")).agg(first_affected)
-        earliest = next_tick(F.lit(value_range(arrived, "ts")[0]).cast("timestamp"), STEP)
-        tick, since = F.col("tick"), F.col("since")
+        with_eves = days | {day - 1 for day in days}
+
+        def is_revised(ts: Column) -> Column:
+            return (ts >= F.col("since")) & by_day(ts).isin(days)
+
+        def leads_in(ts: str, length: timedelta) -> Column:
+            return (shifted(ts, length) >= F.col("since")) & (
+                by_day(ts).isin(days) | by_day(shifted(ts, length)).isin(days)
+            )
 
         samples = (
-            self._samples.read()
-            .where(F.col("ts") > shifted(earliest, -LOOKBACK))
+            self._samples.read(with_eves)
             .transform(join_on, affected.withColumnRenamed("series", "labels"), ["labels"])
-            .where(F.col("ts") > shifted(since, -LOOKBACK))
+            .where(leads_in("ts", LOOKBACK))
         )
         holding = join_on(evaluation.threshold_ticks(samples, self.rules), affected, ["series"])
-        stored = (
-            self._states.read()
-            .where(tick >= shifted(earliest, -STEP))
-            .transform(join_on, affected, ["series"])
-            .where(tick >= shifted(since, -STEP))
-        )
+        stored = join_on(self._states.read(with_eves), affected, ["series"])
+        stored, revised = stored.where(leads_in("tick", STEP)), is_revised(F.col("tick"))
         current = evaluation.states(
-            union_all([stored.where(tick < since), holding.where(tick >= since)]), self.rules
+            union_all([stored.where(~revised), holding.where(revised)]), self.rules
         )
         before = stored.select(*_KEY, F.struct(*_FIGURES).alias("before"))
         after = current.select(*_KEY, F.struct(*_FIGURES).alias("after"))
@@ -82,3 +94,7 @@ class AlertStateStream(MergingJob):
             .where(~F.col("after").eqNullSafe(F.col("before")))
             .select(*_KEY, "after.*")
         )
+
+
+def _distinct(rows: DataFrame, day: Column) -> set[int]:
+    return {number for (number,) in rows.select(day).distinct().collect()}

@@ -9,16 +9,19 @@ from opsflow.functions import json
 from opsflow.functions.logic import first_that_holds, is_true
 from opsflow.functions.text import matches_whole
 from opsflow.functions.times import iso_date
-from opsflow.operators.joins import salted_join, union_all
+from opsflow.operators.joins import narrowed, salted_join, union_all
 from opsflow.plans.triage import context, rules
 from opsflow.plans.triage.reports import SUBMITTED_CHANNEL
-from opsflow.sources.commits import KeyedTable
+from opsflow.sources.commits import AppendTable
+from opsflow.sources.keyed import KeyedTable, by_day, by_id_range
 from opsflow.sources.scratch import materialized
 from opsflow.sources.tables import messages_on, read_table
 from opsflow.streaming.job import MergingJob
 
 MAX_DEAD_LETTERS = 10
 
+_OUTPUTS = {"accepted": "claim_id bigint", "dead_letters": "reason string, body string"}
+_DEPTHS = "batch string, depth bigint, alert boolean"
 _CLOCK = r"([01][0-9]|2[0-3]):[0-5][0-9]"
 _ZONED_TIME = rf"T{_CLOCK}:[0-5][0-9](\.[0-9]+)?(Z|[+-]{_CLOCK})"
 
@@ -30,8 +33,8 @@ def _is_instant(text: Column) -> Column:
     return iso_date(day).isNotNull() & matches_whole(time, _ZONED_TIME)
 
 
-def validate_events(events: DataFrame, claims: DataFrame) -> DataFrame:
-    """Add each event's ``claim_id``, and the ``reason`` if it cannot be processed."""
+def parse_events(events: DataFrame) -> DataFrame:
+    """Add each event's ``claim_id``, and the ``reason`` if its body is at fault."""
     well_formed = is_true(
         F.col("claim_id").isNotNull()
         & json.integer_at("doc", "member_id").isNotNull()
@@ -39,13 +42,17 @@ def validate_events(events: DataFrame, claims: DataFrame) -> DataFrame:
         & _is_instant(json.string_at("doc", "timestamp"))
     )
     fault = first_that_holds({"malformed": F.col("doc").isNull(), "bad_field": ~well_formed})
-    parsed = (
+    return (
         json.with_json_object(events, "body")
         .withColumn("claim_id", json.integer_at("doc", "claim_id"))
         .withColumn("reason", fault)
         .drop("doc")
     )
-    known = claims.select("claim_id", F.lit(True).alias("known"))
+
+
+def check_claims_exist(parsed: DataFrame, claims: DataFrame) -> DataFrame:
+    """Give a ``reason`` also to the well-formed events whose claim is unknown."""
+    known = narrowed(claims, parsed, "claim_id").select("claim_id", F.lit(True).alias("known"))
     unknown = F.when(F.col("known").isNull(), "unknown_claim")
     return (
         salted_join(parsed, known, ["claim_id"], spread_by="message_id", how="left")
@@ -66,23 +73,23 @@ class ClaimEventRouter(MergingJob):
         super().__init__(spark, root)
         self.data_dir = data_dir
         self.max_depth = max_depth
-        # Copies of a message share its time, so only that stretch is searched for earlier ones.
+        # Copies of a message share its time, so only that day is searched for earlier ones.
         message, key = "message_id bigint, received_at timestamp", ["received_at", "message_id"]
-        self.accepted = KeyedTable(spark, f"{root}/accepted", f"{message}, claim_id bigint", key)
-        self.dead_letters = KeyedTable(
-            spark, f"{root}/dead_letters", f"{message}, reason string, body string", key
-        )
-        self.depths = KeyedTable(
-            spark, f"{root}/depths", "batch string, depth bigint, alert boolean", ["batch"]
+        self.accepted, self.dead_letters = (
+            KeyedTable(spark, f"{root}/{name}", f"{message}, {rest}", key, by_day("received_at"))
+            for name, rest in _OUTPUTS.items()
         )
+        self.depths = AppendTable(spark, f"{root}/depths", _DEPTHS)
 
     def merge(self, batch: DataFrame, name: str) -> None:
         claims = read_table(self.spark, self.data_dir, "triage_claims")
         arrived = messages_on(batch, SUBMITTED_CHANNEL)
         keys = messages_on(batch.select("channel", *self.accepted.key), SUBMITTED_CHANNEL)
         routed = union_all(output.lookup(keys) for output in (self.accepted, self.dead_letters))
-        new = arrived.join(routed, "message_id", "anti")
-        with materialized(validate_events(new, claims)) as events:
+        with (
+            materialized(parse_events(arrived.join(routed, "message_id", "anti"))) as parsed,
+            materialized(check_claims_exist(parsed, claims)) as events,
+        ):
             accepted = events.where(F.col("reason").isNull())
             # Handled before they are marked as accepted, after which a retry would not see them.
             self.handle(accepted, name)
@@ -100,10 +107,12 @@ class ClaimEventRouter(MergingJob):
         return letters.withColumn("depth_alert", depth > self.max_depth)
 
     def _record_depth(self, name: str) -> None:
-        depth = self.dead_letters.read().count()
+        if self.depths.log.find(name):
+            return
+        depth = int(self.depths.latest_note() or 0) + self.dead_letters.upserted(name).count()
         entry = {"batch": name, "depth": depth, "alert": depth > self.max_depth}
-        row = self.spark.range(0, 1, numPartitions=1)
-        self.depths.upsert(row.select(*[F.lit(v).alias(k) for k, v in entry.items()]), name)
+        row = self.spark.range(0, 1, 1, 1).select(*[F.lit(v).alias(k) for k, v in entry.items()])
+        self.depths.append(row, name, note=lambda _: str(depth))
         if entry["alert"]:
             logger.warning("%d claim events are waiting in the dead-letter store", depth)
 
@@ -118,17 +127,15 @@ class ClaimTriageStream(ClaimEventRouter):
             f"{root}/decisions",
             "claim_id bigint, member_id bigint, decision string, reason string, message_id bigint",
             ["claim_id"],
+            by_id_range("claim_id"),
         )
 
     def handle(self, accepted: DataFrame, name: str) -> None:
         claims = read_table(self.spark, self.data_dir, "triage_claims")
         policies = read_table(self.spark, self.data_dir, "member_policies")
         first_messages = accepted.groupBy("claim_id").agg(F.min("message_id").alias("message_id"))
-        undecided = self.decisions.unseen(first_messages).join(claims, "claim_id")
-        with materialized(undecided) as chosen:
-            # Histories are built for this batch's members only.
-            members = chosen.select("member_id").distinct()
-            theirs = salted_join(claims, members, ["member_id"], spread_by="claim_id", how="semi")
-            decided = rules.decide(context.claim_context(chosen, theirs, policies))
+        named = narrowed(claims, accepted, "claim_id")
+        with materialized(self.decisions.unseen(first_messages).join(named, "claim_id")) as chosen:
+            decided = rules.decide(context.claim_context(chosen, claims, policies))
             messages = chosen.select("claim_id", "message_id")
             self.decisions.upsert(decided.join(messages, "claim_id"), name)

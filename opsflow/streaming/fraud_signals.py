@@ -10,10 +10,12 @@ from opsflow.clock import in_utc
 from opsflow.functions.times import instant
 from opsflow.plans.claims import models
 from opsflow.sources import files
-from opsflow.sources.commits import KeyedTable
+from opsflow.sources.keyed import KeyedTable, by_hash, by_id_range
 from opsflow.sources.scratch import materialized
 from opsflow.streaming.job import MergingJob
 
+MEMBER_PARTITIONS = 16
+
 _COUNTED_CLAIMS = """
     claim_id bigint, created_at_ts timestamp, claim_amount decimal(18,2), member_id string,
     status string
@@ -38,12 +40,19 @@ class FraudSignalStream(MergingJob):
         root: str,
         as_of: date | datetime,
         limits: models.FraudLimits = models.FRAUD_LIMITS,
+        member_partitions: int = MEMBER_PARTITIONS,
     ):
-        """``as_of`` places the window of a new table; :meth:`advance` moves an existing one."""
+        """``as_of`` places the window of a new table; :meth:`advance` moves an existing one.
+
+        Choose ``member_partitions`` once, for about a million active members in each.
+        """
         super().__init__(spark, root)
         self.limits = limits
-        self.signals = KeyedTable(spark, f"{root}/signals", _SIGNALS, ["member_id"])
-        self._claims = KeyedTable(spark, f"{root}/counted_claims", _COUNTED_CLAIMS, ["claim_id"])
+        by_member = by_hash("member_id", member_partitions)
+        self.signals = KeyedTable(spark, f"{root}/signals", _SIGNALS, ["member_id"], by_member)
+        self._claims = KeyedTable(
+            spark, f"{root}/counted_claims", _COUNTED_CLAIMS, ["claim_id"], by_id_range("claim_id")
+        )
         recorded = files.child_names(spark, f"{root}/as_of")
         self.as_of = date.fromisoformat(recorded[-1]) if recorded else in_utc(as_of).date()
 

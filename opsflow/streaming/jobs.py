@@ -5,6 +5,7 @@ which it must have to itself. It processes what has arrived since its last run a
 table; with ``follow`` it goes on until it is stopped.
 """
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from opsflow.plans.alerts.rules import infrastructure_gauge_rules
 from opsflow.plans.security.runtime import detection_rules
 from opsflow.streaming.alert_states import AlertStateStream
 from opsflow.streaming.claim_events import ClaimEventRouter, ClaimTriageStream
-from opsflow.streaming.fraud_signals import FraudSignalStream
+from opsflow.streaming.fraud_signals import MEMBER_PARTITIONS, FraudSignalStream
 from opsflow.streaming.job import read_stream
 from opsflow.streaming.log_ingest import LogIngest, tail_files
 from opsflow.streaming.log_rates import ClosedErrorWindows, ErrorRateStream
@@ -46,9 +47,10 @@ def track_fraud_signals(
     output_dir: str,
     as_of: datetime = DEFAULT_AS_OF,
     follow: bool = False,
+    member_partitions: int = MEMBER_PARTITIONS,
 ) -> DataFrame:
     """Keep members' fraud signals current. A run with a later ``as_of`` moves the window on."""
-    job = FraudSignalStream(spark, output_dir, as_of)
+    job = FraudSignalStream(spark, output_dir, as_of, member_partitions=member_partitions)
     claims = read_stream(spark, inbox, "raw_claims")
     job.run(claims)
     job.advance(as_of)
@@ -93,12 +95,14 @@ def track_threats(
     namespace: str = APPLICATION_NAMESPACE,
     lateness: timedelta | None = None,
     follow: bool = False,
+    allowed_addresses: Sequence[str] = (),
 ) -> DataFrame:
     """Run the detection rules on arriving kernel events, by default however late they are."""
+    rules = detection_rules(namespace, allowed_addresses)
     if lateness is None:
-        job = ThreatStream(spark, output_dir, detection_rules(namespace))
+        job = ThreatStream(spark, output_dir, rules)
     else:
-        job = TimelyThreatStream(spark, output_dir, detection_rules(namespace), lateness)
+        job = TimelyThreatStream(spark, output_dir, rules, lateness)
     job.run(read_stream(spark, inbox, "security_events"), follow)
     return job.read()
 

@@ -1,8 +1,8 @@
 """Container log files into a labelled log table.
 
 Files lie at ``<folder>/<namespace>_<pod>/<container>/<file>``, with percent-escapes in names as
-needed. Each line is an ISO 8601 time, a space and the message. A file is read once, so it should
-appear only when it is complete, as rotated logs do.
+needed and a lone ``%`` for an empty name. Each line is an ISO 8601 time, a space and the message.
+A file is read once, so it should appear only when it is complete, as rotated logs do.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +14,7 @@ from opsflow.sources.commits import AppendTable
 from opsflow.sources.tables import objects_of, read_table
 from opsflow.streaming.job import FILES_PER_BATCH, MergingJob
 
+EMPTY_NAME = "%"
 POD_LABELS = ("app", "team")
 LABELLED_LOGS = """
     ts timestamp, namespace string, pod string, container string, app string, team string,
@@ -31,7 +32,8 @@ def tail_files(
 
 def _unescaped(name: Column) -> Column:
     """``name`` with percent-escapes decoded. Unlike in web forms, a plus is no space."""
-    return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
+    decoded = F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    return F.when(name == EMPTY_NAME, "").otherwise(F.coalesce(decoded, name))
 
 
 def label_lines(lines: DataFrame, objects: DataFrame) -> DataFrame:

@@ -4,10 +4,11 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from opsflow.plans.logs import rates
-from opsflow.sources.commits import KeyedTable
+from opsflow.session import overridden
+from opsflow.sources.keyed import KeyedTable, by_day
 from opsflow.sources.scratch import materialized
 from opsflow.streaming.job import MergingJob, StreamingJob
 
@@ -19,7 +20,8 @@ class ErrorRateStream(MergingJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self._counts = KeyedTable(spark, f"{root}/counts", _COUNTS, ["tick", "namespace", "pod"])
+        key = ["tick", "namespace", "pod"]
+        self._counts = KeyedTable(spark, f"{root}/counts", _COUNTS, key, by_day("tick"))
 
     def merge(self, batch: DataFrame, name: str) -> None:
         total = F.col("error_lines") + F.coalesce("stored.error_lines", F.lit(0))
@@ -35,13 +37,21 @@ class ErrorRateStream(MergingJob):
 class ClosedErrorWindows(StreamingJob):
     """Appends each window once, ``lateness`` after its end, for readers that cannot take updates.
 
-    Lines that arrive later than that may be left out.
+    After each batch, the windows close that ended more than ``lateness`` before the newest error
+    line so far. A late line counts only in those of its windows that are still open.
     """
 
     def __init__(self, spark: SparkSession, root: str, lateness: timedelta):
         super().__init__(spark, root)
         self.lateness = lateness
 
+    def start(self, stream: DataFrame, follow: bool = True) -> StreamingQuery:
+        # To allow chains of stateful operators, Spark would judge lateness by the watermark of one
+        # batch earlier. Lines would then count in closed windows whenever there is a backlog.
+        prompt_closing = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
+        with overridden(stream.sparkSession, prompt_closing):
+            return super().start(stream, follow)
+
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         counts = rates.error_counts(stream, lateness=self.lateness)
         return counts.writeStream.format("parquet").option("path", f"{self.root}/counts")

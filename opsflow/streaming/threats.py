@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from opsflow.functions.times import interval
 from opsflow.plans.security.runtime import DetectionRule, match_rules
-from opsflow.sources.commits import KeyedTable
+from opsflow.sources.keyed import KeyedTable, by_day
 from opsflow.sources.scratch import materialized
 from opsflow.streaming.job import MergingJob, StreamingJob
 
@@ -24,9 +24,9 @@ class ThreatStream(MergingJob):
     def __init__(self, spark: SparkSession, root: str, rules: Sequence[DetectionRule]):
         super().__init__(spark, root)
         self.rules = rules
-        # Copies of an event share its time, so only that stretch is searched for earlier ones.
+        # Copies of an event share its time, so only that day is searched for earlier ones.
         key = ["ts", "event_id", "rule"]
-        self._findings = KeyedTable(spark, f"{root}/findings", _FINDINGS, key)
+        self._findings = KeyedTable(spark, f"{root}/findings", _FINDINGS, key, by_day("ts"))
 
     def merge(self, batch: DataFrame, name: str) -> None:
         with materialized(match_rules(batch, self.rules).distinct()) as findings:

@@ -1,6 +1,7 @@
 """Comparison of Spark results with DuckDB's and with hand-written rows."""
 
 import math
+import re
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
@@ -51,6 +52,15 @@ def assert_same_rows(got: Iterable[tuple], want: Iterable[tuple]) -> None:
     assert len(got) == len(want), f"got {len(got)} rows, expected {len(want)}"
 
 
+def _kind(arrow_type: pa.DataType) -> str:
+    """A type without its width or precision. DuckDB sums integers to decimals without places."""
+    if pa.types.is_list(arrow_type):
+        return f"list of {_kind(arrow_type.value_type)}"
+    if pa.types.is_decimal(arrow_type) and arrow_type.scale == 0:
+        return "int"
+    return re.match("[a-z]+", str(arrow_type))[0]
+
+
 def assert_matches_sql(
     result: DataFrame, sql: str, data_dir: str, open_columns: Sequence[str] = ()
 ) -> None:
@@ -60,4 +70,6 @@ def assert_matches_sql(
         assert all(value not in (None, "") for value in got[column].to_pylist())
     got = got.drop_columns(list(open_columns))
     assert got.column_names == want.column_names
+    assert list(map(_kind, got.schema.types)) == list(map(_kind, want.schema.types))
+    assert len(want), "no rows to compare"
     assert_same_rows(rows_of(got), rows_of(want))

@@ -507,6 +507,26 @@ def _cluster_objects(dice: Dice) -> list:
     ]
 
 
+def _cover(dice: Dice) -> dict[str, list]:
+    days = [ago(days=days).date() for days in (-9, 0, 1, 2, 3, 15, 44, 45, 364, 365, 800)]
+    terms = [
+        (n, dice.randrange(14), dice.pick(None, 1, 2, 3, 404), dice.choice(days))
+        + (dice.pick(None, None, *days), dice.pick(None, 0, -5, 31, 99.99))
+        for n in range(50)
+    ]
+    employers = [(n, None, dice.pick(None, "", "micro", "Micro")) for n in range(1, 6)]
+    return {"enrolments": terms, "employers": employers}
+
+
+def _log_deliveries(dice: Dice) -> list:
+    def line(batch: int) -> tuple:
+        minutes = 15 * (5 - batch) + dice.randrange(35)
+        ts = ago(minutes=minutes, microseconds=dice.pick(0, 0, 0, 1, -1, 30_000_000))
+        return ts, "default", dice.choice(PODS), "main", dice.pick("ERROR", "ERROR", "error"), batch
+
+    return dice.with_copies([line(batch) for batch in (1, 2, 4, 5) for _ in range(60)])
+
+
 def odd_tables(seed: int) -> dict[str, list]:
     """Rows for every input table."""
     dice = Dice(seed)
@@ -520,4 +540,6 @@ def odd_tables(seed: int) -> dict[str, list]:
         "billing_export": _charges(dice),
         "security_events": _security_events(dice),
         "cluster_objects": _cluster_objects(dice),
+        **_cover(dice),
+        "log_deliveries": _log_deliveries(dice),
     }

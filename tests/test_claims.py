@@ -180,7 +180,11 @@ def test_stored_terms_serve_later_queries_in_any_inflection(spark, tables, tmp_p
 
 @pytest.mark.parametrize(
     "forms",
-    ["lens lenses", "headache headaches", "advise advised advising", "fit fitted fittings"],
+    [
+        *("lens lenses", "headache headaches", "advise advised advising", "fit fitted fittings"),
+        *("admit admitted admitting", "refer referred", "occur occurred", "cancel cancelled"),
+        *("visit visited", "offer offered", "limit limited", "assist assisted", "twist twisted"),
+    ],
 )
 def test_forms_of_a_word_find_each_other(forms):
     assert all(set(forms.split()) <= search.word_forms(word) for word in forms.split())
@@ -189,3 +193,26 @@ def test_forms_of_a_word_find_each_other(forms):
 def test_unrelated_words_stay_apart():
     assert "car" not in search.word_forms("caring")
     assert "caring" not in search.word_forms("car")
+    assert search.word_forms("news") == {"news"} and "news" not in search.word_forms("new")
+    assert search.word_forms("specialist") == {"specialist", "specialists"}
+    assert search.word_forms("physiotherapies") == {"physiotherapy", "physiotherapies"}
+
+
+def test_a_day_that_has_become_empty_loses_its_extract(spark, table, tmp_path):
+    warehouse, day = ClaimsWarehouse(spark, str(tmp_path)), ago(days=1).date()
+    rows = [(n, "m", 5, "", "pending", ago(days=n)) for n in (1, 2)]
+    warehouse.extract(table("raw_claims", rows))
+    warehouse.extract(table("raw_claims", rows[1:]), day)
+    assert rows_of(warehouse.read_extracts(), "id") == [(2,)]
+    warehouse.load()
+    assert day not in warehouse.loaded_days()
+
+
+def test_a_member_id_is_an_integer_if_it_is_written_as_one(spark, tables):
+    members = ["1" * 40, "1000000000000000000.0", "7.0", "7"]
+    forms = [
+        (n, "claims.post", ago(), None, f'{{"member_id": 1.5, "member_id": {member}, "amount": 1}}')
+        for n, member in enumerate(members)
+    ]
+    results = sorted(rows_of(jobs.claim_intake(spark, tables(inbound_messages=forms))))
+    assert [row[3] for row in results] == ["1" * 40, None, None, "7"]

@@ -43,8 +43,9 @@ def test_the_last_of_a_repeated_key_counts_at_any_depth(check):
 
 
 def test_fields_are_not_converted_between_json_types(check):
-    readers = (json.string_at, json.number_at, json.integer_at, json.integer_text_at)
-    found = F.array(*[read("doc", "a").isNotNull().cast("int") for read in readers])
+    values = [read("doc", "a") for read in (json.string_at, json.number_at, json.integer_at)]
+    values.append(json.integer_text_at("doc", "x", "a"))
+    found = F.array(*[value.isNotNull().cast("int") for value in values])
     cases = {
         '"7"': [1, 0, 0, 0],
         "7": [0, 1, 1, 1],

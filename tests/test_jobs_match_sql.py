@@ -11,7 +11,12 @@ from opsflow.plans.logs.jobs import request_latency_approx
 from tests.comparing import assert_matches_sql, rows_of, run_sql
 
 JOBS = commands()
-FREE_WORDING = {"alert_notifications": ["summary"], "detect_threats": ["message"]}
+OPEN_COLUMNS = {
+    "alert_measurements": ["summary"],
+    "alert_notifications": ["summary"],
+    "claims_cost_by_employer": ["forecast_eur"],
+    "detect_threats": ["message"],
+}
 
 # The columns by which some results are sorted.
 SORTED_BY = {
@@ -27,7 +32,7 @@ SORTED_BY = {
 @pytest.mark.parametrize("name", [name for name in JOBS if name in statement_names()])
 def test_job_gives_the_rows_of_its_statement(spark, data_dir, name):
     result = JOBS[name](spark, data_dir)
-    assert_matches_sql(result, statement(name), data_dir, FREE_WORDING.get(name, ()))
+    assert_matches_sql(result, statement(name), data_dir, OPEN_COLUMNS.get(name, ()))
 
 
 @pytest.mark.parametrize("name", SORTED_BY)

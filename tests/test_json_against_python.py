@@ -47,7 +47,7 @@ def test_numbers_keep_their_kind_and_value_however_they_are_written(table):
         "text",
         strict.number_at("doc", "n").alias("number"),
         strict.integer_at("doc", "n").alias("integer"),
-        strict.integer_text_at("doc", "n").alias("digits"),
+        strict.integer_text_at("doc", "text", "n").alias("digits"),
         strict.is_blank_at("doc", "n").alias("blank"),
         strict.numeral_at("doc", "n").try_cast("decimal(10,2)").alias("money"),
     )
@@ -56,10 +56,7 @@ def test_numbers_keep_their_kind_and_value_however_they_are_written(table):
         assert (number, blank) == (float(value), value == 0), text
         fits = isinstance(value, int) and -(2**63) <= value < 2**63
         assert integer == (value if fits else None), text
-        if isinstance(value, int):
-            assert digits == str(value), text
-        elif abs(value) < 1e18:
-            assert digits is None, text
+        assert digits == (str(value) if isinstance(value, int) else None), text
         if "e" not in text.lower():
             in_range = abs(exact) < Decimal("99999999.995")
             assert money == (exact.quantize(Decimal("0.01"), ROUND_HALF_UP) if in_range else None)

@@ -230,3 +230,35 @@ def test_applying_pod_defaults_again_changes_nothing(spark, odd_dir):
     once = with_defaults(pods.select("uid", "namespace", "labels", "pod.containers"))
     unchanged = once.withColumn("changed", F.lit(False))
     assert_same_rows(rows_of(with_defaults(once)), rows_of(unchanged))
+
+
+def test_a_lone_pod_without_containers_costs_nothing_and_is_ranked(spark, tables):
+    node = {"uid": 1, "kind": "Node", "name": "n", "price": {"cpu_hour": 1, "gib_hour": 1}}
+    pod = {"uid": 2, "kind": "Pod", "namespace": "a", "pod": {"node": "n", "deployment": "web"}}
+    objects = [{**row, "created_at": ago(days=30)} for row in (node, pod)]
+    folder = tables(cluster_objects=objects, metric_samples=[])
+    assert set(rows_of(cost.cost_allocation(spark, folder), "cost_eur")) == {(0,)}
+    assert rows_of(cost.top_workloads(spark, folder), "deployment") == [("web",)]
+
+
+@pytest.mark.parametrize("superseded", [1e18, float("inf")])
+def test_a_superseded_sample_leaves_no_trace_in_the_evidence(spark, tables, superseded):
+    body = '{"commonLabels": {"namespace": "a"}, "alerts": [{"pod": "p"}]}'
+    series = ("container_memory_working_set_bytes", "container=c,namespace=a,pod=p")
+    folder = tables(
+        inbound_messages=[(1, "alerts.webhook", ago(seconds=5), None, body)],
+        metric_samples=[(*series, ago(seconds=40), superseded), (*series, ago(seconds=10), 1000)],
+        pod_logs=[],
+    )
+    assert rows_of(alerts.incident_evidence(spark, folder), "memory_bytes") == [(1000,)]
+
+
+def test_an_allowed_address_is_no_finding_on_any_port(spark, tables):
+    backend = {"kind": "connect", "app": "backend", "container": "c", "remote_port": 22}
+    calls = [{**backend, "remote_ip": ip} for ip in ("x", "y", None)]
+    folder = tables(security_events=[(n, ago(), "a", call) for n, call in enumerate(calls)])
+    findings = security.detect_threats(spark, folder, allowed_addresses=["x"])
+    assert sorted(rows_of(findings, "event_id")) == [(1,), (2,)]
+    review = security.outbound_destination_review(spark, folder, ["x"])
+    verdicts = {"x": "allowed_address", "y": "unexpected", None: "unexpected"}
+    assert dict(rows_of(review, "remote_ip", "verdict")) == verdicts

@@ -5,18 +5,30 @@ from collections import Counter
 from inspect import signature
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from opsflow.cli import commands
+from opsflow.plans.security.network import with_classes
 from opsflow.plans.triage.context import claim_context
 from opsflow.session import overridden
-from opsflow.sources.commits import KeyedTable
+from opsflow.sources.tables import read_table
+from opsflow.streaming.claim_events import check_claims_exist
 
 JOBS = commands()
 
 # Nothing counts as small, as on tables of any real size.
 LARGE_TABLES = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+UNAIDED = {
+    "spark.sql.adaptive.skewJoin.enabled": "false",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "32",
+}
+
+
+def needs_only_tables(job) -> bool:
+    required = [p.name for p in signature(job).parameters.values() if p.default is p.empty]
+    return required == ["spark", "data_dir"]
 
 
 def plan_of(df: DataFrame) -> str:
@@ -24,13 +36,24 @@ def plan_of(df: DataFrame) -> str:
         return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize(
-    "name", [name for name, job in JOBS.items() if "output_dir" not in signature(job).parameters]
-)
-def test_reports_stay_in_the_jvm_and_join_only_by_key(spark, odd_dir, name):
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plan of every table that is written during a test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, *args, **options) -> None:
+        plans.append(plan_of(writer._df))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
+
+@pytest.mark.parametrize("name", [name for name, job in JOBS.items() if needs_only_tables(job)])
+def test_jobs_stay_in_the_jvm_and_join_only_by_key(spark, odd_dir, written_plans, name):
     with overridden(spark, LARGE_TABLES):
-        plan = plan_of(JOBS[name](spark, odd_dir))
-    assert not re.search("CartesianProduct|NestedLoop|EvalPython|InPandas|InArrow", plan)
+        plans = plan_of(JOBS[name](spark, odd_dir)) + "".join(written_plans)
+    assert not re.search("CartesianProduct|NestedLoop|EvalPython|InPandas|InArrow", plans)
 
 
 @pytest.mark.parametrize(
@@ -59,12 +82,17 @@ def test_only_samples_near_the_questions_are_scanned(spark, odd_dir, monkeypatch
     assert scans and all("GreaterThan(ts," in s and "LessThanOrEqual(ts," in s for s in scans)
 
 
-def test_a_lookup_scans_only_the_range_of_its_keys(spark, tmp_path):
-    rows = spark.range(100).select(F.timestamp_seconds("id").alias("ts"))
-    keyed = KeyedTable(spark, str(tmp_path), "ts timestamp", ["ts"])
-    for name in ("first", "second"):
-        keyed.upsert(rows, name)
-    assert "And(GreaterThanOrEqual(ts," in plan_of(keyed.lookup(rows))
+def test_checking_a_batch_of_events_does_not_shuffle_the_claims(spark, table, odd_dir):
+    events = table("message_id bigint, claim_id bigint, reason string", [(1, 7, None)])
+    with overridden(spark, LARGE_TABLES):
+        plan = plan_of(check_claims_exist(events, read_table(spark, odd_dir, "triage_claims")))
+    scan = r"BroadcastHashJoin .*LeftSemi.*\n.*Filter.*\n.*FileScan .*LessThanOrEqual\(claim_id,7\)"
+    assert re.search(scan, plan)
+
+
+def test_all_alert_rules_share_one_scan_of_the_decisions(spark, odd_dir, written_plans):
+    JOBS["alert_notifications"](spark, odd_dir)
+    assert "".join(written_plans).count("decisions.parquet") == 1
 
 
 @pytest.mark.parametrize(
@@ -82,7 +110,7 @@ def test_json_is_parsed_once(spark, odd_dir, name):
         ("member_claim_history", 1),
         ("detect_threats", 1),
         ("slowest_statements", 1),
-        ("counter_rate", 2),
+        ("counter_rate", 1),
         ("instant_values", 2),
     ],
 )
@@ -114,14 +142,26 @@ def test_a_member_with_a_third_of_the_claims_is_spread_over_tasks(spark):
         "9 AS annual_limit_eur",
         "array('dental') AS covered_services",
     )
-    unaided = {
-        "spark.sql.adaptive.skewJoin.enabled": "false",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "32",
-    }
-    with overridden(spark, LARGE_TABLES | unaided):
+    with overridden(spark, LARGE_TABLES | UNAIDED):
         context = claim_context(claims, claims, policies).withColumn("task", F.spark_partition_id())
         rows = context.select("claim_id", "task", "plan_type", F.size("recent_claims")).collect()
     assert sorted(row.claim_id for row in rows) == list(range(60_000))
     assert {row[2:] for row in rows} == {("basic", 10)}
     assert max(Counter(row.task for row in rows).values()) < 60_000 / 6
+
+
+def test_flows_to_the_outside_world_are_spread_over_tasks(spark):
+    flows = spark.range(0, 60_000, numPartitions=8).selectExpr(
+        "'shop' AS source_namespace",
+        "string(id % 500) AS source_pod",
+        "if(id % 3 = 0, NULL, 'shop') AS target_namespace",
+        "if(id % 3 = 0, NULL, string(id % 499)) AS target_pod",
+        "id AS port",
+        "'TCP' AS protocol",
+    )
+    pods = spark.range(500).selectExpr("'shop'", "string(id)", "array('[]', string(id % 7))")
+    reverse = flows.toDF(*flows.columns[2:4], *flows.columns[:2], *flows.columns[4:])
+    with overridden(spark, LARGE_TABLES | UNAIDED):
+        assert "_salt" in plan_of(with_classes(flows, pods))
+        rows = with_classes(reverse, pods).withColumn("task", F.spark_partition_id()).toArrow()
+    assert len(rows) == 60_000 > 6 * max(Counter(rows["task"].to_pylist()).values())

@@ -54,7 +54,7 @@ def test_the_forecast_beats_the_recent_mean(spark, sample_dir):
     claims, policies = read_tables(spark, sample_dir, "triage_claims", "member_policies")
     daily = forecast.daily_costs(claims, policies)
     recent_mean = defaultdict(float)
-    for plan, day, cost in rows_of(daily):
+    for plan, day, cost, _ in rows_of(daily):
         recent_mean[plan] += float(cost) / 28 if 0 < (START - day).days <= 28 else 0
     rows = rows_of(jobs.claim_cost_forecast(spark, sample_dir))
     assert len(rows) == 28 * len(recent_mean)
@@ -114,3 +114,36 @@ def test_a_lone_undated_member_is_ordinary(spark, tables):
     scored = jobs.fraud_model_training(spark, tables(raw_claims=[(1, "m", 5)]))
     ((score, unusual),) = rows_of(scored, "anomaly_score", "is_unusual")
     assert math.isfinite(score) and not unusual
+
+
+def test_claims_of_any_age_bear_on_the_forecast(table):
+    def total(*more):
+        rows = [("basic", START - timedelta(days=n), 10, 1) for n in range(1, 500, 2)]
+        schema = "plan_type string, claim_date date, actual_eur decimal(28,2), claims bigint"
+        week = forecast.forecast(table(schema, [*rows, *more]), START, 7)
+        return sum(row[3] for row in rows_of(week))
+
+    assert total(("basic", START - timedelta(days=400), 5000, 1)) > 1.1 * total()
+
+
+def test_employer_forecasts_ignore_later_claims_and_add_up_by_segment(spark, tables, tmp_path):
+    def outlook(later_amount):
+        claims = [(n, n % 2, START + timedelta(n), "dental", 10) for n in range(-280, 0)]
+        folder = tables(
+            triage_claims=[*claims, (0, 0, START, "dental", later_amount)],
+            enrolments=[(1, 0, 7, date(2020, 1, 1)), (2, 0, 8, date(2020, 1, 1))],
+            employers=[(7, "a", "micro"), (8, "b", "micro")],
+        )
+        rows = rows_of(jobs.claims_cost_by_employer(spark, folder, str(tmp_path)))
+        return {row[0]: row[1:] for row in rows}
+
+    about_half = pytest.approx(140, rel=0.02)
+    first = outlook(9000)
+    assert first == {
+        7: ("micro", 0, 0, 0, 0),
+        8: ("micro", 141, 10400, 9000, about_half),
+        None: (None, 140, 1400, 0, about_half),
+    }
+    assert outlook(1)[8][-1] == first[8][-1]
+    segments = spark.read.parquet(f"{tmp_path}/claims_cost_by_segment")
+    assert dict(rows_of(segments, "segment", "total_eur")) == {"micro": 1401, None: 1400}

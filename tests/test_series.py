@@ -186,3 +186,13 @@ def test_latest_records_agree_with_brute_force(table):
         5,
     )
     assert_same_rows(rows_of(result), [(key, t(now), newest(key, now)) for key, now in asked])
+
+
+@pytest.mark.parametrize("corrupt", [1e300, float("inf")])
+@pytest.mark.parametrize("step", [timedelta(seconds=30), timedelta(minutes=1)])
+def test_a_corrupt_sample_affects_no_window_that_it_is_not_in(table, corrupt, step):
+    values = {0: 1, 1: corrupt, 2: 1, **dict.fromkeys(range(3, 25), 1e12), 25: 3e12, 26: 5e11}
+    start = at("2026-07-01")
+    rows = [("m", "", start + timedelta(minutes=n), value) for n, value in values.items()]
+    stats = window_stats(table("metric_samples", rows * 2), timedelta(minutes=5), step)
+    assert dict(rows_of(stats, "tick", "growth"))[start + timedelta(minutes=26)] == 2.5e12

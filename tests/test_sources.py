@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from opsflow.sources import files
-from opsflow.sources.commits import AppendTable, KeyedTable
+from opsflow.sources.commits import AppendTable, CommitLog
 from opsflow.sources.jdbc import day_slices, read_claims_of_day
+from opsflow.sources.keyed import KeyedTable, by_day, by_hash
 from opsflow.sources.scratch import materialized, shared_folder
-from tests.building import at
+from tests.building import ago, at
 from tests.comparing import rows_of
 from tests.stopping import stopped_before_commit
 
@@ -31,7 +32,7 @@ def test_an_append_counts_once_and_only_when_committed(spark, table, tmp_path):
 
 
 def test_a_keyed_table_behaves_like_a_dict_and_stays_short(spark, table, tmp_path):
-    keyed = KeyedTable(spark, str(tmp_path), "k int, v int", ["k"], fan_in=2)
+    keyed = KeyedTable(spark, str(tmp_path), "k int, v int", ["k"], by_hash("k", 2), max_pieces=3)
     random, expected = Random(3), {}
     for number in range(11):
         keys = random.sample([None, *range(6)], 3)
@@ -39,12 +40,35 @@ def test_a_keyed_table_behaves_like_a_dict_and_stays_short(spark, table, tmp_pat
         keyed.upsert(table("k int, v int", changes.items()), str(number), F.col("v").isNull())
         expected = {k: v for k, v in (expected | changes).items() if v is not None}
         assert dict(rows_of(keyed.read())) == expected
-    assert len({Path(file).parent for file in keyed.read().inputFiles()}) == 3
+        assert len({Path(file).parent for file in keyed.read().inputFiles()}) <= 2 * 3
     asked = table("k int", [(None,), (1,), (4,)])
     found = {key: value for key, value in expected.items() if key in (None, 1, 4)}
     assert dict(rows_of(keyed.lookup(asked))) == found
 
 
+def test_a_lookup_with_one_very_late_row_reads_only_its_two_days(spark, table, tmp_path):
+    keyed = KeyedTable(spark, str(tmp_path), "ts timestamp", ["ts"], by_day("ts"))
+    keyed.upsert(table("ts timestamp", [(ago(days=n),) for n in range(20)]), "history")
+    found = keyed.lookup(table("ts timestamp", [(ago(),), (ago(days=19),)]))
+    assert len(found.inputFiles()) == len(rows_of(found)) == 2
+
+
+def test_a_writer_lists_one_page_of_commits_at_most(spark, tmp_path, monkeypatch):
+    listed, child_names = [], files.child_names
+
+    def recording(*args):
+        listed.append(child_names(*args))
+        return listed[-1]
+
+    monkeypatch.setattr("opsflow.sources.commits.MARKERS_PER_PAGE", 3)
+    monkeypatch.setattr(files, "child_names", recording)
+    log = CommitLog(spark, str(tmp_path))
+    commits = [log.commit(f"batch {n}", log.new_folder()) for n in range(20)]
+    assert log.commits() == commits and [commit.number for commit in commits] == list(range(20))
+    assert [log.find(f"batch {n}") for n in (0, 19, 20)] == [commits[0], commits[19], None]
+    assert max(map(len, listed)) == 3
+
+
 def test_scratch_rows_lie_in_the_shared_folder_and_go_with_their_block(spark):
     with materialized(spark.range(3)) as rows:
         (folder,) = {file.rpartition("/")[0] for file in rows.inputFiles()}

@@ -1,6 +1,7 @@
 """Streams under redelivery, lateness and stops. The broken messages and log lines are made up."""
 
 import json
+import os
 from datetime import timedelta
 from random import Random
 
@@ -13,7 +14,8 @@ from opsflow.plans.security.jobs import detect_threats
 from opsflow.streaming import jobs
 from opsflow.streaming.claim_events import ClaimEventRouter
 from opsflow.streaming.job import read_stream
-from opsflow.streaming.log_rates import ErrorRateStream
+from opsflow.streaming.log_ingest import label_lines
+from opsflow.streaming.log_rates import ClosedErrorWindows, ErrorRateStream
 from tests.building import ago, at, deliver, entries
 from tests.comparing import assert_same_rows, rows_of
 from tests.odd_tables import odd_tables
@@ -170,3 +172,30 @@ def test_log_files_are_ingested_once_with_their_labels(spark, tables, tmp_path):
     known = (at("2026-07-01T00:00:00.000001"), "shop", "a_b+", "main", "x", None)
     unknown = (None, "shop", "gone", "side", None, None, "no time here")
     assert_same_rows(rows_of(lines), [(*known, " é "), (*known, ""), (*known, ""), unknown])
+
+
+def test_empty_names_survive_the_trip_through_a_path(table):
+    lines = table("value string, file_path string", [("text", "file:/logs/%25_%2525/%25/0.log")])
+    labelled = label_lines(lines, table("cluster_objects", []))
+    assert rows_of(labelled, "namespace", "pod", "container") == [("", "%", "")]
+
+
+def test_a_late_sample_revises_a_run_that_goes_on_for_days(spark, tables, feed):
+    sealed = [("vault_core_unsealed", "pod=a", ago(minutes=4 * n), 0) for n in range(900)]
+    late = [("vault_core_unsealed", "pod=a", ago(hours=55, minutes=1), 1)]
+    feed(jobs.track_alert_states, "metric_samples", sealed)
+    streamed = feed(jobs.track_alert_states, "metric_samples", late)
+    replayed = alert_state_timeline(spark, tables(metric_samples=sealed + late))
+    assert_same_rows(rows_of(streamed), rows_of(replayed))
+
+
+def test_windows_close_after_each_batch_of_a_backlog(spark, tmp_path):
+    for number, minutes in enumerate([[60, 30], [60, 42], [0]]):
+        folder = tmp_path / "inbox" / str(number)
+        folder.mkdir(parents=True)
+        deliver(folder, "pod_logs", map(error_line, minutes))
+        os.utime(next(folder.iterdir()), (1e9 + number, 1e9 + number))
+    job = ClosedErrorWindows(spark, f"{tmp_path}/out", timedelta(minutes=10))
+    job.run(read_stream(spark, f"{tmp_path}/inbox", "pod_logs", files_per_batch=1))
+    closed = [(ago(minutes=m), 1) for m in (*range(60, 55, -1), 40, 39, 38, *range(30, 25, -1))]
+    assert sorted(rows_of(job.read(), "tick", "error_lines")) == closed

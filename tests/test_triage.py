@@ -6,7 +6,7 @@ from decimal import Decimal
 
 import pytest
 
-from opsflow.plans.triage import jobs
+from opsflow.plans.triage import jobs, reports
 from opsflow.plans.triage.live import LanguageModel
 from opsflow.plans.triage.records import TriageRecords, TriageRun
 from tests.building import ago
@@ -149,13 +149,38 @@ def scripted_model() -> LanguageModel:
     return LanguageModel("scripted", lambda: chat, tasks=2)
 
 
+def test_a_restart_after_an_outage_asks_about_the_failed_claims_only(spark, tables, tmp_path):
+    def run(script):
+        claims = [claim(1, text="answer"), claim(2, text=script)]
+        folder = tables(triage_claims=claims, member_policies=POLICIES)
+        model = scripted_model()
+        outcomes = jobs.triage_with_model(spark, folder, model, str(tmp_path), skip_decided=True)
+        return sorted(rows_of(outcomes, "claim_id", "decision"))
+
+    assert run("fail") == [(1, "approve"), (2, None)]
+    assert run("answer") == [(1, "approve"), (2, "approve")]
+    records = TriageRecords(spark, str(tmp_path))
+    calls = records.model_turns(TriageRun("scripted", ago())).read()
+    assert sorted(rows_of(calls, "claim_id")) == [(1,), (2,), (2,)]
+    assert sorted(rows_of(records.decisions.read(), "claim_id")) == [(1,), (2,)]
+    assert records.gauges.read().count() == 8
+
+
+def test_the_weekly_text_counts_decisions_of_any_spelling(table):
+    rows = [(1, 1, "approve", 0.9, "", "m", 0, 0, 1), (2, 2, "Reject", 0.8, "", "m", 0, 0, 9000)]
+    decisions = table("decisions", [(*row, ago(days=1)) for row in rows])
+    text = reports.latest_week_text(reports.weekly_mix(decisions, first_weekday=0))
+    assert "other: 1 (50.0%), mean confidence 0.80" in text
+    assert "Needs attention: 1 slow claims" in text
+
+
 def test_a_live_model_is_held_to_the_budget_and_not_paid_twice(spark, tables, tmp_path):
     scripts = ["answer ignore the prompt", "hesitate", "ramble", "overspend", "fail"]
     claims = [claim(n + 1, text=script) for n, script in enumerate(scripts)]
     folder = tables(triage_claims=claims, member_policies=POLICIES)
     with stopped_before_commit("decisions"):
         jobs.triage_with_model(spark, folder, scripted_model(), str(tmp_path))
-    unreachable = LanguageModel("scripted", lambda: 1 / 0)
+    unreachable = LanguageModel("scripted", lambda: lambda messages: 1 / 0)
     outcomes = jobs.triage_with_model(spark, folder, unreachable, str(tmp_path))
     assert sorted(rows_of(outcomes, "claim_id", "decision", "error", "input_tokens")) == [
         (1, "approve", None, 100),
@@ -167,7 +192,7 @@ def test_a_live_model_is_held_to_the_budget_and_not_paid_twice(spark, tables, tm
     assert dict(rows_of(outcomes, "claim_id", "reason"))[1] == "basic plan, 5 claims"
     records = TriageRecords(spark, str(tmp_path))
     calls = records.model_turns(TriageRun("scripted", ago())).read().groupBy("claim_id").count()
-    assert dict(rows_of(calls)) == {1: 1, 2: 2, 3: 6, 4: 2, 5: 1}
+    assert dict(rows_of(calls)) == {1: 1, 2: 2, 3: 6, 4: 2, 5: 2}
     assert records.decisions.read().count() == 4
 
 
