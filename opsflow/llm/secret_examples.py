@@ -3,8 +3,6 @@
 All values are made up from hashes of a row number. None is a real credential.
 """
 
-import re
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,14 +58,16 @@ _FALSE_ALARMS = (
     "{credential} = |settings.{word}_{word}|\n",
     "{credential} = |get{Word}({word})|\n",
 )
-_PLACEHOLDER = re.compile(r"\{([A-Za-z]+\d*)\}")
+_PLACEHOLDER = r"\{([A-Za-z]+\d*)\}"
 _CHOICES = {
-    "credential": "token password api_key secret client_secret AUTH_TOKEN PASSWORD passwd".split(),
-    "checksum": "commit sha256 md5 checksum digest etag request_id revision".split(),
-    "mark": "! !! # ### $ %%% * .".split(),
+    "credential": "token password api_key secret client_secret AUTH_TOKEN PASSWORD passwd",
+    "checksum": "commit sha256 md5 checksum digest etag request_id revision",
+    "mark": "! !! # ### $ %%% * .",
 }
-_PATHS = ["", "web", "forum", "src/main.py", "docs/guide.md", "tests/data.py", "config/app.yaml"]
-_MORE_PATHS = {True: [".env", "deploy/settings.ini"], False: ["poetry.lock", "examples/demo.py"]}
+# Paths that say nothing, starting with the empty one, and those that are typical of either kind.
+_PATHS = " web forum src/main.py docs/guide.md tests/data.py config/app.yaml"
+_SECRET_PATHS = f"{_PATHS} .env deploy/settings.ini"
+_FALSE_ALARM_PATHS = f"{_PATHS} poetry.lock examples/demo.py"
 
 
 def starter_findings(dictionary: DataFrame, per_template: int = 100) -> DataFrame:
@@ -75,33 +75,28 @@ def starter_findings(dictionary: DataFrame, per_template: int = 100) -> DataFram
 
     The columns are those that ``train_secret_model`` learns from.
     """
-    templates = [(text, text in _SECRETS) for text in (*_SECRETS, *_FALSE_ALARMS)]
-    cases = [
-        F.struct(
-            F.lit(_PLACEHOLDER.split("{word} {word} " + text + "{word}")).alias("parts"),
-            F.lit(is_secret).alias("is_secret"),
-        )
-        for text, is_secret in templates
-    ]
+    templates = "\t".join("{word} {word} " + text + "{word}" for text in _SECRETS + _FALSE_ALARMS)
     some_words = dictionary.orderBy(F.xxhash64("word")).limit(2000)
     drafts = (
         some_words.agg(F.sort_array(F.collect_list("word")).alias("words"))
+        .select("words", F.posexplode(F.split(F.lit(templates), "\t")).alias("kind", "template"))
         .withColumn("row", F.explode(F.sequence(F.lit(1), F.lit(per_template))))
-        .select("*", F.inline(F.array(*cases)))
     )
 
     def fill(part: Column, position: Column) -> Column:
-        seed = F.xxhash64("row", "parts", position)
+        seed = F.xxhash64("row", "kind", position)
         return F.when(position % 2 == 0, part).otherwise(_random_value(part, seed))
 
-    text = F.split(F.array_join(F.transform("parts", fill), ""), r"\|")
-    paths = F.when(F.col("is_secret"), F.lit(_PATHS + _MORE_PATHS[True]))
-    path = _one_of(paths.otherwise(F.lit(_PATHS + _MORE_PATHS[False])), F.xxhash64("row", "parts"))
-    return drafts.select(text.alias("text"), path.alias("path"), "is_secret").select(
-        *[F.col("text")[i].alias(name) for i, name in enumerate(("before", "candidate", "after"))],
-        "path",
-        "is_secret",
+    parts = F.split(F.regexp_replace("template", _PLACEHOLDER, "\t$1\t"), "\t")
+    is_secret = F.col("kind") < len(_SECRETS)
+    paths = F.split(F.when(is_secret, _SECRET_PATHS).otherwise(_FALSE_ALARM_PATHS), " ")
+    filled = drafts.select(
+        F.split(F.array_join(F.transform(parts, fill), ""), r"\|").alias("text"),
+        _one_of(paths, F.xxhash64("row", "kind")).alias("path"),
+        is_secret.alias("is_secret"),
     )
+    pieces = {name: F.col("text")[i] for i, name in enumerate(("before", "candidate", "after"))}
+    return filled.withColumns(pieces).drop("text")
 
 
 def _one_of(choices: Column, seed: Column) -> Column:
@@ -122,7 +117,7 @@ def _random_value(placeholder: Column, seed: Column) -> Column:
     length = F.ceil(most.try_cast("int") * (0.5 + F.pmod(seed, 51) / 100)).cast("int")
     values = {
         **{kind: F.left(value, length) for kind, value in characters.items()},
-        **{kind: _one_of(F.lit(choices), seed) for kind, choices in _CHOICES.items()},
+        **{kind: _one_of(F.split(F.lit(names), " "), seed) for kind, names in _CHOICES.items()},
         "word": _one_of(F.col("words"), seed),
     }
     value = F.coalesce(*[F.when(F.lower(name) == kind, value) for kind, value in values.items()])

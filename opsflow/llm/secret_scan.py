@@ -1,6 +1,5 @@
 """Finds credentials: generous patterns propose, and a random forest removes false alarms."""
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -35,12 +34,39 @@ _CHECKSUM_WORDS = r"commit|sha\d*|md5|checksum|digest|hash|etag|uuid|\bid\b|_id|
 _SAMPLE_WORDS = r"example|sample|dummy|fake|placeholder|e\.g\."
 _SAMPLE_PATHS = r"tests?|spec|fixtures?|examples?|docs?|\.md$|\.lock$"
 _SETTINGS_PATHS = r"\.env|conf|settings|secret|deploy|\.ya?ml$|\.ini$|\.pem$"
+
+# Features that count a pattern in the candidate, per character.
+TRANSITIONS = {
+    "class_changes": r"[a-z]++|[A-Z]++|\d++|[\W_]++",
+    "letter_digit_changes": r"[A-Za-z](?=\d)|\d(?=[A-Za-z])",
+    "case_changes": r"[a-z][A-Z]",
+    "consonant_vowel_changes": r"(?i)[a-z&&[^aeiou]][aeiou]",
+    "repeats": r"(.)(?=\1)",
+    "digits": r"\d",
+    "capitals": r"[A-Z]",
+    "separators": r"[-_./]",
+    "brackets": r"[<>{}()\[\]]",
+}
+# Features that say whether a part of the finding has a pattern.
+SIGNS = {
+    "hexadecimal": ("candidate", r"^\p{XDigit}++$"),
+    "known_prefix": ("candidate", _KEY_PREFIX),
+    "sample_path": ("path", _SAMPLE_PATHS),
+    "settings_path": ("path", _SETTINGS_PATHS),
+    "assigned": ("before", r"""[=:] ?["']?\z"""),
+    "in_url": ("before", r"://[^\s/]*:\z"),
+    "named_as_credential": ("before", rf"({_CREDENTIAL_WORDS})\W{{1,5}}\z"),
+    "named_as_checksum": ("before", rf"({_CHECKSUM_WORDS})\W{{1,5}}\z"),
+    "credential_nearby": ("around", _CREDENTIAL_WORDS),
+    "sample_nearby": ("around", _SAMPLE_WORDS),
+}
+
 # Words that placeholders and names in code are made of; every dictionary has them.
 BASIC_WORDS = (
     "access account api auth change client config default environ example get handler here id "
     "insert key manager name none null password replace request secret service settings string "
     "token user value your"
-).split()
+)
 _WORD_LENGTHS = range(3, 13)
 
 
@@ -71,7 +97,7 @@ def corpus_dictionary(docs: DataFrame, size: int = 20_000) -> DataFrame:
         .orderBy(F.desc("count"), "word")
         .limit(size)
     )
-    basic = docs.sparkSession.range(1).select(F.explode(F.lit(BASIC_WORDS)))
+    basic = docs.sparkSession.range(1).select(F.explode(F.split(F.lit(BASIC_WORDS), " ")))
     return materialize(common.select("word").union(basic).distinct())
 
 
@@ -171,38 +197,16 @@ def redact_secrets(docs: DataFrame, findings: DataFrame) -> DataFrame:
     return packed.join(spans, "id", "left").select(redacted.alias("row")).select("row.*")
 
 
-def features() -> Mapping[str, Column]:
-    """What the forest sees of a finding that has its dictionary ``coverage``."""
-    candidate, path = F.col("candidate"), F.lower("path")
+def _features() -> Column:
+    """What the forest sees of a finding: length, dictionary coverage, transitions and signs."""
+    candidate, length = F.col("candidate"), F.greatest(F.length("candidate"), F.lit(1))
     before = F.lower(F.right("before", F.lit(CONTEXT_CHARS)))
     around = F.concat_ws(" ", before, F.lower(F.left("after", F.lit(CONTEXT_CHARS))))
-
-    def rate(pattern: str) -> Column:
-        return F.regexp_count(candidate, F.lit(pattern)) / F.greatest(F.length(candidate), F.lit(1))
-
-    return {
-        "length": F.length(candidate),
-        "class_changes": rate(r"[a-z]++|[A-Z]++|\d++|[\W_]++"),
-        "letter_digit_changes": rate(r"[A-Za-z](?=\d)|\d(?=[A-Za-z])"),
-        "case_changes": rate(r"[a-z][A-Z]"),
-        "consonant_vowel_changes": rate(r"(?i)[a-z&&[^aeiou]][aeiou]"),
-        "repeats": rate(r"(.)(?=\1)"),
-        "digits": rate(r"\d"),
-        "capitals": rate(r"[A-Z]"),
-        "separators": rate(r"[-_./]"),
-        "brackets": rate(r"[<>{}()\[\]]"),
-        "hexadecimal": candidate.rlike(r"^\p{XDigit}++$"),
-        "known_prefix": candidate.rlike(_KEY_PREFIX),
-        "dictionary_coverage": F.coalesce("coverage", F.lit(0.0)),
-        "sample_path": path.rlike(_SAMPLE_PATHS),
-        "settings_path": path.rlike(_SETTINGS_PATHS),
-        "assigned": before.rlike(r"""[=:] ?["']?\z"""),
-        "in_url": before.rlike(r"://[^\s/]*:\z"),
-        "named_as_credential": before.rlike(rf"({_CREDENTIAL_WORDS})\W{{1,5}}\z"),
-        "named_as_checksum": before.rlike(rf"({_CHECKSUM_WORDS})\W{{1,5}}\z"),
-        "credential_nearby": around.rlike(_CREDENTIAL_WORDS),
-        "sample_nearby": around.rlike(_SAMPLE_WORDS),
-    }
+    parts = {"candidate": candidate, "path": F.lower("path"), "before": before, "around": around}
+    rates = [F.regexp_count(candidate, F.lit(pattern)) / length for pattern in TRANSITIONS.values()]
+    signs = F.array(*[F.rlike(parts[part], F.lit(pattern)) for part, pattern in SIGNS.values()])
+    figures = F.array(length, F.coalesce("coverage", F.lit(0.0)), *rates)
+    return F.concat(figures, signs.cast("array<double>"))
 
 
 def dictionary_coverage(candidates: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -212,9 +216,9 @@ def dictionary_coverage(candidates: DataFrame, dictionary: DataFrame) -> DataFra
     """
     letters = F.regexp_extract_all(F.lower("candidate"), F.lit("[a-z]{3,62}"), 0)
     runs = (
-        candidates.select("candidate")
-        .distinct()
-        .select(F.xxhash64("candidate"), F.length("candidate"), F.posexplode(letters))
+        candidates.select(F.xxhash64("candidate").alias("key"), "candidate")
+        .dropDuplicates(["key"])
+        .select("key", F.length("candidate"), F.posexplode(letters))
         .toDF("key", "length", "number", "run")
     )
     at, size = F.col("at"), F.col("size")
@@ -240,5 +244,4 @@ def _with_features(findings: DataFrame, dictionary: DataFrame) -> DataFrame:
     keyed = findings.withColumn("key", F.xxhash64("candidate"))
     coverage = materialize(dictionary_coverage(findings, dictionary))
     covered = salted_join(keyed, coverage, ["key"], F.struct(*findings.columns), "left")
-    values = F.array(*[feature.cast("double") for feature in features().values()])
-    return covered.withColumn("features", array_to_vector(values))
+    return covered.withColumn("features", array_to_vector(_features()))
