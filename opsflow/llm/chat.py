@@ -38,13 +38,13 @@ def expand_replies(
     square of its length, so those of a long conversation are dealt to several tasks.
 
     A null text or role is empty. Turns are ordered by number, null last, then by role and text;
-    repeated rows are repeated turns. Rows without ``conv_id`` form one conversation. Other columns
-    are ignored, and an empty table gives an empty result.
+    repeated rows are repeated turns. Rows without ``conv_id`` are left out, other columns are
+    ignored, and an empty table gives an empty result.
     """
     role, text = (F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("role", "text"))
     turns = F.sort_array(F.collect_list(F.struct(F.col("turn").isNull(), "turn", role, text)))
     escaped = F.transform(turns, lambda t: F.struct(t["role"], escape(t["text"]).alias("text")))
-    chats = conversations.groupBy("conv_id").agg(escaped.alias("turns"))
+    chats = conversations.dropna(subset="conv_id").groupBy("conv_id").agg(escaped.alias("turns"))
 
     def last_turn(n_turns: Column) -> Column:
         return F.element_at("turns", n_turns)

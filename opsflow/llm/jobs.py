@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opsflow.functions.logic import translated
 from opsflow.llm import chat, mixing, secret_scan, url_filter, warc
 from opsflow.llm.decontamination import as_completions, contamination_report
 from opsflow.llm.grid_join import GridJoin, cosine_components
@@ -16,7 +17,7 @@ from opsflow.llm.toxicity import ToxicityModel, train_toxicity_model
 from opsflow.operators.ranking import with_position
 from opsflow.sources.scratch import materialize, output_folder
 
-# How strongly the mix prefers a document, by its quality label. Those without one weigh 2.
+# How strongly the mix prefers a document, by its quality label.
 QUALITY_WEIGHTS = {1: 4.0, 0: 1.0}
 UNLABELLED_WEIGHT = 2.0
 
@@ -68,7 +69,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity. The labels of a fifth are held out, to test against."""
     docs = read_corpus_table(spark, data_dir, "documents")
     model = toxicity_model(docs, read_corpus_table(spark, data_dir, "labels"))
-    scored = docs.select("doc_id", _held_out().alias("held_out"), model.score("text").alias("score"))
+    scored = docs.select("doc_id", _held_out(), model.score("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
@@ -119,13 +120,12 @@ def plan_mix(
     sizes = materialize(docs.select("doc_id", "source", mixing.word_count("text").alias("size")))
     sources = with_position(sizes.select("source").distinct(), [F.asc_nulls_last("source")])
     in_turn = F.get(F.lit(list(weights)), ((F.col("position") - 1) % len(weights)).cast("int"))
-    by_label = [F.when(F.col("label") == label, weight) for label, weight in QUALITY_WEIGHTS.items()]
-    rated = sizes.join(
-        labels.groupBy("doc_id").agg(F.min("quality").alias("label")), "doc_id", "left"
-    ).withColumn("quality", F.coalesce(*by_label, F.lit(UNLABELLED_WEIGHT)))
+    worst_labels = labels.groupBy("doc_id").agg(F.min("quality").alias("label"))
+    quality = F.coalesce(translated("label", QUALITY_WEIGHTS), F.lit(UNLABELLED_WEIGHT))
+    rated = sizes.join(worst_labels, "doc_id", "left").withColumn("quality", quality)
     mix = mixing.mix_sources(materialize(rated), sources.withColumn("weight", in_turn), seed=seed)
     return mix.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
 def _held_out() -> Column:
-    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    return (F.crc32(F.col("doc_id").cast("string")) % 5 == 0).alias("held_out")

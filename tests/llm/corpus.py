@@ -12,7 +12,7 @@ from opsflow.llm.words import WORD_PATTERN
 _SYLLABLES = "ba de fi go hu ka lé mi no pu ra se tü vo".split()
 
 # Names that the operators use for columns of their own.
-_TAKEN_NAMES = "id row rows key score block copies original tokens turns spans n_links label".split()
+_TAKEN_NAMES = "id row rows key score block copies original tokens turns spans label".split()
 
 #: Settings under which no table counts as small, so that joins shuffle and salt as at scale.
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1"}

@@ -13,8 +13,8 @@ TURNS = "conv_id bigint, turn bigint, role string, text string"
 
 
 def test_each_reply_is_an_example_in_which_only_it_is_trained(table):
-    said = [("user", "hi"), ("assistant", "é😀"), ("user", "and?"), ("assistant", "<|x"), ("user", "")]
-    rows = [(1, turn, *words) for turn, words in enumerate(said)]
+    said = ["hi", "é😀", "and?", "<|x", ""]
+    rows = [(1, turn, ("user", "assistant")[turn % 2], text) for turn, text in enumerate(said)]
     first, second = sorted(rows_of(expand_replies(table(TURNS, reversed(rows)))))
     opening = "<|im_start|>user\nhi<|im_end|>\n<|im_start|>assistant\né😀<|im_end|>\n"
     assert first == (1, 2, opening, 52, 54)
@@ -38,12 +38,13 @@ def test_odd_conversations_are_read_back_whole(table):
         2: [(0, "system", "no reply at all")],
         3: [(0, None, None), (0, "a\n<|b +%", "tie"), (1, "assistant", ""), (None, "user", "last")],
         4: [(0, "assistant", "twice")] * 2 + [(1, "assistant", "long " * 200_000)],
-        None: [(n, ("user", "assistant")[n % 2], f"turn {n}") for n in range(21)],
+        5: [(n, ("user", "assistant")[n % 2], f"turn {n}") for n in range(21)],
     }
     rows = [(conv_id, *turn) for conv_id, turns in conversations.items() for turn in turns]
-    turns = with_clashing_columns(table(TURNS, reversed(rows)))
+    turns = with_clashing_columns(table(TURNS, [*reversed(rows), (None, 0, "assistant", "lost")]))
     examples = expand_replies(turns, keep_unanswered=True, examples_per_task=4)
     found = {row[0]: row[1:5] for row in rows_of(conversation_digests(examples))}
+    assert found.keys() == conversations.keys()
     for conv_id, turns in conversations.items():
         whole = "".join(f"{role or ''}\n{text or ''}\n" for _, role, text in turns)
         loss = "".join(text for _, role, text in turns if role == "assistant")

@@ -24,7 +24,8 @@ def test_wand_retrieves_exactly_what_exhaustive_scoring_does(block_size, thresho
     impacts /= impacts.sum(axis=1, keepdims=True)
     entry, term = np.nonzero(impacts)
     postings = pa.table({"entry": entry, "term": term, "impact": impacts[entry, term]})
-    index, asked = BlockMaxIndex(postings, block_size), random.random((60, 40)) < random.random((60, 1))
+    index = BlockMaxIndex(postings, block_size)
+    asked = random.random((60, 40)) < random.random((60, 1))
     query, term = np.nonzero(asked)
     found = index.search(np.tile(query, 2), np.tile(index.lookup.positions(term), 2), threshold)
     scores = asked @ impacts.T

@@ -67,4 +67,5 @@ def test_a_long_chain_and_a_hub_are_each_one_component(table):
     chain = Random(2).sample(range(40), 40)
     links = [*zip(chain, chain[1:], strict=False), *((999, n) for n in range(100, 140)), (7, 7)]
     expected = dict.fromkeys(range(1, 40), 0) | dict.fromkeys([*range(101, 140), 999], 100)
-    assert sorted(rows_of(smallest_reachable(table("a long, b long", links)))) == [*expected.items()]
+    roots = smallest_reachable(table("a long, b long", links))
+    assert sorted(rows_of(roots)) == list(expected.items())

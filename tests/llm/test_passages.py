@@ -1,4 +1,4 @@
-"""Seeding, chaining and alignment against their plain forms, and the removal of planted passages."""
+"""Seeding, chaining and alignment against their plain forms, and planted passages."""
 
 from random import Random
 
@@ -79,7 +79,8 @@ def test_exact_and_edited_passages_are_cut_from_all_but_their_first_document(tab
 def test_every_exact_repeat_in_the_sample_is_found(spark, sample_dir):
     results = {row[0]: row[3] for row in rows_of(repeated_passages(spark, sample_dir))}
     seen, repeated = {}, dict.fromkeys(results, 0)
-    for doc_id, text in sorted(rows_of(read_corpus_table(spark, sample_dir, "documents"), "doc_id", "text")):
+    docs = read_corpus_table(spark, sample_dir, "documents")
+    for doc_id, text in sorted(rows_of(docs, "doc_id", "text")):
         words = words_of(text)
         windows = [hash(tuple(words[i : i + 50])) for i in range(len(words) - 49)]
         old = [i for i, window in enumerate(windows) if seen.setdefault(window, doc_id) != doc_id]

@@ -28,7 +28,7 @@ def mined(spark):
 def test_mined_rules_are_the_smallest_that_counting_finds(mined):
     urls = [({f"host:{h}", "host:org", f"path:{p}"}, is_unwanted(h, p, n)) for h, p, n in SITES]
     passing = {}
-    for rule in {c for tokens, _ in urls for n in (1, 2, 3) for c in combinations(sorted(tokens), n)}:
+    for rule in {c for url, _ in urls for n in (1, 2, 3) for c in combinations(sorted(url), n)}:
         labels = [blocked for tokens, blocked in urls if tokens.issuperset(rule)]
         if sum(labels) >= 5 and sum(labels) / len(labels) >= 0.9:
             passing[rule] = (sum(labels) / len(labels), sum(labels) / (len(urls) + 1))

@@ -22,10 +22,11 @@ def member(block: bytes) -> bytes:
 
 
 def blocks_by_ranges(content: bytes, split_bytes: int) -> list[bytes | None]:
+    archive = Archive(pa.BufferReader(content))
     return [
         record and record.block
         for start in range(0, len(content), split_bytes)
-        for _, record in Archive(pa.BufferReader(content)).records_of_range(start, start + split_bytes)
+        for _, record in archive.records_of_range(start, start + split_bytes)
     ]
 
 
