@@ -180,7 +180,10 @@ def scan_secrets(
 
 
 def redact_secrets(docs: DataFrame, findings: DataFrame) -> DataFrame:
-    """``docs`` with each secret in ``text`` replaced by a marker, and all else unchanged."""
+    """``docs`` with each secret in ``text`` replaced by a marker.
+
+    If there is an ``n_chars`` column, redacted rows get their new length. All else is unchanged.
+    """
     spans = materialize(
         findings.where("is_secret")
         .groupBy(F.col("doc_id").alias("id"))
@@ -193,6 +196,9 @@ def redact_secrets(docs: DataFrame, findings: DataFrame) -> DataFrame:
         lambda start, end: text.substr(start + 1, end - start),
     )
     redacted = F.col("row").withField("text", F.coalesce(F.array_join(kept, REDACTED), text))
+    if "n_chars" in docs.columns:
+        length = F.coalesce(F.length(F.array_join(kept, REDACTED)), "row.n_chars")
+        redacted = redacted.withField("n_chars", length)
     packed = docs.select(F.col("doc_id").alias("id"), F.struct("*").alias("row"))
     return packed.join(spans, "id", "left").select(redacted.alias("row")).select("row.*")
 
