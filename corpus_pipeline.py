@@ -44,10 +44,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def redact_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a marker, and make ``n_chars`` the length of each text."""
+    """Replace credentials by a marker. Every document stays."""
     docs = _each_once(docs)
-    redacted = redact_secrets(docs, scan_secrets(docs, jobs.secret_model(docs, None)))
-    return redacted.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
+    return redact_secrets(docs, scan_secrets(docs, jobs.secret_model(docs, None)))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
