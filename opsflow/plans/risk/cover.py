@@ -44,7 +44,7 @@ def employer_outlook(daily: DataFrame, employers: DataFrame, start: date, days:
     """Per employer: all its claims, and the actual and forecast cost of ``days`` from ``start``."""
     expected, shares = forecast.fit(daily, "employer_id", start, days)
     ahead = F.col("claim_date").between(start, start + timedelta(days=days - 1))
-    estimate = F.coalesce(F.max("eur_per_claim") * float(expected.sum()), F.lit(0.0))
+    estimate = F.coalesce(F.max("share") * float(expected.sum()), F.lit(0.0))
     return (
         union_all([daily, shares, employers])
         .groupBy("employer_id")

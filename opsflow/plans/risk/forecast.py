@@ -1,9 +1,9 @@
 """Claims cost some weeks ahead, for each plan or employer.
 
-A forecast is the number of claims expected on a day, times the group's share of claims, times its
-cost per claim. Numbers follow one trend and weekly rhythm. All three learn from every earlier day,
-recent ones weighing more, and are pulled towards the plain average where evidence is thin, so one
-model serves at every size.
+A forecast is the total cost expected on a day, times the group's share of it. Totals follow one
+trend and weekly rhythm. A share comes mostly from the number of claims, since a few large ones say
+little about the next. All of it learns from every earlier day, recent ones weighing more, and is
+pulled towards the plain average where evidence is thin, so one model serves at every size.
 """
 
 from datetime import date, timedelta
@@ -18,8 +18,8 @@ NO_PLAN = "none"
 HALF_LIFE_DAYS = 91
 
 # How much evidence it takes to move halfway from no trend, no rhythm and the average cost.
-_TREND_PRIOR = 20_000.0
-_RHYTHM_PRIOR_DAYS = 0.05
+_TREND_PRIOR_DAYS = 40
+_RHYTHM_PRIOR_DAYS = 7
 _COST_PRIOR_CLAIMS = 500
 
 
@@ -36,51 +36,49 @@ def daily_costs(claims: DataFrame, policies: DataFrame) -> DataFrame:
     )
 
 
-def expected_claims(history: np.ndarray, horizon: int) -> np.ndarray:
-    """Continue daily numbers by a ridge-fitted line times a weekly pattern."""
+def expected_totals(history: np.ndarray, horizon: int) -> np.ndarray:
+    """Continue daily totals by a ridge-fitted line times a weekly pattern, fitted in turns."""
     past, ahead = np.arange(-len(history), 0), np.arange(horizon)
     weight = 0.5 ** (-past / HALF_LIFE_DAYS)
-    middle, rhythm = np.average(past, weights=weight), np.ones(7)
+    middle, trust = np.average(past, weights=weight), len(past) / (len(past) + _RHYTHM_PRIOR_DAYS)
+    level, slope = np.average(history, weights=weight), 0.0
     for _ in range(5):
-        design = rhythm[past % 7] * np.array([np.ones(len(past)), past - middle])
-        moments = design * weight @ design.T + np.diag([1e-9, _TREND_PRIOR])
-        level, slope = np.linalg.solve(moments, design * weight @ history)
         line = np.maximum(level + slope * (past - middle), 0)
         seen, expected = (np.bincount(past % 7, weight * days, 7) for days in (history, line))
-        prior = _RHYTHM_PRIOR_DAYS * max(level, 1e-9)
-        rhythm = (seen + prior) / (expected + prior)
+        rhythm = np.divide(seen, expected, out=np.ones(7), where=expected > 0) ** trust
+        design = rhythm[past % 7] * np.array([np.ones(len(past)), past - middle])
+        moments = design * weight @ design.T + np.diag([1e-9, _TREND_PRIOR_DAYS**3 / 12])
+        level, slope = np.linalg.solve(moments, design * weight @ history)
     return np.maximum(level + slope * (ahead - middle), 0) * rhythm[ahead % 7]
 
 
 def fit(daily: DataFrame, group: str, start: date, horizon: int) -> tuple[np.ndarray, DataFrame]:
     """Learn from the ``claims`` and ``actual_eur`` of each group and ``claim_date`` before a start.
 
-    Returns the claims expected on each day from then on, and per group that had any day the
-    ``eur_per_claim`` that falls to it out of each claim of all groups.
+    Returns the total expected on each day from then on, and the ``share`` of each earlier group.
     """
     age = F.datediff(F.lit(start), "claim_date")
     past = daily.where(age > 0)
-    # Two totals per calendar day are all that leaves the cluster.
-    days = past.groupBy(age).agg(F.sum("claims"), F.sum("actual_eur")).collect()
+    # Two totals per day with any cost are all that leaves the cluster. The first starts the record.
+    days = past.where("claims > 0").groupBy(age).agg(F.sum("claims"), F.sum("actual_eur")).collect()
     counts, costs = np.zeros((2, max((day[0] for day in days), default=1)))
     for days_ago, claims, cost in days:
         counts[-days_ago], costs[-days_ago] = claims, cost
     weights = 0.5 ** (np.arange(len(counts), 0, -1) / HALF_LIFE_DAYS)
-    all_claims = max(float(weights @ counts), 1e-12)
+    all_claims, all_cost = (max(float(weights @ totals), 1e-12) for totals in (counts, costs))
 
     weight = F.pow(0.5, age / HALF_LIFE_DAYS)
     claims, cost = F.sum(weight * F.col("claims")), F.sum(weight * F.col("actual_eur"))
-    prior_cost = _COST_PRIOR_CLAIMS * float(weights @ costs) / all_claims
-    per_claim = claims / all_claims * (cost + prior_cost) / (claims + _COST_PRIOR_CLAIMS)
-    shares = past.groupBy(group).agg(per_claim.alias("eur_per_claim"))
-    return expected_claims(counts, horizon), shares
+    trust = claims / (claims + _COST_PRIOR_CLAIMS)
+    share = trust * cost / all_cost + (1 - trust) * claims / all_claims
+    return expected_totals(costs, horizon), past.groupBy(group).agg(share.alias("share"))
 
 
 def forecast(daily: DataFrame, start: date, horizon: int) -> DataFrame:
     """Each plan's ``actual_eur`` and ``forecast_eur`` on ``horizon`` days from ``start``."""
     expected, plans = fit(daily, "plan_type", start, horizon)
     dates = F.sequence(F.lit(start), F.lit(start + timedelta(days=horizon - 1)))
-    estimate = F.col("eur_per_claim") * F.lit(expected)[F.datediff("claim_date", F.lit(start))]
+    estimate = F.col("share") * F.lit(expected)[F.datediff("claim_date", F.lit(start))]
     return (
         plans.withColumn("claim_date", F.explode(dates))
         .join(daily, ["plan_type", "claim_date"], "left")
