@@ -41,13 +41,15 @@ class Ragged(NamedTuple):
         kept = np.flatnonzero(keep)
         return Ragged(self.values[kept], np.searchsorted(kept, self.offsets))
 
-    def as_sets(self) -> "Ragged":
-        """Each row sorted and without repeats."""
+    def as_sets(self, repeats: int = 1) -> "Ragged":
+        """Each row sorted, and with no value more than ``repeats`` times."""
         values, bounds = self.values.copy(), self.offsets.tolist()
         for start, end in zip(bounds, bounds[1:], strict=False):
             values[start:end].sort()
         keep = run_starts(values)
         keep[self.offsets[self.offsets < len(values)]] = True
+        for _ in range(repeats - 1):
+            keep[1:] = keep[1:] | keep[:-1]
         return Ragged(values, self.offsets).where(keep)
 
 

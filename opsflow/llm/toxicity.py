@@ -21,6 +21,8 @@ from opsflow.sources.scratch import materialize
 
 # Besides whole words, their first so many bytes are terms, so that inflected forms share evidence.
 _STEM_BYTES = (5, 7)
+# A term that recurs is stronger evidence, but a long text must not grow toxic by sheer length.
+_COUNTED_USES = 3
 
 
 @dataclass(frozen=True)
@@ -44,7 +46,7 @@ class PuTraining:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A logistic model over the presence of ``terms``, which are sorted hashes."""
+    """A logistic model over the uses of ``terms``, which are sorted hashes."""
 
     terms: np.ndarray
     weights: np.ndarray
@@ -169,11 +171,11 @@ def _terms(texts: pa.Array) -> Ragged:
     return Ragged(np.column_stack(forms).ravel(), whole.offsets * len(forms))
 
 
-def _known_terms(texts: pa.Array, lookup: HashLookup) -> Ragged:
-    """Per text, the distinct positions of its terms in ``lookup``."""
+def _known_terms(texts: pa.Array, lookup: HashLookup, uses: int = _COUNTED_USES) -> Ragged:
+    """Per text, the positions of its terms in ``lookup``, each up to ``uses`` times."""
     terms = _terms(texts)
     positions = lookup.positions(terms.values)
-    return Ragged(positions, terms.offsets).where(positions >= 0).as_sets()
+    return Ragged(positions, terms.offsets).where(positions >= 0).as_sets(uses)
 
 
 def _with_terms(texts: DataFrame, terms: np.ndarray) -> DataFrame:
@@ -214,7 +216,8 @@ def _telling_terms(
     def count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lookup, counts = HashLookup(terms), np.zeros(len(terms), dtype=np.int64)
         for chunk in text_chunks(batches):
-            counts += np.bincount(_known_terms(chunk["text"], lookup).values, minlength=len(terms))
+            found = _known_terms(chunk["text"], lookup, uses=1)
+            counts += np.bincount(found.values, minlength=len(terms))
         yield pa.record_batch({"term": terms[counts > 0], "n": counts[counts > 0]})
 
     counted = _totals(texts.select("text").mapInArrow(count_terms, "term long, n long"))

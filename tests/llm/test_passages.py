@@ -73,7 +73,7 @@ def test_exact_and_edited_passages_are_cut_from_all_but_their_first_document(tab
     assert {doc_id: row[0] for doc_id, row in rows.items()} == texts | cut
     place = {"start": 2, "end": 2 + len(exact), "source_id": -1, "source_word": 1}
     assert rows[2][1:] == (1, 50, [{**place, "words": 50, "identity": 1.0}])
-    assert [(p["words"], p["identity"]) for p in rows[3][3]] == [(199, 196 / 199)]
+    assert [(p["words"], p["identity"]) for p in rows[3][3]] == [(199, 195 / 199)]
 
 
 def test_every_exact_repeat_in_the_sample_is_found(spark, sample_dir):

@@ -5,7 +5,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from opsflow.llm.arrays import HashLookup, scrambled
+from opsflow.llm.arrays import HashLookup, Ragged, scrambled
 from opsflow.llm.words import Words, shingle_sets, text_chunks
 from tests.llm.corpus import words_of
 
@@ -46,6 +46,11 @@ def test_chunks_keep_every_row_whole():
     assert [text for chunk in chunks for text in chunk["text"].to_pylist()] == texts
 
 
+def test_repeats_are_limited_within_each_row():
+    rows = Ragged.of_sizes(np.array([2, 1, 2, 2, 2, 2, 2, 3]), np.array([4, 0, 4, 0])).as_sets(2)
+    assert rows.to_arrow().to_pylist() == [[1, 2, 2], [], [2, 2, 3], []]
+
+
 def test_lookup_finds_known_hashes_only():
     known, unknown = np.sort(scrambled(np.arange(5000))), scrambled(np.arange(5000, 9000))
     lookup = HashLookup(known)
