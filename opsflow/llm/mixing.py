@@ -7,9 +7,9 @@ its quality as the rate, and documents are taken in order of key until the budge
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from opsflow.llm.tables import one_row_per_id
+from opsflow.llm.tables import one_row_per_id, stored_for_join
 from opsflow.llm.words import WORD_PATTERN
-from opsflow.operators.joins import join_on, salted_join
+from opsflow.operators.joins import join_on
 from opsflow.sources.scratch import materialize
 
 # Keys are sorted in bands, of which none holds more than about 1/1000 of a source.
@@ -98,7 +98,7 @@ def repeat_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
 
     A column of ``docs`` that is named ``epoch`` is replaced. Ids must not repeat.
     """
-    copies = materialize(mix.where(F.col("copies") > 0).select("doc_id", "copies"))
+    copies = stored_for_join(mix.where(F.col("copies") > 0).select("doc_id", "copies"))
     return (
         docs.select("doc_id", F.struct("*").alias("row"))
         .join(copies, "doc_id")

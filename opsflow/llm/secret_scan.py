@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from opsflow.llm.tables import one_row_per_id
+from opsflow.llm.tables import one_row_per_id, stored_for_join
 from opsflow.operators.joins import salted_join
 from opsflow.sources.scratch import materialize
 
@@ -184,10 +184,11 @@ def redact_secrets(docs: DataFrame, findings: DataFrame) -> DataFrame:
 
     If there is an ``n_chars`` column, redacted rows get their new length. All else is unchanged.
     """
-    spans = materialize(
+    spans = stored_for_join(
         findings.where("is_secret")
         .groupBy(F.col("doc_id").alias("id"))
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")),
+        entries=F.size("spans"),
     )
     text = F.col("row.text")
     kept = F.zip_with(

@@ -1,10 +1,13 @@
 """The corpus tables, and the rule by which every operator treats missing and repeated ids."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsflow.sources.scratch import materialize
 
+# Some tens of megabytes.
+MAX_BROADCAST_ENTRIES = 1_000_000
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<data_dir>/<name>.parquet`` with all its columns, known or not."""
@@ -38,11 +41,18 @@ def texts_by_id(docs: DataFrame) -> DataFrame:
     return one_row_per_id(texts, "doc_id", "text")
 
 
-def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is not in ``unwanted``, with columns unchanged.
+def stored_for_join(verdicts: DataFrame, entries: Column | int = 1) -> DataFrame:
+    """Store a few numbers per document that are about to be joined to the texts.
 
-    The ids are stored first. Spark then knows their true size, and leaves the texts where they
-    are if that is within its limit for broadcasts.
+    Up to a counted limit they are broadcast, which spares the texts a shuffle. Beyond it Spark
+    joins as usual. ``entries`` is how many such small entries a row holds.
     """
-    ids = materialize(unwanted.select(F.col("doc_id").alias("id")))
+    stored = materialize(verdicts)
+    (total,) = stored.agg(F.sum(F.lit(entries))).first()
+    return F.broadcast(stored) if (total or 0) <= MAX_BROADCAST_ENTRIES else stored
+
+
+def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is not in ``unwanted``, with columns unchanged."""
+    ids = stored_for_join(unwanted.select(F.col("doc_id").alias("id")))
     return docs.join(ids, docs["doc_id"] == ids["id"], "left_anti")
