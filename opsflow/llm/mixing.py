@@ -4,12 +4,12 @@ The sample is that of Efraimidis and Spirakis (2006). Each document draws an exp
 its quality as the rate, and documents are taken in order of key until the budget is spent.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from opsflow.llm.tables import one_row_per_id, stored_for_join
 from opsflow.llm.words import WORD_PATTERN
-from opsflow.operators.joins import join_on
+from opsflow.operators.joins import join_on, salted_join
 from opsflow.sources.scratch import materialize
 
 # Keys are sorted in bands, of which none holds more than about 1/1000 of a source.
@@ -23,15 +23,24 @@ def word_count(text: Column | str) -> Column:
 
 
 def mix_sources(
-    docs: DataFrame, weights: DataFrame, budget: float = 1.0, max_epochs: int = 3, seed: int = 0
+    docs: DataFrame,
+    weights: DataFrame,
+    budget: float = 1.0,
+    max_epochs: int = 3,
+    seed: int = 0,
+    tolerance: float = 0.01,
 ) -> DataFrame:
     """Decide how often the mix takes each document.
 
     ``docs`` has ``doc_id``, ``source``, ``size`` in tokens and a ``quality`` weight; ``weights``
     has a ``weight`` for each ``source``. The sources share ``budget`` times all sizes, see
     :func:`source_targets`. Returns ``doc_id``, ``source``, ``size``, ``source_size``, ``target``,
-    the number of ``copies`` and the tokens ``taken``. Documents are taken whole, so a source
-    misses its target by at most half a document. The draw depends only on ``seed`` and the id.
+    the number of ``copies`` and the tokens ``taken``. A key depends only on ``seed``, the id and
+    the quality.
+
+    Documents are taken whole. Where a budget ends within a long one, the draw of the short ones
+    ends earlier or later to make up for it. So a source misses its target by at most the share
+    ``tolerance`` if it has enough short documents, and never by more than half a document.
 
     Null is a source like any other. A null or negative size is 0. A null or NaN quality is 1, and
     documents with none above 0 come last. Equal keys go by id. Rows without an id are left out, a
@@ -45,30 +54,72 @@ def mix_sources(
     )
     docs = one_row_per_id(docs, "doc_id", "size", "source", "rate")
     sizes = docs.groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets = source_targets(sizes, weights, budget, max_epochs)
-
+    targets = (
+        source_targets(sizes, weights, budget, max_epochs)
+        .withColumn("epochs", F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)))
+        .withColumn("rest", F.col("target") - F.col("epochs") * F.col("source_size"))
+    )
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 12) + 0.5) / 2.0**52
     least, most = map(F.lit, _QUALITY_RANGE)
-    keyed = docs.withColumn("key", -F.ln(uniform) / F.least(F.greatest("rate", least), most))
-    keyed = keyed.withColumn("band", F.floor(F.log2("key") * _BANDS_PER_DOUBLING))
-
-    # The prefix sum over a source: the bands before a document's own, then its own band so far.
-    bands = keyed.groupBy("source", "band").agg(F.sum("size").alias("size"))
-    earlier = F.sum("size").over(Window.partitionBy("source").orderBy("band")) - F.col("size")
-    bands = join_on(bands.select("source", "band", earlier.alias("earlier")), targets, ["source"])
-    in_band = F.sum("size").over(Window.partitionBy("source", "band").orderBy("key", "doc_id"))
-
-    epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
-    rest = F.col("target") - epochs * F.col("source_size")
-    drawn = F.col("earlier") + in_band - F.col("size") / 2 < rest
+    keyed = (
+        salted_join(docs, targets, ["source"], "doc_id")
+        .withColumn("key", -F.ln(uniform) / F.least(F.greatest("rate", least), most))
+        .withColumn("short", F.col("size") / 2 <= tolerance * F.col("target"))
+    )
     return (
-        join_on(keyed, bands, ["source", "band"])
-        .withColumn("copies", epochs + drawn.cast("long"))
+        _with_drawn(materialize(_with_prefix_sums(keyed).drop("key", "rate")))
+        .withColumn("copies", F.col("epochs") + F.col("drawn").cast("long"))
         .select("doc_id", "source", "size", "source_size", "target", "copies")
         .withColumn("taken", F.col("copies") * F.col("size"))
     )
 
 
+def _with_prefix_sums(keyed: DataFrame) -> DataFrame:
+    """Add the source's tokens ``short_before`` and ``long_before`` a key, and its ``short_total``.
+
+    Each sum is that of the bands before a document's own, and of its own band so far.
+    """
+    short_size = F.col("size") * F.col("short").cast("long")
+    sizes = {"short_before": short_size, "long_before": F.col("size") - short_size}
+    banded = keyed.withColumn("band", F.floor(F.log2("key") * _BANDS_PER_DOUBLING))
+    source = Window.partitionBy("source")
+    bands = (
+        banded.groupBy("source", "band")
+        .agg(*[F.sum(size).alias(name) for name, size in sizes.items()])
+        .select(
+            "source",
+            "band",
+            F.sum("short_before").over(source).alias("short_total"),
+            *[_sum_before(F.col(name), source.orderBy("band")).alias(name) for name in sizes],
+        )
+    )
+    band = Window.partitionBy("source", "band").orderBy("key", "doc_id")
+    sums = {name: F.col(name) + _sum_before(size, band) for name, size in sizes.items()}
+    return join_on(banded, bands, ["source", "band"]).withColumns(sums).drop("band")
+
+
+def _sum_before(value: Column, order: WindowSpec) -> Column:
+    return F.sum(value).over(order) - value
+
+
+def _with_drawn(placed: DataFrame) -> DataFrame:
+    """Add whether a document is ``drawn`` for the ``rest`` that whole epochs leave of a target.
+
+    The long document in which the rest ends falls to the side for which short ones can better
+    make up, or else to the nearer one. Short documents then fill what the long ones leave.
+    """
+    half, left = F.col("size") / 2, F.col("rest") - F.col("long_before")
+    excess = F.greatest(F.col("size") - left, F.lit(0))
+    shortfall = F.greatest(left - F.col("short_total"), F.lit(0))
+    mostly_fits = F.col("short_before") + half < left
+    long_drawn = F.when(excess == shortfall, mostly_fits).otherwise(excess < shortfall)
+    long_tokens = F.when(~F.col("short") & long_drawn, F.col("size")).otherwise(0)
+    spent = placed.groupBy("source").agg(F.sum(long_tokens).alias("spent"))
+    short_drawn = F.col("short_before") + half < F.col("rest") - F.col("spent")
+    drawn = F.when(F.col("short"), short_drawn).otherwise(long_drawn)
+    return salted_join(placed, spent, ["source"], "doc_id").withColumn("drawn", drawn)
+
+
 def source_targets(
     sizes: DataFrame, weights: DataFrame, budget: float = 1.0, max_epochs: int = 3
 ) -> DataFrame:

@@ -37,6 +37,18 @@ def test_whole_epochs_come_first_and_the_rest_is_drawn_in_order_of_key(spark, ta
     assert sum(good) / len(good) > 2 * sum(poor) / len(poor)
 
 
+def test_short_documents_make_up_for_a_long_one_at_the_end_of_the_budget(table):
+    # Every source has 3000 tokens in one document and 2000 in short ones.
+    targets = {f"s{n}": (1000, 1900, 3100, 4000, 2400, 2700)[n % 6] for n in range(48)}
+    sized = [(source, size) for source in targets for size in [3000, *[10] * 200]]
+    docs = table(SIZES, [(n, source, size, 1.0) for n, (source, size) in enumerate(sized)])
+    budget = sum(targets.values()) / (5000 * len(targets))
+    mix = mix_sources(docs, table(WEIGHTS, targets.items()), budget)
+    nearest_possible = {2400: 2000, 2700: 3000}
+    expected = {source: nearest_possible.get(target, target) for source, target in targets.items()}
+    assert dict(rows_of(mix.groupBy("source").agg(F.sum("taken")))) == expected
+
+
 def test_odd_rows_have_their_stated_meaning(table):
     rows = [(1, None, 4, None), (2, None, 4, nan), (3, None, 4, inf), (4, None, 4, -1.0)]
     rows += [(5, "empty", None, 1.0), (6, "unweighted", 12, 1.0), rows[0], (None, None, 9, 1.0)]
