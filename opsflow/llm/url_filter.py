@@ -1,5 +1,6 @@
 """Filters URLs by written rules, and elsewhere by association rules mined from labelled URLs."""
 
+import math
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -15,6 +16,7 @@ from opsflow.sources.scratch import materialize
 ALLOW, BLOCK = "allow", "block"
 
 _HOST_PATH_QUERY = r"://([^/?#]*+)([^?#]*+)([^#]*+)"
+_TOKENS_PER_GROUP = 3
 
 
 @dataclass(frozen=True)
@@ -37,15 +39,15 @@ class UrlRule:
 class RuleMining:
     """The settings of :func:`mine_block_rules`.
 
-    A rule must fit ``min_support`` of the labelled URLs, at least ``min_urls``, as blocked ones,
-    and ``min_confidence`` of the URLs that it fits must be blocked. A URL enters the mining with
-    its ``tokens_per_url`` most suspicious tokens, since a URL with n has 2^n combinations.
+    A rule combines up to ``tokens_per_rule`` tokens. It must fit ``min_support`` of the labelled
+    URLs, at least ``min_urls``, as blocked ones, and ``min_confidence`` of the URLs that it fits
+    must be blocked.
     """
 
     min_support: float = 0.001
     min_urls: int = 3
     min_confidence: float = 0.9
-    tokens_per_url: int = 8
+    tokens_per_rule: int = 3
 
 
 def url_parts(url: Column | str) -> tuple[Column, Column, Column]:
@@ -70,7 +72,8 @@ def mine_block_rules(labelled: DataFrame, mining: RuleMining = RuleMining()) ->
     """Mine by FP-growth the combinations of tokens that mark a ``url`` as ``blocked``.
 
     Returns each rule's ``tokens``, ``confidence``, ``support`` and ``key``, its rarest token.
-    A rule that only adds tokens to another rule is left out.
+    A rule that only adds tokens to another rule is left out. All others are found, and counted
+    over all tokens of all URLs.
 
     Rows with a null url or label are ignored, as are other columns. A repeated url counts once,
     as blocked if any of its rows is. An empty table gives no rules.
@@ -83,42 +86,64 @@ def mine_block_rules(labelled: DataFrame, mining: RuleMining = RuleMining()) ->
         .select(F.xxhash64("url").alias("id"), "blocked", url_tokens("url").alias("tokens"))
     )
     count = urls.count()
-    needed = max(mining.min_support * count, mining.min_urls - 0.5)
-    uses = urls.select("id", "blocked", F.explode("tokens").alias("token"))
-    tokens = materialize(
-        uses.groupBy("token")
-        .agg(F.count("*").alias("urls"), F.count_if("blocked").alias("blocked_urls"))
-        .where(F.col("blocked_urls") >= needed)
-    )
-    suspicion = F.struct(-F.col("blocked_urls") / F.col("urls"), -F.col("urls"), "token")
-    items = F.slice(F.sort_array(F.collect_list(suspicion))["token"], 1, mining.tokens_per_url)
+    # Half a URL less, so that rounding in the miner cannot raise the count.
+    needed = max(math.ceil(mining.min_support * count), mining.min_urls) - 0.5
+    tallies = F.count("*").alias("urls"), F.count_if("blocked").alias("blocked_urls")
+    supported = F.col("blocked_urls") >= needed
+    confidence = F.col("blocked_urls") / F.col("urls")
+
+    uses = urls.select("id", "blocked", F.explode("tokens").alias("key"))
+    tokens = materialize(uses.groupBy("key").agg(*tallies).where(supported))
+    # A token that is a rule by itself is part of no longer one.
     baskets = materialize(
-        salted_join(uses, tokens, ["token"], "id")
+        salted_join(uses, tokens.where(confidence < mining.min_confidence), ["key"], "id")
         .groupBy("id", "blocked")
-        .agg(items.alias("items"))
-        .select(F.array_compact(F.array_append("items", F.when(F.col("blocked"), BLOCK))))
-        .toDF("items")
+        .agg(F.sort_array(F.collect_list("key")).alias("basket"))
+    )
+    combinations = materialize(
+        _frequent_combinations(baskets.where("blocked"), needed, mining.tokens_per_rule)
+        .withColumn("key", F.explode("tokens"))
+        .join(tokens, "key")
+        .groupBy("tokens")
+        .agg(F.min(F.struct("urls", "key"))["key"].alias("key"))
     )
-    filled = max(baskets.count(), 1)
-    miner = FPGrowth(minSupport=min(needed / filled, 1.0), minConfidence=mining.min_confidence)
-    miner.setNumPartitions(urls.sparkSession.sparkContext.defaultParallelism)
     rules = materialize(
-        miner.fit(baskets)
-        .associationRules.where(F.col("consequent")[0] == BLOCK)
-        .select(
-            F.sort_array("antecedent").alias("tokens"),
-            "confidence",
-            (F.round(F.col("support") * filled) / max(count, 1)).alias("support"),
-            F.explode("antecedent").alias("token"),
-        )
-        .join(tokens, "token")
-        .groupBy("tokens", "confidence", "support")
-        .agg(F.min(F.struct("urls", "token"))["token"].alias("key"))
+        salted_join(baskets.withColumn("key", F.explode("basket")), combinations, ["key"], "id")
+        .where(F.size(F.array_except("tokens", "basket")) == 0)
+        .groupBy("tokens", "key")
+        .agg(*tallies)
+        .unionByName(tokens.withColumn("tokens", F.array("key")))
+        .where(supported & (confidence >= mining.min_confidence))
+        .withColumns({"confidence": confidence, "support": F.col("blocked_urls") / max(count, 1)})
+        .select("tokens", "confidence", "support", "key")
     )
     fitted = _with_fitting_rules(rules.withColumn("id", F.array_join("tokens", " ")), rules)
     return materialize(fitted.where(F.size("fitting") == 1).select(*rules.columns))
 
 
+def _frequent_combinations(baskets: DataFrame, needed: float, longest: int) -> DataFrame:
+    """All sets of 2 to ``longest`` ``tokens`` that are in ``needed`` baskets, and maybe some more.
+
+    FP-growth would list all 2^n subsets of a recurring ``basket`` of n tokens. So a long basket is
+    cut into groups and enters once for each choice of ``longest`` groups. Each wanted set lies in
+    at least one of those, so its count is never too low.
+    """
+    groups = F.greatest(F.ceil(F.size("basket") / _TOKENS_PER_GROUP).cast("int"), F.lit(longest))
+    group = F.slice("basket", F.col("last") * _TOKENS_PER_GROUP + 1, _TOKENS_PER_GROUP)
+    choices = baskets.withColumns({"last": F.lit(-1), "items": F.array().cast("array<string>")})
+    for to_choose in range(longest, 0, -1):
+        later = F.sequence(F.col("last") + 1, groups - to_choose)
+        choices = choices.withColumn("last", F.explode(later))
+        choices = choices.withColumn("items", F.concat("items", group))
+    choices = materialize(choices.select("items"))
+    miner = FPGrowth(
+        minSupport=min(needed / max(choices.count(), 1), 1.0),
+        numPartitions=baskets.sparkSession.sparkContext.defaultParallelism,
+    )
+    frequent = miner.fit(choices).freqItemsets.where(F.size("items").between(2, longest))
+    return frequent.select(F.sort_array("items").alias("tokens"))
+
+
 def filter_urls(pages: DataFrame, written: Sequence[UrlRule], mined: DataFrame) -> DataFrame:
     """Give each page's ``url`` a verdict.
 

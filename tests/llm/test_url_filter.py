@@ -61,3 +61,14 @@ def test_the_longest_written_rule_decides_and_mined_rules_do_the_rest(table, min
 def test_empty_tables_give_no_rules_and_no_verdicts(table):
     nothing = mine_block_rules(table(LABELLED, []))
     assert rows_of(nothing) == rows_of(filter_urls(table(PAGES, []), [], nothing)) == []
+
+
+def test_no_token_of_a_long_url_is_left_out_of_the_mining(table):
+    # The padding looks as suspicious as either word, but only the two together make a rule.
+    padding = "/".join(letter * 3 for letter in "abcdefghijklmnopqrstuvwxyz")
+    kinds = [(f"{padding}/cheap/watches", True), (f"{padding}/cheap", False)]
+    kinds += [(f"{padding}/watches", False), ("cheap", False), ("watches", False)]
+    rows = [(f"http://a.org/{path}/{n}", blocked) for path, blocked in kinds for n in range(4)]
+    rules = mine_block_rules(table(LABELLED, rows))
+    expected = [(["path:cheap", "path:watches"], 1.0, 0.2)]
+    assert rows_of(rules, "tokens", "confidence", "support") == expected
