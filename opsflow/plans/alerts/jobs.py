@@ -5,13 +5,12 @@ in a run over all history. It skips the input that is too old to matter.
 """
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsflow.clock import DEFAULT_AS_OF
-from opsflow.functions.times import instant
 from opsflow.operators.period import Period
 from opsflow.plans.alerts import evaluation, incidents
 from opsflow.plans.alerts import rules as rule_groups
@@ -66,12 +65,19 @@ def alert_measurements(
 
 
 def alert_state_timeline(
-    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = DEFAULT_AS_OF,
+    start: datetime | None = None,
 ) -> DataFrame:
-    """Backfill, tick by tick, the infrastructure alert states that the stream maintains."""
-    rules = rule_groups.infrastructure_gauge_rules()
-    ticks = evaluation.threshold_ticks(_samples(spark, data_dir), rules)
-    return evaluation.states(ticks.where(F.col("tick") <= instant(as_of)), rules)
+    """Backfill, tick by tick, the infrastructure alert states that the stream maintains.
+
+    The ticks run from ``start`` through ``as_of``. Older samples are still read, since a state may
+    have been active for any length of time.
+    """
+    rules, so_far = rule_groups.infrastructure_gauge_rules(), Period(end=as_of)
+    ticks = evaluation.threshold_ticks(so_far.of(_samples(spark, data_dir), "ts"), rules)
+    return Period(start).of(evaluation.states(so_far.of(ticks), rules))
 
 
 def alert_notifications(
@@ -80,13 +86,22 @@ def alert_notifications(
     output_dir: str | None = None,
     rules: Sequence[AlertRule] | None = None,
     routes: Routes | None = None,
+    start: datetime | None = None,
+    end: datetime | None = None,
 ) -> DataFrame:
-    """Evaluate all alert rules, store their history, and file what fired under its receiver."""
+    """Evaluate all alert rules, store their history, and file what fired under its receiver.
+
+    With ``start`` or ``end`` it files what fired between the two, and stores the episodes that
+    began in time to do so.
+    """
     rules = rule_groups.all_rules() if rules is None else rules
     root = output_folder(spark, output_dir)
     samples, decisions = read_tables(spark, data_dir, "metric_samples", "decisions")
-    history = replace_table(evaluation.episodes(rules, samples, decisions), root, "alert_history")
-    fired = evaluation.notifications(history, rules, routes or Routes())
+    period = Period(start, end)
+    begun = period.looking_back(max((rule.hold for rule in rules), default=timedelta()))
+    episodes = evaluation.episodes(rules, samples, decisions, begun)
+    history = replace_table(episodes, root, "alert_history")
+    fired = evaluation.notifications(period.of(history, "fired_at"), rules, routes or Routes())
     return replace_table(fired, root, "alert_notifications", ["receiver"])
 
 

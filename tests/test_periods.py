@@ -18,6 +18,7 @@ SLICED_BY = {
     "histogram_latency_alerts": "first_at",
     "secret_store_alerts": "pending_at",
     "triage_guardrail_alerts": "pending_at",
+    "alert_notifications": "fired_at",
 }
 
 
@@ -32,3 +33,15 @@ def test_a_bounded_run_is_a_slice_of_the_full_run(spark, odd_dir, name, column):
     if name in ("counter_rate", "instant_values", "log_error_rate"):
         assert re.search(r"GreaterThanOrEqual\(ts,.*LessThanOrEqual\(ts,", plan_of(bounded))
     assert_same_rows(rows_of(bounded), expected)
+
+
+def test_a_timeline_that_starts_within_an_episode_knows_when_it_began(spark, odd_dir):
+    job = commands()["alert_state_timeline"]
+    full = job(spark, odd_dir).toArrow()
+    firing = sorted(row["tick"] for row in full.to_pylist() if row["state"] == "firing")
+    start, end = firing[len(firing) // 3], firing[len(firing) * 2 // 3]
+    ticks = full["tick"].to_pylist()
+    expected = [row for row, tick in zip(rows_of(full), ticks, strict=True) if start <= tick <= end]
+    bounded = job(spark, odd_dir, start=start, as_of=end)
+    assert "LessThanOrEqual(ts," in plan_of(bounded)
+    assert_same_rows(rows_of(bounded), expected)
