@@ -2,6 +2,7 @@
 
 Word k-mers chosen by winnowing are the seeds. Each is joined to its first occurrence in the
 corpus only, so a passage in a million documents gives a million matches and not all their pairs.
+That occurrence may be a mere fragment, so every stretch as long as a passage is looked up too.
 """
 
 import re
@@ -17,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from opsflow.llm.alignment import Match, align_chain, collinear_chains
-from opsflow.llm.arrays import Ragged, ranges, run_starts, scrambled
+from opsflow.llm.arrays import Ragged, scrambled
+from opsflow.llm.repeats import minimizers, repeated_runs
 from opsflow.llm.tables import texts_by_id
 from opsflow.llm.words import WORD_PATTERN, Words, ngrams, text_chunks
 from opsflow.operators.joins import salted_join
@@ -30,6 +32,7 @@ _CHAINS = pa.schema(
         "doc_id": pa.int64(),
         "source_id": pa.int64(),
         "score": pa.float64(),
+        "exact": pa.bool_(),
         "source_start": pa.int32(),
         "source_end": pa.int32(),
         "matches": pa.binary(),
@@ -99,10 +102,14 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSea
         .agg(F.flatten(F.collect_list(F.array("source_id", "at", "source_at"))).alias("seeds"))
         .mapInArrow(partial(_chain, search=search), from_arrow_schema(_CHAINS))
     )
+    exact = repeated_runs(texts, search.min_words).mapInArrow(
+        partial(_exact_chains, search=search), from_arrow_schema(_CHAINS)
+    )
+    chains = chains.union(materialize(exact))
     sources = texts.mapInArrow(_encode, "source_id long, codes binary")
     start, end = (F.col(c) * _CODE.itemsize for c in ("source_start", "source_end"))
     excerpt = F.col("codes").substr(start + 1, end - start).alias("excerpt")
-    chain = F.struct("source_id", "score", "source_start", "matches", excerpt)
+    chain = F.struct("source_id", "score", "exact", "source_start", "matches", excerpt)
     evidence = (
         salted_join(chains, sources, ["source_id"], "doc_id")
         .groupBy("doc_id")
@@ -113,21 +120,6 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSea
     )
 
 
-def minimizers(kmers: Ragged, window: int) -> np.ndarray:
-    """Where the least k-mer of every ``window`` consecutive ones in a text stands."""
-    least = (kmers.values >> 32 << 32) | np.arange(len(kmers.values))
-    width = 1
-    while width < window:
-        step = min(width, window - width)
-        least, width = np.minimum(least[:-step], least[step:]), width + step
-    picked = least[ranges(kmers.offsets[:-1], np.maximum(kmers.sizes - window + 1, 0))]
-    picked = picked[run_starts(picked)] & 0xFFFFFFFF
-    # In text that repeats itself closely, every window would pick another copy of one k-mer.
-    text = np.searchsorted(kmers.offsets, picked, side="right") - 1
-    stretch = (picked - kmers.offsets[text]) // window
-    return picked[run_starts(kmers.values[picked]) | run_starts(stretch) | run_starts(text)]
-
-
 def seeds_of(words: Ragged, search: PassageSearch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The hash of every seed, the number of its text, and its place there.
 
@@ -177,20 +169,43 @@ def _chain(batches: Iterable[pa.RecordBatch], search: PassageSearch) -> Iterator
         seeds, rows = Ragged.from_arrow(batch["seeds"]), []
         for row, doc_id in enumerate(batch["doc_id"].to_pylist()):
             for source_id, matches in _matches_by_source(seeds.row(row), search.seed_words).items():
-                rows += [
-                    {
-                        "doc_id": doc_id,
-                        "source_id": source_id,
-                        "score": score,
-                        "source_start": max(chain[0].source_start - search.margin, 0),
-                        "source_end": chain[-1].source_end + search.margin,
-                        "matches": np.array(chain, dtype="<i4").tobytes(),
-                    }
-                    for score, chain in collinear_chains(matches, search.gap_cost)
-                ]
+                chains = collinear_chains(matches, search.gap_cost)
+                rows += [_chain_row(doc_id, source_id, *chain, search) for chain in chains]
+        yield pa.RecordBatch.from_pylist(rows, _CHAINS)
+
+
+def _exact_chains(
+    batches: Iterable[pa.RecordBatch], search: PassageSearch
+) -> Iterator[pa.RecordBatch]:
+    """Every run as a chain of its own, since it is a passage whatever lies around it."""
+    for batch in batches:
+        runs, rows = Ragged.from_arrow(batch["runs"]), []
+        for row, doc_id in enumerate(batch["doc_id"].to_pylist()):
+            for source_id, start, end, source_start in runs.row(row).reshape(-1, 4).tolist():
+                chain = [Match(start, end, source_start, source_start + end - start)]
+                rows.append(_chain_row(doc_id, source_id, end - start, chain, search, exact=True))
         yield pa.RecordBatch.from_pylist(rows, _CHAINS)
 
 
+def _chain_row(
+    doc_id: int,
+    source_id: int,
+    score: float,
+    chain: list[Match],
+    search: PassageSearch,
+    exact: bool = False,
+) -> dict:
+    return {
+        "doc_id": doc_id,
+        "source_id": source_id,
+        "score": score,
+        "exact": exact,
+        "source_start": max(chain[0].source_start - search.margin, 0),
+        "source_end": chain[-1].source_end + search.margin,
+        "matches": np.array(chain, dtype="<i4").tobytes(),
+    }
+
+
 def _matches_by_source(seeds: np.ndarray, k: int) -> dict[int, list[Match]]:
     """One document's seeds as exact matches, with those that overlap in step merged."""
     by_source = defaultdict(list)
@@ -231,7 +246,8 @@ def _passages(codes: np.ndarray, chains: list[dict], search: PassageSearch) -> l
     for chain in sorted(chains, key=lambda c: (-c["score"], c["source_id"], c["matches"])):
         matches = np.frombuffer(chain["matches"], "<i4").reshape(-1, len(Match._fields))
         start, end = matches[0, 0], matches[-1, 1]
-        if covered[max(start - search.min_words, 0) : end + search.min_words].all():
+        around = 1 if chain["exact"] else search.min_words
+        if covered[max(start - around, 0) : end + around].all():
             continue
         skipped = max(start - search.margin, 0)
         origin = np.array([skipped, skipped, chain["source_start"], chain["source_start"], 0])

@@ -8,7 +8,8 @@ import pytest
 from opsflow.llm.alignment import Match, collinear_chains, edit_distance
 from opsflow.llm.arrays import Ragged, scrambled
 from opsflow.llm.jobs import repeated_passages
-from opsflow.llm.passages import minimizers, remove_repeated_passages
+from opsflow.llm.passages import remove_repeated_passages
+from opsflow.llm.repeats import minimizers, repeated_runs
 from opsflow.llm.tables import read_corpus_table
 from tests.comparing import rows_of
 from tests.llm.corpus import prose, with_clashing_columns, words_of
@@ -76,6 +77,34 @@ def test_exact_and_edited_passages_are_cut_from_all_but_their_first_document(tab
     assert [(p["words"], p["identity"]) for p in rows[3][3]] == [(199, 195 / 199)]
 
 
+def test_a_passage_is_found_when_all_its_parts_appeared_first_elsewhere(table):
+    random, texts = Random(6), {}
+    for number in range(10):
+        words = prose(random, 50 + number).split()
+        texts[number], texts[10 + number] = " ".join(words[:38]), " ".join(words[-38:])
+        texts[20 + number], texts[30 + number] = " ".join(words), " ".join(["a", *words, "z"])
+    found = rows_of(remove_repeated_passages(table(DOCS, [*texts.items()])), "doc_id", "text")
+    assert dict(found) == texts | dict.fromkeys(range(30, 40), "a z")
+
+
+def test_runs_lead_every_ngram_to_its_first_occurrence(table, monkeypatch):
+    monkeypatch.setattr("opsflow.llm.repeats._BLOCK_BYTES", 1000)
+    random, firsts, expected = Random(7), {}, set()
+    texts = {doc_id: random.choices("abcde", k=random.randrange(90)) for doc_id in range(-20, 20)}
+    for doc_id, words in texts.items():
+        for at in range(len(words) - 3):
+            first = firsts.setdefault(tuple(words[at : at + 4]), (doc_id, at))
+            if first[0] < doc_id:
+                expected |= {(doc_id, at + i, first[0], first[1] + i) for i in range(4)}
+    docs = table(DOCS, [(doc_id, " ".join(texts[doc_id])) for doc_id in reversed(texts)])
+    assert expected == {
+        (doc_id, start + i, source_id, source_start + i)
+        for doc_id, runs in rows_of(repeated_runs(docs, 4))
+        for source_id, start, end, source_start in np.reshape(runs, (-1, 4)).tolist()
+        for i in range(end - start)
+    }
+
+
 def test_every_exact_repeat_in_the_sample_is_found(spark, sample_dir):
     results = {row[0]: row[3] for row in rows_of(repeated_passages(spark, sample_dir))}
     seen, repeated = {}, dict.fromkeys(results, 0)
