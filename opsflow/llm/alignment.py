@@ -2,6 +2,7 @@
 
 from bisect import bisect_right
 from collections.abc import Iterator, Sequence
+from itertools import pairwise, product
 from typing import NamedTuple
 
 
@@ -43,6 +44,8 @@ def collinear_chains(matches: Sequence[Match], gap_cost: float) -> list[tuple[fl
     that cost is a difference of positions, a match's best predecessor is a prefix maximum over
     the source, among the matches that have ended in the text (Abouelhoda and Ohlebusch, 2005).
     """
+    if len(matches) == 1:
+        return [(float(matches[0].end - matches[0].start), list(matches))]
     matches = sorted(matches)
     by_end = sorted(range(len(matches)), key=lambda i: matches[i].end, reverse=True)
     source_ends = sorted({match.source_end for match in matches})
@@ -104,6 +107,60 @@ def align_chain(
         piece = match
 
 
+def stretched(
+    text: list[int], source: list[int], piece: Match, edit_cost: float, words: int
+) -> Match:
+    """The best alignment around ``piece`` with so many ``words``, or ``piece`` if none scores 0.
+
+    Where edits are as dense as allowed, extending gains nothing, so the best alignment of any
+    length is only a small part of the passage.
+    """
+    ahead = text[piece.end :], source[piece.source_end :]
+    behind = text[: piece.start][::-1], source[: piece.source_start][::-1]
+    most = int((2 * words - 1) / edit_cost) - piece.edits
+    options = [
+        Match(
+            piece.start - before.end,
+            piece.end + after.end,
+            piece.source_start - before.source_end,
+            piece.source_end + after.source_end,
+            piece.edits + before.edits + after.edits,
+        )
+        for after, before in product(
+            *(_reaches(*side, edit_cost, words, most) for side in (ahead, behind))
+        )
+    ]
+    scored = [(m.end - m.start - edit_cost * m.edits, m.end - m.start, m) for m in options]
+    fitting = [(score, size, m) for score, size, m in scored if score >= 0 and size >= words]
+    return max(fitting)[2] if fitting else piece
+
+
+def _reaches(
+    a: list[int], b: list[int], edit_cost: float, max_loss: float, most: int
+) -> Iterator[Match]:
+    """The longest alignment of prefixes for each number of edits up to ``most``.
+
+    Each ends in two equal words, as a single one is often equal by chance. As an edit spoils two
+    pairs of words at most, the shared pairs tell how far it is worth looking.
+    """
+    pairs, spoiled, limit = set(pairwise(b)), 0, 1
+    for end, pair in enumerate(pairwise(a), start=2):
+        if pair not in pairs:
+            spoiled += 1
+        elif edit_cost * spoiled / 2 - end <= max_loss:
+            limit = end
+    a = a[:limit]
+    front = {0: _slide(a, b, 0, 0)}
+    yield Match(0, front[0], 0, front[0])
+    for edits in range(1, most + 1):
+        least = edit_cost * edits - max_loss
+        front = _advance(a, b, {shift: at for shift, at in front.items() if at + 1 >= least})
+        ends = [(at, at + shift) for shift, at in front.items() if at > 1 and at + shift > 1]
+        if ends := [(i, j) for i, j in ends if a[i - 1] == b[j - 1] and a[i - 2] == b[j - 2]]:
+            end, source_end = max(ends)
+            yield Match(0, end, 0, source_end, edits)
+
+
 def edit_distance(a: list[int], b: list[int], most: float) -> int | None:
     """The fewest replacements, insertions and deletions, or None if that is above ``most``."""
     if a == b:

@@ -1,15 +1,18 @@
 """Removes passages that repeat earlier documents, exactly or with edits: seed, chain, align.
 
-Word k-mers chosen by winnowing are the seeds. Each is joined to its first occurrence in the
-corpus only, so a passage in a million documents gives a million matches and not all their pairs.
-That occurrence may be a mere fragment, so every stretch as long as a passage is looked up too.
+The seeds are word k-mers, so short and dense that the edits a passage may have cannot spoil them
+all. Each is joined to its first occurrence in the corpus, so a passage in a million documents
+gives a million matches and not all their pairs. That occurrence may be a mere fragment, so every
+stretch as long as a passage is looked up too.
 """
 
 import re
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,16 +20,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from opsflow.llm.alignment import Match, align_chain, collinear_chains
-from opsflow.llm.arrays import Ragged, scrambled
-from opsflow.llm.repeats import minimizers, repeated_runs
+from opsflow.llm.alignment import Match, align_chain, collinear_chains, stretched
+from opsflow.llm.arrays import Ragged, ranges
+from opsflow.llm.repeats import LEAN_STEPS, repeated_runs
 from opsflow.llm.tables import texts_by_id
-from opsflow.llm.words import WORD_PATTERN, Words, ngrams, text_chunks
+from opsflow.llm.words import WORD_PATTERN, Words, text_chunks
 from opsflow.operators.joins import salted_join
+from opsflow.session import overridden
 from opsflow.sources.scratch import materialize
 
 # Alignment compares words by 16 bits of their hash, which keeps the shipped sources small.
 _CODE = np.dtype("<u2")
+_BATCH_ROWS = 10_000
 _CHAINS = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -36,6 +41,8 @@ _CHAINS = pa.schema(
         "source_start": pa.int32(),
         "source_end": pa.int32(),
         "matches": pa.binary(),
+        "lacking": pa.int32(),
+        "nearby": pa.list_(pa.int64()),
     }
 )
 _PASSAGE = pa.struct(
@@ -64,15 +71,15 @@ class PassageSearch:
     """The settings of :func:`remove_repeated_passages`.
 
     A passage has at least ``min_words`` words, and at most ``1 - min_identity`` edits per word.
-    Any ``seed_words + window - 1`` words in a row hold a seed, so no exact passage goes unseeded;
-    a smaller ``window`` finds more of the heavily edited ones. Alignment looks ``margin`` words
-    beyond a chain's outer seeds, further than one seed ever lies from the next.
+    Any ``seed_words + window - 1`` words in a row hold a seed. Unless given, both are derived so
+    that every passage, however its edits fall, shares a seed with its source: by default four
+    words at every offset. Alignment looks ``margin`` words beyond a chain's outer seeds.
     """
 
     min_words: int = 50
     min_identity: float = 0.8
-    seed_words: int = 8
-    window: int = 21
+    seed_words: int | None = None
+    window: int | None = None
     gap_cost: float = 0.04
     max_drop: float = 20
     margin: int = 100
@@ -80,9 +87,27 @@ class PassageSearch:
     def __post_init__(self):
         if not 0 < self.min_identity < 1:
             raise ValueError("min_identity must be between 0 and 1")
+        intact = max((n for n in range(1, self.min_words + 1) if self.shared(n) > 0), default=1)
+        if self.seed_words is None:
+            object.__setattr__(self, "seed_words", min(intact, 8))
+        if self.window is None:
+            object.__setattr__(self, "window", max(intact - self.seed_words + 1, 1))
         if not self.seed_words + self.window - 1 <= self.min_words <= self.margin:
             raise ValueError("a passage must be sure to hold a seed, and fit within the margin")
 
+    @cached_property
+    def edit_cost(self) -> float:
+        """The words of a passage that allow it one edit."""
+        return round(1 / (1 - self.min_identity), 9)
+
+    def shared(self, n: int) -> int:
+        """The fewest ``n``-grams that a passage and its source share within twice ``min_words``.
+
+        An edit spoils ``n`` of them at most, and a longer passage holds one of that length.
+        """
+        lengths = range(self.min_words, 2 * self.min_words)
+        return min(words - n + 1 - n * int(words / self.edit_cost) for words in lengths)
+
 
 def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
     """Cut from each document the passages that one with a smaller id has too, ignoring case.
@@ -96,16 +121,16 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSea
     id counts once, other columns are ignored, and an empty table gives an empty result.
     """
     texts = texts_by_id(docs)
-    chains = materialize(
-        _shared_seeds(texts, search)
-        .groupBy("doc_id")
-        .agg(F.flatten(F.collect_list(F.array("source_id", "at", "source_at"))).alias("seeds"))
-        .mapInArrow(partial(_chain, search=search), from_arrow_schema(_CHAINS))
-    )
-    exact = repeated_runs(texts, search.min_words).mapInArrow(
-        partial(_exact_chains, search=search), from_arrow_schema(_CHAINS)
-    )
-    chains = chains.union(materialize(exact))
+    seeded = repeated_runs(texts, search.seed_words, search.window)
+    exact = repeated_runs(texts, search.min_words)
+    schema = from_arrow_schema(_CHAINS)
+    with overridden(docs.sparkSession, LEAN_STEPS):
+        chains = materialize(seeded.mapInArrow(partial(_chain, search=search), schema))
+        chains = materialize(
+            _with_enough_seeds(chains, seeded)
+            .unionByName(exact.mapInArrow(partial(_exact_chains, search=search), schema))
+            .drop("lacking", "nearby")
+        )
     sources = texts.mapInArrow(_encode, "source_id long, codes binary")
     start, end = (F.col(c) * _CODE.itemsize for c in ("source_start", "source_end"))
     excerpt = F.col("codes").substr(start + 1, end - start).alias("excerpt")
@@ -120,58 +145,52 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSea
     )
 
 
-def seeds_of(words: Ragged, search: PassageSearch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hash of every seed, the number of its text, and its place there.
+def _chain(batches: Iterable[pa.RecordBatch], search: PassageSearch) -> Iterator[pa.RecordBatch]:
+    """Chain each document's runs by source.
 
-    A seed that recurs within its text, as in a repeated line, does not tell which occurrence
-    belongs to a passage. So it is also the start, and the end, of a seed as long as a passage.
+    A chain may be ``lacking`` some of the seeds that a passage is sure to share. Its source could
+    have them without being their first, so ``nearby`` lists the earlier source of each seed around.
     """
-    kmers = ngrams(words, search.seed_words)
-    picked = minimizers(kmers, search.window)
-    text = np.searchsorted(kmers.offsets, picked, side="right") - 1
-    seeds = [(kmers.values[picked], text, picked - kmers.offsets[text])]
-    _, kind, uses = np.unique(kmers.values[picked] + text, return_inverse=True, return_counts=True)
-    text, at = (column[uses[kind] > 1] for column in seeds[0][1:])
-    for lead in (0, search.min_words - search.seed_words):
-        fits = (at >= lead) & (at - lead + search.min_words <= words.sizes[text])
-        starts = (words.offsets[text] + at - lead)[fits]
-        hashes = np.full(len(starts), lead)
-        for shift in range(search.min_words):
-            hashes = scrambled(hashes + words.values[starts + shift])
-        seeds.append((hashes, text[fits], at[fits]))
-    return tuple(map(np.concatenate, zip(*seeds, strict=True)))
-
-
-def _shared_seeds(texts: DataFrame, search: PassageSearch) -> DataFrame:
-    """Each seed's place ``at`` in ``doc_id``, and ``source_at`` in the first document with it."""
-
-    def pick(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
-            seed, text, at = seeds_of(Words(chunk["text"]).hashes(), search)
-            yield pa.record_batch({"seed": seed, "doc_id": chunk["doc_id"].take(text), "at": at})
-
-    seeds = materialize(texts.mapInArrow(pick, "seed long, doc_id long, at long"))
-    # Both numbers in one decimal, because the least of a struct cannot be hash-aggregated.
-    place = F.col("doc_id").cast("decimal(19)") * (1 << 31) + F.col("at")
-    firsts = (
-        seeds.groupBy("seed")
-        .agg(F.min("doc_id").alias("source_id"), F.max("doc_id"), F.min(place))
-        .toDF("seed", "source_id", "last_id", "place")
-        .where(F.col("source_id") < F.col("last_id"))
-        .select("seed", "source_id", F.pmod("place", 1 << 31).cast("long").alias("source_at"))
-    )
-    matched = salted_join(seeds, firsts, ["seed"], "doc_id")
-    return matched.where(F.col("source_id") < F.col("doc_id"))
-
-
-def _chain(batches: Iterable[pa.RecordBatch], search: PassageSearch) -> Iterator[pa.RecordBatch]:
+    needed = search.shared(search.seed_words) if search.window == 1 else 1
+    needed, reach, rows = max(needed, 1), 2 * search.min_words, []
     for batch in batches:
-        seeds, rows = Ragged.from_arrow(batch["seeds"]), []
+        runs = Ragged.from_arrow(batch["runs"])
         for row, doc_id in enumerate(batch["doc_id"].to_pylist()):
-            for source_id, matches in _matches_by_source(seeds.row(row), search.seed_words).items():
-                chains = collinear_chains(matches, search.gap_cost)
-                rows += [_chain_row(doc_id, source_id, *chain, search) for chain in chains]
-        yield pa.RecordBatch.from_pylist(rows, _CHAINS)
+            source, start, end, _ = runs.row(row).reshape(-1, 4).T
+            seeds = end - start - search.seed_words + 1
+            places, firsts = ranges(start, seeds).tolist(), np.repeat(source, seeds).tolist()
+            for source_id, matches in _matches_by_source(runs.row(row)).items():
+                for score, chain in collinear_chains(matches, search.gap_cost):
+                    low = bisect_left(places, chain[0].start - reach)
+                    around = firsts[low : bisect_left(places, chain[-1].end + reach)]
+                    lacking = max(needed - around.count(source_id), 0)
+                    nearby = [first for first in around if first < source_id] if lacking else []
+                    if len(nearby) >= lacking:
+                        rows.append(_chain_row(doc_id, source_id, score, chain, search))
+                        rows[-1].update(lacking=lacking, nearby=_at_most(nearby, lacking))
+            if len(rows) >= _BATCH_ROWS:
+                yield pa.RecordBatch.from_pylist(rows, _CHAINS)
+                rows = []
+    yield pa.RecordBatch.from_pylist(rows, _CHAINS)
+
+
+def _at_most(values: list[int], times: int) -> list[int]:
+    """The values in order, none more than so many ``times``."""
+    values = sorted(values)
+    return values[:times] + [b for a, b in zip(values, values[times:], strict=False) if a != b]
+
+
+def _with_enough_seeds(chains: DataFrame, seeded: DataFrame) -> DataFrame:
+    """Leave out chance matches: chains whose source cannot have the seeds that they lack.
+
+    A source that has a seed of an earlier document has a run from that document itself.
+    """
+    drawn_on = F.array_distinct(F.filter("runs", lambda _, place: place % 4 == 0))
+    sources = seeded.select(F.col("doc_id").alias("source_id"), drawn_on.alias("drawn_on"))
+    possible = F.size(F.filter("nearby", lambda first: F.array_contains("drawn_on", first)))
+    doubtful = salted_join(chains.where("lacking > 0"), sources, ["source_id"], "doc_id")
+    upheld = doubtful.where(possible >= F.col("lacking")).drop("drawn_on")
+    return chains.where("lacking = 0").unionByName(upheld)
 
 
 def _exact_chains(
@@ -206,14 +225,14 @@ def _chain_row(
     }
 
 
-def _matches_by_source(seeds: np.ndarray, k: int) -> dict[int, list[Match]]:
-    """One document's seeds as exact matches, with those that overlap in step merged."""
+def _matches_by_source(runs: np.ndarray) -> dict[int, list[Match]]:
+    """One document's runs as exact matches, with those that overlap in step merged."""
     by_source = defaultdict(list)
-    for source_id, at, source_at in sorted(seeds.reshape(-1, 3).tolist()):
-        matches, start, shift = by_source[source_id], at, source_at - at
-        if matches and at <= matches[-1].end == matches[-1].source_end - shift:
+    for source_id, start, end, source_start in runs.reshape(-1, 4).tolist():
+        matches, shift = by_source[source_id], source_start - start
+        if matches and start <= matches[-1].end == matches[-1].source_end - shift:
             start = matches.pop().start
-        matches.append(Match(start, at + k, start + shift, source_at + k))
+        matches.append(Match(start, end, start + shift, end + shift))
     return by_source
 
 
@@ -242,7 +261,7 @@ def _align_and_cut(
 def _passages(codes: np.ndarray, chains: list[dict], search: PassageSearch) -> list[tuple]:
     """Pairs of alignment and source id, from the best chain on, skipping what is found already."""
     found, covered = [], np.zeros(len(codes), dtype=bool)
-    edit_cost = round(1 / (1 - search.min_identity), 9)
+    pairs_needed = search.shared(2)
     for chain in sorted(chains, key=lambda c: (-c["score"], c["source_id"], c["matches"])):
         matches = np.frombuffer(chain["matches"], "<i4").reshape(-1, len(Match._fields))
         start, end = matches[0, 0], matches[-1, 1]
@@ -253,8 +272,13 @@ def _passages(codes: np.ndarray, chains: list[dict], search: PassageSearch) -> l
         origin = np.array([skipped, skipped, chain["source_start"], chain["source_start"], 0])
         text = codes[skipped : end + search.margin].tolist()
         source = np.frombuffer(chain["excerpt"], _CODE).tolist()
+        if sum(map(set(pairwise(source)).__contains__, pairwise(text))) < pairs_needed:
+            continue
         local = [Match(*match) for match in (matches - origin).tolist()]
-        for aligned in align_chain(text, source, local, edit_cost, search.max_drop):
+        for aligned in align_chain(text, source, local, search.edit_cost, search.max_drop):
+            is_short = aligned.end - aligned.start < search.min_words
+            if is_short and not covered[skipped + aligned.start : skipped + aligned.end].all():
+                aligned = stretched(text, source, aligned, search.edit_cost, search.min_words)
             passage = Match(*(origin + aligned).tolist())
             words = covered[passage.start : passage.end]
             if len(words) >= search.min_words and not words.all():

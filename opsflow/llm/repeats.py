@@ -21,11 +21,14 @@ from opsflow.llm.words import Words, ngrams, text_chunks
 from opsflow.session import overridden
 from opsflow.sources.scratch import materialize
 
-#: Has Spark free a query's shuffle files as soon as its result is stored.
-FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+#: For steps with large rows: small batches, and shuffle files freed once the result is stored.
+LEAN_STEPS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+}
 
 # A task holds the n-grams of about this much text at a time.
-_BLOCK_BYTES = 6 << 20
+_BLOCK_BYTES = 3 << 20
 _PARCELS = pa.schema({"address": pa.int64(), "size": pa.int64(), "packed": pa.binary()})
 
 
@@ -45,7 +48,7 @@ def repeated_runs(texts: DataFrame, n: int, window: int = 1) -> DataFrame:
             .sortWithinPartitions(F.col("address") % buckets, "address")
         )
     runs = parcels.mapInArrow(partial(_merge, n=n), "doc_id long, runs array<long>")
-    with overridden(texts.sparkSession, FREE_SHUFFLES):
+    with overridden(texts.sparkSession, LEAN_STEPS):
         return materialize(runs)
 
 
@@ -69,17 +72,20 @@ def _send_ngrams(
 ) -> Iterator[pa.RecordBatch]:
     """An n-gram that is not its block's first goes to the same bucket under a later address."""
     for block in map(pa.Table.from_batches, _blocks(text_chunks(batches))):
-        parts = []
-        for chunk in text_chunks(block.sort_by("doc_id").to_batches()):
-            grams = ngrams(Words(chunk["text"]).hashes(), n)
-            doc_id = np.repeat(chunk["doc_id"].to_numpy(), grams.sizes)
-            rows = np.stack([grams.values, doc_id, ranges(np.zeros_like(grams.sizes), grams.sizes)])
-            parts.append(rows[:, minimizers(grams, window)] if window > 1 else rows)
-        rows = np.hstack(parts)
+        chunks = text_chunks(block.sort_by("doc_id").to_batches())
+        rows = np.hstack([_placed_ngrams(chunk, n, window) for chunk in chunks])
         later = ~run_starts(np.maximum.accumulate(pd.factorize(rows[0])[0]))
         yield _packed(rows, rows[0] % buckets + later * buckets)
 
 
+def _placed_ngrams(chunk: pa.RecordBatch, n: int, window: int) -> np.ndarray:
+    """The hashes of the n-grams, their documents and their places there."""
+    grams = ngrams(Words(chunk["text"]).hashes(), n)
+    doc_id = np.repeat(chunk["doc_id"].to_numpy(), grams.sizes)
+    rows = np.stack([grams.values, doc_id, ranges(np.zeros_like(grams.sizes), grams.sizes)])
+    return rows[:, minimizers(grams, window)] if window > 1 else rows
+
+
 def _match_with_firsts(batches: Iterable[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     """Only the blocks' firsts are held, so the rest of a very common n-gram streams past."""
     for address, parcels in _unpacked(batches):

@@ -1,5 +1,6 @@
 """Seeding, chaining and alignment against their plain forms, and planted passages."""
 
+from itertools import product
 from random import Random
 
 import numpy as np
@@ -8,7 +9,7 @@ import pytest
 from opsflow.llm.alignment import Match, collinear_chains, edit_distance
 from opsflow.llm.arrays import Ragged, scrambled
 from opsflow.llm.jobs import repeated_passages
-from opsflow.llm.passages import remove_repeated_passages
+from opsflow.llm.passages import PassageSearch, remove_repeated_passages
 from opsflow.llm.repeats import minimizers, repeated_runs
 from opsflow.llm.tables import read_corpus_table
 from tests.comparing import rows_of
@@ -87,6 +88,26 @@ def test_a_passage_is_found_when_all_its_parts_appeared_first_elsewhere(table):
     assert dict(found) == texts | dict.fromkeys(range(30, 40), "a z")
 
 
+def test_passages_with_as_many_edits_as_allowed_are_found(table):
+    random, texts = Random(8), {}
+    plans = [(words, range(step - 1, words - 2, step)) for words in (52, 99) for step in (5, 8)]
+    for words, percent in [*product((50, 60, 100), (10, 15, 20))] * 10:
+        plans.append((words, random.sample(range(2, words - 2), words * percent // 100)))
+    for number, (words, places) in enumerate(plans):
+        texts[number] = prose(random, words)
+        changed = ("new" if i in places else word for i, word in enumerate(texts[number].split()))
+        texts[1000 + number] = f"{prose(random, 30)} {' '.join(changed)} {prose(random, 30)}"
+    found = rows_of(remove_repeated_passages(table(DOCS, [*texts.items()])), "doc_id", "passages")
+    links = {(doc_id, p["source_id"]) for doc_id, passages in found for p in passages}
+    assert links == {(1000 + number, number) for number in range(len(plans))}
+    assert all(p["words"] >= 50 and p["identity"] >= 0.8 for _, listed in found for p in listed)
+
+
+def test_seeds_follow_from_the_least_length_and_identity():
+    searches = [PassageSearch(min_identity=identity) for identity in (0.7, 0.8, 0.98)]
+    assert [(search.seed_words, search.window) for search in searches] == [(3, 1), (4, 1), (8, 18)]
+
+
 def test_runs_lead_every_ngram_to_its_first_occurrence(table, monkeypatch):
     monkeypatch.setattr("opsflow.llm.repeats._BLOCK_BYTES", 1000)
     random, firsts, expected = Random(7), {}, set()
