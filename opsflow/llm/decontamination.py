@@ -2,7 +2,7 @@
 
 Questions and answers are indexed in pieces. Every document is cut into overlapping passages of
 twice that length, so any piece that it quotes lies wholly within one, and each passage is a query.
-The corpus is never shuffled.
+Long verbatim runs are looked up directly, whatever they score. The corpus is never shuffled.
 """
 
 import math
@@ -13,12 +13,13 @@ from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from opsflow.llm.arrays import Ragged
+from opsflow.llm.arrays import HashLookup, Ragged
 from opsflow.llm.bm25 import BlockMaxIndex, with_impacts
 from opsflow.llm.tables import texts_by_id
 from opsflow.llm.words import WORD_PATTERN, Words, ngrams, rolling_hashes, text_chunks
@@ -45,8 +46,11 @@ class LeakSearch:
     retrieves every piece of which it reaches ``min_score`` of the piece's own BM25 score. A
     question or answer has leaked if ``min_overlap`` of its words lie in runs of ``overlap_words``
     that the text around the passage shares. Very short ones occur by chance, so only those of the
-    given least lengths are evidence on their own. The index is broadcast in shards of at most
-    ``shard_bytes``; each further shard costs another pass over the corpus.
+    given least lengths are evidence on their own. An item with an answer has also leaked if the
+    text shares ``run_words`` words in a row with its question and answer joined.
+
+    The index is broadcast in shards of at most ``shard_bytes``; each further shard costs another
+    pass over the corpus.
     """
 
     term_words: int = 2
@@ -57,6 +61,7 @@ class LeakSearch:
     min_question_words: int = 5
     min_answer_words: int = 13
     shard_bytes: int = 64 << 20
+    run_words: int = 13
 
 
 def as_completions(benchmark: DataFrame) -> DataFrame:
@@ -74,7 +79,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, search: LeakSearch = LeakSearc
     """One row for each document and each item (``item_id``, ``question``, ``answer``) in it.
 
     The columns are ``doc_id``, ``item_id``, the best retrieval ``score``, ``question_overlap``,
-    ``answer_overlap`` and ``leaked``: question, answer or question_and_answer. Case and
+    ``answer_overlap`` and ``leaked``: question, answer, question_and_answer, or excerpt if only a
+    verbatim run gives the item away. The score is 0 if no piece was retrieved. Case and
     punctuation do not matter.
 
     Null texts are empty and match nothing; an item without an answer is tested on its question.
@@ -163,11 +169,34 @@ def _pieces(batches: Iterable[pa.RecordBatch], search: LeakSearch) -> Iterator[p
             yield pa.record_batch({"item": owners, "terms": pa.array(pieces, pa.list_(pa.int64()))})
 
 
+class _RunIndex:
+    """Every ``n`` words in a row of question and answer joined, for the items with an answer."""
+
+    def __init__(self, items: pa.Table, n: int):
+        joined = pc.binary_join_element_wise(items["question"], items["answer"], " ")
+        runs = ngrams(_words(joined), n)
+        runs = runs.where(np.repeat(_words(items["answer"]).sizes > 0, runs.sizes)).as_sets()
+        known, counts = np.unique(runs.values, return_counts=True)
+        self._n, self._lookup = n, HashLookup(known)
+        self._holders = Ragged.of_sizes(runs.owners()[np.argsort(runs.values)], counts)
+
+    def search(self, words: Ragged) -> Iterator[tuple[int, int, int]]:
+        """The text, the first word and the item's row of every shared run."""
+        runs = ngrams(words, self._n)
+        run = self._lookup.positions(runs.values)
+        shared = np.flatnonzero(run >= 0)
+        doc = np.searchsorted(runs.offsets, shared, side="right") - 1
+        hits = np.stack([doc, shared - runs.offsets[doc], run[shared]], axis=1)
+        for text, start, known in hits.tolist():
+            for row in self._holders.row(known).tolist():
+                yield text, start, row
+
+
 def _scan(
     batches: Iterable[pa.RecordBatch], shard: Broadcast, search: LeakSearch
 ) -> Iterator[pa.RecordBatch]:
     items, postings = shard.value
-    index = BlockMaxIndex(postings)
+    index, runs = BlockMaxIndex(postings), _RunIndex(items, search.run_words)
     row_of_item = {item: row for row, item in enumerate(items["item"].to_pylist())}
     entries = postings.group_by(["entry", "item"], use_threads=False).aggregate([]).to_pylist()
     row_of_entry = {pair["entry"]: row_of_item[pair["item"]] for pair in entries}
@@ -181,11 +210,15 @@ def _scan(
         retrieved = defaultdict(list)
         for doc, start, entry, score in zip(*_retrieve(words, index, search), strict=True):
             retrieved[doc, row_of_entry[entry]].append((start, score))
+        quoted = set()
+        for doc, start, row in runs.search(words):
+            retrieved[doc, row].append((start, 0.0))
+            quoted.add((doc, row))
         for (doc, row), hits in retrieved.items():
             item, (starts, scores) = question_and_answer(row), zip(*hits, strict=True)
             reach = len(item.values) + 2 * search.piece_terms
             around = words.row(doc)[max(min(starts) - reach, 0) : max(starts) + reach]
-            if verdict := _verify(item, around, search):
+            if verdict := _verify(item, around, (doc, row) in quoted, search):
                 ids = {"doc_id": chunk["doc_id"][doc], "item_id": items["item_id"][row]}
                 leaks.append({**ids, "score": round(max(scores), 9), **verdict})
         if leaks:
@@ -212,7 +245,7 @@ def _retrieve(words: Ragged, index: BlockMaxIndex, search: LeakSearch) -> list[l
     return [column.tolist() for column in (doc, start, entry, score)]
 
 
-def _verify(item: Ragged, text: np.ndarray, search: LeakSearch) -> dict | None:
+def _verify(item: Ragged, text: np.ndarray, quoted: bool, search: LeakSearch) -> dict | None:
     question, answer = item.row(0), item.row(1)
     overlaps = [_overlap(part, text, search.overlap_words) for part in (question, answer)]
     asked, answered = (overlap >= search.min_overlap for overlap in overlaps)
@@ -222,6 +255,8 @@ def _verify(item: Ragged, text: np.ndarray, search: LeakSearch) -> dict | None:
         leaked = "question"
     elif answered and len(answer) >= search.min_answer_words:
         leaked = "answer"
+    elif quoted:
+        leaked = "excerpt"
     else:
         return None
     return {"question_overlap": overlaps[0], "answer_overlap": overlaps[1], "leaked": leaked}

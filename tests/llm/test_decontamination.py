@@ -75,6 +75,17 @@ def test_planted_items_are_found_and_clean_texts_left_alone(table, shard_bytes):
     ]
 
 
+def test_a_long_verbatim_run_is_a_leak_whatever_its_share_of_the_item(table):
+    random = Random(5)
+    short, long = prose(random, 48).split(), prose(random, 400).split()
+    benchmark = table("item_id bigint, text string", [(1, " ".join(short)), (2, " ".join(long))])
+    quotes = [short[-33:], long[293:306], long[:13], long[294:306]]
+    texts = [" ".join([prose(random, 70), *quote, prose(random, 70)]) for quote in quotes]
+    leaks = find_leaks(table(DOCS, [*enumerate(texts)]), as_completions(benchmark))
+    expected = [(0, 1, "excerpt"), (1, 2, "excerpt"), (2, 2, "excerpt")]
+    assert sorted(rows_of(leaks, "doc_id", "item_id", "leaked")) == expected
+
+
 def test_empty_tables_leak_nothing(table):
     report = contamination_report(table(DOCS, [(1, "a b c d e")]), table(ITEMS, []))
     assert rows_of(report) == [(1, False, 0, [])]
