@@ -6,15 +6,18 @@ Long verbatim runs are looked up directly, whatever they score. The corpus is ne
 """
 
 import math
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -23,8 +26,8 @@ from opsflow.llm.arrays import HashLookup, Ragged
 from opsflow.llm.bm25 import BlockMaxIndex, with_impacts
 from opsflow.llm.tables import texts_by_id
 from opsflow.llm.words import WORD_PATTERN, Words, ngrams, rolling_hashes, text_chunks
-from opsflow.operators.joins import union_all
-from opsflow.sources.scratch import materialize
+from opsflow.sources import files
+from opsflow.sources.scratch import materialize, scratch_folder
 
 _LEAKS = pa.schema(
     {
@@ -36,6 +39,14 @@ _LEAKS = pa.schema(
         "leaked": pa.string(),
     }
 )
+_ITEMS = pa.schema(
+    {"item": pa.int64(), "item_id": pa.int64(), "question": pa.string(), "answer": pa.string()}
+)
+_POSTINGS = pa.schema(
+    {"item": pa.int64(), "entry": pa.int64(), "term": pa.int64(), "impact": pa.float64()}
+)
+# A shard is searched for this many chunks of text before the next one is loaded.
+_CHUNKS_PER_LOAD = 32
 
 
 @dataclass(frozen=True)
@@ -49,8 +60,8 @@ class LeakSearch:
     given least lengths are evidence on their own. An item with an answer has also leaked if the
     text shares ``run_words`` words in a row with its question and answer joined.
 
-    The index is broadcast in shards of at most ``shard_bytes``; each further shard costs another
-    pass over the corpus.
+    The index lies in the shared folder, in shards of at most ``shard_bytes``. A task holds one at a
+    time and reads it with PyArrow, which must be able to open that folder.
     """
 
     term_words: int = 2
@@ -123,14 +134,20 @@ def _find_leaks(texts: DataFrame, items: DataFrame, search: LeakSearch) -> DataF
         .agg(F.count("*").alias("frequency"))
     )
     postings = materialize(with_impacts(counted).select("item", "entry", "term", "impact"))
-    shards, found = _shards_needed(items, postings, search.shard_bytes), []
-    for shard in range(shards):
-        mine = F.pmod("item", F.lit(shards)) == shard
-        tables = [table.where(mine).toArrow() for table in (items, postings)]
-        shared = texts.sparkSession.sparkContext.broadcast(tables)
-        scan = partial(_scan, shard=shared, search=search)
-        found.append(texts.mapInArrow(scan, from_arrow_schema(_LEAKS)))
-    return union_all(found)
+    shards = _shards_needed(items, postings, search.shard_bytes)
+    folder = _write_shards(shards, items, postings)
+    scan = partial(_scan, folder=folder, shards=shards, search=search)
+    return texts.mapInArrow(scan, from_arrow_schema(_LEAKS))
+
+
+def _write_shards(shards: int, items: DataFrame, postings: DataFrame) -> str:
+    """Write both tables by shard to a new shared folder, and return its URI for PyArrow."""
+    folder = scratch_folder(items.sparkSession)
+    for name, rows in {"items": items, "postings": postings}.items():
+        rows = rows.withColumn("shard", F.pmod("item", F.lit(shards))).repartition("shard")
+        rows.write.parquet(f"{folder}/{name}", partitionBy="shard")
+    fs, location = files.locate(items.sparkSession, folder)
+    return re.sub("^s3[an]:", "s3:", fs.makeQualified(location).toUri().toASCIIString())
 
 
 def _shards_needed(items: DataFrame, postings: DataFrame, shard_bytes: int) -> int:
@@ -192,26 +209,57 @@ class _RunIndex:
                 yield text, start, row
 
 
+class _Shard:
+    """The items of one shard with their indexes."""
+
+    def __init__(self, folder: str, number: int, search: LeakSearch):
+        self.number, self.items = number, _read(f"{folder}/items/shard={number}", _ITEMS)
+        postings = _read(f"{folder}/postings/shard={number}", _POSTINGS)
+        self.index, self.runs = BlockMaxIndex(postings), _RunIndex(self.items, search.run_words)
+        row_of_item = {item: row for row, item in enumerate(self.items["item"].to_pylist())}
+        entries = postings.group_by(["entry", "item"], use_threads=False).aggregate([]).to_pylist()
+        self.row_of_entry = {pair["entry"]: row_of_item[pair["item"]] for pair in entries}
+
+
+def _read(uri: str, schema: pa.Schema) -> pa.Table:
+    """One shard of a table. Spark makes no folder for a shard without rows."""
+    fs, path = FileSystem.from_uri(uri)
+    table, shard = fs.get_file_info([path.rpartition("/")[0], path])
+    if table.type == FileType.NotFound:
+        raise FileNotFoundError(f"this executor cannot reach {uri}")
+    if shard.type == FileType.NotFound:
+        return schema.empty_table()
+    return pq.read_table(path, filesystem=fs, schema=schema, partitioning=None, use_threads=False)
+
+
 def _scan(
-    batches: Iterable[pa.RecordBatch], shard: Broadcast, search: LeakSearch
+    batches: Iterable[pa.RecordBatch], folder: str, shards: int, search: LeakSearch
+) -> Iterator[pa.RecordBatch]:
+    shard = None
+    chunks = ((rows["doc_id"].to_pylist(), _words(rows["text"])) for rows in text_chunks(batches))
+    for held in batched(chunks, _CHUNKS_PER_LOAD if shards > 1 else 1):
+        for number in range(shards):
+            if shard is None or shard.number != number:
+                del shard
+                shard = _Shard(folder, number, search)
+            yield from _leaks(held, shard, search)
+
+
+def _leaks(
+    chunks: Iterable[tuple[list[int], Ragged]], shard: _Shard, search: LeakSearch
 ) -> Iterator[pa.RecordBatch]:
-    items, postings = shard.value
-    index, runs = BlockMaxIndex(postings), _RunIndex(items, search.run_words)
-    row_of_item = {item: row for row, item in enumerate(items["item"].to_pylist())}
-    entries = postings.group_by(["entry", "item"], use_threads=False).aggregate([]).to_pylist()
-    row_of_entry = {pair["entry"]: row_of_item[pair["item"]] for pair in entries}
+    items = shard.items
 
     @lru_cache(maxsize=4096)
     def question_and_answer(row: int) -> Ragged:
         return _words(pa.array([items["question"][row], items["answer"][row]]))
 
-    for chunk in text_chunks(batches):
-        words, leaks = _words(chunk["text"]), []
-        retrieved = defaultdict(list)
-        for doc, start, entry, score in zip(*_retrieve(words, index, search), strict=True):
-            retrieved[doc, row_of_entry[entry]].append((start, score))
+    for doc_ids, words in chunks:
+        retrieved, leaks = defaultdict(list), []
+        for doc, start, entry, score in zip(*_retrieve(words, shard.index, search), strict=True):
+            retrieved[doc, shard.row_of_entry[entry]].append((start, score))
         quoted = set()
-        for doc, start, row in runs.search(words):
+        for doc, start, row in shard.runs.search(words):
             retrieved[doc, row].append((start, 0.0))
             quoted.add((doc, row))
         for (doc, row), hits in retrieved.items():
@@ -219,7 +267,7 @@ def _scan(
             reach = len(item.values) + 2 * search.piece_terms
             around = words.row(doc)[max(min(starts) - reach, 0) : max(starts) + reach]
             if verdict := _verify(item, around, (doc, row) in quoted, search):
-                ids = {"doc_id": chunk["doc_id"][doc], "item_id": items["item_id"][row]}
+                ids = {"doc_id": doc_ids[doc], "item_id": items["item_id"][row]}
                 leaks.append({**ids, "score": round(max(scores), 9), **verdict})
         if leaks:
             yield pa.RecordBatch.from_pylist(leaks, _LEAKS)

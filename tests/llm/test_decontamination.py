@@ -86,6 +86,16 @@ def test_a_long_verbatim_run_is_a_leak_whatever_its_share_of_the_item(table):
     assert sorted(rows_of(leaks, "doc_id", "item_id", "leaked")) == expected
 
 
+def test_many_shards_need_one_pass_and_no_broadcast(spark, table, monkeypatch):
+    random = Random(6)
+    items = [(number, prose(random, 30), prose(random, 10)) for number in range(6)]
+    docs = table(DOCS, [(number, question) for number, question, _ in items])
+    monkeypatch.delattr(type(spark.sparkContext), "broadcast")
+    leaks = find_leaks(docs, table(ITEMS, items), LeakSearch(shard_bytes=3000))
+    assert leaks._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+    assert sorted(rows_of(leaks, "doc_id", "item_id")) == [(number, number) for number in range(6)]
+
+
 def test_empty_tables_leak_nothing(table):
     report = contamination_report(table(DOCS, [(1, "a b c d e")]), table(ITEMS, []))
     assert rows_of(report) == [(1, False, 0, [])]
