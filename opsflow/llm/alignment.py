@@ -2,7 +2,7 @@
 
 from bisect import bisect_right
 from collections.abc import Iterator, Sequence
-from itertools import pairwise, product
+from itertools import accumulate, compress, count, pairwise, product
 from typing import NamedTuple
 
 
@@ -74,12 +74,18 @@ def collinear_chains(matches: Sequence[Match], gap_cost: float) -> list[tuple[fl
 
 
 def align_chain(
-    text: list[int], source: list[int], chain: Sequence[Match], edit_cost: float, max_drop: float
+    text: list[int],
+    source: list[int],
+    chain: Sequence[Match],
+    edit_cost: float,
+    max_drop: float,
+    within: slice = slice(None),
 ) -> Iterator[Match]:
     """Fill the gaps of a chain and extend its ends. It breaks where a gap is too unlike.
 
     An alignment scores its words less ``edit_cost`` for each word replaced, added or left out. Its
-    score never goes below 0, and no gap may lower it by more than ``max_drop``.
+    score never goes below 0, and no gap may lower it by more than ``max_drop``. Its ends are sought
+    ``within`` that part of the text.
     """
     piece, covered = chain[0], 0
     for match in [*chain[1:], None]:
@@ -93,8 +99,8 @@ def align_chain(
                 piece = Match(piece.start, match.end, piece.source_start, match.source_end, edits)
                 continue
         if piece.end > covered:
-            ahead = text[piece.end :], source[piece.source_end :]
-            behind = text[: piece.start][::-1], source[: piece.source_start][::-1]
+            ahead = text[piece.end : within.stop], source[piece.source_end :]
+            behind = text[within.start : piece.start][::-1], source[: piece.source_start][::-1]
             after, before = (_extension(*side, edit_cost, max_drop) for side in (ahead, behind))
             covered = piece.end + after.end
             yield Match(
@@ -117,7 +123,17 @@ def stretched(
     """
     ahead = text[piece.end :], source[piece.source_end :]
     behind = text[: piece.start][::-1], source[: piece.source_start][::-1]
+    ends = [_possible_ends(*side, edit_cost, words) for side in (ahead, behind)]
+    if not any(
+        piece.end - piece.start + i + j >= max(words, edit_cost * (piece.edits + edits + more))
+        for (i, edits), (j, more) in product(*ends)
+    ):
+        return piece
     most = int((2 * words - 1) / edit_cost) - piece.edits
+    reaches = [
+        _reaches(a[: possible[-1][0]], b, edit_cost, words, most)
+        for (a, b), possible in zip((ahead, behind), ends, strict=True)
+    ]
     options = [
         Match(
             piece.start - before.end,
@@ -126,33 +142,46 @@ def stretched(
             piece.source_end + after.source_end,
             piece.edits + before.edits + after.edits,
         )
-        for after, before in product(
-            *(_reaches(*side, edit_cost, words, most) for side in (ahead, behind))
-        )
+        for after, before in product(*reaches)
     ]
     scored = [(m.end - m.start - edit_cost * m.edits, m.end - m.start, m) for m in options]
     fitting = [(score, size, m) for score, size, m in scored if score >= 0 and size >= words]
     return max(fitting)[2] if fitting else piece
 
 
+def _possible_ends(
+    a: list[int], b: list[int], edit_cost: float, max_loss: float
+) -> list[tuple[int, int]]:
+    """How far into ``a`` an alignment of prefixes might reach, each with the fewest edits needed.
+
+    An edit spoils two pairs of words at most, so the shared pairs tell how far it is worth looking.
+    Every word that ``b`` lacks, or has no room for, takes an edit too.
+    """
+    ends = compress(count(2), map(set(pairwise(b)).__contains__, pairwise(a)))
+    spoiled = {end: end - 2 - shared for shared, end in enumerate(ends)}
+    worthwhile = (end for end, pairs in spoiled.items() if edit_cost * pairs / 2 - end <= max_loss)
+    a = a[: max(worthwhile, default=1)]
+    known = list(accumulate(map(set(b).__contains__, a), initial=0))
+    furthest = {0: _slide(a, b, 0, 0)}
+    for end, pairs in spoiled.items():
+        if end <= len(a):
+            furthest[max((pairs + 1) // 2, end - known[end], end - len(b))] = end
+    return [(end, edits) for edits, end in furthest.items()]
+
+
 def _reaches(
     a: list[int], b: list[int], edit_cost: float, max_loss: float, most: int
 ) -> Iterator[Match]:
     """The longest alignment of prefixes for each number of edits up to ``most``.
 
-    Each ends in two equal words, as a single one is often equal by chance. As an edit spoils two
-    pairs of words at most, the shared pairs tell how far it is worth looking.
+    Each ends in two equal words, as a single one is often equal by chance.
     """
-    pairs, spoiled, limit = set(pairwise(b)), 0, 1
-    for end, pair in enumerate(pairwise(a), start=2):
-        if pair not in pairs:
-            spoiled += 1
-        elif edit_cost * spoiled / 2 - end <= max_loss:
-            limit = end
-    a = a[:limit]
-    front = {0: _slide(a, b, 0, 0)}
-    yield Match(0, front[0], 0, front[0])
+    end = _slide(a, b, 0, 0)
+    front = {0: end}
+    yield Match(0, end, 0, end)
     for edits in range(1, most + 1):
+        if end == len(a) or not front:
+            return
         least = edit_cost * edits - max_loss
         front = _advance(a, b, {shift: at for shift, at in front.items() if at + 1 >= least})
         ends = [(at, at + shift) for shift, at in front.items() if at > 1 and at + shift > 1]
@@ -183,6 +212,8 @@ def _extension(a: list[int], b: list[int], edit_cost: float, max_drop: float) ->
         if (score := front[shift] - edit_cost * edits) > best_score:
             best, best_score = Match(0, front[shift], 0, front[shift] + shift, edits), score
         edits += 1
+        if min(len(a), len(b) + edits) - edit_cost * edits <= best_score:
+            break
         least = best_score - max_drop + edit_cost * edits
         front = _advance(a, b, {shift: at for shift, at in front.items() if at + 1 >= least})
     return best

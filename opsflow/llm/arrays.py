@@ -26,6 +26,14 @@ class Ragged(NamedTuple):
     def to_arrow(self) -> pa.ListArray:
         return pa.ListArray.from_arrays(self.offsets.astype(np.int32), self.values)
 
+    def to_binary(self) -> pa.BinaryArray:
+        """Each row as the bytes of its values."""
+        width = self.values.nbytes // max(len(self.values), 1)
+        buffers = (self.offsets * width).astype(np.int32), self.values.ravel()
+        return pa.Array.from_buffers(
+            pa.binary(), len(self.offsets) - 1, [None, *map(pa.py_buffer, buffers)]
+        )
+
     @property
     def sizes(self) -> np.ndarray:
         return np.diff(self.offsets)

@@ -7,12 +7,12 @@ stretch as long as a passage is looked up too.
 """
 
 import re
-from bisect import bisect_left
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
-from itertools import pairwise
+from itertools import islice
+from struct import iter_unpack
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from opsflow.llm.alignment import Match, align_chain, collinear_chains, stretched
-from opsflow.llm.arrays import Ragged, ranges
+from opsflow.llm.arrays import Ragged, ranges, run_starts
 from opsflow.llm.repeats import LEAN_STEPS, repeated_runs
-from opsflow.llm.tables import texts_by_id
+from opsflow.llm.tables import texts_by_id, without_documents
 from opsflow.llm.words import WORD_PATTERN, Words, text_chunks
 from opsflow.operators.joins import salted_join
 from opsflow.session import overridden
@@ -31,7 +31,8 @@ from opsflow.sources.scratch import materialize
 
 # Alignment compares words by 16 bits of their hash, which keeps the shipped sources small.
 _CODE = np.dtype("<u2")
-_BATCH_ROWS = 10_000
+_MATCH = f"<{len(Match._fields)}i"
+_BATCH_ROWS = 4096
 _CHAINS = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -41,10 +42,9 @@ _CHAINS = pa.schema(
         "source_start": pa.int32(),
         "source_end": pa.int32(),
         "matches": pa.binary(),
-        "lacking": pa.int32(),
-        "nearby": pa.list_(pa.int64()),
     }
 )
+_SEEDED_CHAINS = pa.schema([*_CHAINS, ("lacking", pa.int32()), ("nearby", pa.list_(pa.int64()))])
 _PASSAGE = pa.struct(
     {
         "start": pa.int32(),
@@ -66,6 +66,17 @@ _RESULT = pa.schema(
 )
 
 
+class _Evidence(NamedTuple):
+    """A chain, with the ``excerpt`` of its source that begins at ``source_start``."""
+
+    source_id: int
+    score: float
+    exact: bool
+    source_start: int
+    matches: bytes
+    excerpt: bytes
+
+
 @dataclass(frozen=True)
 class PassageSearch:
     """The settings of :func:`remove_repeated_passages`.
@@ -100,6 +111,16 @@ class PassageSearch:
         """The words of a passage that allow it one edit."""
         return round(1 / (1 - self.min_identity), 9)
 
+    @cached_property
+    def anchor_words(self) -> int:
+        """So many equal words, 1, 2 or 4, end every seed and every extension that pays."""
+        return max(n for n in (1, 2, 4) if n <= min(self.seed_words, self.edit_cost))
+
+    @cached_property
+    def shared_pairs(self) -> int:
+        """:meth:`shared` for pairs of words."""
+        return self.shared(2)
+
     def shared(self, n: int) -> int:
         """The fewest ``n``-grams that a passage and its source share within twice ``min_words``.
 
@@ -123,25 +144,30 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSea
     texts = texts_by_id(docs)
     seeded = repeated_runs(texts, search.seed_words, search.window)
     exact = repeated_runs(texts, search.min_words)
-    schema = from_arrow_schema(_CHAINS)
+
+    def step(rows: DataFrame, task: Callable, schema: pa.Schema) -> DataFrame:
+        return rows.mapInArrow(partial(task, search=search), from_arrow_schema(schema))
+
+    # Every step in Python ends within this block, where its batches are small.
     with overridden(docs.sparkSession, LEAN_STEPS):
-        chains = materialize(seeded.mapInArrow(partial(_chain, search=search), schema))
-        chains = materialize(
-            _with_enough_seeds(chains, seeded)
-            .unionByName(exact.mapInArrow(partial(_exact_chains, search=search), schema))
-            .drop("lacking", "nearby")
-        )
+        chains = _with_enough_seeds(materialize(step(seeded, _chain, _SEEDED_CHAINS)), seeded)
+        chains = chains.select(*_CHAINS.names).unionByName(step(exact, _exact_chains, _CHAINS))
+        evidence = _with_excerpts(materialize(chains), texts)
+        cut = materialize(step(texts.join(evidence, "doc_id"), _align_and_cut, _RESULT))
+    nothing = {"n_passages": F.lit(0), "removed_words": F.lit(0), "passages": F.array()}
+    return cut.unionByName(without_documents(texts, cut).withColumns(nothing))
+
+
+def _with_excerpts(chains: DataFrame, texts: DataFrame) -> DataFrame:
+    """Per ``doc_id``, its ``chains`` as evidence. They are far larger than Spark would estimate."""
     sources = texts.mapInArrow(_encode, "source_id long, codes binary")
     start, end = (F.col(c) * _CODE.itemsize for c in ("source_start", "source_end"))
-    excerpt = F.col("codes").substr(start + 1, end - start).alias("excerpt")
-    chain = F.struct("source_id", "score", "exact", "source_start", "matches", excerpt)
-    evidence = (
-        salted_join(chains, sources, ["source_id"], "doc_id")
+    return (
+        salted_join(chains, sources.hint("merge"), ["source_id"], "doc_id")
+        .withColumn("excerpt", F.col("codes").substr(start + 1, end - start))
         .groupBy("doc_id")
-        .agg(F.collect_list(chain).alias("chains"))
-    )
-    return texts.join(evidence, "doc_id", "left").mapInArrow(
-        partial(_align_and_cut, search=search), from_arrow_schema(_RESULT)
+        .agg(F.collect_list(F.struct(*_Evidence._fields)).alias("chains"))
+        .hint("merge")
     )
 
 
@@ -151,33 +177,90 @@ def _chain(batches: Iterable[pa.RecordBatch], search: PassageSearch) -> Iterator
     A chain may be ``lacking`` some of the seeds that a passage is sure to share. Its source could
     have them without being their first, so ``nearby`` lists the earlier source of each seed around.
     """
-    needed = search.shared(search.seed_words) if search.window == 1 else 1
-    needed, reach, rows = max(needed, 1), 2 * search.min_words, []
-    for batch in batches:
-        runs = Ragged.from_arrow(batch["runs"])
-        for row, doc_id in enumerate(batch["doc_id"].to_pylist()):
-            source, start, end, _ = runs.row(row).reshape(-1, 4).T
-            seeds = end - start - search.seed_words + 1
-            places, firsts = ranges(start, seeds).tolist(), np.repeat(source, seeds).tolist()
-            for source_id, matches in _matches_by_source(runs.row(row)).items():
-                for score, chain in collinear_chains(matches, search.gap_cost):
-                    low = bisect_left(places, chain[0].start - reach)
-                    around = firsts[low : bisect_left(places, chain[-1].end + reach)]
-                    lacking = max(needed - around.count(source_id), 0)
-                    nearby = [first for first in around if first < source_id] if lacking else []
-                    if len(nearby) >= lacking:
-                        rows.append(_chain_row(doc_id, source_id, score, chain, search))
-                        rows[-1].update(lacking=lacking, nearby=_at_most(nearby, lacking))
-            if len(rows) >= _BATCH_ROWS:
-                yield pa.RecordBatch.from_pylist(rows, _CHAINS)
-                rows = []
-    yield pa.RecordBatch.from_pylist(rows, _CHAINS)
-
-
-def _at_most(values: list[int], times: int) -> list[int]:
-    """The values in order, none more than so many ``times``."""
-    values = sorted(values)
-    return values[:times] + [b for a, b in zip(values, values[times:], strict=False) if a != b]
+    needed = max(search.shared(search.seed_words), 1) if search.window == 1 else 1
+    reach = 2 * search.min_words
+    for batch in filter(len, batches):
+        row, source, runs = _runs(batch)
+        order = np.lexsort((source, row))
+        opens = run_starts(row[order]) | run_starts(source[order])
+        pair = np.cumsum(opens) - 1
+        owner, scores, chains = _chains_by_pair(pair, runs[order], search.gap_cost)
+        member = order[opens][owner]
+        doc_id = batch["doc_id"].to_numpy()[row[member]]
+        described = _described(doc_id, source[member], scores, chains, search, exact=False)
+
+        start, end = chains.values[chains.offsets[:-1], 0], chains.values[chains.offsets[1:] - 1, 1]
+        around = np.stack([start - reach, end + reach])
+        seeds = runs[:, 1] - runs[:, 0] - search.seed_words + 1
+        # A document or pair in the high bits of a place lets one search serve the whole batch.
+        own = _seeds_within((pair << 32) + runs[order, 0], seeds[order], (owner << 32) + around)
+        places, around = (row << 32) + runs[:, 0], (row[member] << 32) + around
+        for first in range(0, len(described), _BATCH_ROWS):
+            part = slice(first, first + _BATCH_ROWS)
+            lacking = np.maximum(needed - own[part], 0)
+            chain, run, shared = _overlaps(places, places + seeds, *around[:, part])
+            times = np.minimum(shared, lacking[chain]) * (source[run] < source[member[part]][chain])
+            sizes = np.bincount(chain, times, len(lacking)).astype(np.int64)
+            nearby = Ragged.of_sizes(np.repeat(source[run], times), sizes).to_arrow()
+            columns = [*described[part].columns, lacking, nearby]
+            yield pa.record_batch(columns, schema=_SEEDED_CHAINS).filter(sizes >= lacking)
+
+
+def _runs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of every run: its row in the batch, its source, and the fields of its :class:`Match`."""
+    runs = Ragged.from_arrow(batch["runs"])
+    source, start, end, source_start = runs.values.reshape(-1, 4).T
+    fields = [start, end, source_start, source_start + end - start, np.zeros_like(start)]
+    return np.repeat(np.arange(len(batch)), runs.sizes // 4), source, np.stack(fields, axis=1)
+
+
+def _chains_by_pair(
+    pair: np.ndarray, runs: np.ndarray, gap_cost: float
+) -> tuple[np.ndarray, np.ndarray, Ragged]:
+    """The pair, score and matches of each chain, from the runs of each document and source.
+
+    Runs that overlap in step are one match. Most matches of a large corpus are chance, too far
+    from any other to follow it, and become chains of their own without a search.
+    """
+    start, end, source_start = runs.T[:3]
+    apart = run_starts(pair) | run_starts(source_start - start) | (start > np.roll(end, 1))
+    pair, matches = pair[apart], runs[apart]
+    matches[:, 1::2] = runs[np.roll(apart, -1), 1::2]
+
+    start, end, source_start, source_end = matches.T[:4]
+    firsts = np.flatnonzero(run_starts(pair))
+    words = np.add.reduceat(end - start, firsts)[pair]
+    near = ~run_starts(pair) & (gap_cost * (start - np.roll(end, 1)) <= words)
+    advances = np.maximum.reduceat(source_start, firsts) >= np.minimum.reduceat(source_end, firsts)
+    searched = np.logical_or.reduceat(near, firsts) & advances
+
+    alone, by_pair = ~searched[pair], Ragged(matches, np.append(firsts, len(pair)))
+    owners, scores = pair[alone].tolist(), (end - start)[alone].tolist()
+    sizes, linked = [1] * len(owners), [matches[alone]]
+    for number in np.flatnonzero(searched).tolist():
+        chains = collinear_chains(list(map(Match._make, by_pair.row(number).tolist())), gap_cost)
+        owners += [number] * len(chains)
+        scores += [score for score, _ in chains]
+        sizes += [len(chain) for _, chain in chains]
+        linked.append(np.array([match for _, chain in chains for match in chain]))
+    return np.array(owners), np.array(scores), Ragged.of_sizes(np.concatenate(linked), sizes)
+
+
+def _seeds_within(places: np.ndarray, seeds: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """How many seeds lie between each two ``bounds``, given where runs of so many begin."""
+    run = np.maximum(np.searchsorted(places, bounds) - 1, 0)
+    before = (np.cumsum(seeds) - seeds)[run] + np.clip(bounds - places[run], 0, seeds[run])
+    return before[1] - before[0]
+
+
+def _overlaps(
+    starts: np.ndarray, ends: np.ndarray, low: np.ndarray, high: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which range ``[low, high)`` meets which of some sorted, disjoint ones, and by how much."""
+    first = np.searchsorted(ends, low, side="right")
+    counts = np.searchsorted(starts, high) - first
+    asked, met = np.repeat(np.arange(len(low)), counts), ranges(first, counts)
+    return asked, met, np.minimum(ends[met], high[asked]) - np.maximum(starts[met], low[asked])
 
 
 def _with_enough_seeds(chains: DataFrame, seeded: DataFrame) -> DataFrame:
@@ -198,42 +281,29 @@ def _exact_chains(
 ) -> Iterator[pa.RecordBatch]:
     """Every run as a chain of its own, since it is a passage whatever lies around it."""
     for batch in batches:
-        runs, rows = Ragged.from_arrow(batch["runs"]), []
-        for row, doc_id in enumerate(batch["doc_id"].to_pylist()):
-            for source_id, start, end, source_start in runs.row(row).reshape(-1, 4).tolist():
-                chain = [Match(start, end, source_start, source_start + end - start)]
-                rows.append(_chain_row(doc_id, source_id, end - start, chain, search, exact=True))
-        yield pa.RecordBatch.from_pylist(rows, _CHAINS)
-
-
-def _chain_row(
-    doc_id: int,
-    source_id: int,
-    score: float,
-    chain: list[Match],
+        row, source, runs = _runs(batch)
+        doc_id, chains = batch["doc_id"].to_numpy()[row], Ragged(runs, np.arange(len(runs) + 1))
+        yield _described(doc_id, source, runs[:, 1] - runs[:, 0], chains, search, exact=True)
+
+
+def _described(
+    doc_id: np.ndarray,
+    source_id: np.ndarray,
+    scores: np.ndarray,
+    chains: Ragged,
     search: PassageSearch,
-    exact: bool = False,
-) -> dict:
-    return {
+    exact: bool,
+) -> pa.RecordBatch:
+    columns = {
         "doc_id": doc_id,
         "source_id": source_id,
-        "score": score,
-        "exact": exact,
-        "source_start": max(chain[0].source_start - search.margin, 0),
-        "source_end": chain[-1].source_end + search.margin,
-        "matches": np.array(chain, dtype="<i4").tobytes(),
+        "score": scores.astype(np.float64),
+        "exact": np.full(len(scores), exact),
+        "source_start": np.maximum(chains.values[chains.offsets[:-1], 2] - search.margin, 0),
+        "source_end": chains.values[chains.offsets[1:] - 1, 3] + search.margin,
+        "matches": Ragged(chains.values.astype("<i4"), chains.offsets).to_binary(),
     }
-
-
-def _matches_by_source(runs: np.ndarray) -> dict[int, list[Match]]:
-    """One document's runs as exact matches, with those that overlap in step merged."""
-    by_source = defaultdict(list)
-    for source_id, start, end, source_start in runs.reshape(-1, 4).tolist():
-        matches, shift = by_source[source_id], source_start - start
-        if matches and start <= matches[-1].end == matches[-1].source_end - shift:
-            start = matches.pop().start
-        matches.append(Match(start, end, start + shift, end + shift))
-    return by_source
+    return pa.record_batch(columns, schema=_CHAINS)
 
 
 def _codes(texts: pa.Array) -> Ragged:
@@ -252,44 +322,66 @@ def _align_and_cut(
     batches: Iterable[pa.RecordBatch], search: PassageSearch
 ) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches):
-        codes, rows = _codes(chunk["text"]), chunk.to_pylist()
-        for number, row in enumerate(rows):
-            row |= _cut(row["text"], _passages(codes.row(number), row["chains"] or [], search))
+        codes, rows = _codes(chunk["text"]), []
+        fields = chunk["chains"].flatten().flatten()
+        chains = map(_Evidence, *(f.to_numpy(zero_copy_only=False).tolist() for f in fields))
+        for row, count in enumerate(chunk["chains"].value_lengths().to_pylist()):
+            if found := _passages(codes.row(row), islice(chains, count), search):
+                doc_id, text = (chunk[name][row].as_py() for name in ("doc_id", "text"))
+                rows.append({"doc_id": doc_id, **_cut(text, found)})
         yield pa.RecordBatch.from_pylist(rows, _RESULT)
 
 
-def _passages(codes: np.ndarray, chains: list[dict], search: PassageSearch) -> list[tuple]:
+def _passages(codes: np.ndarray, chains: Iterable[_Evidence], search: PassageSearch) -> list[tuple]:
     """Pairs of alignment and source id, from the best chain on, skipping what is found already."""
-    found, covered = [], np.zeros(len(codes), dtype=bool)
-    pairs_needed = search.shared(2)
-    for chain in sorted(chains, key=lambda c: (-c["score"], c["source_id"], c["matches"])):
-        matches = np.frombuffer(chain["matches"], "<i4").reshape(-1, len(Match._fields))
-        start, end = matches[0, 0], matches[-1, 1]
-        around = 1 if chain["exact"] else search.min_words
-        if covered[max(start - around, 0) : end + around].all():
+    found, covered = [], bytearray(len(codes))
+
+    def is_new(start: int, end: int) -> bool:
+        return covered.find(0, max(start, 0), end) >= 0
+
+    for chain in sorted(chains, key=lambda c: (-c.score, c.source_id, c.matches)):
+        matches = list(iter_unpack(_MATCH, chain.matches))
+        start, end = matches[0][0], matches[-1][1]
+        around = 1 if chain.exact else search.min_words
+        if not is_new(start - around, end + around):
             continue
         skipped = max(start - search.margin, 0)
-        origin = np.array([skipped, skipped, chain["source_start"], chain["source_start"], 0])
-        text = codes[skipped : end + search.margin].tolist()
-        source = np.frombuffer(chain["excerpt"], _CODE).tolist()
-        if sum(map(set(pairwise(source)).__contains__, pairwise(text))) < pairs_needed:
+        text, source = codes[skipped : end + search.margin], np.frombuffer(chain.excerpt, _CODE)
+        if len(anchors := _shared(text, source, search.anchor_words)):
+            start = min(start, skipped + int(anchors[0]))
+            end = max(end, skipped + int(anchors[-1]) + search.anchor_words)
+        if not is_new(start, end) or len(_shared(text, source, 2)) < search.shared_pairs:
             continue
-        local = [Match(*match) for match in (matches - origin).tolist()]
-        for aligned in align_chain(text, source, local, search.edit_cost, search.max_drop):
-            is_short = aligned.end - aligned.start < search.min_words
-            if is_short and not covered[skipped + aligned.start : skipped + aligned.end].all():
+        text, source, within = text.tolist(), source.tolist(), slice(start - skipped, end - skipped)
+        local = [_moved(match, -skipped, -chain.source_start) for match in matches]
+        for aligned in align_chain(text, source, local, search.edit_cost, search.max_drop, within):
+            if not is_new(skipped + aligned.start, skipped + aligned.end):
+                continue
+            if aligned.end - aligned.start < search.min_words:
                 aligned = stretched(text, source, aligned, search.edit_cost, search.min_words)
-            passage = Match(*(origin + aligned).tolist())
-            words = covered[passage.start : passage.end]
-            if len(words) >= search.min_words and not words.all():
-                words[:] = True
-                found.append((passage, chain["source_id"]))
+            if (words := aligned.end - aligned.start) >= search.min_words:
+                passage = _moved(aligned, skipped, chain.source_start)
+                covered[passage.start : passage.end] = b"\1" * words
+                found.append((passage, chain.source_id))
     return sorted(found)
 
 
-def _cut(text: str | None, found: list[tuple]) -> dict:
-    if not found:
-        return {"n_passages": 0, "removed_words": 0, "passages": []}
+def _moved(match: tuple, by: int, source_by: int) -> Match:
+    start, end, source_start, source_end, edits = match
+    return Match(start + by, end + by, source_start + source_by, source_end + source_by, edits)
+
+
+def _shared(text: np.ndarray, source: np.ndarray, n: int) -> np.ndarray:
+    """Where in ``text`` the ``n``-grams start that ``source`` has too, each read as one integer."""
+    if min(len(text), len(source)) < n:
+        return np.empty(0, np.int64)
+    kind = f"<u{n * _CODE.itemsize}"
+    own = np.ndarray(len(text) - n + 1, kind, text, strides=text.strides).copy()
+    known = np.sort(np.ndarray(len(source) - n + 1, kind, source, strides=source.strides))
+    return (known.take(known.searchsorted(own), mode="clip") == own).nonzero()[0]
+
+
+def _cut(text: str, found: list[tuple]) -> dict:
     # Word i is part 2i + 1, between the white space before and after it.
     parts = re.split(f"({WORD_PATTERN})", text)
     ends = np.fromiter(map(len, parts), np.int64, len(parts)).cumsum()

@@ -6,8 +6,6 @@ first to a bucket of hashes and then, as matches, to a bucket of documents.
 
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -17,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from opsflow.llm.arrays import Ragged, ranges, run_starts, scrambled
+from opsflow.llm.parcels import PARCELS, packed, unpacked
 from opsflow.llm.words import Words, ngrams, text_chunks
 from opsflow.session import overridden
 from opsflow.sources.scratch import materialize
@@ -29,7 +28,7 @@ LEAN_STEPS = {
 
 # A task holds the n-grams of about this much text at a time.
 _BLOCK_BYTES = 3 << 20
-_PARCELS = pa.schema({"address": pa.int64(), "size": pa.int64(), "packed": pa.binary()})
+_BUCKETS_PER_TASK = 6
 
 
 def repeated_runs(texts: DataFrame, n: int, window: int = 1) -> DataFrame:
@@ -40,11 +39,13 @@ def repeated_runs(texts: DataFrame, n: int, window: int = 1) -> DataFrame:
     """
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = text_bytes // _BLOCK_BYTES + 1
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    tasks = max(buckets // _BUCKETS_PER_TASK, min(buckets, 4 * cores))
     parcels = texts
     for step in (partial(_send_ngrams, n=n, window=window), _match_with_firsts):
         parcels = (
-            parcels.mapInArrow(partial(step, buckets=buckets), from_arrow_schema(_PARCELS))
-            .repartition(buckets, F.col("address") % buckets)
+            parcels.mapInArrow(partial(step, buckets=buckets), from_arrow_schema(PARCELS))
+            .repartition(tasks, F.col("address") % buckets)
             .sortWithinPartitions(F.col("address") % buckets, "address")
         )
     runs = parcels.mapInArrow(partial(_merge, n=n), "doc_id long, runs array<long>")
@@ -75,7 +76,7 @@ def _send_ngrams(
         chunks = text_chunks(block.sort_by("doc_id").to_batches())
         rows = np.hstack([_placed_ngrams(chunk, n, window) for chunk in chunks])
         later = ~run_starts(np.maximum.accumulate(pd.factorize(rows[0])[0]))
-        yield _packed(rows, rows[0] % buckets + later * buckets)
+        yield packed(rows[1:], rows[0] % buckets + later * buckets, hashes=rows[0])
 
 
 def _placed_ngrams(chunk: pa.RecordBatch, n: int, window: int) -> np.ndarray:
@@ -88,7 +89,7 @@ def _placed_ngrams(chunk: pa.RecordBatch, n: int, window: int) -> np.ndarray:
 
 def _match_with_firsts(batches: Iterable[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     """Only the blocks' firsts are held, so the rest of a very common n-gram streams past."""
-    for address, parcels in _unpacked(batches):
+    for address, parcels in unpacked(batches):
         if address < buckets:
             gram, doc_id, at = np.hstack(list(parcels))
             kind, known = pd.factorize(pd.Index(gram))
@@ -105,7 +106,7 @@ def _match_with_firsts(batches: Iterable[pa.RecordBatch], buckets: int) -> Itera
             first = kind[repeats]
             rows = np.stack([doc_id[repeats], at[repeats], source_id[first], source_at[first]])
             rows[3] -= rows[1]
-            yield _packed(rows, scrambled(rows[0]) % buckets)
+            yield packed(rows, scrambled(rows[0]) % buckets)
 
 
 def _blocks(parts: Iterable) -> Iterator[list]:
@@ -122,7 +123,7 @@ def _blocks(parts: Iterable) -> Iterator[list]:
 
 def _merge(batches: Iterable[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
     """Join the matches that overlap in step."""
-    for _, parcels in _unpacked(batches):
+    for _, parcels in unpacked(batches):
         rows = np.hstack(list(parcels))
         order = np.argsort(pd.factorize(rows[0])[0] << 32 | rows[1])
         doc_id, at, source_id, shift = rows.take(order, axis=1)
@@ -133,28 +134,3 @@ def _merge(batches: Iterable[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch
         docs = np.flatnonzero(run_starts(doc_id[first]))
         listed = Ragged(runs.ravel(), 4 * np.append(docs, len(runs)))
         yield pa.record_batch({"doc_id": doc_id[first[docs]], "runs": listed.to_arrow()})
-
-
-def _packed(columns: np.ndarray, address: np.ndarray) -> pa.RecordBatch:
-    """One parcel for each address. Differences, laid out byte by byte, compress well."""
-    order = np.argsort(address.astype(np.min_scalar_type(address.max(initial=0))), kind="stable")
-    parcels, codec = [], pa.Codec("zstd", 1)
-    for part in np.split(order, np.flatnonzero(run_starts(address[order])))[1:]:
-        steps = np.diff(columns.take(part, axis=1), prepend=0).astype("<i8", copy=False)
-        planes = steps.view(np.uint8).reshape(len(columns), -1, 8).transpose(0, 2, 1).ravel()
-        packed = bytes([len(columns)]) + codec.compress(planes, asbytes=True)
-        parcels.append({"address": address[part[0]], "size": len(planes), "packed": packed})
-    return pa.RecordBatch.from_pylist(parcels, _PARCELS)
-
-
-def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[np.ndarray]]]:
-    """Each address with the columns of its parcels."""
-
-    def columns(parcel: dict) -> np.ndarray:
-        planes = pa.decompress(parcel["packed"][1:], parcel["size"], "zstd")
-        planes = np.frombuffer(planes, np.uint8).reshape(parcel["packed"][0], 8, -1)
-        return np.stack(list(planes.swapaxes(0, 1)), axis=2).view("<i8")[..., 0].cumsum(axis=1)
-
-    parcels = (parcel for batch in batches for parcel in batch.to_pylist())
-    for address, group in groupby(parcels, itemgetter("address")):
-        yield address, map(columns, group)

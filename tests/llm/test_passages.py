@@ -6,9 +6,10 @@ from random import Random
 import numpy as np
 import pytest
 
-from opsflow.llm.alignment import Match, collinear_chains, edit_distance
+from opsflow.llm.alignment import Match, collinear_chains, edit_distance, stretched
 from opsflow.llm.arrays import Ragged, scrambled
 from opsflow.llm.jobs import repeated_passages
+from opsflow.llm.parcels import packed, unpacked
 from opsflow.llm.passages import PassageSearch, remove_repeated_passages
 from opsflow.llm.repeats import minimizers, repeated_runs
 from opsflow.llm.tables import read_corpus_table
@@ -141,3 +142,30 @@ def test_every_exact_repeat_in_the_sample_is_found(spark, sample_dir):
 
 def test_an_empty_table_stays_empty(table):
     assert rows_of(remove_repeated_passages(table(DOCS, []))) == []
+
+
+def test_parcels_return_any_numbers_however_they_are_batched():
+    hashes = scrambled(np.arange(3000))
+    columns = np.stack([hashes >> np.arange(3000) % 64, np.resize([-(2**63), 2**63 - 1, 0], 3000)])
+    parcels = packed(columns, hashes % 700, hashes)
+    twice = parcels.take(np.repeat(np.arange(len(parcels)), 2))
+    found = {at: np.hstack(list(parts)) for at, parts in unpacked([twice[:0], twice[:7], twice[7:]])}
+    assert set(found) == set(hashes % 700)
+    for address, rows in found.items():
+        sent = np.vstack([(hashes >> 8) % 2**56, columns])[:, hashes % 700 == address]
+        assert rows.tolist() == np.tile(sent, 2).tolist()
+    assert list(unpacked([packed(columns[:, :0], hashes[:0])])) == []
+
+
+def test_a_fragment_in_unlike_surroundings_is_given_up_without_a_search(monkeypatch):
+    monkeypatch.setattr("opsflow.llm.alignment._advance", lambda *_: pytest.fail("searched"))
+    text, source = list(range(230)), [*range(1000, 1100), *range(100, 130), *range(2000, 2100)]
+    fragment = Match(100, 130, 100, 130)
+    assert stretched(text, source, fragment, edit_cost=5, words=50) == fragment
+
+
+def test_reading_the_result_sends_no_text_to_python(table):
+    text = prose(Random(9), 60)
+    result = remove_repeated_passages(table(DOCS, [(1, text), (2, f"{text} end")]))
+    assert "InArrow" not in result._jdf.queryExecution().executedPlan().toString()
+    assert dict(rows_of(result, "doc_id", "text")) == {1: text, 2: "end"}
