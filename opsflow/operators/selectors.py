@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from opsflow.functions.labels import effective_entries
 from opsflow.operators.joins import join_on, salted_join
+from opsflow.operators.tasks import lookup_side
+from opsflow.sources.scratch import materialize
 
 MATCH_ALL = "[]"
 
@@ -25,7 +27,8 @@ def matching_selectors(objects: DataFrame, selectors: DataFrame) -> DataFrame:
 
     Each selector is filed under the one of its entries that the fewest selectors share, and is
     tested only on objects with that entry. A common entry such as ``env=prod`` thus does not bring
-    all its objects together with all its selectors.
+    all its objects together with all its selectors. The selectors are stored and counted at once,
+    since by its estimates Spark would broadcast the objects.
     """
     entries = (
         selectors.select(effective_entries(F.col("selector")).alias("required"))
@@ -43,7 +46,7 @@ def matching_selectors(objects: DataFrame, selectors: DataFrame) -> DataFrame:
     matches = (
         objects.withColumn("labels", effective_entries(F.col("labels")))
         .withColumn("entry", F.explode_outer("labels"))
-        .transform(salted_join, filed, ["entry"], F.struct(*others))
+        .transform(salted_join, lookup_side(materialize(filed)), ["entry"], F.struct(*others))
         .where(F.size(F.array_except("required", "labels")) == 0)
     )
     everything = objects.select(*others, F.lit(MATCH_ALL).alias("selector"))
