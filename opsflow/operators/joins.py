@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opsflow.functions.logic import all_of
+from opsflow.operators.tasks import estimated_bytes
 
 _MAX_HOT_KEYS = 256
 _MAX_BROADCAST_KEYS = 1_000_000
@@ -75,7 +76,7 @@ def _hot_keys(facts: DataFrame, key: Column) -> dict[int, int]:
 def _is_small(df: DataFrame) -> bool:
     """Whether Spark estimates ``df`` to be within the session's limit for broadcasts."""
     limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return estimated_bytes(df) <= limit
 
 
 def narrowed(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:

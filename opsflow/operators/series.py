@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from opsflow.functions.numbers import floor_div
 from opsflow.functions.times import period_number
+from opsflow.operators.tasks import spread, tasks_for
 from opsflow.operators.ticks import STEP, Grid, each_number, slot_of, tick_time
 
 SERIES = ("metric", "labels")
@@ -58,17 +59,20 @@ def instant_values(
     """Per series and ``tick``: ``value`` and ``sampled_at`` of the latest sample in ``lookback``.
 
     Only the last sample of a slot can be current at a tick, so the rest are dropped before the
-    shuffle. Each survivor then yields just the ticks up to its successor.
+    sort. Each survivor then yields just the ticks up to its successor.
     """
-    grid = Grid(lookback, step)
+    grid, tasks = Grid(lookback, step), tasks_for(samples)
     latest = (
         observed(samples)
-        .groupBy(*SERIES, slot_of("ts", step).alias("slot"))
+        .withColumn("slot", slot_of("ts", step))
+        .transform(spread, tasks, *SERIES, "slot")
+        .groupBy(*SERIES, "slot")
         .agg(F.max_by("value", "ts").alias("value"), F.max("ts").alias("sampled_at"))
     )
     next_slot = F.lead("slot").over(Window.partitionBy(*SERIES, "block").orderBy("slot"))
     return (
         grid.into_blocks(latest)
+        .transform(spread, tasks, *SERIES, "block")
         .withColumn("until", F.least(next_slot - 1, grid.last_reached))
         .withColumn("n", each_number(F.greatest("slot", grid.block_start), F.col("until")))
         .select(*SERIES, tick_time(F.col("n"), step).alias("tick"), "value", "sampled_at")

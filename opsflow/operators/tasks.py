@@ -4,10 +4,38 @@ Spark sizes both by compressed bytes. Labels repeat so much that samples and pod
 as many bytes in memory, or more.
 """
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 200_000
+ROWS_PER_TASK = 250_000
+
+# Up to this size a table is left to Spark, as counting it would cost more than it can save.
+UNCOUNTED_BYTES = 4 << 20
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The size that Spark expects ``df`` to have, which for a scan follows that of its files."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def tasks_for(df: DataFrame, rows: Column | None = None) -> int | None:
+    """How many tasks should share the work on ``df``, in whole waves; None for a small table.
+
+    ``df`` is read at once to count it. If the work makes more ``rows``, give that as an aggregate.
+    """
+    if estimated_bytes(df) <= UNCOUNTED_BYTES:
+        return None
+    (total,) = df.agg(F.count("*") if rows is None else rows).first()
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return cores * math.ceil((total or 1) / ROWS_PER_TASK / cores)
+
+
+def spread(df: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
+    """Shuffle into so many ``tasks``, in place of the shuffle that grouping by ``keys`` needs."""
+    return df.repartition(tasks, *keys) if tasks else df
 
 
 def lookup_side(stored: DataFrame) -> DataFrame:

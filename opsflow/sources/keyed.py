@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from opsflow.functions.times import period_number
 from opsflow.operators.joins import join_on
 from opsflow.operators.ranking import greatest_per_key
+from opsflow.operators.tasks import spread, tasks_for
 from opsflow.session import FILE_PER_TASK, overridden
 from opsflow.sources import files
 from opsflow.sources.commits import CommitLog, conformed
@@ -132,5 +133,6 @@ class KeyedTable:
         if keys is not None:
             rows = join_on(rows, keys, self.key, "semi")
         if any(len(writes) > 1 for writes in pieces.values()):
-            rows = greatest_per_key(rows, self.key, ["_commit"])
+            tasks = tasks_for(rows) if keys is None else None
+            rows = greatest_per_key(spread(rows, tasks, *self.key), self.key, ["_commit"])
         return rows.where(~F.col("_deleted")).select(*self.schema.names)

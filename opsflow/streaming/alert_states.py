@@ -10,9 +10,11 @@ from opsflow.functions.logic import any_of
 from opsflow.functions.times import instant, shifted
 from opsflow.operators.joins import join_on, union_all
 from opsflow.operators.series import LOOKBACK, SERIES, observed
+from opsflow.operators.tasks import lookup_side, spread, tasks_for
 from opsflow.operators.ticks import STEP, next_tick
 from opsflow.plans.alerts import evaluation
 from opsflow.plans.alerts.evaluation import AlertRule, Threshold
+from opsflow.session import overridden
 from opsflow.sources.keyed import KeyedTable, by_day
 from opsflow.sources.schemas import METRIC_SAMPLES
 from opsflow.sources.scratch import materialized
@@ -24,6 +26,9 @@ _STATES = """
 _KEY = ("tick", "rule", "series")
 _FIGURES = ("value", "active_since", "state")
 
+# A day's samples are written in pieces of this size, which is many times greater in memory.
+_SMALL_PIECES = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m"}
+
 
 class AlertStateStream(MergingJob):
     """Keeps a row for every rule, series and tick at which the rule is pending or firing.
@@ -46,44 +51,44 @@ class AlertStateStream(MergingJob):
 
     def merge(self, batch: DataFrame, name: str) -> None:
         watched = batch.where(any_of(rule.condition.selector for rule in self.rules))
-        with materialized(observed(watched).distinct()) as arrived:
-            self._samples.upsert(arrived, name)
+        with materialized(observed(watched)) as arrived:
+            distinct = spread(arrived, tasks_for(arrived), *SERIES, "ts").distinct()
+            with overridden(arrived.sparkSession, _SMALL_PIECES):
+                self._samples.upsert(distinct, name)
             reached = F.explode(F.array(by_day("ts"), by_day(shifted("ts", LOOKBACK + STEP))))
-            days = _distinct(arrived, reached)
-            while days:
-                with materialized(self._revisions(arrived, days)) as revisions:
-                    continued = _distinct(revisions, by_day(shifted("tick", STEP)))
-                    if continued <= days:
-                        self._states.upsert(revisions, name, F.col("state").isNull())
-                        return
-                days |= continued
+            since = next_tick(F.min("ts"), STEP).alias("since")
+            by_series = arrived.groupBy(F.col("labels").alias("series"))
+            with materialized(by_series.agg(since)) as affected:
+                self._revise(lookup_side(affected), _distinct(arrived, reached), name)
 
     def read(self, as_of: datetime) -> DataFrame:
         """The states up to ``as_of``. Later ones only assume that no newer sample will come."""
         return self._states.read().where(F.col("tick") <= instant(as_of))
 
-    def _revisions(self, arrived: DataFrame, days: set[int]) -> DataFrame:
-        """The states on ``days`` that ``arrived`` adds, changes or, without figures, ends."""
-        first_affected = next_tick(F.min("ts"), STEP).alias("since")
-        affected = arrived.groupBy(F.col("labels").alias("series")).agg(first_affected)
-        with_eves = days | {day - 1 for day in days}
-
-        def is_revised(ts: Column) -> Column:
-            return (ts >= F.col("since")) & by_day(ts).isin(days)
-
-        def leads_in(ts: str, length: timedelta) -> Column:
-            return (shifted(ts, length) >= F.col("since")) & (
-                by_day(ts).isin(days) | by_day(shifted(ts, length)).isin(days)
+    def _revise(self, affected: DataFrame, days: set[int], name: str) -> None:
+        """Evaluate each ``affected`` series again ``since`` a tick, from these ``days`` on."""
+        while days:
+            needed = (
+                self._samples.read(_with_eves(days))
+                .transform(join_on, affected.withColumnRenamed("series", "labels"), ["labels"])
+                .where(_leads_in("ts", LOOKBACK, days))
             )
-
-        samples = (
-            self._samples.read(with_eves)
-            .transform(join_on, affected.withColumnRenamed("series", "labels"), ["labels"])
-            .where(leads_in("ts", LOOKBACK))
-        )
+            with (
+                materialized(needed.drop("since")) as samples,
+                materialized(self._revisions(samples, affected, days)) as revisions,
+            ):
+                continued = _distinct(revisions, by_day(shifted("tick", STEP)))
+                if continued <= days:
+                    self._states.upsert(revisions, name, F.col("state").isNull())
+                    return
+            days = days | continued
+
+    def _revisions(self, samples: DataFrame, affected: DataFrame, days: set[int]) -> DataFrame:
+        """The states on ``days`` that ``samples`` add, change or, without figures, end."""
         holding = join_on(evaluation.threshold_ticks(samples, self.rules), affected, ["series"])
-        stored = join_on(self._states.read(with_eves), affected, ["series"])
-        stored, revised = stored.where(leads_in("tick", STEP)), is_revised(F.col("tick"))
+        stored = join_on(self._states.read(_with_eves(days)), affected, ["series"])
+        stored = stored.where(_leads_in("tick", STEP, days))
+        revised = (F.col("tick") >= F.col("since")) & by_day("tick").isin(days)
         current = evaluation.states(
             union_all([stored.where(~revised), holding.where(revised)]), self.rules
         )
@@ -96,5 +101,15 @@ class AlertStateStream(MergingJob):
         )
 
 
+def _with_eves(days: set[int]) -> set[int]:
+    return days | {day - 1 for day in days}
+
+
+def _leads_in(ts: str, length: timedelta, days: set[int]) -> Column:
+    return (shifted(ts, length) >= F.col("since")) & (
+        by_day(ts).isin(days) | by_day(shifted(ts, length)).isin(days)
+    )
+
+
 def _distinct(rows: DataFrame, day: Column) -> set[int]:
     return {number for (number,) in rows.select(day).distinct().collect()}

@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from opsflow.session import overridden
-from tests.comparing import rows_of
+from opsflow.streaming.jobs import track_alert_states
+from tests.building import ago, deliver
+from tests.comparing import assert_same_rows, rows_of
 from tests.test_plans import JOBS, plan_of
 
 
@@ -40,3 +42,24 @@ def test_admission_broadcasts_the_selectors_and_not_the_pods(spark, odd_dir, tra
     with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
         _, plans = traced(JOBS["pod_admission"], spark, odd_dir)
     assert label_joins(plans) == {"BuildRight"}
+
+
+def treat_as_large(monkeypatch, rows_per_task: int) -> None:
+    monkeypatch.setattr("opsflow.operators.tasks.UNCOUNTED_BYTES", -1)
+    monkeypatch.setattr("opsflow.operators.tasks.ROWS_PER_TASK", rows_per_task)
+
+
+def fewest_tasks(plans: str, key: str) -> int:
+    """The fewest tasks that a shuffle by ``key`` is sure of. Spark may merge its own into one."""
+    shuffles = re.findall(rf"Exchange hashpartitioning\(.*\b(?:{key})#.*, (\d+)\), (\w+)", plans)
+    return min(int(tasks) if origin == "REPARTITION_BY_NUM" else 1 for tasks, origin in shuffles)
+
+
+def test_the_tasks_of_an_alert_stream_follow_its_samples(spark, tmp_path, traced, monkeypatch):
+    treat_as_large(monkeypatch, 10)
+    for minutes in (4, 2):
+        rows = [("vault_core_unsealed", f"pod={n}", ago(minutes=minutes), 0) for n in range(150)]
+        inbox = deliver(tmp_path / "inbox", "metric_samples", rows + rows[:9])
+        states, plans = traced(track_alert_states, spark, inbox, f"{tmp_path}/out")
+    assert len(states) == 150 * 9 and {row[4] for row in states} == {ago(minutes=4)}
+    assert fewest_tasks(plans, "metric") >= 15
