@@ -21,9 +21,11 @@ from opsflow.operators.series import LOOKBACK, absent_ticks, instant_values
 from opsflow.operators.tagging import tag_matches
 from opsflow.operators.ticks import STEP
 from opsflow.plans.triage.usage import totals_per_tick
+from opsflow.session import overridden
 from opsflow.sources.scratch import materialize
 
 _SUBJECT_LABELS = ("namespace", "pod", "container", "deployment", "job_name", "dag_id", "policy")
+_SHELVES = 16
 
 
 @dataclass(frozen=True)
@@ -91,6 +93,17 @@ def threshold_ticks(samples: DataFrame, rules: Sequence[AlertRule]) -> DataFrame
     )
 
 
+def _stored_by_metric(samples: DataFrame) -> DataFrame:
+    """Store samples with few metrics to a file, which lets each rule skip the others' files.
+
+    A task keeps one file open for every shelf, so that it need not sort what it reads.
+    """
+    shelved = samples.withColumn("_shelf", F.pmod(F.xxhash64("metric"), _SHELVES))
+    open_files = {"spark.sql.maxConcurrentOutputFileWriters": str(_SHELVES + 1)}
+    with overridden(samples.sparkSession, open_files):
+        return materialize(shelved, ["_shelf"]).drop("_shelf")
+
+
 def _holding(
     rules: Sequence[AlertRule], samples: DataFrame | None, decisions: DataFrame | None, at: Period
 ) -> Iterator[DataFrame]:
@@ -101,11 +114,11 @@ def _holding(
     def needed(conditions: Sequence) -> Period:
         return at.looking_back(max(getattr(c, "lookback", LOOKBACK) for c in conditions))
 
-    # One scan of each table serves all rules. Sorting the extract lets each skip others' metrics.
+    # One scan of each table serves all rules.
     watched = totals = None
     if on_samples := [r.condition for r in rules if not isinstance(r.condition, FromDecisions)]:
         selected = samples.where(any_of(condition.selector for condition in on_samples))
-        watched = materialize(needed(on_samples).of(selected, "ts").sortWithinPartitions("metric"))
+        watched = _stored_by_metric(needed(on_samples).of(selected, "ts"))
     if on_decisions := [r.condition for r in rules if isinstance(r.condition, FromDecisions)]:
         totals = materialize(totals_per_tick(needed(on_decisions).of(decisions, "created_at")))
     if thresholds := [rule for rule in rules if isinstance(rule.condition, Threshold)]:

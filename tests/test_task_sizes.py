@@ -63,3 +63,10 @@ def test_the_tasks_of_an_alert_stream_follow_its_samples(spark, tmp_path, traced
         states, plans = traced(track_alert_states, spark, inbox, f"{tmp_path}/out")
     assert len(states) == 150 * 9 and {row[4] for row in states} == {ago(minutes=4)}
     assert fewest_tasks(plans, "metric") >= 15
+
+
+def test_watched_samples_are_stored_without_sorting_whole_input_splits(spark, tables, traced):
+    folder = tables(metric_samples=[("vault_core_unsealed", "", ago(hours=1), 0)], decisions=[])
+    alerts, plans = traced(JOBS["alert_measurements"], spark, folder)
+    assert [row[:4] for row in alerts] == [("store_sealed", "", ago(minutes=59), 0)]
+    assert not re.search(r"Sort \[metric#\d+ ASC NULLS FIRST\]", plans)
