@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from opsflow.functions.numbers import floor_div
 from opsflow.functions.times import instant, micros, period_number
 from opsflow.operators.series import SERIES, bunches, observed
+from opsflow.operators.tasks import spread, tasks_for
 from opsflow.operators.ticks import STEP, Grid, each_number, slot_of, tick_time
 
 _COUNTS = ("pairs", "changes")
@@ -85,11 +86,12 @@ def _stretches(samples: DataFrame, step: timedelta) -> DataFrame:
     )
 
 
-def _running_totals(stretches: DataFrame, grid: Grid) -> DataFrame:
+def _running_totals(stretches: DataFrame, grid: Grid, tasks: int | None) -> DataFrame:
     """Per block and stretch, what a window needs that ends with it or starts just after it."""
     slot = F.col("slot")
     chunk = floor_div(slot, grid.reach)
-    placed = grid.into_blocks(stretches).withColumns({"chunk": chunk, "chunk_back": -chunk})
+    placed = spread(grid.into_blocks(stretches), tasks, *SERIES, "block")
+    placed = placed.withColumns({"chunk": chunk, "chunk_back": -chunk})
     # Windows over the block and over its chunks are worded so that they share their sorts.
     block = Window.partitionBy(*SERIES, "block")
     in_order = block.orderBy("chunk", "first_us")
@@ -148,7 +150,7 @@ def window_stats(
     is the counter's gain. ``first_us``, ``first_value`` and ``last_us`` describe the two ends.
     """
     grid = Grid(span, step)
-    totals = _running_totals(_stretches(samples, step), grid)
+    totals = _running_totals(_stretches(samples, step), grid, tasks_for(samples))
     # Each stretch yields the ticks at which it is the latest, at most `reach` of them. So the row
     # `reach` places back is the last stretch before the window, even across a gap in the series.
     dense = totals.withColumn("n", each_number(F.col("slot"), F.col("until")))

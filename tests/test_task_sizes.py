@@ -70,3 +70,33 @@ def test_watched_samples_are_stored_without_sorting_whole_input_splits(spark, ta
     alerts, plans = traced(JOBS["alert_measurements"], spark, folder)
     assert [row[:4] for row in alerts] == [("store_sealed", "", ago(minutes=59), 0)]
     assert not re.search(r"Sort \[metric#\d+ ASC NULLS FIRST\]", plans)
+
+
+@pytest.fixture
+def plans_when_large(spark, traced, monkeypatch):
+    """The plans of a job whose tasks take 100 rows each. Its rows must stay the same."""
+
+    def run(name: str, folder: str) -> str:
+        expected = rows_of(JOBS[name](spark, folder))
+        treat_as_large(monkeypatch, 100)
+        rows, plans = traced(JOBS[name], spark, folder)
+        assert expected
+        assert_same_rows(rows, expected)
+        return plans
+
+    return run
+
+
+def rising(metric: str, *label_sets: str) -> list[tuple]:
+    """A thousand samples for each label set: 20 of each of 50 pods."""
+    return [
+        (metric, f"{labels},pod={pod}", ago(seconds=4000 - 29 * n), n * (pod + 1) * (kind + 1))
+        for kind, labels in enumerate(label_sets)
+        for pod in range(50)
+        for n in range(20)
+    ]
+
+
+def test_the_tasks_of_counter_rates_follow_the_samples(tables, plans_when_large):
+    folder = tables(metric_samples=rising("jobs_total", "queue=a", "queue=b"))
+    assert fewest_tasks(plans_when_large("counter_rate", folder), "labels") >= 20
