@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from opsflow.plans.alerts.rules import workload_rules
 from opsflow.session import overridden
 from opsflow.streaming.jobs import track_alert_states
 from tests.building import ago, deliver
@@ -100,3 +101,12 @@ def rising(metric: str, *label_sets: str) -> list[tuple]:
 def test_the_tasks_of_counter_rates_follow_the_samples(tables, plans_when_large):
     folder = tables(metric_samples=rising("jobs_total", "queue=a", "queue=b"))
     assert fewest_tasks(plans_when_large("counter_rate", folder), "labels") >= 20
+
+
+def test_the_tasks_of_notifications_follow_the_watched_samples(spark, tables, traced, monkeypatch):
+    treat_as_large(monkeypatch, 50)
+    restarts = rising("kube_pod_container_status_restarts_total", "namespace=default")
+    folder = tables(metric_samples=restarts, decisions=[])
+    alerts, plans = traced(JOBS["alert_notifications"], spark, folder, None, workload_rules()[:1])
+    assert [row[0] for row in alerts] == ["crash_loop"] * 50
+    assert fewest_tasks(plans, "metric") >= 20
