@@ -61,7 +61,12 @@ def instant_values(
     Only the last sample of a slot can be current at a tick, so the rest are dropped before the
     sort. Each survivor then yields just the ticks up to its successor.
     """
-    grid, tasks = Grid(lookback, step), tasks_for(samples)
+    return _values_by_block(samples, Grid(lookback, step), SERIES).drop("block")
+
+
+def _values_by_block(samples: DataFrame, grid: Grid, together: Sequence[str]) -> DataFrame:
+    """Instant values with their ``block``. Those equal in it and in ``together`` share a task."""
+    step, tasks = grid.step, tasks_for(samples)
     latest = (
         observed(samples)
         .withColumn("slot", slot_of("ts", step))
@@ -72,10 +77,10 @@ def instant_values(
     next_slot = F.lead("slot").over(Window.partitionBy(*SERIES, "block").orderBy("slot"))
     return (
         grid.into_blocks(latest)
-        .transform(spread, tasks, *SERIES, "block")
+        .transform(spread, tasks, *together, "block")
         .withColumn("until", F.least(next_slot - 1, grid.last_reached))
         .withColumn("n", each_number(F.greatest("slot", grid.block_start), F.col("until")))
-        .select(*SERIES, tick_time(F.col("n"), step).alias("tick"), "value", "sampled_at")
+        .select(*SERIES, "block", tick_time(F.col("n"), step).alias("tick"), "value", "sampled_at")
     )
 
 
@@ -85,12 +90,13 @@ def side_by_side(samples: DataFrame, metrics: Mapping[str, str]) -> DataFrame:
     ``metrics`` maps column names to metric names. This lines series up for arithmetic in one scan;
     a metric without a value at that tick is null.
     """
-    values = instant_values(samples.where(F.col("metric").isin(*metrics.values())))
+    chosen = samples.where(F.col("metric").isin(*metrics.values()))
+    values = _values_by_block(chosen, Grid(LOOKBACK), ["labels"])
     columns = [
         F.max(F.when(F.col("metric") == metric, F.col("value"))).alias(name)
         for name, metric in metrics.items()
     ]
-    return values.groupBy("labels", "tick").agg(*columns)
+    return values.groupBy("labels", "block", "tick").agg(*columns).drop("block")
 
 
 def absent_ticks(

@@ -110,3 +110,10 @@ def test_the_tasks_of_notifications_follow_the_watched_samples(spark, tables, tr
     alerts, plans = traced(JOBS["alert_notifications"], spark, folder, None, workload_rules()[:1])
     assert [row[0] for row in alerts] == ["crash_loop"] * 50
     assert fewest_tasks(plans, "metric") >= 20
+
+
+def test_memory_meets_its_limit_in_tasks_that_follow_the_samples(tables, plans_when_large):
+    used = rising("container_memory_working_set_bytes", "container=a")
+    limits = rising("container_spec_memory_limit_bytes", "container=a")
+    plans = plans_when_large("container_memory_pressure", tables(metric_samples=used + limits))
+    assert fewest_tasks(plans, "labels") >= 20
