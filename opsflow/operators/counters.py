@@ -142,15 +142,20 @@ def _running_totals(stretches: DataFrame, grid: Grid, tasks: int | None) -> Data
 
 
 def window_stats(
-    samples: DataFrame, span: timedelta, step: timedelta = STEP, until: datetime | None = None
+    samples: DataFrame,
+    span: timedelta,
+    step: timedelta = STEP,
+    until: datetime | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """One row per series and ``tick``, up to ``until``, whose window holds at least two samples.
 
     ``pairs`` counts the pairs of consecutive samples, ``changes`` those that differ, and ``growth``
     is the counter's gain. ``first_us``, ``first_value`` and ``last_us`` describe the two ends.
+    Unless ``tasks`` says how many share the work, a large table is counted at once to find out.
     """
     grid = Grid(span, step)
-    totals = _running_totals(_stretches(samples, step), grid, tasks_for(samples))
+    totals = _running_totals(_stretches(samples, step), grid, tasks or tasks_for(samples))
     # Each stretch yields the ticks at which it is the latest, at most `reach` of them. So the row
     # `reach` places back is the last stretch before the window, even across a gap in the series.
     dense = totals.withColumn("n", each_number(F.col("slot"), F.col("until")))
@@ -192,7 +197,11 @@ def window_stats(
 
 
 def counter_rates(
-    samples: DataFrame, span: timedelta, step: timedelta = STEP, until: datetime | None = None
+    samples: DataFrame,
+    span: timedelta,
+    step: timedelta = STEP,
+    until: datetime | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Per series and ``tick``: the ``increase`` over ``span``, and its ``rate`` per second.
 
@@ -212,7 +221,7 @@ def counter_rates(
     left = F.least(extension(F.col("first_us") - (end - micros(span))), to_zero)
     right = extension(end - F.col("last_us"))
     return (
-        window_stats(samples, span, step, until)
+        window_stats(samples, span, step, until, tasks)
         .select(*SERIES, "tick", (gain * (covered + left + right) / covered).alias("increase"))
         .withColumn("rate", F.col("increase") / span.total_seconds())
     )

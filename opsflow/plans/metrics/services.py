@@ -12,6 +12,7 @@ from opsflow.functions.text import matches_whole
 from opsflow.operators.counters import counter_rates
 from opsflow.operators.episodes import with_active_since
 from opsflow.operators.series import histogram_quantiles
+from opsflow.operators.tasks import spread, tasks_for
 
 REQUESTS = "http_request_total"
 LATENCY_BUCKETS = "http_request_duration_seconds_bucket"
@@ -62,13 +63,18 @@ def traffic(samples: DataFrame, span: timedelta) -> DataFrame:
 
 
 def _quantiles_ms(
-    rates: DataFrame, keys: Sequence[str], fractions: Mapping[str, float], tolerance: float = 0
+    rates: DataFrame,
+    keys: Sequence[str],
+    fractions: Mapping[str, float],
+    tolerance: float = 0,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Per key and tick, quantiles in milliseconds from the rates of buckets bounded in seconds."""
     le = F.col("le")
     bound = F.when(le == "+Inf", float("inf")).when(matches_whole(le, _NUMBER), le.cast("double"))
     buckets = (
         rates.withColumn("le", label("le"))
+        .transform(spread, tasks, *keys, "tick")
         .groupBy(*keys, "tick", bound.alias("bound"))
         .agg(F.sum("rate").alias("total"))
         .where(F.col("bound").isNotNull())
@@ -94,12 +100,13 @@ def slow_stretches(
     A histogram is a metric with one set of labels besides ``le``. Two small tolerances keep
     rounding from deciding whether a quantile that lies on a bucket's bound counts as above it.
     """
-    histogram = ["metric", "series"]
-    rates = counter_rates(buckets, span).withColumn("series", without_label("le"))
-    latencies = _quantiles_ms(rates, histogram, {"ms": quantile}, tolerance=1e-9)
+    histogram, tasks = ["metric", "series"], tasks_for(buckets)
+    rates = counter_rates(buckets, span, tasks=tasks).withColumn("series", without_label("le"))
+    latencies = _quantiles_ms(rates, histogram, {"ms": quantile}, tolerance=1e-9, tasks=tasks)
+    slow = latencies.where(F.col("ms") > threshold_ms + 1e-6)
     worst = F.max("ms").alias(f"worst_p{100 * quantile:g}_ms".replace(".", "_"))
     return (
-        with_active_since(latencies.where(F.col("ms") > threshold_ms + 1e-6), histogram)
+        with_active_since(spread(slow, tasks, *histogram), histogram)
         .groupBy(*histogram, F.col("active_since").alias("first_at"))
         .agg(F.max("tick").alias("last_at"), worst)
     )

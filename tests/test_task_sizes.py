@@ -117,3 +117,8 @@ def test_memory_meets_its_limit_in_tasks_that_follow_the_samples(tables, plans_w
     limits = rising("container_spec_memory_limit_bytes", "container=a")
     plans = plans_when_large("container_memory_pressure", tables(metric_samples=used + limits))
     assert fewest_tasks(plans, "labels") >= 20
+
+
+def test_the_tasks_of_histogram_alerts_follow_the_samples(tables, plans_when_large):
+    folder = tables(metric_samples=rising("wait_seconds_bucket", "le=1", "le=+Inf"))
+    assert fewest_tasks(plans_when_large("histogram_latency_alerts", folder), "metric") >= 20
