@@ -39,7 +39,16 @@ def _pair_measures(before: Column, after: Column) -> dict[str, Column]:
     }
 
 
-def _stretches(samples: DataFrame, step: timedelta) -> DataFrame:
+def _rows_to_sort(grid: Grid) -> Column:
+    """An aggregate of the samples: their number, or with long steps the ticks that they reach."""
+    samples, slot = F.count("*"), slot_of("ts", grid.step)
+    if grid.step <= STEP:
+        return samples
+    ticks = F.approx_count_distinct(F.xxhash64(*SERIES)) * (F.max(slot) - F.min(slot) + grid.reach)
+    return F.greatest(samples, F.least(samples * grid.reach, ticks))
+
+
+def _stretches(samples: DataFrame, step: timedelta, tasks: int | None) -> DataFrame:
     """Runs of samples within one slot, as their two ends and their measures.
 
     With short steps each sample stands alone, which needs no shuffle. Long steps make long blocks,
@@ -65,7 +74,7 @@ def _stretches(samples: DataFrame, step: timedelta) -> DataFrame:
         return F.when(F.size(points) > 1, total).otherwise(0.0)
 
     ends = {"first": points[0], "last": F.element_at(points, -1)}
-    short = bunches(samples, length).select(
+    short = bunches(samples, length, tasks).select(
         *SERIES,
         slot_of(tick_time(F.col("slot"), length), step).alias("slot"),
         *[point[f].alias(f"{end}_{f}") for end, point in ends.items() for f in ("us", "value")],
@@ -74,7 +83,8 @@ def _stretches(samples: DataFrame, step: timedelta) -> DataFrame:
     before = F.lag("last_value").over(Window.partitionBy(*SERIES, "slot").orderBy("first_us"))
     links = _pair_measures(F.col("before"), F.col("first_value"))
     return (
-        short.withColumn("before", before)
+        spread(short, tasks, *SERIES, "slot")
+        .withColumn("before", before)
         .groupBy(*SERIES, "slot")
         .agg(
             F.min("first_us").alias("first_us"),
@@ -155,7 +165,8 @@ def window_stats(
     Unless ``tasks`` says how many share the work, a large table is counted at once to find out.
     """
     grid = Grid(span, step)
-    totals = _running_totals(_stretches(samples, step), grid, tasks or tasks_for(samples))
+    tasks = tasks or tasks_for(samples, _rows_to_sort(grid))
+    totals = _running_totals(_stretches(samples, step, tasks), grid, tasks)
     # Each stretch yields the ticks at which it is the latest, at most `reach` of them. So the row
     # `reach` places back is the last stretch before the window, even across a gap in the series.
     dense = totals.withColumn("n", each_number(F.col("slot"), F.col("until")))

@@ -24,14 +24,15 @@ def observed(samples: DataFrame) -> DataFrame:
     return samples.where(~F.isnan("value")).select(*SERIES, "ts", "value")
 
 
-def bunches(samples: DataFrame, length: timedelta) -> DataFrame:
+def bunches(samples: DataFrame, length: timedelta, tasks: int | None = None) -> DataFrame:
     """Per series and ``slot`` of ``length``: its distinct samples in order, as ``points``.
 
-    A point has the time in microseconds, ``us``, and the ``value``. Copies vanish before the
-    shuffle. Keep ``length`` to minutes at most, which is what bounds the list.
+    A point has the time in microseconds, ``us``, and the ``value``. Copies vanish as they are
+    gathered. Keep ``length`` to minutes at most, which is what bounds the list.
     """
     point = F.struct(F.unix_micros("ts").alias("us"), "value")
-    by_slot = observed(samples).groupBy(*SERIES, slot_of("ts", length).alias("slot"))
+    slotted = observed(samples).withColumn("slot", slot_of("ts", length))
+    by_slot = spread(slotted, tasks, *SERIES, "slot").groupBy(*SERIES, "slot")
     return by_slot.agg(F.sort_array(F.collect_set(point)).alias("points"))
 
 

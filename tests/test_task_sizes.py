@@ -122,3 +122,9 @@ def test_memory_meets_its_limit_in_tasks_that_follow_the_samples(tables, plans_w
 def test_the_tasks_of_histogram_alerts_follow_the_samples(tables, plans_when_large):
     folder = tables(metric_samples=rising("wait_seconds_bucket", "le=1", "le=+Inf"))
     assert fewest_tasks(plans_when_large("histogram_latency_alerts", folder), "metric") >= 20
+
+
+def test_the_tasks_of_a_long_window_follow_the_ticks_that_it_reaches(tables, plans_when_large):
+    two_series = rising("http_request_total", "status=500")[:40]
+    plans = plans_when_large("slo_error_budget", tables(metric_samples=two_series))
+    assert fewest_tasks(plans, "labels") >= 2 * 720 / 100
