@@ -170,8 +170,9 @@ class CleanClaimsTable:
 
     def merge(self, load: DataFrame, load_id: str) -> None:
         """Insert a raw load's new claims and replace those of which it has a higher version."""
-        with materialized(models.clean_claims(models.stage_claims(load))) as versions:
-            self._table.upsert(self._table.outranking(versions, models.VERSION_ORDER), load_id)
+        with materialized(models.stage_claims(load)) as versions:
+            higher = self._table.outranking(versions, models.VERSION_ORDER).drop("stored")
+            self._table.upsert(models.clean_claims(higher), load_id)
 
     def read(self) -> DataFrame:
         """One row per claim, as of the last complete merge."""

@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from opsflow.functions.logic import is_true
 from opsflow.functions.times import period_number
-from opsflow.operators.joins import join_on
+from opsflow.operators.joins import join_on, union_all
 from opsflow.operators.ranking import greatest_per_key
-from opsflow.operators.tasks import spread, tasks_for
+from opsflow.operators.tasks import MAX_BROADCAST_ROWS, spread, tasks_for
 from opsflow.session import FILE_PER_TASK, overridden
 from opsflow.sources import files
 from opsflow.sources.commits import CommitLog, conformed
@@ -79,10 +80,33 @@ class KeyedTable:
         return join_on(rows, self.lookup(rows).select(*self.key), self.key, "anti")
 
     def outranking(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
-        """:meth:`with_stored`, kept to the rows that are new or greater in ``order``."""
-        stored_rank = F.struct(*[F.col("stored")[column].alias(column) for column in order])
-        return self.with_stored(rows).where(
-            F.col("stored").isNull() | (F.struct(*order) > stored_rank)
+        """Each key's greatest of ``rows`` in ``order``, if it is new or above the ``stored`` one.
+
+        ``rows`` is read twice. They meet the pieces of the partitions that they touch in a single
+        shuffle, for which a few rows first pick out their own keys.
+        """
+        pieces = self._pieces()
+        touched = dict(rows.groupBy(self.partition).count().collect()) if pieces else {}
+        held = self._scan({number: pieces[number] for number in touched if number in pieces})
+        if 0 < sum(touched.values()) <= MAX_BROADCAST_ROWS:
+            held = join_on(held, F.broadcast(rows.select(*self.key)), self.key, "semi")
+
+        def packed(df: DataFrame, first: Sequence[str], name: str) -> DataFrame:
+            others = [column for column in df.columns if column not in (*self.key, *first)]
+            return df.select(*self.key, F.struct(*first, *others).alias(name))
+
+        def fields(name: str, columns: Sequence[str]) -> list[Column]:
+            return [(F.col(c) if c in self.key else F.col(name)[c]).alias(c) for c in columns]
+
+        is_held = is_true(~F.col("_held._deleted"))
+        is_higher = F.struct(*fields("_offered", order)) > F.struct(*fields("_held", order))
+        stored = F.when(is_held, F.struct(*fields("_held", self.schema.names)))
+        return (
+            union_all([packed(rows, order, "_offered"), packed(held, ["_commit"], "_held")])
+            .groupBy(*self.key)
+            .agg(F.max("_offered").alias("_offered"), F.max("_held").alias("_held"))
+            .where(F.col("_offered").isNotNull() & (~is_held | is_higher))
+            .select(*fields("_offered", rows.columns), stored.alias("stored"))
         )
 
     def upsert(self, rows: DataFrame, name: str, delete_if: Column | None = None) -> None:

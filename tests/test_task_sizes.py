@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from opsflow.plans.alerts.rules import workload_rules
+from opsflow.plans.claims.jobs import merge_claims_load
 from opsflow.session import overridden
 from opsflow.streaming.jobs import track_alert_states
 from tests.building import ago, deliver
@@ -128,3 +129,18 @@ def test_the_tasks_of_a_long_window_follow_the_ticks_that_it_reaches(tables, pla
     two_series = rising("http_request_total", "status=500")[:40]
     plans = plans_when_large("slo_error_budget", tables(metric_samples=two_series))
     assert fewest_tasks(plans, "labels") >= 2 * 720 / 100
+
+
+def test_a_large_load_meets_the_stored_claims_in_one_shuffle(
+    spark, tables, tmp_path, traced, monkeypatch
+):
+    monkeypatch.setattr("opsflow.sources.keyed.MAX_BROADCAST_ROWS", 0, raising=False)
+    loads = [[(1, 5), (2, 5), (4, 5)], [(1, 7), (2, 4)], [(1, 6), (2, 6), (3, 1), (3, 2000)]]
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for number, load in enumerate(loads):
+            folder = tables(raw_claims=[(claim, "m", amount) for claim, amount in load])
+            claims, plans = traced(merge_claims_load, spark, folder, str(tmp_path), str(number))
+    expected = [(1, 7, "low"), (2, 6, "low"), (3, 2000, "medium"), (4, 5, "low")]
+    assert sorted((row[0], row[2], row[-1]) for row in claims) == expected
+    # The merge, the write into partitions, and the read.
+    assert plans.count("Exchange hashpartitioning") == 3
