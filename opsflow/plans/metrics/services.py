@@ -87,9 +87,10 @@ def latency_quantiles(
     samples: DataFrame, span: timedelta, metric: str = LATENCY_BUCKETS
 ) -> DataFrame:
     """The 95th and 99th percentile of latency in milliseconds, per service and tick."""
-    rates = counter_rates(samples.where(series_of(metric)), span)
-    fractions = {"p95_ms": 0.95, "p99_ms": 0.99}
-    return _quantiles_ms(rates.withColumn("service", label("service")), ["service"], fractions)
+    buckets = samples.where(series_of(metric))
+    tasks = tasks_for(buckets)
+    rates = counter_rates(buckets, span, tasks=tasks).withColumn("service", label("service"))
+    return _quantiles_ms(rates, ["service"], {"p95_ms": 0.95, "p99_ms": 0.99}, tasks=tasks)
 
 
 def slow_stretches(

@@ -144,3 +144,9 @@ def test_a_large_load_meets_the_stored_claims_in_one_shuffle(
     assert sorted((row[0], row[2], row[-1]) for row in claims) == expected
     # The merge, the write into partitions, and the read.
     assert plans.count("Exchange hashpartitioning") == 3
+
+
+def test_the_tasks_of_latency_quantiles_follow_the_samples(tables, plans_when_large):
+    buckets = rising("http_request_duration_seconds_bucket", "le=1", "le=+Inf")
+    plans = plans_when_large("service_latency_quantiles", tables(metric_samples=buckets))
+    assert fewest_tasks(plans, "labels|service") >= 20
