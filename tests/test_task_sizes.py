@@ -150,3 +150,11 @@ def test_the_tasks_of_latency_quantiles_follow_the_samples(tables, plans_when_la
     buckets = rising("http_request_duration_seconds_bucket", "le=1", "le=+Inf")
     plans = plans_when_large("service_latency_quantiles", tables(metric_samples=buckets))
     assert fewest_tasks(plans, "labels|service") >= 20
+
+
+def test_pods_are_not_broadcast_when_the_selectors_are_many(spark, odd_dir, traced, monkeypatch):
+    expected = rows_of(JOBS["pod_policy_scan"](spark, odd_dir))
+    monkeypatch.setattr("opsflow.operators.tasks.MAX_BROADCAST_ROWS", 0)
+    report, plans = traced(JOBS["pod_policy_scan"], spark, odd_dir)
+    assert label_joins(plans) == {"SortMergeJoin"}
+    assert_same_rows(report, expected)
