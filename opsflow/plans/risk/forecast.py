@@ -22,6 +22,9 @@ _TREND_PRIOR_DAYS = 40
 _RHYTHM_PRIOR_DAYS = 7
 _COST_PRIOR_CLAIMS = 500
 
+# A day is a spike beyond this many times what nine in ten days with any cost stay within.
+_SPIKE_FACTOR = 4
+
 
 def daily_costs(claims: DataFrame, policies: DataFrame) -> DataFrame:
     """The sum and number of positive amounts per plan and date that has claims."""
@@ -37,9 +40,15 @@ def daily_costs(claims: DataFrame, policies: DataFrame) -> DataFrame:
 
 
 def expected_totals(history: np.ndarray, horizon: int) -> np.ndarray:
-    """Continue daily totals by a ridge-fitted line times a weekly pattern, fitted in turns."""
+    """Continue daily totals by a ridge-fitted line times a weekly pattern, fitted in turns.
+
+    One spike could tilt the line any way, so the excess of spikes is spread evenly over the days.
+    """
     past, ahead = np.arange(-len(history), 0), np.arange(horizon)
     weight = 0.5 ** (-past / HALF_LIFE_DAYS)
+    usual = _SPIKE_FACTOR * np.quantile(history[history > 0], 0.9) if history.any() else 0
+    spikes = np.average(np.maximum(history - usual, 0), weights=weight)
+    history = np.minimum(history, usual)
     middle, trust = np.average(past, weights=weight), len(past) / (len(past) + _RHYTHM_PRIOR_DAYS)
     level, slope = np.average(history, weights=weight), 0.0
     for _ in range(5):
@@ -49,7 +58,7 @@ def expected_totals(history: np.ndarray, horizon: int) -> np.ndarray:
         design = rhythm[past % 7] * np.array([np.ones(len(past)), past - middle])
         moments = design * weight @ design.T + np.diag([1e-9, _TREND_PRIOR_DAYS**3 / 12])
         level, slope = np.linalg.solve(moments, design * weight @ history)
-    return np.maximum(level + slope * (ahead - middle), 0) * rhythm[ahead % 7]
+    return np.maximum(level + slope * (ahead - middle), 0) * rhythm[ahead % 7] + spikes
 
 
 def fit(daily: DataFrame, group: str, start: date, horizon: int) -> tuple[np.ndarray, DataFrame]:
