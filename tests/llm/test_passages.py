@@ -149,7 +149,8 @@ def test_parcels_return_any_numbers_however_they_are_batched():
     columns = np.stack([hashes >> np.arange(3000) % 64, np.resize([-(2**63), 2**63 - 1, 0], 3000)])
     parcels = packed(columns, hashes % 700, hashes)
     twice = parcels.take(np.repeat(np.arange(len(parcels)), 2))
-    found = {at: np.hstack(list(parts)) for at, parts in unpacked([twice[:0], twice[:7], twice[7:]])}
+    batches = [twice[:0], twice[:7], twice[7:]]
+    found = {address: np.hstack(list(parts)) for address, parts in unpacked(batches)}
     assert set(found) == set(hashes % 700)
     for address, rows in found.items():
         sent = np.vstack([(hashes >> 8) % 2**56, columns])[:, hashes % 700 == address]
