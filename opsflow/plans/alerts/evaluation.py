@@ -26,6 +26,7 @@ from opsflow.sources.scratch import materialize
 
 _SUBJECT_LABELS = ("namespace", "pod", "container", "deployment", "job_name", "dag_id", "policy")
 _SHELVES = 16
+_SAMPLES_PER_FILE = 60_000
 
 
 @dataclass(frozen=True)
@@ -97,10 +98,17 @@ def _stored_by_metric(samples: DataFrame) -> DataFrame:
     """Store samples with few metrics to a file, which lets each rule skip the others' files.
 
     A task keeps one file open for every shelf, so that it need not sort what it reads.
+
+    The files are short because a task that feeds a wide shuffle holds all the rows that it sends.
+    With its default split size and cost of opening a file, Spark gives a task at most 32 files,
+    which bounds those rows however well they compress.
     """
     shelved = samples.withColumn("_shelf", F.pmod(F.xxhash64("metric"), _SHELVES))
-    open_files = {"spark.sql.maxConcurrentOutputFileWriters": str(_SHELVES + 1)}
-    with overridden(samples.sparkSession, open_files):
+    layout = {
+        "spark.sql.maxConcurrentOutputFileWriters": str(_SHELVES + 1),
+        "spark.sql.files.maxRecordsPerFile": str(_SAMPLES_PER_FILE),
+    }
+    with overridden(samples.sparkSession, layout):
         return materialize(shelved, ["_shelf"]).drop("_shelf")
 
 

@@ -1,10 +1,13 @@
 """What the driver and each task hold stays bounded, however well the input compresses."""
 
 import re
+from datetime import timedelta
 
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
+from opsflow.plans.alerts.evaluation import AlertRule, FromSamples, episodes
 from opsflow.plans.alerts.rules import workload_rules
 from opsflow.plans.claims.jobs import merge_claims_load
 from opsflow.session import overridden
@@ -113,6 +116,27 @@ def test_the_tasks_of_notifications_follow_the_watched_samples(spark, tables, tr
     assert fewest_tasks(plans, "metric") >= 20
 
 
+def test_rules_read_well_compressed_samples_in_tasks_of_bounded_rows(spark):
+    samples = spark.range(0, 3_000_000, numPartitions=1).selectExpr(
+        "'up' AS metric",
+        "concat('pod=', id % 1000) AS labels",
+        "timestamp_seconds(id div 1000 * 30) AS ts",
+        "1D AS value",
+    )
+    rows_by_task = {}
+
+    def holds(watched: DataFrame) -> DataFrame:
+        rows_by_task.update(watched.groupBy(F.spark_partition_id()).count().collect())
+        return watched.withColumnRenamed("ts", "tick")
+
+    rule = AlertRule("up", "A pod is up", "warning", timedelta(), FromSamples(F.lit(True), holds))
+    # As on a large table, splits are not made smaller just to keep all cores busy.
+    with overridden(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        episodes([rule], samples)
+    assert sum(rows_by_task.values()) == 3_000_000
+    assert max(rows_by_task.values()) <= 2_000_000
+
+
 def test_memory_meets_its_limit_in_tasks_that_follow_the_samples(tables, plans_when_large):
     used = rising("container_memory_working_set_bytes", "container=a")
     limits = rising("container_spec_memory_limit_bytes", "container=a")
